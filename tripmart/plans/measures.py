@@ -1,0 +1,42 @@
+"""The measures that reports share, defined once."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tripmart.functions.decimals import hundredths, mean, percent, rounded, total
+from tripmart.functions.trips import tip_percentage
+
+
+def summarise(rows: DataFrame, /, *by: Column | str, **measures: Column) -> DataFrame:
+    """One row per group, or one row in all, with each measure under its keyword."""
+    return rows.groupBy(*by).agg(*(measure.alias(name) for name, measure in measures.items()))
+
+
+def trip_count() -> Column:
+    """The number of trips."""
+    return F.count("*")
+
+
+def revenue() -> Column:
+    """The sum of the amounts paid, refunds subtracted."""
+    return total("total_amount")
+
+
+def revenue_cents() -> Column:
+    """Exact, unrounded revenue in cents, for ratios and comparisons."""
+    return hundredths("total_amount")
+
+
+def mean_fare() -> Column:
+    """The mean amount paid, with tips, tolls and taxes."""
+    return mean("total_amount")
+
+
+def mean_tip_percentage() -> Column:
+    """The mean of the trips' own tip percentages, in which a cheap trip counts like a dear one."""
+    return rounded(F.avg(tip_percentage()))
+
+
+def tip_rate() -> Column:
+    """The percentage of trips with a tip."""
+    return percent(F.count_if(F.col("tip_amount") > 0), trip_count())

@@ -1,0 +1,51 @@
+"""Reading folders as streams and running streams into stored tables."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+
+from tripmart.schema import TRIP_FEED
+from tripmart.session import temporary_settings
+
+# By default Spark ignores files a week older than the newest, which would lose late uploads.
+FILE_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
+# A backlog is worked off in batches of this size, so that a failure repeats only so much.
+BATCH_BYTES = 256 * 2**30
+
+
+def file_stream(spark: SparkSession, batch_bytes: int | None = BATCH_BYTES) -> DataStreamReader:
+    """A reader for files as they land anywhere below a folder, oldest first."""
+    reader = spark.readStream.options(**FILE_OPTIONS)
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
+
+
+def feed_stream(spark: SparkSession, path: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    """The meter feed's Parquet files as a stream under the feed's declared schema."""
+    return file_stream(spark, batch_bytes).schema(TRIP_FEED).parquet(path)
+
+
+def start(
+    stream: DataFrame,
+    store: Callable[[DataFrame], object],
+    checkpoint: str,
+    interval: str | None = None,
+    mode: str = "append",
+) -> StreamingQuery:
+    """Hand each micro-batch to ``store``, which must take a repeated batch without harm.
+
+    With an ``interval`` such as '1 minute' the stream keeps running. Without one it ends when it
+    has caught up, which suits a scheduler.
+    """
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = (
+        stream.writeStream.foreachBatch(lambda batch, _: store(batch))
+        .outputMode(mode)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger)
+    )
+    # No result waits for the watermark, so old state can as well be dropped with the next data.
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    with temporary_settings(stream.sparkSession, settings):
+        return writer.start()
