@@ -1,18 +1,14 @@
 """What each raw file contributed, and what its columns really hold."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.schema import TRIP_COLUMNS
 from tripmart.sources import raw_csv
 
-# The candidate types from narrow to wide: the name to report and Spark's name for it.
-CANDIDATE_TYPES = {
-    "int": "int",
-    "bigint": "bigint",
-    "double": "double",
-    "timestamp": "timestamp_ntz",
-}
+# The candidate types from narrow to wide, each with its bit. What fits none is a string.
+INT, BIGINT, DOUBLE, TIMESTAMP = 1, 2, 4, 8
+TYPE_NAMES = {INT: "int", BIGINT: "bigint", DOUBLE: "double", TIMESTAMP: "timestamp"}
 
 
 def account_for_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -31,7 +27,7 @@ def account_for_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
     is_trip = F.col("file_id").isNull()
 
-    def lines_with(*verdicts: str):
+    def lines_with(*verdicts: str) -> Column:
         return F.sum(F.when(~is_trip & F.col("verdict").isin(*verdicts), F.col("lines")))
 
     counts = groups.groupBy("turn").agg(
@@ -60,24 +56,29 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
     Each value gives a bit set of the types it fits; a column fits those that all its values share.
     """
-    bits = {name: 1 << place for place, name in enumerate(CANDIDATE_TYPES)}
-    also_fits = {
-        "int": bits["int"] | bits["bigint"] | bits["double"],
-        "bigint": bits["bigint"] | bits["double"],
-    }
-    narrowest_first = " ".join(
-        f"WHEN {raw_csv.typed_sql('text', kind)} IS NOT NULL THEN {also_fits.get(name, bits[name])}"
-        for name, kind in CANDIDATE_TYPES.items()
-    )
-    fitting = F.expr(f"CASE WHEN text = '' THEN NULL {narrowest_first} ELSE 0 END")
+    text = F.col("text")
     columns = (
         raw_csv.field_values(lines)
+        .withColumn("types", F.when(text != "", _fitting_types(text)))
         .groupBy("file_id", "place")
-        .agg(
-            F.bit_and(fitting).alias("shared"),
-            F.count_if(F.col("text") != "").alias("filled_values"),
-        )
+        .agg(F.bit_and("types").alias("shared"), F.count("types").alias("filled_values"))
+    )
+    fitting = [F.when(F.col("shared").bitwiseAND(bit) > 0, name) for bit, name in TYPE_NAMES.items()]
+    return columns.select(
+        "file_id",
+        raw_csv.column_name(F.col("place")).alias("column_name"),
+        F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
+        "filled_values",
+    )
+
+
+def _fitting_types(text: Column) -> Column:
+    """A point or a colon tells which pattern to try, so that most values need only one."""
+    return (
+        F.when(text.contains(".") & raw_csv.fits_type(text, "double"), DOUBLE)
+        .when(text.contains(":") & raw_csv.fits_type(text, "timestamp_ntz"), TIMESTAMP)
+        .when(raw_csv.fits_type(text, "int"), INT | BIGINT | DOUBLE)
+        .when(raw_csv.fits_type(text, "bigint"), BIGINT | DOUBLE)
+        .when(raw_csv.fits_type(text, "double"), DOUBLE)
+        .otherwise(0)
     )
-    names = " ".join(f"WHEN shared & {bit} != 0 THEN '{name}'" for name, bit in bits.items())
-    inferred = F.expr(f"CASE {names} ELSE 'string' END").alias("inferred_type")
-    return columns.select("file_id", raw_csv.column_name("place"), inferred, "filled_values")

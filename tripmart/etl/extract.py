@@ -9,8 +9,16 @@ from pyspark.sql.types import StructType
 
 from tripmart.etl.trip_ids import with_trip_ids
 from tripmart.schema import TRIP_COLUMNS, TRIP_RECORD, TRIPS
-from tripmart.sources.raw_csv import REJECTED, SKIPPED, VALID, parse_lines, read_raw_lines
-from tripmart.sources.tables import DATE_COLUMN, read_table, write_table
+from tripmart.sources.raw_csv import (
+    BAD_VALUE,
+    REJECTED,
+    SKIPPED,
+    VALID,
+    first_bad_column,
+    parse_lines,
+    read_raw_lines,
+)
+from tripmart.sources.tables import DATE_COLUMN, read_table, require_apart, write_table
 
 log = logging.getLogger(__name__)
 
@@ -47,6 +55,8 @@ def extract(
     Unreadable lines are counted and never fail the run. With ``rejects_path`` they are kept there,
     at the price of a second pass over the files.
     """
+    for path in filter(None, (output_path, rejects_path)):
+        require_apart(spark, input_path, path)
     lines = read_raw_lines(spark, input_path)
     observed = Observation()
     parsed = parse_lines(lines)
@@ -85,4 +95,5 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that aren't trips, headers or blank, with their ``reason`` and ``bad_column``."""
     whereabouts = [name for name in lines.columns if name != "line_text"]
     rejected = parse_lines(lines).where(F.col("verdict").isin(*REJECTED))
-    return rejected.select(*whereabouts, F.col("verdict").alias("reason"), "bad_column", "line_text")
+    bad_column = F.when(F.col("verdict") == BAD_VALUE, first_bad_column()).alias("bad_column")
+    return rejected.select(*whereabouts, F.col("verdict").alias("reason"), bad_column, "line_text")

@@ -19,25 +19,34 @@ log = logging.getLogger(__name__)
 REGISTERED = "registered"
 FAILED = "failed"
 
+# A new database lives beside its tables, under a name that the crawler doesn't take for a table.
+DATABASE_FOLDER = "_database"
+
 # What can go wrong with one table without saying anything about the others.
 TABLE_ERRORS = (IncompleteTable, PySparkException, Py4JJavaError, ValueError)
 
 
+def register_tables(
+    spark: SparkSession, input_folder: str, database: str, tables: Sequence[str] = STAR_TABLES
+) -> None:
+    """Register the named folders below ``input_folder``, and raise an error if one isn't there."""
+    catalog.create_database(spark, database, f"{input_folder}/{DATABASE_FOLDER}")
+    concurrently(spark, lambda table: _register(spark, input_folder, database, table), tables)
+
+
 def load(
     spark: SparkSession, input_folder: str, database: str, tables: Sequence[str] = STAR_TABLES
 ) -> DataFrame:
-    """Register the named folders below ``input_folder`` as tables of ``database``.
+    """Register as many of the named folders as possible, and report on each.
 
-    A table that is missing, unfinished or unreadable is reported and the others are still loaded.
-    Returns each table's ``status``, ``row_count`` and ``column_count``.
+    A table that is missing, unfinished or unreadable doesn't stop the others. Returns each table's
+    ``status``, ``row_count`` and ``column_count``.
     """
-    catalog.create_database(spark, database, f"{input_folder}/_database")
+    catalog.create_database(spark, database, f"{input_folder}/{DATABASE_FOLDER}")
 
-    def register(table: str) -> tuple:
-        path = f"{input_folder}/{table}"
+    def attempt(table: str) -> tuple:
         try:
-            require_complete(spark, path)
-            catalog.register_table(spark, database, table, path)
+            _register(spark, input_folder, database, table)
             registered = spark.table(catalog.quoted(database, table))
             rows, columns = registered.count(), len(registered.columns)
         except TABLE_ERRORS as error:
@@ -46,19 +55,24 @@ def load(
         log.info("registered %s.%s: %d rows, %d columns", database, table, rows, columns)
         return table, REGISTERED, rows, columns
 
-    outcomes = concurrently(spark, register, tables)
+    outcomes = concurrently(spark, attempt, tables)
     return small_table(
         spark, outcomes, "table_name string, status string, row_count bigint, column_count int"
     )
 
 
+def _register(spark: SparkSession, input_folder: str, database: str, table: str) -> None:
+    require_complete(spark, f"{input_folder}/{table}")
+    catalog.register_table(spark, database, table, f"{input_folder}/{table}")
+
+
 def crawl(spark: SparkSession, root: str, database: str) -> list[str]:
     """Create or refresh one table per folder below ``root``, and return their names.
 
     Names and schemas come from the folders alone. A folder that is being written or holds no
     Parquet data is passed over, and an earlier registration of it stays.
     """
-    catalog.create_database(spark, database, f"{root}/_database")
+    catalog.create_database(spark, database, f"{root}/{DATABASE_FOLDER}")
     folders: dict[str, str] = {}
     for folder in Location(spark, root).folders():
         table = re.sub(r"[^a-z0-9_]", "_", folder.lower())

@@ -45,7 +45,7 @@ def database_for(folder: str) -> str:
 def registered_star(spark: SparkSession, data_dir: str) -> str:
     """Write and register the star of the trips, and return its database."""
     folder = built_star(spark, data_dir)
-    load.load(spark, folder, database_for(folder))
+    load.register_tables(spark, folder, database_for(folder))
     return database_for(folder)
 
 
@@ -149,6 +149,12 @@ def etl_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.revenue_by_month(star.star_in_catalog(spark, database_for(folder)))
 
 
+def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue per month as the star answers it: the first check of a new mart."""
+    folder = built_star(spark, data_dir, (star.FACT_TABLE, star.DATETIME.table))
+    return wide.revenue_by_month(star.star_in_folder(spark, folder))
+
+
 def trips_wide_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view that dashboards read: every fact row with all its dimensions resolved."""
     return wide.publish_wide_view(spark, registered_star(spark, data_dir))

@@ -8,11 +8,11 @@ from pyspark.sql import SparkSession
 
 from tripmart.etl.extract import extract
 from tripmart.etl.journal import FINISHED, Journal
-from tripmart.etl.load import FAILED, load
+from tripmart.etl.load import register_tables
 from tripmart.etl.star import STAR_TABLES
 from tripmart.etl.transform import transform
 from tripmart.sources import catalog
-from tripmart.sources.tables import IncompleteTable, require_complete
+from tripmart.sources.tables import IncompleteTable
 
 log = logging.getLogger(__name__)
 
@@ -73,7 +73,7 @@ class EtlRun:
 
         They leave the catalog first, so that no query meets a half-written table.
         """
-        require_complete(self.spark, self.extracted_path)
+        self._require_done(EXTRACTED_TABLE)
         pending = [table for table in tables if not self.journal.is_done(table)]
         for table in pending:
             catalog.unregister_table(self.spark, self.database, table)
@@ -87,16 +87,12 @@ class EtlRun:
 
     def load(self) -> None:
         """Register the star once this run has written all of it."""
-        unwritten = [table for table in STAR_TABLES if not self.journal.is_done(table)]
-        if unwritten:
-            raise IncompleteTable(f"not written yet: {', '.join(unwritten)}")
-        outcomes = load(self.spark, self.output_folder, self.database).collect()
-        failed = [outcome.table_name for outcome in outcomes if outcome.status == FAILED]
-        if failed:
-            raise IncompleteTable(f"not registered: {', '.join(failed)}")
+        self._require_done(*STAR_TABLES)
+        register_tables(self.spark, self.output_folder, self.database)
 
     def verify(self) -> dict[str, int]:
         """Check that the catalog lists all eight tables, count them through it and end the run."""
+        self._require_done(*STAR_TABLES)
         missing = set(STAR_TABLES) - set(catalog.list_tables(self.spark, self.database))
         if missing:
             raise IncompleteTable(f"not in the catalog: {', '.join(sorted(missing))}")
@@ -104,3 +100,7 @@ class EtlRun:
         log.info("%s is ready: %s", self.database, counts)
         self.journal.record(FINISHED, counts)
         return counts
+
+    def _require_done(self, *tables: str) -> None:
+        if unwritten := [table for table in tables if not self.journal.is_done(table)]:
+            raise IncompleteTable(f"not written in this run yet: {', '.join(unwritten)}")

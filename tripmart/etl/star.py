@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import EPOCH, calendar_attributes, seconds_between_sql
-from tripmart.functions.keys import BitField, surrogate_key
+from tripmart.functions.keys import BitField, is_complete, surrogate_key
 from tripmart.functions.labels import UNKNOWN, payment_name, rate_name
 from tripmart.schema import AMOUNTS, DROPOFF, DROPOFF_POINT, PICKUP, PICKUP_POINT
 from tripmart.sources.catalog import quoted
@@ -20,17 +20,23 @@ from tripmart.sources.tables import read_table
 
 FACT_TABLE = "fact_table"
 
+# The id of the null member of a code dimension: just beyond every 32-bit code.
+NULL_CODE_ID = 2**31
+
 # Gives a star's table by its name.
 Star = Callable[[str], DataFrame]
 
 
 @dataclass(frozen=True)
 class Dimension:
-    """A dimension: its natural ``key``, how that packs into an id, and its other ``columns``."""
+    """A dimension with its natural ``key`` and, if there are more than these, its ``columns``.
+
+    ``fields`` say how the key packs into an id. Without them it is an integer code, its own id.
+    """
 
     name: str
     key: tuple[str, ...]
-    fields: tuple[BitField, ...]
+    fields: tuple[BitField, ...] = ()
     columns: Callable[[], list[Column | str]] | None = None
     grows_with_trips: bool = False
 
@@ -46,34 +52,33 @@ class Dimension:
 
     def has_key(self) -> Column:
         """Whether a trip's natural key is free of nulls."""
-        return F.expr(" AND ".join(f"{part} IS NOT NULL" for part in self.key))
+        return is_complete(self.key)
 
     def members(self, trips: DataFrame) -> DataFrame:
         """One row per distinct natural key, those with nulls included."""
-        member_id = surrogate_key(self.key, self.fields).alias(self.id_column)
         described = self.columns() if self.columns else self.key
-        return trips.select(*self.key).distinct().select(member_id, *described)
-
-    def reference(self, link_nulls: bool = False) -> Column:
-        """A trip's id in this dimension. Null if its key has a null, unless ``link_nulls``."""
-        member_id = surrogate_key(self.key, self.fields)
-        return (member_id if link_nulls else F.when(self.has_key(), member_id)).alias(self.id_column)
+        return trips.select(*self.key).distinct().select(self.member_id(for_nulls=True), *described)
 
+    def member_id(self, for_nulls: bool) -> Column:
+        """The id of a row's natural key. A key with nulls gets its id only ``for_nulls``."""
+        if self.fields:
+            return surrogate_key(self.key, self.fields, for_nulls).alias(self.id_column)
+        code = F.col(self.key[0]).cast("long")
+        return (F.coalesce(code, F.lit(NULL_CODE_ID)) if for_nulls else code).alias(self.id_column)
 
-def _code_dimension(name: str, code: str, label: Callable[[], Column] | None = None) -> Dimension:
-    """A code is its own id."""
 
-    def with_label() -> list[Column | str]:
+def _labelled_dimension(name: str, code: str, label: Callable[[], Column]) -> Dimension:
+    def columns() -> list[Column | str]:
         return [code, F.coalesce(label(), F.lit(UNKNOWN)).alias(f"{name}_name")]
 
-    return Dimension(name, (code,), (BitField(code, 31),), with_label if label else None)
+    return Dimension(name, (code,), columns=columns)
 
 
 def _location_dimension(name: str, point: tuple[str, str]) -> Dimension:
     """Any point on the globe with up to seven decimals, about a centimetre, packs into an id."""
     fields = (
-        BitField(point[0], 31, steps_per_unit=10**7, lowest=-(2**30)),
-        BitField(point[1], 32, steps_per_unit=10**7, lowest=-(2**31)),
+        BitField(point[0], 31, steps_per_unit=10**7, signed=True),
+        BitField(point[1], 32, steps_per_unit=10**7, signed=True),
     )
     return Dimension(name, point, fields, grows_with_trips=True)
 
@@ -89,22 +94,22 @@ DATETIME = Dimension(
     (PICKUP, DROPOFF),
     (
         BitField(seconds_between_sql(EPOCH, PICKUP), 32),
-        BitField(seconds_between_sql(PICKUP, DROPOFF), 31, lowest=-(2**30)),
+        BitField(seconds_between_sql(PICKUP, DROPOFF), 31, signed=True),
     ),
     _datetime_columns,
     grows_with_trips=True,
 )
-PASSENGER_COUNT = _code_dimension("passenger_count", "passenger_count")
+PASSENGER_COUNT = Dimension("passenger_count", ("passenger_count",))
 TRIP_DISTANCE = Dimension(
     "trip_distance",
     ("trip_distance",),
     (BitField("trip_distance", 52, steps_per_unit=10**6),),
     grows_with_trips=True,
 )
-RATE_CODE = _code_dimension("rate_code", "ratecodeid", rate_name)
+RATE_CODE = _labelled_dimension("rate_code", "ratecodeid", rate_name)
 PICKUP_LOCATION = _location_dimension("pickup_location", PICKUP_POINT)
 DROPOFF_LOCATION = _location_dimension("dropoff_location", DROPOFF_POINT)
-PAYMENT_TYPE = _code_dimension("payment_type", "payment_type", payment_name)
+PAYMENT_TYPE = _labelled_dimension("payment_type", "payment_type", payment_name)
 
 DIMENSIONS = {
     dimension.table: dimension
@@ -128,9 +133,9 @@ def build_fact(trips: DataFrame, link_nulls: bool = False) -> DataFrame:
     return trips.select(
         "trip_id",
         "vendorid",
-        *(dimension.reference(link_nulls) for dimension in before_flag),
+        *(dimension.member_id(link_nulls) for dimension in before_flag),
         "store_and_fwd_flag",
-        *(dimension.reference(link_nulls) for dimension in after_flag),
+        *(dimension.member_id(link_nulls) for dimension in after_flag),
         *AMOUNTS,
     )
 

@@ -12,7 +12,7 @@ from tripmart.operators.numbering import with_row_number
 from tripmart.operators.skew import skewed_lookup
 from tripmart.schema import TRIPS
 from tripmart.session import concurrently
-from tripmart.sources.tables import read_table, write_table
+from tripmart.sources.tables import read_conformed, read_table, require_apart, write_table
 
 log = logging.getLogger(__name__)
 
@@ -30,10 +30,11 @@ def transform(
     No table depends on another, so they are written side by side, each from a scan of only its own
     columns, and any subset can be rebuilt alone. ``on_written`` hears of each finished table.
     """
-    trips = spark.read.schema(TRIPS).parquet(input_path)
+    trips = read_conformed(spark, input_path, TRIPS)
 
     def write(table: str) -> int:
         path = f"{output_folder}/{table}"
+        require_apart(spark, input_path, path)
         if table == FACT_TABLE:
             rows = write_table(build_fact(trips, link_nulls), path)
         else:
@@ -55,6 +56,8 @@ def _write_dimension(dimension: Dimension, trips: DataFrame, path: str) -> int:
 
 def require_distinct_ids(dimension: Dimension, members: DataFrame) -> None:
     """Raise ``IdCollision`` if two members share an id. Only the few negative, hashed ids can."""
+    if not dimension.fields:
+        return
     hashed = members.where(F.col(dimension.id_column) < 0)
     shared = hashed.groupBy(dimension.id_column).count().where("count > 1").first()
     if shared:

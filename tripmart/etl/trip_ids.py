@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.keys import fingerprint
 from tripmart.functions.trips import pickup_date
 from tripmart.operators.skew import skewed_lookup
-from tripmart.schema import PICKUP, TRIP_COLUMNS
+from tripmart.schema import TRIP_COLUMNS
 from tripmart.sources.tables import DATE_COLUMN
 from tripmart.workspace import materialized
 
@@ -43,7 +43,7 @@ def with_trip_ids(trips: DataFrame, taken: DataFrame | None = None) -> DataFrame
         slotted = slotted.join(slots.agg(F.max("trip_id").alias("_last")), "_slot", "left")
         last_taken = F.coalesce("_last", last_taken)
 
-    in_slot = Window.partitionBy(DATE_COLUMN, "_slot").orderBy(PICKUP, F.struct(*TRIP_COLUMNS))
+    in_slot = Window.partitionBy(DATE_COLUMN, "_slot").orderBy(*TRIP_COLUMNS)
     numbered = slotted.repartitionByRange(DATE_COLUMN, "_slot").withColumn(
         "_id", last_taken + F.row_number().over(in_slot)
     )

@@ -21,38 +21,51 @@ def fingerprint(columns: Sequence[str], seed: int = 0) -> Column:
 
 @dataclass(frozen=True)
 class BitField:
-    """A number stored in ``bits`` bits as its count of steps above step number ``lowest``."""
+    """A number stored in ``bits`` bits, as a count of steps from the field's lowest value."""
 
     value: str
     bits: int
     steps_per_unit: int = 1
-    lowest: int = 0
+    signed: bool = False
 
     @property
-    def step(self) -> str:
-        """SQL for the number of the step nearest to the value."""
-        return f"rint({self.value} * {self.steps_per_unit}D)"
+    def content(self) -> str:
+        """SQL for the bits that stand for the value."""
+        return f"({self._steps} + {self._zero})" if self.signed else self._steps
 
     @property
     def fits(self) -> str:
-        """SQL for whether the field holds the value without loss."""
-        highest = self.lowest + 2**self.bits - 1
-        exact = f"{self.step} / {self.steps_per_unit} = {self.value}"
-        return f"{exact} AND {self.step} >= {self.lowest} AND {self.step} <= {highest}"
+        """SQL for whether those bits give the value back exactly."""
+        return f"{self._steps} / {self.steps_per_unit} = {self.value}"
+
+    @property
+    def _zero(self) -> int:
+        return 2 ** (self.bits - 1) if self.signed else 0
+
+    @property
+    def _steps(self) -> str:
+        nearest = f"rint({self.value} * {self.steps_per_unit}D)"
+        return f"bigint(least(greatest({nearest}, {-self._zero}), {2**self.bits - 1 - self._zero}))"
+
+
+def is_complete(columns: Sequence[str]) -> Column:
+    """Whether none of the columns is null."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
-def surrogate_key(columns: Sequence[str], fields: Sequence[BitField]) -> Column:
-    """A bigint id for the natural key ``columns``.
+def surrogate_key(columns: Sequence[str], fields: Sequence[BitField], for_nulls: bool) -> Column:
+    """A bigint id for the natural key ``columns``. Keys with nulls get one only ``for_nulls``.
 
     A 64-bit hash starts to collide at a few billion members. So an ordinary key, one that fits
     ``fields``, is packed into a non-negative id that cannot collide and that sorts like the key.
-    Only the odd rest, such as keys with nulls, is hashed, into the negative ids.
+    Only the odd rest is hashed, into the negative ids.
     """
     if sum(field.bits for field in fields) > PACKED_BITS:
         raise ValueError(f"the fields of a key must fit into {PACKED_BITS} bits")
-    packed = "0L"
-    for field in fields:
-        packed = f"shiftleft({packed}, {field.bits}) | (bigint({field.step}) - ({field.lowest}))"
-    fits = " AND ".join(field.fits for field in fields)
-    hashed = fingerprint(columns).bitwiseOR(-(2**PACKED_BITS))
-    return F.when(F.expr(fits), F.expr(packed)).otherwise(hashed)
+    packed = fields[0].content
+    for field in fields[1:]:
+        packed = f"shiftleft({packed}, {field.bits}) | {field.content}"
+    sign = -(2**PACKED_BITS)
+    key = F.when(F.expr(" AND ".join(field.fits for field in fields)), F.expr(packed))
+    key = key.when(is_complete(columns), F.xxhash64(*columns).bitwiseOR(sign))
+    return key.otherwise(fingerprint(columns).bitwiseOR(sign)) if for_nulls else key

@@ -27,6 +27,7 @@ PAYMENT_TYPES = {
 
 STANDARD_RATE = 1
 CREDIT_CARD = 1
+CASH = 2
 DISPUTE = 4
 
 

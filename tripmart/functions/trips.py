@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.clock import seconds_between_sql
 from tripmart.schema import DROPOFF, PICKUP
 
-DURATION_MINUTES_SQL = f"{seconds_between_sql(PICKUP, DROPOFF)} / 60"
+DURATION_MINUTES_SQL = f"({seconds_between_sql(PICKUP, DROPOFF)} / 60)"
 TIP_PERCENTAGE_SQL = "try_divide(100 * tip_amount, fare_amount)"
 
 

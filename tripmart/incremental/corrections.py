@@ -34,7 +34,7 @@ class CorrectableTrips:
     """Trips stored by pickup date. A batch of corrections rewrites only the dates it touches."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path, STORED_TRIPS, f"to_date({PICKUP})")
+        self.table = VersionedTable(spark, path, STORED_TRIPS, ["trip_id"], f"to_date({PICKUP})")
 
     def store(self, trips: DataFrame) -> None:
         """Make ``trips``, uncorrected, the table's whole content."""

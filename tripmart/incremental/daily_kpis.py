@@ -32,7 +32,9 @@ class DailyKpiTable:
         self.spark = spark
         self.history_path = f"{folder}/history"
         self.arrivals_path = f"{folder}/arrivals"
-        self.table = VersionedTable(spark, f"{folder}/kpis", KPI_SCHEMA, "trunc(metric_date, 'month')")
+        self.table = VersionedTable(
+            spark, f"{folder}/kpis", KPI_SCHEMA, ["metric_date"], "trunc(metric_date, 'month')"
+        )
 
     def build(self, trips: DataFrame) -> None:
         """Start the table, in an unused folder, from a history in which every row is a trip."""
@@ -47,7 +49,7 @@ class DailyKpiTable:
         arrivals = _subtotals(trips_on(self.spark, self.arrivals_path, dates), arrived=True)
         history = read_table(self.spark, self.history_path, arrivals.schema)
         touched = history.where(F.col("metric_date").isin(dates)).union(arrivals)
-        self.table.upsert(_kpis(touched), ["metric_date"])
+        self.table.upsert(_kpis(touched))
         log.info("refreshed the KPIs of %d dates", len(dates))
 
     def read(self) -> DataFrame:

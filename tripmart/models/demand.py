@@ -13,8 +13,9 @@ from tripmart.workspace import checkpointed
 # A day counts half as much as one this many days later.
 HALF_LIFE_DAYS = 35
 
-# A day with less than this share of the usual trips is an outage or a wrong clock, not demand.
-REGULAR_SHARE = 0.25
+# A day whose trips lie outside these multiples of the usual number isn't demand. It is an outage,
+# a wrong clock or a flood of repeated records.
+REGULAR_RANGE = (0.25, 4)
 
 
 def forecast_hours(trips: DataFrame, first_day: date, days: int = 7) -> DataFrame:
@@ -51,14 +52,14 @@ def forecast_hours(trips: DataFrame, first_day: date, days: int = 7) -> DataFram
 
 def _weekly_pattern(history: DataFrame) -> DataFrame:
     """The weighted mean trips, ``on_weekday``, for each weekday and hour that had any."""
-    volume, all_days = F.col("volume"), Window.partitionBy()
-    # The volume of the day that the mean trip falls on. Stray days barely move it.
-    usual = F.sum(volume.cast("double") * volume).over(all_days) / F.sum(volume).over(all_days)
+    volume = F.col("volume")
+    # The volume of the median trip's day, which neither many stray days nor one flood can move.
+    usual = F.percentile(volume, 0.5, volume).over(Window.partitionBy())
     same_weekday = Window.partitionBy("weekday")
     age = F.datediff(F.max("day").over(same_weekday), "day")
     day_shares = (
         summarise(history, "day", "weekday", volume=F.sum("trips"))
-        .withColumn("is_regular", volume >= REGULAR_SHARE * usual)
+        .withColumn("is_regular", (volume / usual).between(*REGULAR_RANGE))
         .where("is_regular")
         .withColumn("weight", F.pow(0.5, age / HALF_LIFE_DAYS))
         .select("day", (F.col("weight") / F.sum("weight").over(same_weekday)).alias("share"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.workspace import checkpointed
+from tripmart.workspace import checkpointed, materialized
 
 
 def with_running_total(
@@ -43,6 +43,20 @@ def with_running_total(
 def with_row_number(
     rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 0
 ) -> DataFrame:
-    """Number the rows from ``first`` without gaps, the same on every run if ``order`` is unique."""
-    counted = with_running_total(rows, order, F.lit(1))
-    return counted.select(*rows.columns, (F.col("weight_before") + first).alias(name))
+    """Number the rows from ``first`` without gaps, the same on every run if ``order`` is unique.
+
+    Sorted ranges are numbered on their own and then raised by the sizes of the ranges before them.
+    The cuts between ranges come from a random sample, so the ranges are written down in between.
+    """
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    marks = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    marked = materialized(ranges.withColumns(marks))
+    rows_before = F.sum("_rows").over(Window.orderBy("_range")) - F.col("_rows")
+    offsets = (
+        marked.groupBy("_range")
+        .agg(F.count("*").alias("_rows"), F.min("_serial").alias("_lowest"))
+        .select("_range", (first + rows_before - F.col("_lowest")).alias("_offset"))
+    )
+    # One offset per shuffle partition, so the broadcast doesn't grow with the rows.
+    numbered = marked.join(F.broadcast(offsets), "_range")
+    return numbered.select(*rows.columns, (F.col("_offset") + F.col("_serial")).alias(name))

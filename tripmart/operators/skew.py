@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.functions.keys import is_complete
+
 # The most rows that a lookup broadcasts. Any other key holds under 1/10,000 of the rows.
 HOT_MEMBERS = 10_000
 
@@ -52,6 +54,6 @@ def skewed_lookup(
     keys = list(keys)
     hot = members.orderBy(F.desc(weight), *keys).limit(HOT_MEMBERS)
     tried = rows.join(F.broadcast(hot), keys, "left")
-    is_open = F.col(weight).isNull() & F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    is_open = F.col(weight).isNull() & is_complete(keys)
     rest = tried.where(is_open).select(rows.columns).join(members, keys, "left")
     return tried.where(~is_open).unionByName(rest).drop(weight)

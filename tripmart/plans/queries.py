@@ -54,6 +54,11 @@ def revenue_per_mile(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.per_mile(read_trips(spark, data_dir))
 
 
+def distance_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue and revenue per mile from the shortest rides to the longest."""
+    return revenue.by_distance(read_trips(spark, data_dir))
+
+
 def revenue_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue with its means over the last 7 and 30 days that had trips."""
     return trends.moving_averages(read_trips(spark, data_dir))
@@ -144,6 +149,11 @@ def dispute_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.daily_disputes(read_trips(spark, data_dir))
 
 
+def refund_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's refunds, and those among them that reverse no recorded charge."""
+    return payments.daily_refunds(read_trips(spark, data_dir))
+
+
 def kpi_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven headline KPIs with value, unit and good direction."""
     return kpis.headline(read_trips(spark, data_dir))

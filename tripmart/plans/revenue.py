@@ -1,8 +1,8 @@
 """How revenue is distributed over trips, and what it goes with."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions import decimals
@@ -31,6 +31,9 @@ PERCENTILES = {
 SEGMENTS = {50: "High Value (>= $50)", 20: "Medium Value ($20-$50)"}
 LOWEST_SEGMENT = "Low Value (< $20)"
 
+# The edges between the distance buckets, in miles.
+DISTANCE_EDGES = (0, 1, 2, 5, 10, 20, 100)
+
 
 def describe(trips: DataFrame) -> DataFrame:
     """Count, sum, mean, deviation, extremes and exact quartiles of revenue, from one scan."""
@@ -113,6 +116,34 @@ def per_mile(trips: DataFrame) -> DataFrame:
     """Revenue per mile of the whole fleet, and of the mean trip, where short trips weigh more."""
     return summarise(
         trips.where("trip_distance IS NOT NULL"),
-        revenue_per_mile=rounded(F.try_divide(revenue_cents(), decimals.hundredths("trip_distance"))),
+        revenue_per_mile=_revenue_per_mile(),
         avg_revenue_per_mile=rounded(F.avg(F.try_divide("total_amount", "trip_distance"))),
     )
+
+
+def by_distance(trips: DataFrame, edges: Sequence[float] = DISTANCE_EDGES) -> DataFrame:
+    """Trips, revenue and revenue per mile for each distance bucket, from short to long.
+
+    A bucket reaches from above one edge through the next; the outer two are open. Unlike bins of
+    equal width, they aren't squeezed together by a few absurd distances.
+    """
+    edges_passed = " + ".join(f"int(trip_distance > {edge})" for edge in edges)
+    buckets = summarise(
+        trips.where("trip_distance IS NOT NULL"),
+        F.expr(edges_passed).alias("bucket"),
+        trips=trip_count(),
+        revenue=revenue(),
+        avg_fare=mean_fare(),
+        revenue_per_mile=_revenue_per_mile(),
+    )
+    limits = F.lit([float(edge) for edge in sorted(edges)])
+    return buckets.select(
+        F.get(limits, F.col("bucket") - 1).alias("above_miles"),
+        F.get(limits, F.col("bucket")).alias("through_miles"),
+        *buckets.columns[1:],
+        share_of_total("trips").alias("pct_of_trips"),
+    ).orderBy("above_miles")
+
+
+def _revenue_per_mile() -> Column:
+    return rounded(F.try_divide(revenue_cents(), decimals.hundredths("trip_distance")))

@@ -1,4 +1,4 @@
-"""Referential integrity of a stored star."""
+"""Whether a stored star holds together, and whether it gives back the trips it was made from."""
 
 from functools import reduce
 
@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.etl.star import DIMENSIONS, FACT_TABLE, Dimension, Star
+from tripmart.functions.labels import payment_name, rate_name
+from tripmart.operators.reshape import metric_rows
 from tripmart.plans.measures import summarise
 from tripmart.quality.report import QualityFailure
 from tripmart.sources.tables import small_table
@@ -30,6 +32,29 @@ def require_integrity(star: Star) -> DataFrame:
     return small_table(counts.sparkSession, rows, counts.schema)
 
 
+def reconcile(trips: DataFrame, wide_view: DataFrame) -> DataFrame:
+    """Per column, the trips whose value the star gives back ``kept``, ``lost`` or ``changed``.
+
+    A sound star changes nothing. It loses only the filled half of a pair of times or coordinates
+    whose other half is null. A trip that it lacks or made up shows in the row of ``trip_id``.
+    """
+    named = trips.select("*", payment_name(), rate_name())
+    paired = named.alias("given").join(
+        wide_view.alias("found"), F.expr("given.trip_id = found.trip_id"), "full"
+    )
+    outcomes = {
+        "kept": "given.{0} <=> found.{0}",
+        "lost": "given.{0} IS NOT NULL AND found.{0} IS NULL",
+        "changed": "found.{0} IS NOT NULL AND NOT given.{0} <=> found.{0}",
+    }
+    counts = [
+        (name, *(F.count_if(F.expr(test.format(name))) for test in outcomes.values()))
+        for name in named.columns
+        if name in wide_view.columns
+    ]
+    return metric_rows(paired, ("column_name", *outcomes), counts)
+
+
 def _count_references(star: Star, dimension: Dimension) -> DataFrame:
     """Both tables are tallied per id in one aggregation, which unlike a join has no hot keys."""
     key = f"{dimension.id_column} AS id"

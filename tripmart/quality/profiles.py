@@ -1,4 +1,4 @@
-"""Descriptions of a table's faults: nulls, ranges, types, duplicates and bad deliveries."""
+"""Descriptions of a table's faults: nulls, ranges, types and duplicates."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,12 +7,9 @@ from tripmart.functions import decimals
 from tripmart.operators.reshape import metric_rows
 from tripmart.plans.measures import mean_fare, revenue, revenue_cents, summarise, trip_count
 from tripmart.quality import rules
-from tripmart.schema import DROPOFF, PICKUP, TRIP_COLUMNS, TRIP_RECORD
+from tripmart.schema import RIDE, TRIP_COLUMNS
 from tripmart.sources import raw_csv
 
-# What identifies a ride in the real world, whatever ids its records got.
-RIDE = ("vendorid", PICKUP, DROPOFF, "pickup_longitude", "pickup_latitude")
-
 
 def profile_measures() -> dict[str, Column]:
     """The aggregates of the trip profile, by name."""
@@ -47,7 +44,7 @@ def completeness(trips: DataFrame) -> DataFrame:
     return columns.withColumns({"completeness_pct": share, "status": status})
 
 
-def range_violations(trips: DataFrame, conditions: rules.Rules = rules.RANGE_RULES) -> DataFrame:
+def rule_violations(trips: DataFrame, conditions: rules.Rules = rules.RANGE_RULES) -> DataFrame:
     """How many trips break each rule, and how many break any, from one scan."""
     broken = {name: F.expr(condition) for name, condition in conditions.items()}
     broken["any_violation"] = rules.breaks_any(conditions)
@@ -59,16 +56,8 @@ def range_violations(trips: DataFrame, conditions: rules.Rules = rules.RANGE_RUL
 
 def type_violations(lines: DataFrame) -> DataFrame:
     """Per column of the raw lines with 19 fields, how many values are empty, good or bad."""
-    places_by_type: dict[str, list[str]] = {}
-    for place, field in enumerate(TRIP_RECORD):
-        places_by_type.setdefault(field.dataType.simpleString(), []).append(str(place))
-    cases = " ".join(
-        f"WHEN place IN ({', '.join(places)}) THEN {raw_csv.typed_sql('text', kind)} IS NOT NULL"
-        for kind, places in places_by_type.items()
-    )
-    values = raw_csv.field_values(lines).selectExpr(
-        "place", "line_id", f"CASE WHEN text = '' THEN NULL {cases} END AS fits"
-    )
+    fits = raw_csv.fits_column(F.col("text"), F.col("place"))
+    values = raw_csv.field_values(lines).withColumn("fits", fits)
     counts = summarise(
         values,
         "place",
@@ -81,7 +70,7 @@ def type_violations(lines: DataFrame) -> DataFrame:
     return (
         every_place.join(counts, "place", "left")
         .fillna(0, ["empty_values", "good_values", "bad_values"])
-        .select(raw_csv.column_name("place"), *counts.columns[1:])
+        .select(raw_csv.column_name(F.col("place")).alias("column_name"), *counts.columns[1:])
     )
 
 
@@ -105,26 +94,3 @@ def duplicate_rides(trips: DataFrame) -> DataFrame:
         first_trip_id=F.min("first_trip_id"),
         net_amount=decimals.from_hundredths(decimals.merged("cents")),
     ).where("records > 1")
-
-
-def delivery_grades(feed: DataFrame) -> DataFrame:
-    """Four quality scores and a grade for what each vendor delivered on each day."""
-    found = {
-        "completeness_score": rules.findings(rules.NULL_RULES),
-        "uniqueness_score": F.count("*") - F.count_distinct("record_id"),
-        "revenue_score": rules.findings(rules.REVENUE_RULES),
-        "distance_score": rules.findings(rules.DISTANCE_RULES),
-    }
-    deliveries = summarise(
-        feed, F.to_date("arrived_at").alias("arrival_date"), "vendorid", records=F.count("*"), **found
-    )
-    records = F.col("records")
-    overall = decimals.rounded(rules.score(records * len(found), F.expr(" + ".join(found))))
-    return deliveries.select(
-        "arrival_date",
-        "vendorid",
-        "records",
-        *(rules.score(records, F.col(name)).alias(name) for name in found),
-        overall.alias("overall_score"),
-        rules.grade(overall).alias("status"),
-    )

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.etl.queries import built_star
+from tripmart.etl.queries import built_star, registered_star
 from tripmart.etl.star import DATETIME, FACT_TABLE, TRIP_DISTANCE, star_in_folder
-from tripmart.quality import integrity, profiles, quarantine, report
+from tripmart.etl.wide import publish_wide_view
+from tripmart.quality import deliveries, integrity, profiles, quarantine, report, rules
 from tripmart.sources.datasets import read_feed, read_lines, read_trips
 from tripmart.workspace import new_folder
 
@@ -43,7 +44,7 @@ def quality_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many trips lie outside the plausible ranges of revenue, fare and distance."""
-    return profiles.range_violations(read_trips(spark, data_dir))
+    return profiles.rule_violations(read_trips(spark, data_dir))
 
 
 def quality_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,4 +59,25 @@ def quality_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_feed_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade each vendor's daily delivery, to catch a bad day that an overall score would hide."""
-    return profiles.delivery_grades(read_feed(spark, data_dir))
+    return deliveries.delivery_grades(read_feed(spark, data_dir))
+
+
+def quality_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trips contradict themselves: wrong totals, impossible times, unlisted codes."""
+    return profiles.rule_violations(read_trips(spark, data_dir), rules.CONSISTENCY_RULES)
+
+
+def quality_calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of dates for which a vendor delivered no trips, which no row check can see."""
+    return deliveries.calendar_gaps(read_trips(spark, data_dir))
+
+
+def quality_feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after a trip each vendor's records arrive, with exact percentiles."""
+    return deliveries.lateness(read_feed(spark, data_dir))
+
+
+def quality_star_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read every trip back through its star, and count per column what was kept, lost or changed."""
+    view = publish_wide_view(spark, registered_star(spark, data_dir))
+    return integrity.reconcile(read_trips(spark, data_dir), view)

@@ -5,13 +5,17 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tripmart.functions.labels import CASH, PAYMENT_TYPES, RATE_CODES
+from tripmart.functions.trips import DURATION_MINUTES_SQL
+from tripmart.schema import CHARGES, DROPOFF, PICKUP
+
 # A rule's name and the SQL condition under which a row breaks it. Null doesn't break it.
 Rules = Mapping[str, str]
 
 NULL_RULES: Rules = {
     "null_total_amount": "total_amount IS NULL",
     "null_fare_amount": "fare_amount IS NULL",
-    "null_pickup": "tpep_pickup_datetime IS NULL",
+    "null_pickup": f"{PICKUP} IS NULL",
 }
 REVENUE_RULES: Rules = {
     "negative_revenue": "total_amount < 0",
@@ -25,6 +29,18 @@ DISTANCE_RULES: Rules = {
 RANGE_RULES: Rules = {**REVENUE_RULES, **DISTANCE_RULES}
 TRIP_RULES: Rules = {**NULL_RULES, **RANGE_RULES}
 
+# Fields that contradict each other or the record format. These are reported, not quarantined.
+CONSISTENCY_RULES: Rules = {
+    "total_not_sum_of_charges": f"abs(rint(1e4 * (total_amount - {' - '.join(CHARGES)}))) > 50",
+    "dropoff_not_after_pickup": f"{DROPOFF} <= {PICKUP}",
+    "longer_than_12_hours": f"{DURATION_MINUTES_SQL} > 720",
+    "faster_than_100_mph": f"{DROPOFF} > {PICKUP} AND 60 * trip_distance > 100 * {DURATION_MINUTES_SQL}",
+    "tip_on_cash_trip": f"payment_type = {CASH} AND tip_amount != 0",
+    "unlisted_rate_code": f"ratecodeid NOT IN {tuple(RATE_CODES)}",
+    "unlisted_payment_code": f"payment_type NOT IN {tuple(PAYMENT_TYPES)}",
+    "unlisted_flag": "store_and_fwd_flag NOT IN ('Y', 'N')",
+}
+
 PASS = "PASS"
 WARNING = "WARNING"
 FAIL = "FAIL"

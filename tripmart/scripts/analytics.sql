@@ -1,33 +1,30 @@
 -- Distributions, trends and patterns.
--- Percentiles are taken over whole cents, so the range of prices bounds the memory they need.
 
 -- name: revenue_statistics
-WITH centred AS (
-    SELECT amount, n, IF(amount IS NULL, 0, n) AS n_paid,
-           amount - (SELECT try_divide(sum(paid), sum(n_paid)) FROM vw_subtotals) AS offset
-    FROM vw_amounts
-), moments AS (
-    SELECT zeroifnull(sum(n)) AS total_trips, sum(n_paid) AS n_paid,
-           sum(CAST(amount AS DECIMAL(28, 10)) * n) AS paid, sum(offset * offset * n) AS squares,
-           min(amount) AS min_revenue, max(amount) AS max_revenue,
-           percentile(round(amount, 2), array(0.25, 0.5, 0.75), n) AS quartiles
-    FROM centred
+WITH totals AS (
+    SELECT zeroifnull(sum(n)) AS n, sum(paid) AS paid, sum(n_paid) AS n_paid FROM vw_subtotals
+), centred AS (
+    SELECT *, amount - (SELECT try_divide(paid, n_paid) FROM totals) AS offset FROM vw_amounts
+), figures AS (
+    SELECT *,
+           (SELECT (sum(offset * offset * n) AS squares, min(amount) AS low, max(amount) AS high)
+            FROM centred) AS spread,
+           (SELECT map_from_entries(collect_list((share, amount))) FROM vw_percentiles) AS at_share
+    FROM totals
 )
-SELECT total_trips, round(paid, 2) AS total_revenue, ratio(paid, n_paid) AS mean_revenue,
-       ratio(sqrt(squares), sqrt(n_paid - 1)) AS std_dev_revenue, min_revenue, max_revenue,
-       ratio(quartiles[1], 1) AS median_revenue,
-       ratio(quartiles[0], 1) AS q1_revenue,
-       ratio(quartiles[2], 1) AS q3_revenue
-FROM moments;
+SELECT n AS total_trips, round(paid, 2) AS total_revenue, ratio(paid, n_paid) AS mean_revenue,
+       ratio(sqrt(spread.squares), sqrt(n_paid - 1)) AS std_dev_revenue,
+       round(spread.low, 2) AS min_revenue, round(spread.high, 2) AS max_revenue,
+       ratio(at_share[50], 1) AS median_revenue,
+       ratio(at_share[25], 1) AS q1_revenue,
+       ratio(at_share[75], 1) AS q3_revenue
+FROM figures;
 
 -- name: revenue_percentiles
-SELECT inline(arrays_zip(names, amounts)) AS (percentile, value)
-FROM (
-    SELECT array('P10', 'P25', 'P50 (Median)', 'P75', 'P90', 'P95', 'P99') AS names,
-           percentile(round(amount, 2), array(0.10, 0.25, 0.50, 0.75, 0.90, 0.95, 0.99), n)
-           AS amounts
-    FROM vw_amounts
-);
+SELECT concat('P', share, IF(share = 50, ' (Median)', '')) AS percentile, amount AS value
+FROM explode(array(10, 25, 50, 75, 90, 95, 99)) AS wanted (share)
+LEFT JOIN vw_percentiles USING (share)
+ORDER BY share;
 
 -- name: revenue_moving_averages
 SELECT *,
@@ -47,17 +44,22 @@ FROM vw_subtotals WHERE payment_type_name IS NOT NULL AND trip_date IS NOT NULL
 GROUP BY ALL ORDER BY 2, 1;
 
 -- name: trip_correlations
-SELECT pair,
-       IF(min(x) < max(x) AND min(y) < max(y),
-          round(try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)), 4), NULL) AS correlation
-FROM vw_trip_measures
-LATERAL VIEW stack(3,
-    'distance_revenue', trip_distance, total_amount,
-    'passenger_revenue', double(passenger_count), total_amount,
-    'distance_tip', trip_distance, tip_amount
-) AS pair, x, y
-WHERE trip_distance IS NOT NULL AND passenger_count IS NOT NULL AND y IS NOT NULL
-GROUP BY pair ORDER BY pair;
+WITH coefficients AS (
+    SELECT pair, round(try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)), 4) AS r
+    FROM vw_trip_measures
+    LATERAL VIEW stack(3,
+        1, trip_distance, total_amount,
+        2, double(passenger_count), total_amount,
+        3, trip_distance, tip_amount
+    ) AS pair, x, y
+    WHERE trip_distance IS NOT NULL AND passenger_count IS NOT NULL AND y IS NOT NULL
+    GROUP BY pair
+    HAVING min(x) < max(x) AND min(y) < max(y)
+)
+SELECT max(r) FILTER (WHERE pair = 1) AS distance_revenue_correlation,
+       max(r) FILTER (WHERE pair = 2) AS passenger_revenue_correlation,
+       max(r) FILTER (WHERE pair = 3) AS distance_tip_correlation
+FROM coefficients;
 
 -- Only the 50 trips that are shown are looked up in the large datetime dimension.
 -- name: revenue_outliers

@@ -33,6 +33,28 @@ GROUP BY ALL;
 CREATE OR REPLACE VIEW vw_amounts AS
 SELECT total_amount AS amount, count(*) AS n FROM fact_table GROUP BY ALL;
 
+-- The exact amount at every whole percentile. Ranks are counted within each dollar and then raised
+-- by the dollars below it, so no task has to sort all amounts.
+-- name: percentiles
+CREATE OR REPLACE VIEW vw_percentiles AS
+WITH priced AS (
+    SELECT *, floor(amount) AS dollar FROM vw_amounts WHERE amount IS NOT NULL
+), dollars AS (
+    SELECT dollar, sum(sum(n)) OVER (ORDER BY dollar) - sum(n) AS below,
+           sum(sum(n)) OVER () - 1 AS last_rank
+    FROM priced GROUP BY dollar
+), ranked AS (
+    SELECT amount, last_rank, below + sum(n) OVER (PARTITION BY dollar ORDER BY amount) - n AS rank
+    FROM priced JOIN dollars USING (dollar)
+), neighbours AS (
+    SELECT share, share * last_rank % 100 / 100 AS fraction,
+           max(amount) FILTER (WHERE rank <= share * last_rank DIV 100) AS lower,
+           max(amount) FILTER (WHERE rank <= share * last_rank DIV 100 + 1) AS upper
+    FROM ranked LATERAL VIEW explode(sequence(0, 100)) AS share
+    GROUP BY share, last_rank
+)
+SELECT share, lower + (upper - lower) * fraction AS amount FROM neighbours;
+
 -- name: ratio_function
 CREATE OR REPLACE FUNCTION ratio(part DOUBLE, whole DOUBLE) RETURNS DOUBLE
 RETURN round(round(try_divide(part, whole), 10), 2);

@@ -7,7 +7,6 @@ splits large files, and built-in string functions check each line against the tr
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from tripmart.schema import TRIP_COLUMNS, TRIP_RECORD
 
@@ -20,14 +19,20 @@ WRONG_FIELD_COUNT = "field_count"
 BAD_VALUE = "bad_value"
 REJECTED = (WRONG_FIELD_COUNT, BAD_VALUE)
 
+COLUMN_TYPES = {field.name: field.dataType.simpleString() for field in TRIP_RECORD}
+
 # How the values of each type are spelled. The cast then settles integer sizes and calendar dates.
 SPELLINGS = {
     "int": r"-?\d++",
     "bigint": r"-?\d++",
     "double": r"-?(?:\d{1,308}+(?:\.\d*+)?|\.\d++)",
     "timestamp_ntz": r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d",
+    "string": r"[^,]++",
 }
 
+# A whole unquoted line in which every field is empty or spelled right.
+RECORD = r"\A" + ",".join(f" *+(?:{SPELLINGS[kind]})? *+" for kind in COLUMN_TYPES.values()) + r"\z"
+
 # A field and its closing comma: the inside of a quoted one, or else everything up to the comma.
 FIELD = r' *+"((?:[^"]++|"")*+)" *+,|([^,]*+),'
 
@@ -53,64 +58,77 @@ def is_skipped() -> Column:
     return (F.trim(line) == "") | line.startswith(HEADER_START)
 
 
-def split_fields() -> Column:
-    """A line's fields without their quotes, not yet trimmed.
-
-    A line holds no line break, so that can stand in for the commas that separate quoted fields.
-    """
-    line = F.col("line_text")
-    separated = F.regexp_replace(F.concat(line, F.lit(",")), FIELD, "\n$1$2")
-    unquoted = F.replace(F.substr(separated, F.lit(2)), F.lit('""'), F.lit('"'))
-    return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
-
-
-def typed_sql(text: str, type_name: str) -> str:
-    """SQL for trimmed text as a value of the type; null if it is empty or doesn't fit."""
-    if type_name == "string":
-        return f"IF({text} = '', NULL, {text})"
-    spelled_right = rf"{text} RLIKE r'\A{SPELLINGS[type_name]}\z'"
-    return f"IF({spelled_right}, try_cast({text} AS {type_name}), NULL)"
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed trip columns, a ``verdict`` and the leftmost ``bad_column`` to every line.
-
-    The trip columns only mean something where the verdict is ``VALID``.
-    """
-    split = lines.withColumn("fields", split_fields())
-    typed = split.selectExpr("*", *(_typed_field(*entry) for entry in enumerate(TRIP_RECORD)))
-    misfits = " ".join(
-        f"WHEN {name} IS NULL AND {_field_text(place)} != '' THEN '{name}'"
-        for place, name in enumerate(TRIP_COLUMNS)
+    """Add a ``verdict`` to every line, and the trip columns, which count where it is ``VALID``."""
+    plain = lines.withColumn("plain", _without_quotes())
+    split = plain.withColumn("fields", F.when(F.col("plain").rlike(RECORD), F.split("plain", ",")))
+    texts = {field.name: f"trim(get(fields, {place}))" for place, field in enumerate(TRIP_RECORD)}
+    typed = split.selectExpr(
+        "*", *(f"{_cast_sql(texts[name], kind)} AS {name}" for name, kind in COLUMN_TYPES.items())
+    )
+    cast_well = " AND ".join(
+        f"({name} IS NOT NULL OR {texts[name]} = '')"
+        for name, kind in COLUMN_TYPES.items()
+        if kind in ("int", "timestamp_ntz")
     )
-    complete = F.size("fields") == len(TRIP_COLUMNS)
-    checked = typed.withColumn("bad_column", F.when(complete, F.expr(f"CASE {misfits} END")))
     verdict = (
-        F.when(is_skipped(), SKIPPED)
-        .when(~complete, WRONG_FIELD_COUNT)
-        .when(F.col("bad_column").isNotNull(), BAD_VALUE)
-        .otherwise(VALID)
+        F.when(F.expr(cast_well), VALID)
+        .when(is_skipped(), SKIPPED)
+        .when(F.size(F.split("plain", ",")) != len(TRIP_COLUMNS), WRONG_FIELD_COUNT)
+        .otherwise(BAD_VALUE)
     )
     # A filter on a plain column would be pushed below the parsing and repeat it for every field.
-    return checked.withColumn("verdict", F.explode(F.array(verdict))).drop("fields")
+    return typed.withColumn("verdict", F.explode(F.array(verdict))).drop("plain", "fields")
 
 
 def field_values(lines: DataFrame) -> DataFrame:
     """One row per field of the lines that have all 19: its ``place`` from 0 and trimmed ``text``."""
-    split = lines.where(~is_skipped()).withColumn("fields", split_fields())
+    split = lines.where(~is_skipped()).withColumn("fields", F.split(_without_quotes(), ","))
     complete = F.when(F.size("fields") == len(TRIP_COLUMNS), F.col("fields"))
     exploded = split.select(*lines.columns, F.posexplode(complete).alias("place", "text"))
     return exploded.withColumn("text", F.trim("text"))
 
 
-def column_name(place: str) -> Column:
+def fits_type(text: Column, kind: str) -> Column:
+    """Whether trimmed text is a value of a type."""
+    if kind == "string":
+        return F.lit(True)
+    spelled_right = text.rlike(rf"\A{SPELLINGS[kind]}\z")
+    return spelled_right if kind == "double" else spelled_right & text.try_cast(kind).isNotNull()
+
+
+def fits_column(text: Column, place: Column) -> Column:
+    """Whether trimmed text is a value of the trip column at ``place``; null if it is empty."""
+    fits = F.when(text == "", None)
+    for kind in dict.fromkeys(COLUMN_TYPES.values()):
+        places = [number for number, each in enumerate(COLUMN_TYPES.values()) if each == kind]
+        fits = fits.when(place.isin(places), fits_type(text, kind))
+    return fits
+
+
+def column_name(place: Column) -> Column:
     """The name of the trip column at a place from 0."""
-    return F.lit(list(TRIP_COLUMNS))[F.col(place)].alias("column_name")
+    return F.get(F.lit(list(TRIP_COLUMNS)), place.cast("int"))
 
 
-def _field_text(place: int) -> str:
-    return f"trim(get(fields, {place}))"
+def first_bad_column() -> Column:
+    """The name of the leftmost field that doesn't fit, in a line whose verdict is ``BAD_VALUE``."""
+    fields = F.split(_without_quotes(), ",")
+    fits = F.transform(fields, lambda text, place: fits_column(F.trim(text), place))
+    return column_name(F.array_position(fits, False) - 1)
+
+
+def _without_quotes() -> Column:
+    """The line with its fields unquoted, so that every comma separates two fields.
+
+    A comma inside a field becomes a line break, the one character that no line holds.
+    """
+    line = F.col("line_text")
+    one_per_line = F.substr(F.regexp_replace(F.concat(line, F.lit(",")), FIELD, "\n$1$2"), F.lit(2))
+    unquoted = F.translate(F.replace(one_per_line, F.lit('""'), F.lit('"')), "\n,", ",\n")
+    return F.when(line.contains('"'), unquoted).otherwise(line)
 
 
-def _typed_field(place: int, field: StructField) -> str:
-    return f"{typed_sql(_field_text(place), field.dataType.simpleString())} AS {field.name}"
+def _cast_sql(text: str, kind: str) -> str:
+    value = rf"replace({text}, '\n', ',')" if kind == "string" else f"try_cast({text} AS {kind})"
+    return f"IF({text} = '', NULL, {value})"

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from datetime import date
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -53,6 +54,26 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
+def read_conformed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read Parquet from any writer, cast to ``schema``. A missing column is an error, not nulls."""
+    try:
+        found = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return read_table(spark, path, schema)
+    return found.selectExpr(
+        *(f"CAST({each.name} AS {each.dataType.simpleString()}) AS {each.name}" for each in schema)
+    )
+
+
+def require_apart(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Refuse an output whose replacement would take the job's own input with it."""
+    source, target = (Location(spark, path).qualified for path in (input_path, output_path))
+    if f"{source}/".startswith(f"{target}/"):
+        raise ValueError(f"writing {output_path} would replace the input {input_path}")
+
+
 def create_if_missing(spark: SparkSession, path: str) -> None:
     """Start an empty table where there is no folder yet, so readers needn't wait for its rows."""
     if not Location(spark, path).exists():
@@ -66,7 +87,10 @@ def require_complete(spark: SparkSession, path: str) -> None:
 
 
 def arranged_by_date(trips: DataFrame) -> DataFrame:
-    """Add ``pickup_date`` and gather each date into few tasks, splitting a crowded one."""
+    """Add ``pickup_date`` and gather each date's rows, so that a date goes into few files.
+
+    Unlike a repartition, a rebalance splits a crowded date into tasks of the advisory size.
+    """
     return trips.withColumn(DATE_COLUMN, pickup_date()).hint("rebalance", DATE_COLUMN)
 
 

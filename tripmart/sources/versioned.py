@@ -23,13 +23,21 @@ PERIOD = "period"
 
 
 class VersionedTable:
-    """A table split into periods by the SQL date expression ``period``. One writer at a time."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, period: str):
+    """A table with a unique ``key``, split by the SQL date ``period``. One writer at a time."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        key: Sequence[str],
+        period: str,
+    ):
         self.spark = spark
         self.root = Location(spark, path)
         self.manifests = self.root / "manifests"
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.key = key
         self.period = F.expr(period)
 
     def read(self, periods: Iterable[date | None] | None = None) -> DataFrame:
@@ -44,8 +52,8 @@ class VersionedTable:
         number, homes = self._current()
         version = uuid.uuid4().hex
         folder = self.root / f"data/{version}"
-        spread = rows.select(*self.schema.names, self.period.alias(PERIOD))
-        write_table(spread.hint("rebalance", PERIOD), folder.path, [PERIOD])
+        dated = rows.select(*self.schema.names, self.period.alias(PERIOD))
+        write_table(dated.hint("rebalance", PERIOD), folder.path, [PERIOD])
 
         written = set(folder.folders())
         replaced = written | homes.keys() if periods is None else _folder_names(periods)
@@ -55,12 +63,12 @@ class VersionedTable:
         manifest = json.dumps(kept | dict.fromkeys(written, version), indent=1, sort_keys=True)
         (self.manifests / f"{number + 1:012d}.json").publish_text(manifest)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert ``rows`` or let them replace their namesakes. The keys must decide the period."""
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert ``rows`` or let them replace their namesakes. The key must decide the period."""
         with cached(rows.select(self.schema.names)) as changes:
             periods = distinct_dates(changes, self.period)
             if periods:
-                self.replace(unseen(self.read(periods), changes, keys).union(changes), periods)
+                self.replace(unseen(self.read(periods), changes, self.key).union(changes), periods)
 
     def expired_folders(self) -> list[str]:
         """Folders that the current rows don't need, for the storage's retention job to remove."""

@@ -35,7 +35,8 @@ def hourly_table(spark: SparkSession, folder: str) -> VersionedTable:
         "hour_start timestamp_ntz, trips bigint, revenue double, avg_fare double, tips double, "
         "avg_distance double"
     )
-    return VersionedTable(spark, f"{folder}/hourly", columns, "trunc(hour_start, 'month')")
+    key = ["hour_start"]
+    return VersionedTable(spark, f"{folder}/hourly", columns, key, "trunc(hour_start, 'month')")
 
 
 def start_hourly_kpis(feed: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -60,7 +61,7 @@ def start_hourly_kpis(feed: DataFrame, folder: str, interval: str | None = None)
     ).withColumn("hour_start", as_wall_clock("window.start"))
 
     def store(changed: DataFrame) -> None:
-        hourly_table(changed.sparkSession, folder).upsert(changed, ["hour_start"])
+        hourly_table(changed.sparkSession, folder).upsert(changed)
 
     return start(hours, store, f"{folder}/_checkpoint", interval, "update")
 
@@ -71,7 +72,8 @@ def dispute_table(spark: SparkSession, folder: str) -> VersionedTable:
         "period_start timestamp_ntz, vendorid int, records bigint, disputes bigint, "
         "dispute_rate_pct double"
     )
-    return VersionedTable(spark, f"{folder}/disputes", columns, "trunc(period_start, 'month')")
+    key = ["period_start", "vendorid"]
+    return VersionedTable(spark, f"{folder}/disputes", columns, key, "trunc(period_start, 'month')")
 
 
 def start_dispute_monitor(
@@ -90,7 +92,7 @@ def start_dispute_monitor(
     ).withColumn("period_start", as_wall_clock("window.start"))
 
     def store(changed: DataFrame) -> None:
-        dispute_table(changed.sparkSession, folder).upsert(changed, ["period_start", "vendorid"])
+        dispute_table(changed.sparkSession, folder).upsert(changed)
 
     return start(periods, store, f"{folder}/_checkpoint", interval, "update")
 

@@ -11,7 +11,7 @@ from tripmart.plans.measures import revenue, summarise, trip_count
 from tripmart.sources.datasets import read_feed, read_trips, table_path
 from tripmart.sources.tables import DATE_COLUMN, append_rows
 from tripmart.streaming import ingest, monitors
-from tripmart.streaming.runner import feed_stream
+from tripmart.streaming.runner import feed_stream, wait_for
 from tripmart.workspace import new_folder
 
 
@@ -24,7 +24,7 @@ def replay_in_arrival_order(
     inbox = f"{folder}/inbox"
     for records in split_by_time(archive, "arrived_at", batches):
         append_rows(records, inbox)
-        monitor(feed_stream(spark, inbox, batch_bytes=None), folder).awaitTermination()
+        wait_for(monitor(feed_stream(spark, inbox, batch_bytes=None), folder))
     return folder
 
 
@@ -32,7 +32,7 @@ def stream_validated_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each arriving trip once, accepted or quarantined, and total both per pickup date."""
     folder = new_folder(spark, "validated")
     feed = feed_stream(spark, table_path(data_dir, "trip_feed"))
-    ingest.start_validated_ingest(feed, folder).awaitTermination()
+    wait_for(ingest.start_validated_ingest(feed, folder))
     stored = ingest.read_validated(spark, folder)
     return summarise(stored, DATE_COLUMN, "outcome", trips=trip_count(), revenue=revenue())
 
@@ -42,7 +42,7 @@ def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "alerts")
     fences = sigma_fences(read_trips(spark, data_dir), "total_amount")
     feed = feed_stream(spark, table_path(data_dir, "trip_feed"))
-    ingest.start_outlier_alerts(feed, fences, folder).awaitTermination()
+    wait_for(ingest.start_outlier_alerts(feed, fences, folder))
     return ingest.read_alerts(spark, folder)
 
 

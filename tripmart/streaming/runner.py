@@ -14,6 +14,12 @@ FILE_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 # A backlog is worked off in batches of this size, so that a failure repeats only so much.
 BATCH_BYTES = 256 * 2**30
 
+PROGRESS_CHECK_SECONDS = 30
+
+
+class LateRecords(RuntimeError):
+    """A stream that needs its batches in order of arrival didn't get them so. Replay its feed."""
+
 
 def file_stream(spark: SparkSession, batch_bytes: int | None = BATCH_BYTES) -> DataStreamReader:
     """A reader for files as they land anywhere below a folder, oldest first."""
@@ -49,3 +55,14 @@ def start(
     settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
     with temporary_settings(stream.sparkSession, settings):
         return writer.start()
+
+
+def wait_for(query: StreamingQuery) -> None:
+    """Block until a stream ends. Stop it with ``LateRecords`` if its watermark drops any records."""
+    ended = False
+    while not ended:
+        ended = query.awaitTermination(PROGRESS_CHECK_SECONDS)
+        steps = [step for batch in query.recentProgress for step in batch.stateOperators]
+        if dropped := sum(step.numRowsDroppedByWatermark for step in steps):
+            query.stop()
+            raise LateRecords(f"{dropped} records came too far out of order to be counted")
