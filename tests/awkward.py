@@ -102,7 +102,9 @@ def awkward_folder(folder: Path, seed: int = 7) -> str:
         trips=_odd_trips(rng, 600),
         trip_feed=feed + rng.choices(feed, k=60),
         trip_corrections=corrections + rng.choices(corrections, k=20),
-        trip_lines=[{"file_id": rng.randrange(1, 30), "line_text": text} for text in _odd_lines(rng)],
+        trip_lines=[
+            {"file_id": rng.randrange(1, 30), "line_text": text} for text in _odd_lines(rng)
+        ],
         trip_files=[
             {"file_name": f"Export {number} é.CSV", "landed_at": NOON - timedelta(days=number % 5)}
             for number in range(28)
@@ -140,3 +142,6 @@ MADE_UP_FOLDERS = {
     "nulls": all_null_folder,
     "empty": data_folder,
 }
+
+# Every query is checked on typical data and on each made-up folder.
+CHECKED_FOLDERS = ("sf0.01", *MADE_UP_FOLDERS)

@@ -3,7 +3,7 @@ import uuid
 
 import pytest
 
-from tests.awkward import MADE_UP_FOLDERS
+from tests.awkward import CHECKED_FOLDERS, MADE_UP_FOLDERS
 from tripmart.session import build_session
 
 
@@ -26,12 +26,14 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
     """The sample data folders and the made-up ones, by name."""
-    samples = {name: f"{os.environ['TEST_DATA_DIR']}/{name}" for name in ("sf0.001", "sf0.01", "sf0.1")}
-    made_up = {name: build(tmp_path_factory.mktemp(name)) for name, build in MADE_UP_FOLDERS.items()}
-    return samples | made_up
+    root = os.environ["TEST_DATA_DIR"]
+    folders = {name: f"{root}/{name}" for name in ("sf0.001", "sf0.01", "sf0.1")}
+    for name, build in MADE_UP_FOLDERS.items():
+        folders[name] = build(tmp_path_factory.mktemp(name))
+    return folders
 
 
-@pytest.fixture(params=["sf0.01", *MADE_UP_FOLDERS])
+@pytest.fixture(params=CHECKED_FOLDERS)
 def data_dir(request, data_dirs) -> str:
     """Runs a test once on typical data and once on each made-up folder."""
     return data_dirs[request.param]

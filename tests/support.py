@@ -80,7 +80,9 @@ def numbered(rows: Iterable[Mapping], name: str = "trip_id") -> list[dict]:
     return [{name: number, **row} for number, row in enumerate(rows)]
 
 
-def frame(spark: SparkSession, rows: Iterable[Mapping], struct: StructType = schema.TRIPS) -> DataFrame:
+def frame(
+    spark: SparkSession, rows: Iterable[Mapping], struct: StructType = schema.TRIPS
+) -> DataFrame:
     """Rows as a DataFrame, numbered in its first column unless they bring their own ids."""
     return spark.createDataFrame(arrow_table(numbered(rows, struct.names[0]), struct), struct)
 

@@ -87,4 +87,4 @@ def test_crawling_a_mart_describes_all_nine_tables(spark, data_dirs, folder):
     assert {row.table_name: row.table_rows for row in rows} == expected
     assert len(rows) == 20 + 17 + 13 + 2 * 2 + 4 * 3
     assert {row.data_type for row in rows if row.column_name.endswith("_id")} == {"bigint"}
-    assert {row.data_type for row in rows if row.column_name.startswith("tpep")} == {"timestamp_ntz"}
+    assert {row.data_type for row in rows if "tpep" in row.column_name} == {"timestamp_ntz"}

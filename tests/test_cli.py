@@ -8,7 +8,8 @@ from tests.support import NOON, csv_line, trip, write_csv, write_parquet
 from tripmart.cli import main
 from tripmart.incremental.corrections import CorrectableTrips
 from tripmart.incremental.daily_kpis import DailyKpiTable
-from tripmart.schema import TRIP_FEED
+from tripmart.schema import TRIP_FEED, TRIPS
+from tripmart.sources.datasets import table_path
 from tripmart.streaming import ingest, monitors
 
 
@@ -33,12 +34,28 @@ def test_a_days_work_step_by_step(spark, run, tmp_path, database):
         f"crawl @mart --database {database}",
         "integrity @mart",
         "quality @mart @reports",
-        "dashboard @trips @dashboard",
+        "by-date @trips @compact",
+        "dashboard @compact @dashboard",
+        f"publish @mart --database {database} --kpis-from @compact",
         f"sql @mart @results --database {database} --script @own.sql",
     ):
         assert run(line) == 0, line
     assert next(tmp_path.glob("results/own/01_size/*.csv")).read_text().split() == ["n", "4"]
     assert spark.read.parquet(str(tmp_path / "dashboard")).first().trips == 3
+    assert spark.table(f"{database}.vw_daily_kpis").first().total_trips == 3
+
+
+def test_an_extracted_table_serves_the_queries_and_the_charts(run, tmp_path, capsys):
+    write_csv(tmp_path / "raw.csv", [csv_line(), csv_line(payment_type=2, total_amount=7.25)])
+    assert run("extract @raw.csv @data/trips.parquet") == 0
+    assert run("query sample_trips @data --csv @preview") == 0
+    header = next(tmp_path.glob("preview/*.csv")).read_text().splitlines()[0]
+    assert header.split(",") == TRIPS.names
+
+    assert run("dashboard @data/trips.parquet @dashboard") == 0
+    assert run("charts @dashboard --first-date 2024-01-10 --payment-names Cash Dispute") == 0
+    shown = capsys.readouterr().out
+    assert "7.25" in shown and "Credit card" not in shown
 
 
 def test_failures_give_exit_code_one(run, tmp_path, database):
@@ -47,13 +64,18 @@ def test_failures_give_exit_code_one(run, tmp_path, database):
     write_csv(tmp_path / "raw.csv", [csv_line(total_amount=-1, fare_amount=-1)])
     assert run(f"run @raw.csv @mart --database {database}") == 0
     assert run("quality @mart @reports") == 1
+    assert run("extract @raw.csv @mart") == 1
+    assert run("integrity @nowhere") == 1
 
 
-def test_stored_tables_and_streams(spark, run, tmp_path, data_dirs):
+def test_stored_tables_and_streams(spark, run, tmp_path, data_dirs, capsys):
     trips, feed, corrections = (
-        f"{data_dirs['single']}/{name}.parquet" for name in ("trips", "trip_feed", "trip_corrections")
+        table_path(data_dirs["single"], name) for name in ("trips", "trip_feed", "trip_corrections")
     )
-    assert run(f"correct {corrections} @corrected --start-from {trips}") == 0
+    assert run(f"correct {corrections} @corrected --start-from {trips} --mart @mart") == 0
+    assert spark.read.parquet(f"{tmp_path}/mart/fact_table").first().tip_amount == 3
+    assert run("expired @corrected") == 0
+    assert "period=2024-01-10" in capsys.readouterr().out
     assert CorrectableTrips(spark, f"{tmp_path}/corrected").read().first().tip_amount == 3
     assert run(f"daily-kpis {feed} @kpis --start-from {trips}") == 0
     assert DailyKpiTable(spark, f"{tmp_path}/kpis").read().first().total_trips == 2

@@ -1,17 +1,53 @@
 """Every query that has a plain SQL statement beside it returns what that statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from tests.awkward import CHECKED_FOLDERS
 from tests.support import assert_same_rows, run_duckdb
-from tripmart.queries import ready_made_queries
 from tripmart.crosscheck import expected_sql
+from tripmart.queries import ready_made_queries
+from tripmart.sources import catalog
+
+STATED = [query for query in ready_made_queries().values() if expected_sql(query)]
+
+
+@pytest.fixture(scope="module")
+def sessions(spark, data_dirs):
+    """A session for each data folder, with a database of its own to publish views in."""
+    by_folder = {}
+    for number, name in enumerate(CHECKED_FOLDERS):
+        session = by_folder[data_dirs[name]] = spark.newSession()
+        catalog.create_database(session, f"crosscheck_{number}")
+        session.catalog.setCurrentDatabase(f"crosscheck_{number}")
+    return by_folder
+
+
+@pytest.fixture(scope="module", params=STATED)
+def query(request):
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def runs(query, sessions):
+    """The query's outcome on each folder. They run side by side, as so few rows fill no cores."""
+
+    def run(data_dir: str):
+        result = query(sessions[data_dir], data_dir)
+        return result.columns, result.collect()
+
+    with ThreadPoolExecutor(len(sessions)) as pool:
+        return {data_dir: pool.submit(run, data_dir) for data_dir in sessions}
+
 
-STATED = {name: query for name, query in ready_made_queries().items() if expected_sql(query)}
+def test_query_matches_its_statement(query, runs, data_dir):
+    expected_columns, expected_rows = run_duckdb(expected_sql(query), data_dir)
+    columns, rows = runs[data_dir].result()
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, data_dir, name):
-    columns, rows = run_duckdb(expected_sql(STATED[name]), data_dir)
-    result = STATED[name](spark, data_dir)
-    assert result.columns == columns
-    assert_same_rows(result, rows)
+def test_the_sessions_keep_the_zone_with_daylight_saving(sessions):
+    zones = {session.conf.get("spark.sql.session.timeZone") for session in sessions.values()}
+    assert zones == {"America/New_York"}

@@ -13,7 +13,7 @@ from tripmart.etl import queries, trip_ids
 from tripmart.etl.extract import ExtractSummary, extract, read_extracted
 from tripmart.functions.keys import fingerprint
 from tripmart.schema import TRIP_FEED, TRIP_RECORD
-from tripmart.sources.tables import small_table
+from tripmart.sources.tables import UnsafeOutput, small_table
 
 
 def plain_parse(line: str) -> tuple | None:
@@ -22,7 +22,8 @@ def plain_parse(line: str) -> tuple | None:
     def value(text: str, kind: str):
         if not text or kind == "string":
             return text or None
-        if kind == "timestamp_ntz" and str(datetime.fromisoformat(text)) == text and len(text) == 19:
+        is_time = kind == "timestamp_ntz" and len(text) == 19
+        if is_time and str(datetime.fromisoformat(text)) == text:
             return datetime.fromisoformat(text)
         if kind == "double" and re.fullmatch("-?[0-9.]+", text):
             return float(text)
@@ -31,21 +32,23 @@ def plain_parse(line: str) -> tuple | None:
         raise ValueError(text)
 
     try:
-        fields = zip(next(csv.reader([line])), TRIP_RECORD, strict=True)
-        return tuple(value(text.strip(" "), field.dataType.simpleString()) for text, field in fields)
+        kinds = [field.dataType.simpleString() for field in TRIP_RECORD]
+        fields = zip(next(csv.reader([line])), kinds, strict=True)
+        return tuple(value(text.strip(" "), kind) for text, kind in fields)
     except ValueError:
         return None
 
 
 def test_extract_equals_a_plain_parse_and_has_unique_ids(spark, data_dir):
-    expected = {plain_parse(row["line_text"]) for row in stored_rows(data_dir, "trip_lines")} - {None}
+    lines = stored_rows(data_dir, "trip_lines")
+    expected = {plain_parse(row["line_text"]) for row in lines} - {None}
     rows = queries.extract_trips(spark, data_dir).collect()
     assert {values_of(row) for row in rows} == expected
     assert len({row.trip_id for row in rows} - {None}) == len(rows) == len(expected)
 
 
 def test_every_line_is_accounted_for_and_rejects_are_kept(spark, tmp_path, caplog):
-    lines = [csv_line(), csv_line(extra='"0.50"'), csv_line(extra=1), csv_line(extra="N/A"), "cut", ""]
+    lines = [*(csv_line(extra=extra) for extra in (0.5, '"0.50"', 1, "N/A")), "cut", ""]
     raw = write_csv(tmp_path / "raw" / "week.csv", lines)
     with caplog.at_level("INFO", "tripmart"):
         summary = extract(spark, raw, str(tmp_path / "out"), str(tmp_path / "rejects"))
@@ -67,7 +70,7 @@ def test_a_rerun_replaces_the_table_even_with_no_trips(spark, tmp_path):
 
 def test_the_input_is_never_overwritten(spark, tmp_path):
     raw = write_csv(tmp_path / "raw" / "week.csv", [csv_line()])
-    with pytest.raises(ValueError, match="would replace the input"):
+    with pytest.raises(UnsafeOutput, match="would replace the input"):
         extract(spark, raw, str(tmp_path))
     assert (tmp_path / "raw" / "week.csv").exists()
 

@@ -35,7 +35,8 @@ def ingest(spark, tmp_path):
     def run():
         paths = [str(tmp_path / name) for name in ("landing", "table", "checkpoint")]
         summaries = file_ingest.ingest_new_files(spark, *paths)
-        return summaries, sorted(read_extracted(spark, paths[1]).select("extra", "trip_id").collect())
+        stored = read_extracted(spark, paths[1]).select("extra", "trip_id")
+        return summaries, sorted(stored.collect())
 
     return run
 
@@ -44,7 +45,8 @@ def test_ingest_reads_each_file_once_and_keeps_stored_ids(ingest, tmp_path):
     write_csv(tmp_path / "landing/a/first.csv", [csv_line(extra=1), csv_line(extra=2)])
     _, first = ingest()
 
-    late = write_csv(tmp_path / "landing/b/late.csv", [csv_line(extra="2.0"), csv_line(extra=3), "cut"])
+    lines = [csv_line(extra="2.0"), csv_line(extra=3), "cut"]
+    late = write_csv(tmp_path / "landing/b/late.csv", lines)
     os.utime(late, (0, NOON.timestamp()))
     (summary,), second = ingest()
     assert (summary.valid_lines, summary.new_trips, summary.rejected_lines) == (2, 1, 1)
@@ -173,13 +175,17 @@ def test_daily_kpis_follow_late_trips_and_ignore_repeats(spark, tmp_path, monkey
         table.refresh(load)
         assert_same_rows(
             table.read(),
-            [(NOON.date(), 4, 2, 39.9, 13.3, 8.0, True), (NEXT_DAY.date(), 1, 1, 13.3, 13.3, 2.0, False)],
+            [
+                (NOON.date(), 4, 2, 39.9, 13.3, 8.0, True),
+                (NEXT_DAY.date(), 1, 1, 13.3, 13.3, 2.0, False),
+            ],
         )
 
 
 def test_loads_are_consecutive_and_hold_every_row(spark):
     times = [NOON + timedelta(microseconds=n // 3) for n in range(90)]
     feed = frame(spark, [{"arrived_at": time} for time in reversed(times)], TRIP_FEED)
-    loads = [sorted(row[1] for row in load.collect()) for load in split_by_time(feed, "arrived_at", 4)]
+    parts = split_by_time(feed, "arrived_at", 4)
+    loads = [sorted(row.arrived_at for row in part.collect()) for part in parts]
     assert len(loads) == 4 and all(loads)
     assert [time for load in loads for time in load] == times

@@ -48,7 +48,8 @@ def test_areas_agree_with_brute_force(spark, data_dir):
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.1"])
 def test_ten_areas_explain_most_of_the_spread(spark, data_dirs, folder):
     points = np.array(served_points(data_dirs[folder]))
-    error = sum(row.squared_error for row in queries.pickup_clusters(spark, data_dirs[folder]).collect())
+    found = queries.pickup_clusters(spark, data_dirs[folder]).collect()
+    error = sum(row.squared_error for row in found)
     assert error <= 0.2 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
@@ -62,18 +63,25 @@ def test_points_that_share_one_grid_cell_still_get_their_own_centres(spark, dist
 def test_the_tariff_is_recovered_and_only_mischarged_trips_are_listed(spark):
     rng = random.Random(4)
     rides = [(rng.randrange(1, 200) / 10, rng.randrange(1, 60)) for _ in range(500)]
-    metered = [trip(minutes=m, trip_distance=d, fare_amount=2.5 + 2 * d + 0.4 * m) for d, m in rides]
+    metered = [
+        trip(minutes=minutes, trip_distance=miles, fare_amount=2.5 + 2 * miles + 0.4 * minutes)
+        for miles, minutes in rides
+    ]
     model = fares.fit_fares(fares.metered_trips(frame(spark, metered)))
     assert (model.base, model.per_mile, model.per_minute) == pytest.approx((2.5, 2, 0.4))
     assert fares.mischarged_trips(frame(spark, metered)).isEmpty()
 
     odd = [trip(fare_amount=90.0), trip(trip_distance=30.0), trip(fare_amount=90.0, ratecodeid=2)]
-    assert {row.trip_id for row in fares.mischarged_trips(frame(spark, odd + metered)).collect()} == {0, 1}
+    listed = fares.mischarged_trips(frame(spark, odd + metered)).collect()
+    assert {row.trip_id for row in listed} == {0, 1}
 
 
 def test_there_is_no_tariff_when_duration_only_mirrors_distance(spark):
-    rides = [trip(minutes=3 * n, trip_distance=n / 10, fare_amount=5.0 + n % 7) for n in range(1, 50)]
-    assert fares.mischarged_trips(frame(spark, [*rides, rides[0] | {"fare_amount": 900.0}])).isEmpty()
+    rides = [
+        trip(minutes=3 * n, trip_distance=n / 10, fare_amount=5.0 + n % 7) for n in range(1, 50)
+    ]
+    overcharged = rides[0] | {"fare_amount": 900.0}
+    assert fares.mischarged_trips(frame(spark, [*rides, overcharged])).isEmpty()
 
 
 def test_tip_scores_hold_up_on_later_trips(spark, data_dirs):
@@ -98,13 +106,15 @@ def test_every_later_card_trip_gets_a_tip_score(spark, data_dirs, folder):
 
 def test_tip_scores_do_not_see_the_scored_trips_tips(spark, data_dirs):
     trips, start = read_trips(spark, data_dirs["sf0.001"]), date(2024, 3, 1)
-    later = F.to_date(PICKUP) >= start
-    hidden = {name: F.col(name) * F.when(later, 0).otherwise(1) for name in ("tip_amount", "total_amount")}
+    kept = F.when(F.to_date(PICKUP) >= start, 0).otherwise(1)
+    hidden = {name: F.col(name) * kept for name in ("tip_amount", "total_amount")}
     blind = tips.score_later_trips(trips.withColumns(hidden), start).drop("tipped")
     assert_same_rows(blind, tips.score_later_trips(trips, start).drop("tipped").collect())
 
 
-@pytest.mark.parametrize(("earlier_tips", "chance"), [([], 0.5), ([1.0] * 8, 0.9), ([0.0] * 8, 0.1)])
+@pytest.mark.parametrize(
+    ("earlier_tips", "chance"), [([], 0.5), ([1.0] * 8, 0.9), ([0.0] * 8, 0.1)]
+)
 def test_a_one_sided_history_gives_a_cautious_constant(spark, earlier_tips, chance):
     rows = [*(trip(tip_amount=tip) for tip in earlier_tips), trip(datetime(2024, 3, 1))]
     scored = tips.score_later_trips(frame(spark, rows), date(2024, 3, 1))
@@ -112,7 +122,8 @@ def test_a_one_sided_history_gives_a_cautious_constant(spark, earlier_tips, chan
 
 
 def test_the_forecast_lists_every_hour_with_its_real_trips(spark, data_dir):
-    pickups = [row[PICKUP] for row in stored_rows(data_dir, "trips") if row[PICKUP] and row[DROPOFF]]
+    trips = stored_rows(data_dir, "trips")
+    pickups = [row[PICKUP] for row in trips if row[PICKUP] and row[DROPOFF]]
     starts = pd.Series(pickups, dtype="datetime64[us]").dt.floor("h").value_counts()
     hours = [datetime(2024, 3, 25) + timedelta(hours=n) for n in range(168)]
     rows = queries.hourly_demand_forecast(spark, data_dir).collect()
@@ -149,7 +160,8 @@ def test_every_distinct_record_is_ranked_by_its_anomaly_score(spark, data_dir):
     records = {row["record_id"] for row in stored_rows(data_dir, "trip_feed")}
     assert sorted(row.record_id for row in rows) == sorted(records)
     assert [row.anomaly_rank for row in rows] == list(range(1, len(rows) + 1))
-    assert rows == sorted(rows, key=lambda row: (not row.is_alert, -row.anomaly_score, row.record_id))
+    order = [(not row.is_alert, -row.anomaly_score, row.record_id) for row in rows]
+    assert order == sorted(order)
 
 
 @pytest.mark.parametrize(

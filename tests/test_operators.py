@@ -3,6 +3,7 @@
 import random
 import statistics
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
 from tripmart.operators import skew
-from tripmart.operators.dedup import unseen
+from tripmart.operators.dedup import latest_versions, unseen
 from tripmart.operators.numbering import with_row_number
 from tripmart.operators.outliers import sigma_fences, trim_repeatedly
 from tripmart.operators.quantiles import quantile, ranked_values
@@ -53,7 +54,7 @@ def test_quantiles_are_exact_for_groups_that_span_tasks(spark):
     shares = [0, 0.1, 0.25, 0.5, 0.95, 0.999, 1]
     rows = [(name, value) for name, values in groups.items() for value in values]
     ranked = ranked_values(small_table(spark, rows, "name string, x double"), "x", by=["name"])
-    known = {name: [value for value in values if value is not None] for name, values in groups.items()}
+    known = {name: [x for x in values if x is not None] for name, values in groups.items()}
     assert_same_rows(
         ranked.groupBy("name").agg(*(quantile("x", share) for share in shares)),
         [(name, *(np.quantile(xs, shares) if xs else [None] * 7)) for name, xs in known.items()],
@@ -63,10 +64,26 @@ def test_quantiles_are_exact_for_groups_that_span_tasks(spark):
 def test_heavy_keys_are_found_however_they_are_laid_out(spark):
     rows = spark.range(400_000, numPartitions=100).selectExpr(
         """CASE WHEN id % 100 = 7 THEN -1 WHEN id < 4100 THEN -2 WHEN id % 3 = 0 THEN -3
-                WHEN id % 500 = 1 THEN NULL ELSE id END AS key"""
+                WHEN id % 500 = 1 THEN NULL ELSE id END AS key""",
+        "IF(id % 1000 = 0, id % 2000, NULL) AS sparse",
+        "id",
     )
-    found = skew.heavy_candidates(rows, F.col("key"), share=0.01).collect()
-    assert sorted(row.candidate for row in found) == [-3, -2, -1]
+    found = skew.heavy_candidates(rows, rows.columns, share=0.01)
+    assert found == {"key": [-3, -2, -1], "sparse": [0, 1000], "id": []}
+
+
+@pytest.mark.parametrize("hot", [[], [0], [-(2**63), 1, 2, 999]])
+def test_a_salted_join_equals_a_plain_one_whatever_is_taken_for_hot(spark, hot):
+    keys = [0] * 300 + [None] * 50 + [-(2**63)] * 9 + list(range(100))
+    names = {key: f"member {key}" for key in (-(2**63), *range(0, 100, 2))}
+    salting = skew.Salting("key", hot, lanes=16)
+    joined = spark.sql(
+        f"SELECT id, name FROM {{rows}} AS r LEFT JOIN {salting.members_sql('{members}')} AS m "
+        f"ON {salting.condition_sql('r', 'id', 'm')}",
+        rows=small_table(spark, enumerate(keys), "id int, key long"),
+        members=small_table(spark, names.items(), "key long, name string"),
+    )
+    assert_same_rows(joined, [(number, names.get(key)) for number, key in enumerate(keys)])
 
 
 def test_a_skewed_lookup_equals_a_left_join(spark, monkeypatch):
@@ -91,6 +108,18 @@ def test_unseen_compares_nulls_and_zeros_as_equal(spark):
     assert_same_rows(unseen(*frames, ["a", "b"]), [(5.0, None)])
 
 
+def test_unseen_merges_copies_and_keeps_their_other_columns(spark):
+    offered = small_table(spark, [("old", 1), ("new", 2), (None, 3)] * 3, "note string, key int")
+    stored = small_table(spark, [(1,), (1,), (9,)], "key int")
+    assert_same_rows(unseen(offered, stored, ["key"]), [("new", 2), (None, 3)])
+
+
+def test_the_latest_version_is_taken_whole_even_if_it_holds_nulls(spark):
+    versions = [(1, 5, 9, "early"), (1, 6, 2, None), (1, 6, 1, "tied"), (2, 0, 3, "only")]
+    rows = small_table(spark, versions * 2, "key int, time int, number int, note string")
+    assert_same_rows(latest_versions(rows, "key", ["time", "number"]), versions[1::2])
+
+
 def flood_fill(cells: set) -> dict:
     regions = {}
     for start in sorted(cells):
@@ -110,7 +139,7 @@ def serpentine(extent: int) -> set:
 
 def speckles(extent: int) -> set:
     rng = random.Random(3)
-    return {(row, column) for row in range(extent) for column in range(extent) if rng.random() < 0.38}
+    return {cell for cell in product(range(extent), repeat=2) if rng.random() < 0.38}
 
 
 def diagonal(extent: int) -> set:

@@ -1,15 +1,17 @@
 """Grades, failure signals and stored outputs of the quality jobs."""
 
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, trip
+from tests.support import NOON, frame, trip
 from tripmart.etl.star import DIMENSIONS, FACT_TABLE, build_fact
-from tripmart.quality import checks, integrity
+from tripmart.quality import checks, drift, integrity
 from tripmart.quality.quarantine import quarantine
 from tripmart.quality.report import QualityFailure, assess
+from tripmart.schema import TRIP_FEED
 from tripmart.sources.datasets import read_trips
 
 
@@ -117,3 +119,21 @@ def test_every_trip_lands_in_exactly_one_output_also_after_a_rerun(spark, data_d
     stored = spark.read.parquet(str(tmp_path / "accepted")).union(faulty.drop("reasons"))
     assert stored.orderBy("trip_id").collect() == trips.orderBy("trip_id").collect()
     assert faulty.where(F.col("reasons") == "").isEmpty()
+
+
+def test_a_wrong_unit_and_lost_amounts_drift_but_a_tiny_delivery_does_not(spark):
+    rng = random.Random(5)
+
+    def records(count: int, units_per_mile: float = 1, **changes) -> list[dict]:
+        distances = [rng.lognormvariate(0.5, 0.7) * units_per_mile for _ in range(count)]
+        return [trip(arrived_at=NOON, trip_distance=each, **changes) for each in distances]
+
+    feed = [
+        *records(1000, vendorid=1),
+        *records(1000, 1.609, vendorid=2),
+        *records(1000, vendorid=3, total_amount=None),
+        *records(3, 1000, vendorid=4),
+    ]
+    found = drift.delivery_drift(frame(spark, records(3000)), frame(spark, feed, TRIP_FEED))
+    drifted = found.where("has_drifted").select("vendorid", "measure").collect()
+    assert sorted(map(tuple, drifted)) == [(2, "trip_distance"), (3, "total_amount")]

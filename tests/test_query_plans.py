@@ -5,15 +5,20 @@ import re
 import pytest
 
 from tripmart.etl.star import build_fact
+from tripmart.etl.trip_ids import with_trip_ids
+from tripmart.operators.dedup import unseen
 from tripmart.plans import queries
 from tripmart.queries import ready_made_queries
 from tripmart.schema import TRIP_COLUMNS
 from tripmart.session import temporary_settings
-from tripmart.sources.datasets import read_lines, read_trips
+from tripmart.sources.datasets import read_feed, read_lines, read_trips
 from tripmart.sources.raw_csv import parse_lines
 
 REPORTS = [query for query in ready_made_queries().values() if query.__module__ == queries.__name__]
 
+# Comparing two tables reads each twice, so that the larger one needn't be shuffled.
+SCANS = {queries.correction_impact: 4}
+
 # The JVM interprets longer methods instead of compiling them, which is several times slower.
 JIT_LIMIT_BYTES = 8000
 
@@ -33,7 +38,7 @@ def explain(spark, capsys):
 def test_reports_scan_once_and_stay_in_the_jvm(spark, data_dirs, explain, query):
     plan = explain(query(spark, data_dirs["sf0.001"]))
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
-    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.MULTILINE)) <= 1
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.MULTILINE)) <= SCANS.get(query, 1)
 
 
 def test_a_report_reads_only_its_columns(spark, data_dirs, explain):
@@ -59,7 +64,16 @@ def test_top_routes_are_cut_before_the_last_shuffle(spark, data_dirs, explain):
 
 
 def test_the_fact_table_needs_no_shuffle_and_no_join(spark, data_dirs, explain):
-    assert not re.search("Exchange|Join", explain(build_fact(read_trips(spark, data_dirs["sf0.001"]))))
+    fact = build_fact(read_trips(spark, data_dirs["sf0.001"]))
+    assert not re.search("Exchange|Join", explain(fact))
+
+
+def test_new_trips_are_picked_and_numbered_without_a_join(spark, data_dirs, explain):
+    stored, feed = read_trips(spark, data_dirs["sf0.001"]), read_feed(spark, data_dirs["sf0.001"])
+    fresh = unseen(feed.select(*TRIP_COLUMNS), stored, TRIP_COLUMNS)
+    plan = explain(with_trip_ids(fresh, taken=stored), "simple")
+    # Two shuffles of trips, and a small one for the highest taken ids.
+    assert "Join" not in plan and plan.count("Exchange") == 3 and plan.count("Window") == 1
 
 
 def test_filtering_parsed_lines_does_not_repeat_the_parsing(spark, data_dirs, explain):

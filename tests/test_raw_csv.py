@@ -1,5 +1,8 @@
 """Judging raw lines. The corrupted lines here are made up for the tests."""
 
+import re
+from itertools import product
+
 import pytest
 
 from tests.support import HEADER, csv_line, trip, values_of, write_csv
@@ -25,7 +28,8 @@ def lines_of(spark, *texts):
         ("vendorid", " -2147483648", -(2**31)),
         ("store_and_fwd_flag", '"N, said ""desk 4"""', 'N, said "desk 4"'),
         ("store_and_fwd_flag", " a $1 \\ b ", "a $1 \\ b"),
-        ("store_and_fwd_flag", '"\U0001f695 "', "\U0001f695 "),
+        ("store_and_fwd_flag", '"\U0001f695 "', "\U0001f695"),
+        ("store_and_fwd_flag", '"\U0001f695\N{NO-BREAK SPACE}"', "\U0001f695\N{NO-BREAK SPACE}"),
         ("store_and_fwd_flag", '"' + 'x""' * 9000 + '"', 'x"' * 9000),
     ],
     ids=lambda value: ascii(value)[:24],
@@ -39,9 +43,11 @@ def test_spellings_that_are_accepted(spark, column, text, value):
 @pytest.mark.parametrize(
     ("column", "texts"),
     [
-        ("extra", ["NaN", "Infinity", "NULL", "1e3", "+1", "1d", "-", ".", "1.2.3", "1 2", "1-", "9" * 400]),
+        ("extra", ["NaN", "Infinity", "NULL", "1e3", "+1", "1d"]),
+        ("extra", ["-", ".", "1.2.3", "1 2", "1-", "9" * 400]),
         ("vendorid", ["1.0", "2147483648", "+1", "1\t", "١", "--1", "1 1", "-"]),
-        (PICKUP, ["2023-02-29 10:00:00", "2024-01-10", "2024-01-10 24:00:00", "0000-01-01 00:00:00"]),
+        (PICKUP, ["2023-02-29 10:00:00", "2024-01-10 24:00:00", "0000-01-01 00:00:00"]),
+        (PICKUP, ["2024-01-10", "2024-01-10 10:00"]),
         (DROPOFF, ["2024-01-10T10:00:00", "2024-01-10 10:00:00.5", "2024-01-10 10:00:60"]),
     ],
 )
@@ -51,10 +57,23 @@ def test_values_that_are_rejected(spark, column, texts):
     assert [tuple(row) for row in found] == [("bad_value", column)] * len(texts)
 
 
+@pytest.mark.parametrize(
+    ("column", "grammar"), [("vendorid", "-?[0-9]+"), ("extra", r"-?([0-9]+\.?[0-9]*|\.[0-9]+)")]
+)
+def test_every_short_text_is_judged_by_the_grammar_of_its_type(spark, column, grammar):
+    texts = ["".join(letters) for letters in product(" 07-.+e", repeat=4)]
+    rows = [(text, csv_line(**{column: text})) for text in texts]
+    parsed = parse_lines(small_table(spark, rows, "text string, line_text string"))
+    found = parsed.where("verdict = 'valid'").select("text", column).collect()
+    numbers = {text: float(text) for text in texts if re.fullmatch(grammar, text.strip())}
+    assert dict(found) == numbers | {"    ": None}
+
+
 def test_the_leftmost_fault_is_named_unless_the_field_count_is_wrong(spark):
     faulty = csv_line(total_amount="x", trip_distance="y")
     found = rejected_lines(lines_of(spark, faulty, faulty + ",", faulty[:30], "\t")).collect()
-    assert [row[:2] for row in found] == [("bad_value", "trip_distance"), *[("field_count", None)] * 3]
+    expected = [("bad_value", "trip_distance"), *[("field_count", None)] * 3]
+    assert [row[:2] for row in found] == expected
 
 
 def test_headers_and_blank_lines_are_skipped_but_a_line_of_commas_is_a_trip(spark):

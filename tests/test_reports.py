@@ -5,7 +5,8 @@ from datetime import date, timedelta
 import pytest
 
 from tests.support import NOON, assert_same_rows, frame, trip
-from tripmart.plans import dashboard, demand, payments, queries, revenue, trends
+from tripmart.plans import dashboard, demand, payments, queries, revenue, risk, trends
+from tripmart.schema import TRIP_CORRECTIONS
 from tripmart.sources.datasets import read_trips
 
 
@@ -40,8 +41,9 @@ def test_the_week_runs_from_sunday_to_saturday(spark, data_dirs):
 
 def test_a_gap_is_passed_over_by_rows_but_counts_by_calendar(spark):
     amounts = {0: 70.0, 1: 140.0, 7: 35.0}
-    trips = frame(spark, [trip(NOON + timedelta(day), total_amount=x) for day, x in amounts.items()])
-    by_rows, by_days = (trends.moving_averages(trips, calendar).collect() for calendar in (False, True))
+    trips = frame(spark, [trip(NOON + timedelta(n), total_amount=x) for n, x in amounts.items()])
+    by_rows = trends.moving_averages(trips).collect()
+    by_days = trends.moving_averages(trips, calendar=True).collect()
     assert [row.moving_avg_7days for row in by_rows] == [70.0, 105.0, 81.67]
     assert [row.moving_avg_7days for row in by_days] == [10.0, 30.0, 25.0]
     assert trends.daily_growth(trips, latest=1).first()[2:] == (140.0, -75.0, None)
@@ -67,9 +69,31 @@ def test_revenue_per_mile_in_both_forms(spark):
 
 
 def test_a_charge_is_refunded_only_once(spark):
-    amounts = [13.3, -13.3, -13.3, -4.0]
-    trips = frame(spark, [*(trip(total_amount=x) for x in amounts), trip(minutes=3, total_amount=4.0)])
-    assert_same_rows(payments.daily_refunds(trips), [(NOON.date(), 3, 30.6, 2, 17.3)])
+    one_ride = [trip(total_amount=x) for x in (13.3, -13.3, -13.3, -4.0)]
+    trips = frame(spark, [*one_ride, trip(minutes=3, total_amount=4.0)])
+    assert_same_rows(risk.daily_refunds(trips), [(NOON.date(), 3, 30.6, 2, 17.3)])
+
+
+def test_many_disputes_outrank_a_high_rate_in_a_single_trip(spark):
+    records = [trip()] * 79 + [trip(vendorid=2)] * 10 + [trip(vendorid=2, payment_type=4)] * 10
+    trips = frame(spark, [*records, trip(ratecodeid=3, payment_type=4)])
+    assert [tuple(row) for row in risk.disputes_by_factor(trips).take(2)] == [
+        ("vendor", "2", 20, 10, 50.0, 4.55, 5.57),
+        ("rate", "Newark", 1, 1, 100.0, 9.09, 2.84),
+    ]
+
+
+def test_a_restatement_moves_its_trip_and_revenue_to_the_new_date(spark):
+    next_day = NOON + timedelta(days=1)
+    versions = [
+        trip(next_day, trip_id=0, corrected_at=next_day, total_amount=20.0),
+        trip(trip_id=0, corrected_at=NOON, total_amount=99.0),
+    ]
+    trips, corrections = frame(spark, [trip()] * 2), frame(spark, versions, TRIP_CORRECTIONS)
+    assert_same_rows(
+        risk.restatement_impact(trips, corrections),
+        [(NOON.date(), 2, 1, 26.6, 13.3, -50.0), (next_day.date(), 0, 1, 0.0, 20.0, None)],
+    )
 
 
 def test_the_kpi_views_last_and_are_replaced(spark, data_dirs):

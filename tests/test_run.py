@@ -43,10 +43,11 @@ def test_a_stopped_run_continues_where_it_was(spark, etl, tmp_path, database, mo
     with pytest.raises(StageFailed, match="transform"):
         etl()
     assert not spark.catalog.databaseExists(database)
-    finished = file_states(tmp_path / "mart/extracted") | file_states(tmp_path / "mart/datetime_dim")
+    mart = tmp_path / "mart"
+    finished = file_states(mart / "extracted") | file_states(mart / "datetime_dim")
 
     assert etl() == THREE_TRIPS
-    assert finished and finished.items() <= file_states(tmp_path / "mart").items()
+    assert finished and finished.items() <= file_states(mart).items()
     require_integrity(star_in_catalog(spark, database))
 
 

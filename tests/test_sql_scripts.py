@@ -9,12 +9,14 @@ from tests.support import assert_same_rows, run_duckdb
 from tripmart.crosscheck import expected_sql
 from tripmart.etl.queries import registered_star
 from tripmart.etl.sql_scripts import run_scripts, split_script
+from tripmart.etl.wide import publish_detail_view
 from tripmart.queries import ready_made_queries
 from tripmart.sources import catalog
 
 
 def read_csv_folder(folder) -> list[dict]:
-    return [row for part in folder.glob("*.csv") for row in csv.DictReader(part.read_text().splitlines())]
+    parts = [part.read_text().splitlines() for part in folder.glob("*.csv")]
+    return [row for lines in parts for row in csv.DictReader(lines)]
 
 
 def comparable(value):
@@ -33,13 +35,16 @@ def comparable(value):
 @pytest.mark.parametrize("folder", ["sf0.01", "awkward", "nulls", "empty"])
 def test_the_bundled_scripts_answer_like_the_reports(spark, data_dirs, tmp_path, folder):
     data_dir, queries = data_dirs[folder], ready_made_queries()
-    outcomes = run_scripts(spark, registered_star(spark, data_dir), str(tmp_path)).collect()
+    database = registered_star(spark, data_dir)
+    publish_detail_view(spark, database)
+    outcomes = run_scripts(spark, database, str(tmp_path)).collect()
     assert [row for row in outcomes if row.status == "failed"] == []
 
     reports = [row for row in outcomes if row.name in queries]
     assert len(reports) >= 25
     for report in reports:
-        saved = read_csv_folder(tmp_path / report.script / f"{report.statement_no:02d}_{report.name}")
+        result_name = f"{report.statement_no:02d}_{report.name}"
+        saved = read_csv_folder(tmp_path / report.script / result_name)
         columns, expected = run_duckdb(expected_sql(queries[report.name]), data_dir)
         assert len(saved) == report.row_count
         assert_same_rows(
@@ -86,5 +91,6 @@ def test_a_users_script_runs_in_order_and_past_a_failure(spark, tmp_path, databa
         ("saved", 0),
     ]
     assert "nowhere" in outcomes[1].error
-    assert sorted(row["id"] for row in read_csv_folder(tmp_path / "own/03_before")) == ["0", "1", "2"]
+    saved = read_csv_folder(tmp_path / "own/03_before")
+    assert sorted(row["id"] for row in saved) == ["0", "1", "2"]
     assert spark.catalog.currentDatabase() == "default"

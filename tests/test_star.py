@@ -7,12 +7,21 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import NOON, frame, numbered, stored_rows, trip, values_of, write_parquet
+from tests.support import (
+    NOON,
+    assert_same_rows,
+    frame,
+    numbered,
+    stored_rows,
+    trip,
+    values_of,
+    write_parquet,
+)
 from tripmart.etl import queries, star, wide
 from tripmart.etl.load import register_tables
 from tripmart.etl.transform import transform
 from tripmart.etl.trip_ids import IdCollision
-from tripmart.schema import AMOUNTS, DROPOFF, PICKUP, TRIPS
+from tripmart.schema import AMOUNTS, DROPOFF, DROPOFF_POINT, PICKUP, PICKUP_POINT, TRIPS
 from tripmart.session import temporary_settings
 
 DIMENSION_QUERIES = {
@@ -31,7 +40,8 @@ def test_tables_from_separate_runs_give_back_every_trip(spark, data_dir):
     facts = queries.transform_star(spark, data_dir).toArrow().to_pylist()
     assert sorted(fact["trip_id"] for fact in facts) == sorted(trips)
     copied = ("vendorid", "store_and_fwd_flag", *AMOUNTS)
-    assert all(values_of(fact, copied) == values_of(trips[fact["trip_id"]], copied) for fact in facts)
+    for fact in facts:
+        assert values_of(fact, copied) == values_of(trips[fact["trip_id"]], copied)
 
     for table, dimension in star.DIMENSIONS.items():
         rows = DIMENSION_QUERIES[table](spark, data_dir).toArrow().to_pylist()
@@ -44,9 +54,10 @@ def test_tables_from_separate_runs_give_back_every_trip(spark, data_dir):
 
 
 def test_calendar_attributes_are_those_of_the_wall_clock(spark, data_dirs):
+    names = ("hour", "day", "month", "year", "weekday")
     for row in queries.dim_datetime(spark, data_dirs["awkward"]).collect():
         for prefix, time in (("pick", row[PICKUP]), ("drop", row[DROPOFF])):
-            found = [row[f"{prefix}_{part}"] for part in ("hour", "day", "month", "year", "weekday")]
+            found = [row[f"{prefix}_{name}"] for name in names]
             parts = time and [time.hour, time.day, time.month, time.year, time.isoweekday() % 7 + 1]
             assert found == (parts or [None] * 5)
 
@@ -97,7 +108,14 @@ def ids_of(spark, dimension, keys) -> list[int]:
         (
             star.PICKUP_LOCATION,
             [(-90.0, -180.0), (0.0, -1e-7), (0.0, 0.0), (40.7512345, -73.98), (90.0, 180.0)],
-            [(0.0, 1e-8), (407.5, -73.98), (40.0, -739.8), (1e300, -1e300), (None, 5.0), (5.0, None)],
+            [
+                (0.0, 1e-8),
+                (407.5, -73.98),
+                (40.0, -739.8),
+                (1e300, -1e300),
+                (None, 5.0),
+                (5.0, None),
+            ],
         ),
         (star.TRIP_DISTANCE, [(0.0,), (1e-6,), (21510.0,)], [(-1.0,), (1e-7,), (1e300,), (None,)]),
     ],
@@ -131,8 +149,8 @@ def test_a_hash_collision_fails_the_transform(spark, tmp_path, monkeypatch):
 def test_a_rerun_replaces_the_star(spark, tmp_path):
     folder = str(tmp_path / "mart")
     for count in (3, 1):
-        source = write_parquet(tmp_path / "in", numbered(trip(minutes=n) for n in range(count)), TRIPS)
-        counts = transform(spark, source, folder)
+        trips = numbered(trip(minutes=n) for n in range(count))
+        counts = transform(spark, write_parquet(tmp_path / "in", trips, TRIPS), folder)
     stored = star.star_in_folder(spark, folder)
     assert counts == {table: stored(table).count() for table in star.STAR_TABLES}
     assert set(counts.values()) == {1}
@@ -154,7 +172,15 @@ def test_the_wide_view_spreads_hot_and_missing_members_over_tasks(spark, tmp_pat
         view = wide.publish_wide_view(spark, database)
         assert [row.dropoff_latitude for row in view.orderBy("trip_id").collect()] == latitudes
 
-        tables = star.star_in_catalog(spark, database)
-        joins = wide.star_joins_sql(tables, [star.DROPOFF_LOCATION], "LEFT", f"{database}.{{}}".format)
+        joins = wide.star_joins_sql(spark, database, [star.DROPOFF_LOCATION])
         tasks = spark.sql(f"SELECT spark_partition_id() AS task {joins}").groupBy("task").count()
         assert max(row["count"] for row in tasks.collect()) < 9000 / 4
+
+
+def test_the_detail_view_is_the_wide_view_without_places(spark, data_dirs):
+    database = queries.registered_star(spark, data_dirs["awkward"])
+    details = wide.publish_detail_view(spark, database)
+    expected = wide.publish_wide_view(spark, database).drop(*PICKUP_POINT, *DROPOFF_POINT)
+    assert details.columns == expected.columns
+    assert_same_rows(details, expected.collect())
+    assert not any("location_dim" in name for name in details.inputFiles())

@@ -15,7 +15,7 @@ from tripmart.session import concurrently, temporary_settings
 from tripmart.sources import exports, tables
 from tripmart.sources.datasets import read_trips
 from tripmart.sources.locations import Location
-from tripmart.sources.versioned import VersionedTable
+from tripmart.sources.versioned import VersionedTable, expired_paths
 
 JANUARY, FEBRUARY = date(2024, 1, 5), date(2024, 2, 5)
 
@@ -36,15 +36,33 @@ def test_a_rewrite_drops_old_dates_whatever_the_sessions_overwrite_mode(spark, t
     assert tables.read_by_date(spark, str(tmp_path), TRIPS).count() == 1
 
 
+@pytest.mark.parametrize("replace", [tables.write_table, exports.export_csv])
+@pytest.mark.parametrize("target", ["home", "home/notes", "home/notes/plan.txt"])
+def test_only_tables_are_replaced(spark, tmp_path, replace, target):
+    precious = tmp_path / "home/notes/plan.txt"
+    precious.parent.mkdir(parents=True)
+    precious.write_text("keep me")
+    with pytest.raises(tables.UnsafeOutput, match="is not a table"):
+        replace(spark.range(1), str(tmp_path / target))
+    assert precious.read_text() == "keep me"
+
+
+def test_a_table_whose_writer_was_killed_is_replaced(spark, tmp_path):
+    tables.write_by_date(frame(spark, [trip(), trip()]), str(tmp_path))
+    (tmp_path / "_SUCCESS").unlink()
+    assert tables.write_by_date(frame(spark, [trip()]), str(tmp_path)) == 1
+
+
 def test_an_append_does_not_publish_what_a_killed_job_left_behind(spark, tmp_path):
-    spark.range(100, 103).write.parquet(str(tmp_path / "_temporary/0/task_202401010000_0001_m_000000"))
+    finished_task = tmp_path / "_temporary/0/task_202401010000_0001_m_000000"
+    spark.range(100, 103).write.parquet(str(finished_task))
     assert tables.append_rows(spark.range(2), str(tmp_path)) == 2
     assert tables.read_table(spark, str(tmp_path)).count() == 2
 
 
 def test_exports_read_back_exactly_also_after_a_rerun(spark, data_dirs, tmp_path):
-    odd = frame(spark, [trip(trip_id=-1, extra=0.1 + 0.2, mta_tax=1e-9, store_and_fwd_flag='a,"b"\\')])
-    trips = read_trips(spark, data_dirs["awkward"]).union(odd)
+    odd = trip(trip_id=-1, extra=0.1 + 0.2, mta_tax=1e-9, store_and_fwd_flag='a,"b"\\')
+    trips = read_trips(spark, data_dirs["awkward"]).union(frame(spark, [odd]))
     for _ in range(2):
         assert exports.export_csv(trips, str(tmp_path)) == trips.count()
     back = exports.read_export(spark, str(tmp_path), trips.schema)
@@ -66,7 +84,9 @@ def test_an_upsert_rewrites_only_its_periods_and_keeps_old_readers_whole(spark,
     assert_same_rows(earlier, [(JANUARY, 1), (FEBRUARY, 2), (None, 3)])
     (shared,) = set(earlier.inputFiles()) & set(monthly.read().inputFiles())
     assert "period=2024-01-01" in shared
-    assert_same_rows(spark.read.parquet(*monthly.expired_folders()), [(FEBRUARY, 2), (None, 3)])
+    *folders, manifest = expired_paths(spark, monthly.root.path)
+    assert_same_rows(spark.read.parquet(*folders), [(FEBRUARY, 2), (None, 3)])
+    assert manifest.endswith("01.json")
 
 
 def test_a_failed_change_leaves_the_table_as_it_was(spark, monthly):
@@ -91,7 +111,8 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-    configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///work/"})
+    settings = {"spark.checkpoint.dir": "hdfs:///work/"}
+    configured = SimpleNamespace(sparkContext=context, conf=settings)
     assert workspace.new_folder(configured, "mart").startswith("hdfs:///work/mart_")
 
 

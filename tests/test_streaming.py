@@ -41,7 +41,7 @@ def deliver(spark, tmp_path, folder):
 
 @pytest.fixture
 def deliver_and_stop(deliver, monkeypatch):
-    """Like ``deliver``, but the stream dies just after it has called a function that stores rows."""
+    """Like ``deliver``, but the stream dies just after calling a function that stores rows."""
 
     def run(owner, function: str, start, *records):
         store = getattr(owner, function)
@@ -104,7 +104,7 @@ def test_dispute_periods_count_each_record_once(spark, folder, deliver, deliver_
     dispute = record(1, 0, payment_type=4, vendorid=None)
     deliver_and_stop(VersionedTable, "upsert", start, dispute, dispute)
     deliver(start, dispute, record(2, 6 * 60, None, payment_type=None, vendorid=None))
-    counts = {-18: (1, 1, 100.0), -12: (2, 1, 50.0), -6: (2, 1, 50.0), 0: (2, 1, 50.0), 6: (1, 0, 0.0)}
+    counts = {-18: (1, 1, 100.0), **dict.fromkeys((-12, -6, 0), (2, 1, 50.0)), 6: (1, 0, 0.0)}
     assert_same_rows(
         monitors.dispute_table(spark, folder).read(),
         [(NOON + timedelta(hours=hours), None, *row) for hours, row in counts.items()],
@@ -131,7 +131,8 @@ def test_a_running_monitor_forgets_old_state(spark, tmp_path, folder):
         assert max(step.numRowsTotal for step in stream.lastProgress.stateOperators) <= 20
     finally:
         stream.stop()
-    assert [row.records for row in monitors.dispute_table(spark, folder).read().collect()] == [10] * 16
+    periods = monitors.dispute_table(spark, folder).read().collect()
+    assert [row.records for row in periods] == [10] * 16
 
 
 @pytest.mark.parametrize("query", [queries.stream_hourly_kpis, queries.stream_dispute_monitor])

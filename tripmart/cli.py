@@ -4,36 +4,37 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart import schema
-from tripmart.etl import load, sql_scripts
+from tripmart.etl import load, sql_scripts, wide
 from tripmart.etl.extract import extract
 from tripmart.etl.run import StageFailed, run_etl
 from tripmart.etl.star import star_in_folder
-from tripmart.etl.transform import transform
-from tripmart.etl.wide import publish_wide_view
+from tripmart.etl.transform import transform, write_star
 from tripmart.incremental.corrections import CorrectableTrips
 from tripmart.incremental.daily_kpis import DailyKpiTable
 from tripmart.incremental.file_ingest import ingest_new_files
 from tripmart.incremental.star_merge import merge_into_star
 from tripmart.operators.outliers import sigma_fences
-from tripmart.plans import dashboard
+from tripmart.plans import dashboard, kpis
 from tripmart.quality.integrity import require_integrity
 from tripmart.quality.quarantine import quarantine
 from tripmart.quality.report import QualityFailure, assess
 from tripmart.queries import ready_made_queries
 from tripmart.session import build_session
+from tripmart.sources import catalog, tables
 from tripmart.sources.exports import export_csv
-from tripmart.sources.tables import read_conformed, require_apart
+from tripmart.sources.versioned import expired_paths
 from tripmart.streaming import ingest, monitors
 from tripmart.streaming.runner import LateRecords, feed_stream, wait_for
 
 log = logging.getLogger("tripmart")
 
-DEFAULT_DATABASE = "tripmart"
 SHOWN_ROWS = 100
 
 STREAMS = {
@@ -42,11 +43,32 @@ STREAMS = {
     "disputes": monitors.start_dispute_monitor,
 }
 
+Job = Callable[[SparkSession, Namespace], None]
+
+# Each command's job and its arguments, by name and with their details for argparse.
+COMMANDS: dict[str, tuple[Job, dict[str, dict]]] = {}
+
+DATABASE = {"default": "tripmart", "help": "the catalog database, by default %(default)s"}
+START_FROM = {"metavar": "TRIPS", "help": "first build the table from these trips"}
+INTERVAL = {"help": "keep running, with a batch every '1 minute', say"}
+DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+
 
 class PartlyFailed(RuntimeError):
     """A job carried on to its end, but some of its tables or statements failed."""
 
 
+# The failures that a job reports on purpose. They need a message, not a stack trace.
+REPORTED_FAILURES = (
+    StageFailed,
+    QualityFailure,
+    LateRecords,
+    PartlyFailed,
+    tables.IncompleteTable,
+    tables.UnsafeOutput,
+)
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run the command that the arguments name, and return the exit code."""
     options = _parser().parse_args(arguments)
@@ -55,53 +77,112 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session(options.master, dict(each.split("=", 1) for each in options.conf))
     try:
         options.job(spark, options)
-    except (StageFailed, QualityFailure, LateRecords, PartlyFailed) as failure:
+    except REPORTED_FAILURES as failure:
         log.error("%s", failure)
         return 1
     return 0
 
 
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tripmart", description="A taxi-trip data mart on Spark.")
+    parser.add_argument("--master", help="where Spark runs, unless spark-submit says so")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for name, (job, arguments) in COMMANDS.items():
+        subparser = commands.add_parser(
+            name,
+            help=job.__doc__,
+            description=job.__doc__,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        subparser.set_defaults(job=job)
+        for argument, details in arguments.items():
+            subparser.add_argument(argument, **details)
+    commands.choices["query"].epilog = "queries:\n" + "\n".join(
+        f"  {name:28} {query.__doc__.splitlines()[0]}"
+        for name, query in ready_made_queries().items()
+    )
+    return parser
+
+
+def command(name: str, *positional: str, **options: dict) -> Callable[[Job], Job]:
+    """Make a job a command. Its docstring is the help, and a keyword ``a_b`` gives ``--a-b``."""
+    flags = {f"--{option.replace('_', '-')}": details for option, details in options.items()}
+
+    def register(job: Job) -> Job:
+        COMMANDS[name] = job, {argument: {} for argument in positional} | flags
+        return job
+
+    return register
+
+
+@command("run", "raw", "mart", database=DATABASE)
 def _run(spark: SparkSession, options: Namespace) -> None:
     """Extract, transform and load in one go, or continue a run that stopped."""
     run_etl(spark, options.raw, options.mart, options.database)
 
 
+@command("extract", "raw", "trips", rejects={"help": "a folder for the lines that can't be read"})
 def _extract(spark: SparkSession, options: Namespace) -> None:
     """Turn raw CSV files into a table of distinct, typed trips."""
     extract(spark, options.raw, options.trips, options.rejects)
 
 
+@command(
+    "transform",
+    "trips",
+    "mart",
+    link_nulls={"action": "store_true", "help": "also link trips whose keys have nulls"},
+)
 def _transform(spark: SparkSession, options: Namespace) -> None:
     """Model a table of trips as a star."""
     transform(spark, options.trips, options.mart, link_nulls=options.link_nulls)
 
 
+@command("load", "mart", database=DATABASE)
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Register the star's eight folders in the catalog."""
     _show_outcomes(load.load(spark, options.mart, options.database))
 
 
+@command("crawl", "root", database=DATABASE)
 def _crawl(spark: SparkSession, options: Namespace) -> None:
     """Register whatever tables lie below a folder, and describe them."""
     load.crawl(spark, options.root, options.database)
     _show(load.describe_database(spark, options.database))
 
 
+@command(
+    "publish",
+    "mart",
+    database=DATABASE,
+    kpis_from={"metavar": "TRIPS", "help": "also publish the KPI views over these trips"},
+)
 def _publish(spark: SparkSession, options: Namespace) -> None:
-    """Register the star and publish the wide view over it."""
-    load.register_tables(spark, options.mart, options.database)
-    publish_wide_view(spark, options.database)
-
-
+    """Register the star and publish the wide view and the detail view over it."""
+    _register_with_views(spark, options.mart, options.database)
+    if options.kpis_from:
+        kpis.publish_daily_view(spark, options.kpis_from, options.database)
+        kpis.publish_hourly_view(spark, options.kpis_from, options.database)
+
+
+@command(
+    "sql",
+    "mart",
+    "results",
+    database=DATABASE,
+    script={"action": "append", "type": Path, "help": "run this instead of the bundled scripts"},
+)
 def _sql(spark: SparkSession, options: Namespace) -> None:
-    """Run SQL scripts against the star and its wide view, saving each result as CSV."""
-    scripts = {path.stem: path.read_text(encoding="utf-8") for path in options.script}
-    _publish(spark, options)
-    _show_outcomes(
-        sql_scripts.run_scripts(spark, options.database, options.results, scripts or None)
-    )
+    """Run SQL scripts against the star and its views, saving each result as CSV."""
+    own = {path.stem: path.read_text(encoding="utf-8") for path in options.script or ()}
+    _register_with_views(spark, options.mart, options.database)
+    _show_outcomes(sql_scripts.run_scripts(spark, options.database, options.results, own or None))
 
 
+@command("quality", "mart", "reports")
 def _quality(spark: SparkSession, options: Namespace) -> None:
     """Score the star and save a JSON report; fail if the overall grade is FAIL."""
     star = star_in_folder(spark, options.mart)
@@ -110,57 +191,106 @@ def _quality(spark: SparkSession, options: Namespace) -> None:
     report.raise_on_failure()
 
 
+@command("integrity", "mart")
 def _integrity(spark: SparkSession, options: Namespace) -> None:
     """Fail if the star has orphaned references or repeated ids."""
     _show(require_integrity(star_in_folder(spark, options.mart)))
 
 
+@command("screen", "trips", "accepted", "quarantine")
 def _screen(spark: SparkSession, options: Namespace) -> None:
     """Split trips into an accepted table and a quarantine."""
-    for output in (options.accepted, options.quarantine):
-        require_apart(spark, options.trips, output)
+    tables.require_apart(spark, options.trips, options.accepted, options.quarantine)
     quarantine(_trips(spark, options.trips), options.accepted, options.quarantine)
 
 
+@command("by-date", "trips", "table")
+def _by_date(spark: SparkSession, options: Namespace) -> None:
+    """Copy trips into one folder per pickup date, merging small files on the way."""
+    tables.require_apart(spark, options.trips, options.table)
+    log.info("stored %d trips", tables.write_by_date(_trips(spark, options.trips), options.table))
+
+
+@command("dashboard", "trips", "dataset")
 def _dashboard(spark: SparkSession, options: Namespace) -> None:
     """Refresh the stored dashboard dataset."""
-    require_apart(spark, options.trips, options.dataset)
+    tables.require_apart(spark, options.trips, options.dataset)
     dashboard.refresh(_trips(spark, options.trips), options.dataset)
 
 
+@command(
+    "charts",
+    "dataset",
+    first_date=DATE,
+    last_date=DATE,
+    payment_names={"nargs": "+", "metavar": "NAME"},
+    rate_names={"nargs": "+", "metavar": "NAME"},
+    min_passengers={"type": int, "metavar": "N"},
+    max_passengers={"type": int, "metavar": "N"},
+)
+def _charts(spark: SparkSession, options: Namespace) -> None:
+    """Show the cards and charts from the stored dashboard dataset, under any filters."""
+    chosen = {field.name: getattr(options, field.name) for field in fields(dashboard.Filters)}
+    stored = tables.read_table(spark, options.dataset)
+    _show(dashboard.charts(stored, dashboard.Filters(**chosen)).orderBy("chart", "label"))
+
+
+@command("ingest", "landing", "trips", "checkpoint")
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Add the new trips of newly landed CSV files to an extracted table."""
     ingest_new_files(spark, options.landing, options.trips, options.checkpoint)
 
 
+@command("merge", "records", "mart")
 def _merge(spark: SparkSession, options: Namespace) -> None:
     """Merge a load of trip records into the star."""
-    merge_into_star(read_conformed(spark, options.records, schema.TRIP_RECORD), options.mart)
+    merge_into_star(_records(spark, options.records), options.mart)
 
 
+@command(
+    "correct",
+    "corrections",
+    "table",
+    start_from=START_FROM,
+    mart={"help": "then rebuild this star from the corrected trips"},
+)
 def _correct(spark: SparkSession, options: Namespace) -> None:
     """Apply a batch of restatements to a correctable trip table."""
     table = CorrectableTrips(spark, options.table)
     if options.start_from:
         table.store(_trips(spark, options.start_from))
-    table.apply(read_conformed(spark, options.corrections, schema.TRIP_CORRECTIONS))
+    table.apply(tables.read_conformed(spark, options.corrections, schema.TRIP_CORRECTIONS))
+    if options.mart:
+        write_star(table.read(), options.mart)
 
 
+@command("daily-kpis", "records", "table", start_from=START_FROM)
 def _daily_kpis(spark: SparkSession, options: Namespace) -> None:
     """Count a load of trip records into the stored daily KPI table."""
     table = DailyKpiTable(spark, options.table)
     if options.start_from:
         table.build(_trips(spark, options.start_from))
-    table.refresh(read_conformed(spark, options.records, schema.TRIP_RECORD))
+    table.refresh(_records(spark, options.records))
     _show(table.read().orderBy("metric_date", ascending=False))
 
 
+@command("expired", "table")
+def _expired(spark: SparkSession, options: Namespace) -> None:
+    """List the paths that a versioned table no longer needs. Removes nothing."""
+    for path in expired_paths(spark, options.table):
+        print(path)
+
+
+@command(
+    "stream", "feed", "folder", kind={"choices": STREAMS, "default": "validated"}, interval=INTERVAL
+)
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run the validated ingest or a live monitor on the meter feed."""
     feed = feed_stream(spark, options.feed)
     wait_for(STREAMS[options.kind](feed, options.folder, options.interval))
 
 
+@command("alerts", "trips", "feed", "folder", interval=INTERVAL)
 def _alerts(spark: SparkSession, options: Namespace) -> None:
     """Alert on feed records whose amounts are outliers among the historical trips."""
     fences = sigma_fences(_trips(spark, options.trips), "total_amount")
@@ -168,19 +298,36 @@ def _alerts(spark: SparkSession, options: Namespace) -> None:
     wait_for(ingest.start_outlier_alerts(feed, fences, options.folder, options.interval))
 
 
+@command(
+    "query",
+    "name",
+    "data_dir",
+    csv={"metavar": "FOLDER", "help": "export all rows instead of showing some"},
+)
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query on a data folder, and show or export its result."""
+    query = ready_made_queries().get(options.name)
+    if query is None:
+        raise SystemExit(f"there is no query {options.name}; 'tripmart query --help' lists them")
     if options.csv:
-        require_apart(spark, options.data_dir, options.csv)
-    result = ready_made_queries()[options.name](spark, options.data_dir)
-    if options.csv:
-        log.info("exported %d rows to %s", export_csv(result, options.csv), options.csv)
+        tables.require_apart(spark, options.data_dir, options.csv)
+        log.info("exported %d rows", export_csv(query(spark, options.data_dir), options.csv))
     else:
-        _show(result)
+        _show(query(spark, options.data_dir))
+
+
+def _register_with_views(spark: SparkSession, mart: str, database: str) -> None:
+    load.register_tables(spark, mart, database)
+    wide.publish_wide_view(spark, database)
+    wide.publish_detail_view(spark, database)
 
 
 def _trips(spark: SparkSession, path: str) -> DataFrame:
-    return read_conformed(spark, path, schema.TRIPS)
+    return tables.read_conformed(spark, path, schema.TRIPS)
+
+
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    return tables.read_conformed(spark, path, schema.TRIP_RECORD)
 
 
 def _show(rows: DataFrame) -> None:
@@ -191,65 +338,3 @@ def _show_outcomes(outcomes: DataFrame) -> None:
     _show(outcomes)
     if failures := outcomes.where("status = 'failed'").count():
         raise PartlyFailed(f"{failures} of {outcomes.count()} failed")
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tripmart", description="A taxi-trip data mart on Spark.")
-    parser.add_argument("--master", help="where Spark runs, unless spark-submit says so")
-    parser.add_argument(
-        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
-    )
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def add(name: str, job: Callable, *paths: str, **details) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__, **details)
-        command.set_defaults(job=job)
-        for path in paths:
-            command.add_argument(path)
-        return command
-
-    in_catalog = [
-        add("run", _run, "raw", "mart"),
-        add("load", _load, "mart"),
-        add("crawl", _crawl, "root"),
-        add("publish", _publish, "mart"),
-        sql := add("sql", _sql, "mart", "results"),
-    ]
-    for command in in_catalog:
-        command.add_argument("--database", default=DEFAULT_DATABASE)
-    sql.add_argument(
-        "--script", action="append", default=[], type=Path, help="instead of the bundled scripts"
-    )
-
-    add("extract", _extract, "raw", "trips").add_argument(
-        "--rejects", help="a folder for the lines that can't be read"
-    )
-    add("transform", _transform, "trips", "mart").add_argument(
-        "--link-nulls", action="store_true", help="also link trips whose keys have nulls"
-    )
-    add("quality", _quality, "mart", "reports")
-    add("integrity", _integrity, "mart")
-    add("screen", _screen, "trips", "accepted", "quarantine")
-    add("dashboard", _dashboard, "trips", "dataset")
-    add("ingest", _ingest, "landing", "trips", "checkpoint")
-    add("merge", _merge, "records", "mart")
-    for command in (
-        add("correct", _correct, "corrections", "table"),
-        add("daily-kpis", _daily_kpis, "records", "table"),
-    ):
-        command.add_argument("--start-from", metavar="TRIPS", help="first build the table of these")
-
-    stream = add("stream", _stream, "feed", "folder")
-    stream.add_argument("--kind", choices=STREAMS, default="validated")
-    for command in (stream, add("alerts", _alerts, "trips", "feed", "folder")):
-        command.add_argument("--interval", help="keep running, with a batch every '1 minute', say")
-
-    queries = ready_made_queries()
-    listing = "\n".join(f"  {name:28} {job.__doc__.splitlines()[0]}" for name, job in queries.items())
-    query = add(
-        "query", _query, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter
-    )
-    query.add_argument("name", choices=queries, metavar="name")
-    query.add_argument("data_dir")
-    query.add_argument("--csv", metavar="FOLDER", help="export all rows instead of showing some")
-    return parser

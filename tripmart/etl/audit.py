@@ -63,7 +63,8 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         .groupBy("file_id", "place")
         .agg(F.bit_and("types").alias("shared"), F.count("types").alias("filled_values"))
     )
-    fitting = [F.when(F.col("shared").bitwiseAND(bit) > 0, name) for bit, name in TYPE_NAMES.items()]
+    shared = F.col("shared")
+    fitting = [F.when(shared.bitwiseAND(bit) > 0, name) for bit, name in TYPE_NAMES.items()]
     return columns.select(
         "file_id",
         raw_csv.column_name(F.col("place")).alias("column_name"),

@@ -55,8 +55,7 @@ def extract(
     Unreadable lines are counted and never fail the run. With ``rejects_path`` they are kept there,
     at the price of a second pass over the files.
     """
-    for path in filter(None, (output_path, rejects_path)):
-        require_apart(spark, input_path, path)
+    require_apart(spark, input_path, *filter(None, (output_path, rejects_path)))
     lines = read_raw_lines(spark, input_path)
     observed = Observation()
     parsed = parse_lines(lines)
@@ -80,14 +79,13 @@ def read_extracted(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, EXTRACTED)
 
 
-def line_counts(lines_per_row: str = "1") -> list[Column]:
+def line_counts() -> list[Column]:
     """Aggregates over parsed lines, named like the fields of ``ExtractSummary``."""
-    groups = {"skipped_lines": (SKIPPED,), "rejected_lines": REJECTED, "valid_lines": (VALID,)}
+    verdict = F.col("verdict")
     return [
-        F.zeroifnull(F.sum(F.when(F.col("verdict").isin(*verdicts), F.expr(lines_per_row)))).alias(
-            name
-        )
-        for name, verdicts in groups.items()
+        F.count_if(verdict == SKIPPED).alias("skipped_lines"),
+        F.count_if(verdict.isin(*REJECTED)).alias("rejected_lines"),
+        F.count_if(verdict == VALID).alias("valid_lines"),
     ]
 
 

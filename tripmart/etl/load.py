@@ -77,7 +77,7 @@ def crawl(spark: SparkSession, root: str, database: str) -> list[str]:
     for folder in Location(spark, root).folders():
         table = re.sub(r"[^a-z0-9_]", "_", folder.lower())
         if folders.setdefault(table, folder) != folder:
-            log.warning("passing over %s: %s already gives the name %s", folder, folders[table], table)
+            log.warning("passing over %s: %s has the same table name", folder, folders[table])
 
     def refresh(table: str) -> bool:
         folder = Location(spark, f"{root}/{folders[table]}")

@@ -163,6 +163,7 @@ def trips_wide_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_scripts_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the verification, analytics and KPI scripts on the star, saving each result as CSV."""
     database = registered_star(spark, data_dir)
+    wide.publish_detail_view(spark, database)
     return sql_scripts.run_scripts(spark, database, new_folder(spark, "results"))
 
 

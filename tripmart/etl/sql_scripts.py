@@ -48,7 +48,10 @@ class Statement(NamedTuple):
 
 
 def bundled_scripts(names: Sequence[str] = BUNDLED_SCRIPTS) -> dict[str, str]:
-    """Scripts that come with the library, between the two that prepare and release their inputs."""
+    """Scripts that come with the library, between the two that prepare and release their inputs.
+
+    They read the registered star and its detail view.
+    """
     folder = resources.files("tripmart.scripts")
     in_order = ("prepare", *names, "release")
     return {name: (folder / f"{name}.sql").read_text(encoding="utf-8") for name in in_order}

@@ -11,7 +11,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.functions.clock import EPOCH, calendar_attributes, seconds_between_sql
+from tripmart.functions.clock import EPOCH, calendar_attributes_sql, seconds_between_sql
 from tripmart.functions.keys import BitField, is_complete, surrogate_key
 from tripmart.functions.labels import UNKNOWN, payment_name, rate_name
 from tripmart.schema import AMOUNTS, DROPOFF, DROPOFF_POINT, PICKUP, PICKUP_POINT
@@ -84,7 +84,8 @@ def _location_dimension(name: str, point: tuple[str, str]) -> Dimension:
 
 
 def _datetime_columns() -> list[Column | str]:
-    pickup, dropoff = calendar_attributes(PICKUP, "pick"), calendar_attributes(DROPOFF, "drop")
+    pickup = map(F.expr, calendar_attributes_sql(PICKUP, "pick"))
+    dropoff = map(F.expr, calendar_attributes_sql(DROPOFF, "drop"))
     return [PICKUP, *pickup, DROPOFF, *dropoff]
 
 

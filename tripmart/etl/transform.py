@@ -24,17 +24,28 @@ def transform(
     tables: Sequence[str] = STAR_TABLES,
     link_nulls: bool = False,
     on_written: Callable[[str, int], None] | None = None,
+) -> dict[str, int]:
+    """Run ``write_star`` on the Parquet table of trips at ``input_path``."""
+    require_apart(spark, input_path, *(f"{output_folder}/{table}" for table in tables))
+    trips = read_conformed(spark, input_path, TRIPS)
+    return write_star(trips, output_folder, tables, link_nulls, on_written)
+
+
+def write_star(
+    trips: DataFrame,
+    output_folder: str,
+    tables: Sequence[str] = STAR_TABLES,
+    link_nulls: bool = False,
+    on_written: Callable[[str, int], None] | None = None,
 ) -> dict[str, int]:
     """Replace the star's tables below ``output_folder``, and return the rows of each.
 
     No table depends on another, so they are written side by side, each from a scan of only its own
     columns, and any subset can be rebuilt alone. ``on_written`` hears of each finished table.
     """
-    trips = read_conformed(spark, input_path, TRIPS)
 
     def write(table: str) -> int:
         path = f"{output_folder}/{table}"
-        require_apart(spark, input_path, path)
         if table == FACT_TABLE:
             rows = write_table(build_fact(trips, link_nulls), path)
         else:
@@ -44,7 +55,7 @@ def transform(
             on_written(table, rows)
         return rows
 
-    return dict(zip(tables, concurrently(spark, write, tables)))
+    return dict(zip(tables, concurrently(trips.sparkSession, write, tables)))
 
 
 def _write_dimension(dimension: Dimension, trips: DataFrame, path: str) -> int:
@@ -55,11 +66,12 @@ def _write_dimension(dimension: Dimension, trips: DataFrame, path: str) -> int:
 
 
 def require_distinct_ids(dimension: Dimension, members: DataFrame) -> None:
-    """Raise ``IdCollision`` if two members share an id. Only the few negative, hashed ids can."""
+    """Raise ``IdCollision`` if two keys share an id. Only the few hashed, negative ids can."""
     if not dimension.fields:
         return
-    hashed = members.where(F.col(dimension.id_column) < 0)
-    shared = hashed.groupBy(dimension.id_column).count().where("count > 1").first()
+    key = F.struct(*dimension.key)
+    hashed = members.where(F.col(dimension.id_column) < 0).groupBy(dimension.id_column)
+    shared = hashed.agg((F.min(key) != F.max(key)).alias("is_shared")).where("is_shared").first()
     if shared:
         raise IdCollision(f"members of {dimension.table} share the id {shared[0]}")
 
@@ -78,4 +90,5 @@ def assign_dense_ids(dimension: Dimension, trips: DataFrame, path: str) -> DataF
     ).select(dimension.id_column, *dimension.key, "trips")
     log.info("numbered %d members of %s", write_table(numbered, path), dimension.table)
     stored = read_table(trips.sparkSession, path, numbered.schema)
-    return skewed_lookup(keyed, stored, dimension.key, "trips").select("trip_id", dimension.id_column)
+    linked = skewed_lookup(keyed, stored, dimension.key, "trips")
+    return linked.select("trip_id", dimension.id_column)

@@ -18,6 +18,7 @@ from tripmart.workspace import materialized
 LANE_BITS = 16
 SERIAL_BITS = 25
 DAY_SHIFT = LANE_BITS + SERIAL_BITS
+FIRST_DAY = "0001-01-01"
 
 
 class IdCollision(RuntimeError):
@@ -31,27 +32,39 @@ def with_trip_ids(trips: DataFrame, taken: DataFrame | None = None) -> DataFrame
     collide as plain hashes would, and they depend on the set of trips but not on its order. The
     result is laid out by date, ready to be written in one folder per date.
     """
-    ordinal = F.datediff(DATE_COLUMN, F.lit("0001-01-01")) + 1
-    day = F.least(F.greatest(ordinal, F.lit(0)), F.lit(date.max.toordinal())).cast("long")
-    lane = F.pmod(F.xxhash64(*TRIP_COLUMNS), F.lit(2**LANE_BITS))
-    slotted = trips.withColumn(DATE_COLUMN, pickup_date())
-    slotted = slotted.withColumn("_slot", F.shiftleft(day, LANE_BITS) + lane)
-
-    last_taken = F.shiftleft("_slot", SERIAL_BITS) - 1
+    slotted = trips.withColumns({"_slot": _slot(), "_taken": F.lit(None).cast("long")})
     if taken is not None:
+        # A slot's highest taken id travels as an extra row, which saves the shuffle of a join.
         slots = taken.groupBy(F.shiftright("trip_id", SERIAL_BITS).alias("_slot"))
-        slotted = slotted.join(slots.agg(F.max("trip_id").alias("_last")), "_slot", "left")
-        last_taken = F.coalesce("_last", last_taken)
-
-    in_slot = Window.partitionBy(DATE_COLUMN, "_slot").orderBy(*TRIP_COLUMNS)
-    numbered = slotted.repartitionByRange(DATE_COLUMN, "_slot").withColumn(
-        "_id", last_taken + F.row_number().over(in_slot)
+        highest = slots.agg(F.max("trip_id").alias("_taken"))
+        slotted = slotted.unionByName(highest, allowMissingColumns=True)
+
+    in_order = Window.partitionBy(DATE_COLUMN, "_slot").orderBy("_taken", *TRIP_COLUMNS)
+    whole_slot = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last_id = F.coalesce(F.max("_taken").over(whole_slot), F.shiftleft("_slot", SERIAL_BITS) - 1)
+    numbered = (
+        slotted.withColumn(DATE_COLUMN, _date_of("_slot"))
+        .repartitionByRange(DATE_COLUMN, "_slot")
+        .withColumn("_id", last_id + F.row_number().over(in_order))
+        .where("_taken IS NULL")
     )
     fits = F.shiftright("_id", SERIAL_BITS) == F.col("_slot")
     trip_id = F.when(fits, F.col("_id")).otherwise(F.raise_error("a day has run out of trip ids"))
     return numbered.select(*trips.columns, trip_id.alias("trip_id"), DATE_COLUMN)
 
 
+def _slot() -> Column:
+    ordinal = F.datediff(pickup_date(), F.lit(FIRST_DAY)) + 1
+    day = F.least(F.greatest(ordinal, F.lit(0)), F.lit(date.max.toordinal())).cast("long")
+    lane = F.pmod(F.xxhash64(*TRIP_COLUMNS), F.lit(2**LANE_BITS))
+    return F.shiftleft(day, LANE_BITS) + lane
+
+
+def _date_of(slot: str) -> Column:
+    day = F.shiftright(slot, LANE_BITS).cast("int")
+    return F.when(day > 0, F.date_add(F.lit(FIRST_DAY), day - 1))
+
+
 def allotted_on(dates: Collection[date | None]) -> Column:
     """Whether ``trip_id`` lies where ``with_trip_ids`` numbers one of the dates.
 

@@ -1,7 +1,6 @@
-"""Reading trips back through the star: the wide view for dashboards, and other star joins."""
+"""Reading trips back through the star: the views for dashboards and SQL, and other star joins."""
 
-from collections.abc import Callable, Iterable
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,30 +8,30 @@ from pyspark.sql import functions as F
 from tripmart.etl.star import (
     DATETIME,
     DIMENSIONS,
+    DROPOFF_LOCATION,
     FACT_TABLE,
     PAYMENT_TYPE,
+    PICKUP_LOCATION,
     Dimension,
     Star,
-    star_in_catalog,
 )
 from tripmart.functions import decimals
+from tripmart.functions.clock import calendar_attributes_sql
 from tripmart.functions.trips import DURATION_MINUTES_SQL, TIP_PERCENTAGE_SQL
-from tripmart.operators.skew import heavy_candidates
+from tripmart.operators.skew import plan_salting
 from tripmart.schema import AMOUNTS, DROPOFF, DROPOFF_POINT, PICKUP, PICKUP_POINT
-from tripmart.sources import catalog
+from tripmart.sources.catalog import publish_view, quoted
 
 WIDE_VIEW = "tbl_analytics"
+DETAIL_VIEW = "vw_trip_details"
 
+# The calendar attributes are derived again at the end, which is cheaper than shuffling them along.
 WIDE_COLUMNS = (
     "trip_id",
     "vendorid",
     PICKUP,
     DROPOFF,
-    "pick_hour",
-    "pick_day",
-    "pick_month",
-    "pick_year",
-    "pick_weekday",
+    *calendar_attributes_sql(PICKUP, "pick"),
     "passenger_count",
     "trip_distance",
     "rate_code_name",
@@ -45,10 +44,6 @@ WIDE_COLUMNS = (
     f"{DURATION_MINUTES_SQL} AS duration_minutes",
 )
 
-# A member with this share of the trips is hot; its trips are spread over up to so many lanes.
-HOT_SHARE = 0.005
-MAX_LANES = 1024
-
 
 def publish_wide_view(spark: SparkSession, database: str, view: str = WIDE_VIEW) -> DataFrame:
     """Create or replace the view with one row per fact row and all seven dimensions resolved.
@@ -56,21 +51,59 @@ def publish_wide_view(spark: SparkSession, database: str, view: str = WIDE_VIEW)
     The view is tuned to the members that are hot today. It stays right as the star grows, and
     publishing it again retunes it.
     """
-    joins = star_joins_sql(
-        star_in_catalog(spark, database),
-        DIMENSIONS.values(),
-        "LEFT",
-        lambda table: catalog.quoted(database, table),
-    )
-    return catalog.publish_view(spark, database, view, f"SELECT {', '.join(WIDE_COLUMNS)} {joins}")
+    joins = star_joins_sql(spark, database, list(DIMENSIONS.values()))
+    return publish_view(spark, database, view, f"SELECT {', '.join(WIDE_COLUMNS)} {joins}")
+
+
+def publish_detail_view(spark: SparkSession, database: str, view: str = DETAIL_VIEW) -> DataFrame:
+    """Create or replace the wide view's twin without coordinates.
+
+    Spark runs all joins of a view whichever columns a query asks for. Everything but maps should
+    read this one, which shuffles the fact table once instead of three times.
+    """
+    places = (PICKUP_LOCATION, DROPOFF_LOCATION)
+    dimensions = [dimension for dimension in DIMENSIONS.values() if dimension not in places]
+    columns = [column for column in WIDE_COLUMNS if column not in (*PICKUP_POINT, *DROPOFF_POINT)]
+    joins = star_joins_sql(spark, database, dimensions)
+    return publish_view(spark, database, view, f"SELECT {', '.join(columns)} {joins}")
+
+
+def star_joins_sql(spark: SparkSession, database: str, dimensions: Sequence[Dimension]) -> str:
+    """The FROM clause that gives each row of a registered fact table its members of ``dimensions``.
+
+    Spark broadcasts whatever is small by its files. The dimensions that may not be are salted, and
+    joined first, so that their shuffles don't carry the other dimensions' names along.
+    """
+    fact = quoted(database, FACT_TABLE)
+    large = [dimension for dimension in dimensions if dimension.grows_with_trips]
+    small = [dimension for dimension in dimensions if not dimension.grows_with_trips]
+    saltings = plan_salting(spark.table(fact), [dimension.id_column for dimension in large])
+
+    clauses = [f"FROM {fact} AS fact"]
+    for dimension in large:
+        salting = saltings[dimension.id_column]
+        members = salting.members_sql(quoted(database, dimension.table))
+        condition = salting.condition_sql("fact", "trip_id", dimension.table)
+        clauses.append(f"LEFT JOIN {members} AS {dimension.table} ON {condition}")
+    for dimension in small:
+        members = quoted(database, dimension.table)
+        clauses.append(f"LEFT JOIN {members} USING ({dimension.id_column})")
+    return "\n".join(clauses)
 
 
 def trip_listing(star: Star) -> DataFrame:
     """Pickup hour, payment name and amount of every trip that has both times and a payment code."""
-    tables = {table: star(table) for table in (FACT_TABLE, DATETIME.table, PAYMENT_TYPE.table)}
-    joins = star_joins_sql(star, (DATETIME, PAYMENT_TYPE), "INNER", lambda table: f"{{{table}}}")
-    query = f"SELECT trip_id, pick_hour, payment_type_name, total_amount {joins}"
-    return tables[FACT_TABLE].sparkSession.sql(query, **tables)
+    fact = star(FACT_TABLE)
+    salting = plan_salting(fact, [DATETIME.id_column])[DATETIME.id_column]
+    query = f"""
+        SELECT trip_id, pick_hour, payment_type_name, total_amount
+        FROM {{fact}} AS fact
+        JOIN {salting.members_sql("{times}")} AS times
+          ON {salting.condition_sql("fact", "trip_id", "times")}
+        JOIN {{payments}} USING ({PAYMENT_TYPE.id_column})"""
+    return fact.sparkSession.sql(
+        query, fact=fact, times=star(DATETIME.table), payments=star(PAYMENT_TYPE.table)
+    )
 
 
 def revenue_by_month(star: Star) -> DataFrame:
@@ -78,9 +111,10 @@ def revenue_by_month(star: Star) -> DataFrame:
 
     Summing per member before the join costs no extra shuffle and leaves no hot key in it.
     """
-    per_member = star(FACT_TABLE).groupBy(DATETIME.id_column)
     return (
-        per_member.agg(F.count("*").alias("trips"), decimals.hundredths("total_amount").alias("cents"))
+        star(FACT_TABLE)
+        .groupBy(DATETIME.id_column)
+        .agg(F.count("*").alias("trips"), decimals.hundredths("total_amount").alias("cents"))
         .join(star(DATETIME.table), DATETIME.id_column)
         .groupBy("pick_year", "pick_month")
         .agg(
@@ -89,43 +123,3 @@ def revenue_by_month(star: Star) -> DataFrame:
         )
         .orderBy("pick_year", "pick_month")
     )
-
-
-def star_joins_sql(
-    star: Star, dimensions: Iterable[Dimension], how: str, sql_name: Callable[[str], str]
-) -> str:
-    """The FROM clause that joins the fact table to dimensions row by row.
-
-    Spark broadcasts the dimensions whose files are small. The others are shuffled, which would
-    send all trips of a hot member, or all without an id, to one task. So those trips draw one of
-    several lanes, and the hot members are repeated in every lane.
-    """
-    dimensions = list(dimensions)
-    fact = star(FACT_TABLE)
-    lanes = min(int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 8, MAX_LANES)
-    hot_ids = _hot_ids(fact, [each.id_column for each in dimensions if each.grows_with_trips])
-
-    clauses = [f"FROM {sql_name(FACT_TABLE)} AS fact"]
-    for dimension in dimensions:
-        key, alias, members = dimension.id_column, dimension.table, sql_name(dimension.table)
-        condition = f"fact.{key} = {alias}.{key}"
-        if key in hot_ids:
-            hot = ", ".join(map(str, hot_ids[key])) or "NULL"
-            its_lanes = f"sequence(0, IF({key} IN ({hot}), {lanes - 1}, 0))"
-            members = f"(SELECT *, explode({its_lanes}) AS lane FROM {members})"
-            crowded = f"fact.{key} IS NULL OR fact.{key} IN ({hot})"
-            condition += f" AND {alias}.lane = IF({crowded}, pmod(hash(fact.trip_id), {lanes}), 0)"
-        clauses.append(f"{how} JOIN {members} AS {alias} ON {condition}")
-    return "\n".join(clauses)
-
-
-def _hot_ids(fact: DataFrame, id_columns: list[str]) -> dict[str, list[int]]:
-    """Per id column its most frequent ids, at most ``4 / HOT_SHARE`` of them."""
-    hot: dict[str, list[int]] = {name: [] for name in id_columns}
-    searches = [
-        heavy_candidates(fact, F.col(name), HOT_SHARE).select(F.lit(name), "candidate")
-        for name in id_columns
-    ]
-    for name, member_id in sorted(reduce(DataFrame.union, searches).collect()) if searches else ():
-        hot[name].append(member_id)
-    return hot

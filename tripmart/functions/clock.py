@@ -13,23 +13,30 @@ EVENT_TIME_ORIGIN = "TIMESTAMP_NTZ '0000-01-01 00:00:00'"
 # In the order of Spark's dayofweek, which counts from 1.
 WEEKDAYS = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
 
+# Each calendar attribute with the SQL function that gives it.
 CALENDAR_PARTS = {
-    "hour": F.hour,
-    "day": F.dayofmonth,
-    "month": F.month,
-    "year": F.year,
-    "weekday": F.dayofweek,
+    "hour": "hour",
+    "day": "dayofmonth",
+    "month": "month",
+    "year": "year",
+    "weekday": "dayofweek",
 }
 
 
 def seconds_between_sql(start: str, end: str) -> str:
     """SQL for the seconds from ``start`` to ``end``, fractions included."""
-    return f"CAST(CAST({end} - {start} AS DECIMAL(18, 6)) AS DOUBLE)"
+    return f"({_microseconds_between_sql(start, end)} / 1e6)"
 
 
-def calendar_attributes(time: str, prefix: str) -> list[Column]:
-    """Hour, day, month, year and weekday of a time, named ``<prefix>_hour`` and so on."""
-    return [part(time).alias(f"{prefix}_{name}") for name, part in CALENDAR_PARTS.items()]
+def calendar_attributes_sql(time: str, prefix: str) -> list[str]:
+    """SQL for a time's hour, day, month, year and weekday, named ``<prefix>_hour`` and so on."""
+    return [f"{part}({time}) AS {prefix}_{name}" for name, part in CALENDAR_PARTS.items()]
+
+
+def weekday_name(day_number: str) -> Column:
+    """The English name of a weekday, counted from 1 for Sunday."""
+    # On a constant array, element_at would answer a null with the last name.
+    return F.get(F.lit(list(WEEKDAYS)), F.col(day_number) - 1)
 
 
 def at_hour(date: Column, hour: Column) -> Column:
@@ -42,9 +49,13 @@ def as_event_time(time: str) -> Column:
 
     A new stream's watermark stands at 1970 and would drop anything earlier, hence the move.
     """
-    return F.expr(f"timestamp_seconds(CAST({time} - {EVENT_TIME_ORIGIN} AS DECIMAL(18, 6)))")
+    return F.timestamp_micros(F.expr(_microseconds_between_sql(EVENT_TIME_ORIGIN, time)))
 
 
 def as_wall_clock(event_time: str) -> Column:
     """The inverse of ``as_event_time`` for whole seconds."""
     return F.expr(f"{EVENT_TIME_ORIGIN} + make_dt_interval(0, 0, 0, unix_seconds({event_time}))")
+
+
+def _microseconds_between_sql(start: str, end: str) -> str:
+    return f"(({end} - {start}) DIV INTERVAL '0.000001' SECOND)"

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tripmart.schema import PICKUP, TRIP_CORRECTIONS, TRIPS
+from tripmart.operators.dedup import latest_versions
+from tripmart.schema import CORRECTION_ORDER, PICKUP, TRIP_CORRECTIONS, TRIPS
 from tripmart.sources.tables import distinct_dates
 from tripmart.sources.versioned import VersionedTable
 from tripmart.workspace import cached
@@ -17,9 +18,7 @@ UNCHANGED = "unchanged"
 UPDATED = "updated"
 INSERTED = "inserted"
 
-# Versions are ordered by these columns, which stay with the row to fend off older ones.
-VERSION = ("corrected_at", "correction_id")
-
+# A row keeps the time and number of its correction, to fend off older ones.
 STORED_TRIPS = StructType(
     [
         *TRIPS,
@@ -38,7 +37,7 @@ class CorrectableTrips:
 
     def store(self, trips: DataFrame) -> None:
         """Make ``trips``, uncorrected, the table's whole content."""
-        blank = {name: F.lit(None).cast(STORED_TRIPS[name].dataType) for name in VERSION}
+        blank = {name: F.lit(None).cast(STORED_TRIPS[name].dataType) for name in CORRECTION_ORDER}
         self.table.replace(trips.withColumns({"row_state": F.lit(UNCHANGED), **blank}))
 
     def read(self) -> DataFrame:
@@ -61,23 +60,23 @@ class CorrectableTrips:
 
     def _changes(self, corrections: DataFrame) -> DataFrame:
         """The new rows that the batch brings about, each with the date it is stored under now."""
-        latest = F.max_by(F.struct(*corrections.columns), F.struct(*VERSION))
-        winners = corrections.groupBy("trip_id").agg(latest.alias("latest"))
+        winners = latest_versions(corrections, "trip_id", CORRECTION_ORDER)
+        version = F.struct(*CORRECTION_ORDER)
         current = self.table.read().select(
             "trip_id",
             F.col("row_state").alias("former_state"),
-            F.struct(*VERSION).alias("former_version"),
+            version.alias("former_version"),
             self.table.period.alias("stored_date"),
         )
         # The semi-join can broadcast a small batch, which the outer join could not.
         restated = current.join(winners, "trip_id", "left_semi")
-        compared = winners.join(restated, "trip_id", "left").select("latest.*", *current.columns[1:])
+        compared = winners.join(restated, "trip_id", "left")
 
         is_new = F.col("former_state").isNull()
         state = F.when(is_new | (F.col("former_state") == INSERTED), INSERTED).otherwise(UPDATED)
         former_date = F.when(is_new, self.table.period).otherwise(F.col("stored_date"))
         return (
-            compared.where(is_new | (F.struct(*VERSION) > F.col("former_version")))
+            compared.where(is_new | (version > F.col("former_version")))
             .withColumns({"row_state": state, "former_date": former_date})
             .select(*STORED_TRIPS.names, "former_date")
         )

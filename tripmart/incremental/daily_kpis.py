@@ -9,7 +9,6 @@ from tripmart.functions.decimals import from_hundredths, hundredths, merged
 from tripmart.functions.trips import is_timed, pickup_date
 from tripmart.incremental.ledger import append_new_trips, trips_on
 from tripmart.plans.measures import revenue_cents, summarise, trip_count
-from tripmart.schema import TRIP_COLUMNS
 from tripmart.sources.tables import read_table, write_table
 from tripmart.sources.versioned import VersionedTable
 
@@ -44,8 +43,7 @@ class DailyKpiTable:
 
     def refresh(self, records: DataFrame) -> None:
         """Count in a load of feed records, renewing only the dates on which they were picked up."""
-        trips = records.where(is_timed()).select(*TRIP_COLUMNS).distinct()
-        dates = append_new_trips(trips, self.arrivals_path).dates
+        dates = append_new_trips(records.where(is_timed()), self.arrivals_path).dates
         arrivals = _subtotals(trips_on(self.spark, self.arrivals_path, dates), arrived=True)
         history = read_table(self.spark, self.history_path, arrivals.schema)
         touched = history.where(F.col("metric_date").isin(dates)).union(arrivals)

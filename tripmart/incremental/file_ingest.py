@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tripmart.etl.extract import ExtractSummary, line_counts
 from tripmart.incremental.ledger import append_new_trips
-from tripmart.schema import TRIP_COLUMNS
 from tripmart.sources.raw_csv import VALID, parse_lines
 from tripmart.sources.tables import create_if_missing
 from tripmart.streaming.runner import file_stream, start
@@ -27,9 +26,9 @@ def ingest_new_files(
     summaries = []
 
     def add(lines: DataFrame) -> None:
-        with cached(parse_lines(lines).groupBy("verdict", *TRIP_COLUMNS).count()) as tally:
-            counts = tally.agg(*line_counts("count")).first().asDict()
-            appended = append_new_trips(tally.where(F.col("verdict") == VALID), table_path)
+        with cached(parse_lines(lines).drop("line_text")) as parsed:
+            counts = parsed.agg(*line_counts()).first().asDict()
+            appended = append_new_trips(parsed.where(F.col("verdict") == VALID), table_path)
         summaries.append(ExtractSummary(**counts, new_trips=appended.new_trips))
         log.info("ingested into %s: %s", table_path, summaries[-1])
 

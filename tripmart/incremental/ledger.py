@@ -26,7 +26,7 @@ class Appended(NamedTuple):
 
 
 def append_new_trips(trips: DataFrame, path: str, also_taken: DataFrame | None = None) -> Appended:
-    """Add the distinct ``trips`` that the extracted table at ``path`` lacks, under unused ids.
+    """Add each of ``trips`` that the extracted table at ``path`` lacks once, under an unused id.
 
     ``also_taken`` holds further values of ``trip_id`` to avoid. ``trips`` is read twice.
     """
@@ -45,9 +45,9 @@ def trips_on(spark: SparkSession, path: str, dates: Sequence[date | None]) -> Da
 
 
 def append_unseen(rows: DataFrame, path: str, keys: Sequence[str]) -> int:
-    """Add the rows whose ``keys`` the table lacks, and return their number.
+    """Add one row for each value of ``keys`` that the table lacks, and return their number.
 
-    ``rows`` must be distinct in ``keys``, and equal keys must imply an equal pickup.
+    Rows with equal keys must be copies, so that they share their pickup date.
     """
     dates = tables.distinct_dates(rows, pickup_date())
     fresh = unseen(rows, tables.read_dates(rows.sparkSession, path, rows.schema, dates), keys)

@@ -1,15 +1,16 @@
 """Merging newly arrived trips into a stored star."""
 
 import logging
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tripmart.etl.star import DIMENSIONS, FACT_TABLE, Dimension, build_fact
+from tripmart.etl.star import DATETIME, DIMENSIONS, FACT_TABLE, Dimension, build_fact
 from tripmart.etl.transform import require_distinct_ids
 from tripmart.etl.trip_ids import allotted_on
+from tripmart.functions.trips import picked_up_on
 from tripmart.incremental.ledger import append_new_trips, trips_on
-from tripmart.schema import TRIP_COLUMNS
 from tripmart.session import concurrently
 from tripmart.sources.tables import append_rows, read_table
 from tripmart.workspace import staged
@@ -31,15 +32,14 @@ def merge_into_star(records: DataFrame, star_folder: str) -> dict[str, int]:
     fact_path, merged_path = f"{star_folder}/{FACT_TABLE}", f"{star_folder}/{MERGED_TRIPS}"
     fact_ids = read_table(spark, fact_path).select("trip_id")
 
-    offered = records.select(*TRIP_COLUMNS).distinct()
-    dates = append_new_trips(offered, merged_path, also_taken=fact_ids).dates
+    dates = append_new_trips(records, merged_path, also_taken=fact_ids).dates
     waiting = trips_on(spark, merged_path, dates).join(
         fact_ids.where(allotted_on(dates)), "trip_id", "left_anti"
     )
     with staged(waiting) as trips:
 
         def add_members(table: str) -> int:
-            return _add_members(DIMENSIONS[table], trips, f"{star_folder}/{table}")
+            return _add_members(DIMENSIONS[table], trips, dates, f"{star_folder}/{table}")
 
         added = dict(zip(DIMENSIONS, concurrently(spark, add_members, DIMENSIONS)))
         added[FACT_TABLE] = append_rows(build_fact(trips), fact_path)
@@ -47,10 +47,18 @@ def merge_into_star(records: DataFrame, star_folder: str) -> dict[str, int]:
     return added
 
 
-def _add_members(dimension: Dimension, trips: DataFrame, path: str) -> int:
-    """Append the members of ``trips`` whose ids the stored dimension lacks."""
+def _add_members(
+    dimension: Dimension, trips: DataFrame, dates: Collection[date | None], path: str
+) -> int:
+    """Append the members of ``trips``, picked up on ``dates``, that the stored dimension lacks."""
     offered = dimension.members(trips)
     stored = read_table(trips.sparkSession, path, offered.schema)
-    hashed = offered.union(stored).where(F.col(dimension.id_column) < 0).distinct()
-    require_distinct_ids(dimension, hashed)
+    keys = trips.select(dimension.member_id(for_nulls=True), *dimension.key)
+    require_distinct_ids(dimension, keys.union(stored.select(keys.columns)))
+
+    if dimension is DATETIME:
+        stored = stored.where(picked_up_on(dates))
+    elif dimension.grows_with_trips:
+        # Spark can broadcast a small load for this join, and then shuffles none of the history.
+        stored = stored.join(offered, dimension.id_column, "left_semi")
     return append_rows(offered.join(stored, dimension.id_column, "left_anti"), path)

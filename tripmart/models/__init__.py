@@ -1 +1 @@
-"""Small models learned from all trips. Each scores with plain column expressions, also on streams."""
+"""Small models learned from all trips. They score with column expressions, also on streams."""

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions import geo
-from tripmart.functions.trips import duration_minutes, tip_percentage
+from tripmart.functions.trips import duration_minutes
 from tripmart.models.bands import Bands, integers, look_up, magnitudes
 from tripmart.operators.numbering import with_row_number
 from tripmart.schema import CHARGES, DROPOFF_POINT, PICKUP, PICKUP_POINT
@@ -49,15 +49,16 @@ def _aspects() -> dict[str, Aspect]:
     is_located = geo.in_service_area(*PICKUP_POINT) & geo.in_service_area(*DROPOFF_POINT)
     straight = F.when(is_located, geo.straight_miles(PICKUP_POINT, DROPOFF_POINT))
     unexplained = F.abs(F.expr(f"total_amount - ({' + '.join(CHARGES)})"))
+    weekdays = integers(F.dayofweek(PICKUP), 1, 7)
     return {
-        "time_of_week": Aspect(integers(F.hour(PICKUP), 0, 23), integers(F.dayofweek(PICKUP), 1, 7)),
+        "time_of_week": Aspect(integers(F.hour(PICKUP), 0, 23), weekdays),
         "pickup_place": Aspect(_places(PICKUP_POINT)),
         "dropoff_place": Aspect(_places(DROPOFF_POINT)),
         "distance_for_route": Aspect(miles, magnitudes(straight, 5.5, 16)),
         "duration_for_distance": Aspect(magnitudes(duration_minutes(), 6.5, 16), miles),
         "fare_for_distance": Aspect(magnitudes(F.col("fare_amount"), 7, 28), miles),
         "tip_for_payment": Aspect(
-            magnitudes(tip_percentage(), 6, 6), integers(F.col("payment_type"), 1, 6)
+            magnitudes(F.col("tip_amount"), 6, 6), integers(F.col("payment_type"), 1, 6)
         ),
         "total_for_charges": Aspect(magnitudes(unexplained * 10, 8, 8)),
         "party_size": Aspect(integers(F.col("passenger_count"), 1, 6)),
@@ -95,14 +96,19 @@ class AnomalyModel:
 
 
 def fit_anomalies(trips: DataFrame) -> AnomalyModel:
-    """Count the trips in all histograms in one pass. The bands fix the size of what is collected."""
+    """Count the trips in all histograms in one pass. The bands bound what is collected."""
     aspects = _aspects()
     tables = [np.zeros(aspect.shape) for aspect in aspects.values()]
     places = F.posexplode(F.array(*(aspect.place() for aspect in aspects.values())))
     for aspect, place, count in trips.select(places).groupBy("pos", "col").count().collect():
         tables[aspect].flat[place] = count
-    surprises = [np.log((table.max(axis=1, keepdims=True) + 1) / (table + 1)) for table in tables]
-    return AnomalyModel({name: each.round(3).ravel().tolist() for name, each in zip(aspects, surprises)})
+    return AnomalyModel({name: _surprises(table) for name, table in zip(aspects, tables)})
+
+
+def _surprises(counts: np.ndarray) -> list[float]:
+    """How much rarer each band is than its context's commonest, with one trip added to each."""
+    commonest = counts.max(axis=1, keepdims=True)
+    return np.log((commonest + 1) / (counts + 1)).round(3).ravel().tolist()
 
 
 def rank_records(trips: DataFrame, feed: DataFrame) -> DataFrame:

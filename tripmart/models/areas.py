@@ -37,7 +37,8 @@ def learn_areas(trips: DataFrame, count: int = 10, seed: int = 1) -> DataFrame:
     bounds. The result is then measured on all trips, and refined there if it has to be.
     Distances are Euclidean in plain degrees.
     """
-    points = trips.where(geo.in_service_area(*PICKUP_POINT)).select(*PICKUP_POINT).toDF("lat", "lon")
+    served = trips.where(geo.in_service_area(*PICKUP_POINT))
+    points = served.select(*PICKUP_POINT).toDF("lat", "lon")
     centres = _first_centres(points, count, seed)
     areas = _settle(points, centres, count) if centres else []
     return small_table(
@@ -49,7 +50,8 @@ def learn_areas(trips: DataFrame, count: int = 10, seed: int = 1) -> DataFrame:
 
 
 def _first_centres(points: DataFrame, count: int, seed: int) -> list[Point]:
-    centroids = points.groupBy(*(geo.grid_cell(axis, CELLS_PER_DEGREE) for axis in points.columns)).agg(
+    grid_cell = [geo.grid_cell(axis, CELLS_PER_DEGREE) for axis in points.columns]
+    centroids = points.groupBy(*grid_cell).agg(
         array_to_vector(F.array(F.avg("lat"), F.avg("lon"))).alias("features"),
         F.count("*").alias("trips"),
     )
@@ -58,7 +60,9 @@ def _first_centres(points: DataFrame, count: int, seed: int) -> list[Point]:
         if len(some) <= count or count == 1:
             found = [cell.features for cell in some[:count]]
         else:
-            search = KMeans(k=count, weightCol="trips", seed=seed, tol=SETTLED_DEGREES / 4, maxIter=100)
+            search = KMeans(
+                k=count, weightCol="trips", seed=seed, tol=SETTLED_DEGREES / 4, maxIter=100
+            )
             found = search.fit(cells).clusterCenters()
     return [(float(lat), float(lon)) for lat, lon in found]
 
@@ -78,7 +82,8 @@ def _settle(points: DataFrame, centres: list[Point], count: int) -> list[Area]:
 
 
 def _squared_distances(centres: list[Point]) -> Column:
-    terms = [f"(lat - {a!r}D) * (lat - {a!r}D) + (lon - {o!r}D) * (lon - {o!r}D)" for a, o in centres]
+    offsets = [(f"(lat - {lat!r}D)", f"(lon - {lon!r}D)") for lat, lon in centres]
+    terms = [f"{north} * {north} + {east} * {east}" for north, east in offsets]
     return F.expr(f"array({', '.join(terms)})")
 
 

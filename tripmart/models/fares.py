@@ -30,14 +30,15 @@ class FareModel:
 
     def expected_fare(self) -> Column:
         """The fare that the tariff gives each row of ``metered_trips``."""
-        return self.base + self.per_mile * F.col("trip_distance") + self.per_minute * F.col("minutes")
+        miles, minutes = F.col("trip_distance"), F.col("minutes")
+        return self.base + self.per_mile * miles + self.per_minute * minutes
 
 
 def metered_trips(trips: DataFrame) -> DataFrame:
     """The standard-rate trips with plausible values, and their duration in ``minutes``."""
-    plausible = " AND ".join(f"{name} > 0 AND {name} < {top}" for name, top in PLAUSIBLE_BELOW.items())
+    plausible = [f"{name} > 0 AND {name} < {top}" for name, top in PLAUSIBLE_BELOW.items()]
     standard = trips.where(F.col("ratecodeid") == STANDARD_RATE)
-    return standard.withColumn("minutes", duration_minutes()).where(plausible)
+    return standard.withColumn("minutes", duration_minutes()).where(" AND ".join(plausible))
 
 
 def fit_fares(metered: DataFrame) -> FareModel | None:

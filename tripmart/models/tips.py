@@ -44,7 +44,7 @@ class TipModel:
     def probability(self) -> Column:
         """The chance of a tip for each trip. Never null."""
         features = _features()
-        terms = [look_up(weights, features[name].number()) for name, weights in self.weights.items()]
+        terms = [look_up(self.weights[name], features[name].number()) for name in self.weights]
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
 
@@ -70,7 +70,9 @@ def fit_tips(examples: DataFrame) -> TipModel:
             return TipModel(math.log((tipped + 1) / (untipped + 1)), {})
 
         flags = ", ".join(
-            f"double({name} = {band})" for name, each in features.items() for band in range(each.size)
+            f"double({name} = {band})"
+            for name, each in features.items()
+            for band in range(each.size)
         )
         rows = counts.select(
             array_to_vector(F.expr(f"array({flags})")).alias("features"),

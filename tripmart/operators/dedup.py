@@ -14,12 +14,29 @@ def deduplicate(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.groupBy(*columns).agg((F.count("*") - 1).alias("removed_copies"))
 
 
-def unseen(rows: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows whose values in ``columns`` don't occur in ``stored``.
+def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for each value of ``keys`` that ``rows`` has and ``stored`` lacks.
 
-    Both sides should be distinct in ``columns`` already, which keeps the join even.
+    Rows with equal keys must be copies. One aggregation over both sides removes the copies and the
+    stored keys together. Unlike an anti-join, it merges copies before its only shuffle.
     """
-    # Structs compare null-safely. The hash in front gives the join a cheap key to sort on.
-    keys = {"_hash": F.xxhash64(*columns), "_values": F.struct(*columns)}
-    known = stored.withColumns(keys).select(*keys)
-    return rows.withColumns(keys).join(known, list(keys), "left_anti").select(rows.columns)
+    known = stored.select(*keys, F.lit(True).alias("_stored"))
+    others = [F.any_value(name).alias(name) for name in rows.columns if name not in keys]
+    return (
+        rows.unionByName(known, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(F.count("_stored").alias("_stored"), *others)
+        .where("_stored = 0")
+        .select(rows.columns)
+    )
+
+
+def latest_versions(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """For each ``key`` the row that comes last in ``order``.
+
+    Unlike a window, the aggregation drops older versions before its shuffle, so a key with very
+    many of them is no hot key.
+    """
+    others = [name for name in rows.columns if name != key]
+    latest = F.max_by(F.struct(*others), F.struct(*order)).alias("_latest")
+    return rows.groupBy(key).agg(latest).select(key, "_latest.*")

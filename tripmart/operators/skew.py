@@ -2,8 +2,9 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.keys import is_complete
@@ -11,35 +12,76 @@ from tripmart.functions.keys import is_complete
 # The most rows that a lookup broadcasts. Any other key holds under 1/10,000 of the rows.
 HOT_MEMBERS = 10_000
 
+# A key with this share of the rows is salted, with up to so many lanes. Adaptive execution splits
+# the far smaller lumps that remain.
+SALTED_SHARE = 0.005
+MAX_LANES = 4096
+
 # Sketches are merged in this many tasks instead of in one.
 SKETCH_LANES = 64
 
 
-def heavy_candidates(rows: DataFrame, key: Column, share: float) -> DataFrame:
-    """At most ``4 / share`` values of ``candidate``, with every key holding ``share`` of the rows.
+def heavy_candidates(rows: DataFrame, keys: Sequence[str], share: float) -> dict[str, list[int]]:
+    """Per bigint column at most ``4 / share`` values, among them all that hold ``share`` of it.
 
-    ``key`` is a bigint; nulls don't count. The rows aren't shuffled: each lane of tasks keeps a
-    frequent-items sketch and lists its top keys. A key missing from a list holds less than half
-    the share of that lane, so a key that reaches the share is listed with at least half of it.
+    Nulls don't count. The rows are scanned once and never shuffled: each lane of tasks keeps a
+    frequent-items sketch and lists its top values. A value missing from a list holds less than half
+    the share of that lane, so a value that reaches the share is listed with at least half of it.
     """
     listed = math.ceil(4 / share)
-    lanes = (
-        rows.select(key.alias("item"))
-        .dropna()
-        .groupBy((F.spark_partition_id() % SKETCH_LANES).alias("lane"))
-        .agg(
-            F.expr(f"approx_top_k(item, {listed}, {3 * listed})").alias("top"),
-            F.count("*").alias("lane_rows"),
-        )
-        .select("top", F.sum("lane_rows").over(Window.partitionBy()).alias("all_rows"))
+    sketches = ", ".join(
+        f"struct('{key}', count({key}), approx_top_k({key}, {listed}, {3 * listed}))"
+        for key in keys
     )
-    return (
-        lanes.select(F.inline("top"), "all_rows")
-        .groupBy(F.col("item").alias("candidate"))
+    found = (
+        rows.groupBy((F.spark_partition_id() % SKETCH_LANES).alias("lane"))
+        .agg(F.expr(f"array({sketches})").alias("sketches"))
+        .select(F.inline("sketches").alias("key", "lane_rows", "top"))
+        .withColumn("all_rows", F.sum("lane_rows").over(Window.partitionBy("key")))
+        .select("key", "all_rows", F.inline("top"))
+        .where("item IS NOT NULL")
+        .groupBy("key", "item")
         .agg((F.sum("count") / F.max("all_rows")).alias("listed_share"))
         .where(F.col("listed_share") >= share / 2)
-        .select("candidate")
+        .collect()
     )
+    return {key: sorted(row.item for row in found if row.key == key) for key in keys}
+
+
+@dataclass(frozen=True)
+class Salting:
+    """SQL for a shuffled join on ``key`` in which no task gets all rows of a ``hot`` value.
+
+    Those rows, and the rows without a key, each draw one of the ``lanes``. The hot members are
+    repeated in every lane. The join's result is the same whichever values are taken for hot.
+    """
+
+    key: str
+    hot: Sequence[int]
+    lanes: int
+
+    def members_sql(self, table: str) -> str:
+        """A subquery of the members in ``table``, each once for every ``lane`` that it serves."""
+        last_lane = f"IF({self._is_hot(self.key)}, {self.lanes - 1}, 0)"
+        return f"(SELECT *, explode(sequence(0, {last_lane})) AS lane FROM {table})"
+
+    def condition_sql(self, rows: str, row_id: str, members: str) -> str:
+        """The join condition between the aliases ``rows`` and ``members``."""
+        key = f"{rows}.{self.key}"
+        drawn = f"pmod(hash({rows}.{row_id}), {self.lanes})"
+        lane = f"IF({key} IS NULL OR {self._is_hot(key)}, {drawn}, 0)"
+        return f"{members}.{self.key} = {key} AND {members}.lane = {lane}"
+
+    def _is_hot(self, key: str) -> str:
+        return f"{key} IN ({', '.join(map(str, self.hot))})" if self.hot else "false"
+
+
+def plan_salting(rows: DataFrame, keys: Sequence[str]) -> dict[str, Salting]:
+    """For each of the bigint ``keys``, the salting that suits the values now hot in ``rows``."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = min(8 * partitions, MAX_LANES)
+    candidates = heavy_candidates(rows, keys, SALTED_SHARE)
+    return {key: Salting(key, hot, lanes) for key, hot in candidates.items()}
 
 
 def skewed_lookup(

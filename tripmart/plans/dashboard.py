@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, time
 from functools import reduce
 from operator import and_
 
@@ -37,11 +37,13 @@ class Filters:
 
     def on_trips(self) -> Column:
         """The condition on trips. Dates are also compared as times, which the scan can skip by."""
-        conditions = self._conditions(F.when(is_timed(), pickup_date()), payment_name(), rate_name())
+        day = F.when(is_timed(), pickup_date())
+        conditions = self._conditions(day, payment_name(), rate_name())
         if self.first_date:
             conditions.append(F.expr(f"{PICKUP} >= TIMESTAMP_NTZ '{self.first_date}'"))
         if self.last_date:
-            conditions.append(F.expr(f"{PICKUP} <= TIMESTAMP_NTZ '{self.last_date} 23:59:59.999999'"))
+            last_moment = datetime.combine(self.last_date, time.max)
+            conditions.append(F.expr(f"{PICKUP} <= TIMESTAMP_NTZ '{last_moment}'"))
         return reduce(and_, reversed(conditions), F.lit(True))
 
     def on_dataset(self) -> Column:
@@ -122,9 +124,10 @@ def charts(rows: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
         "chart string, label string, trips bigint, priced_trips bigint, revenue_cents double",
     )
     chart, cents = F.col("chart"), merged("revenue_cents")
+    cents_per_trip = F.try_divide(cents, F.sum("priced_trips"))
     value = (
         F.when(chart == "total_trips", F.sum("trips"))
-        .when(chart.startswith("avg_fare"), from_hundredths(F.try_divide(cents, F.sum("priced_trips"))))
+        .when(chart.startswith("avg_fare"), from_hundredths(cents_per_trip))
         .otherwise(from_hundredths(cents))
     )
     return summarise(parts.union(blank_cards), "chart", "label", value=value)
@@ -132,4 +135,5 @@ def charts(rows: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
 
 def distance_bins(trips: DataFrame, bins: int = 10) -> DataFrame:
     """The number of trips in distance bins of equal width."""
-    return histogram(trips, "trip_distance", bins).withColumnRenamed("count", "trips").orderBy("bin")
+    counted = histogram(trips, "trip_distance", bins)
+    return counted.withColumnRenamed("count", "trips").orderBy("bin")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.clock import WEEKDAYS, at_hour
+from tripmart.functions.clock import at_hour, weekday_name
 from tripmart.functions.decimals import mean, share_of_total
 from tripmart.functions.trips import duration_minutes, is_timed, pickup_date, pickup_hour
 from tripmart.operators.quantiles import quantile, ranked_values
@@ -34,7 +34,7 @@ def by_weekday(trips: DataFrame) -> DataFrame:
         revenue=revenue(),
         avg_fare=mean_fare(),
     )
-    name = F.element_at(F.lit(list(WEEKDAYS)), F.col("weekday")).alias("day_of_week")
+    name = weekday_name("weekday").alias("day_of_week")
     return days.orderBy("weekday").select(name, "trips", "revenue", "avg_fare")
 
 

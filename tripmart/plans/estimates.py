@@ -68,10 +68,9 @@ def busy_pickup_points(trips: DataFrame, share: float = 0.005) -> DataFrame:
     A sketch names at most ``4 / share`` candidates. A second scan counts only those, pooling all
     other points in one group, so the counts come out exact and no point table is ever shuffled.
     """
-    points = located(trips, PICKUP_POINT)
-    point_hash = F.xxhash64(*PICKUP_POINT)
-    candidates = [row.candidate for row in heavy_candidates(points, point_hash, share).collect()]
-    named = [F.when(point_hash.isin(candidates), F.col(axis)).alias(axis) for axis in PICKUP_POINT]
+    points = located(trips, PICKUP_POINT).withColumn("point", F.xxhash64(*PICKUP_POINT))
+    is_candidate = F.col("point").isin(heavy_candidates(points, ["point"], share)["point"])
+    named = [F.when(is_candidate, F.col(axis)).alias(axis) for axis in PICKUP_POINT]
     counts = summarise(points, *named, approx_trips=trip_count()).withColumn(
         "located_trips", F.sum("approx_trips").over(Window.partitionBy())
     )

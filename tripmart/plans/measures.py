@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.decimals import hundredths, mean, percent, rounded, total
+from tripmart.functions.labels import DISPUTE
 from tripmart.functions.trips import tip_percentage
 
 
@@ -40,3 +41,13 @@ def mean_tip_percentage() -> Column:
 def tip_rate() -> Column:
     """The percentage of trips with a tip."""
     return percent(F.count_if(F.col("tip_amount") > 0), trip_count())
+
+
+def dispute_count() -> Column:
+    """The number of disputed trips."""
+    return F.count_if(F.col("payment_type") == DISPUTE)
+
+
+def dispute_rate() -> Column:
+    """The disputed trips as a percentage of all, including those without a payment code."""
+    return percent(dispute_count(), trip_count())

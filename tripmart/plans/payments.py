@@ -1,22 +1,14 @@
-"""Revenue, tips, disputes and refunds by payment type and by rate."""
+"""Revenue and tips by payment type and by rate."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.decimals import (
-    from_hundredths,
-    hundredths,
-    mean,
-    percent,
-    share_of_total,
-    total,
-)
-from tripmart.functions.labels import DISPUTE, payment_name, rate_name
-from tripmart.functions.trips import is_timed, pickup_date, pickup_month
+from tripmart.functions.decimals import from_hundredths, mean, share_of_total, total
+from tripmart.functions.labels import payment_name, rate_name
+from tripmart.functions.trips import is_timed, pickup_month
 from tripmart.operators.reshape import top_ranked
 from tripmart.plans import measures
 from tripmart.plans.measures import mean_fare, revenue, revenue_cents, summarise, trip_count
-from tripmart.schema import PICKUP, RIDE
 
 
 def _by_payment(rows: DataFrame, /, *also_by: Column, **named: Column) -> DataFrame:
@@ -68,48 +60,11 @@ def monthly_cohorts(trips: DataFrame) -> DataFrame:
 
 def top_rates(trips: DataFrame, places: int = 5) -> DataFrame:
     """The rates with the most revenue, ties included, ranked by their exact sums."""
-    rates = summarise(
-        trips.where("ratecodeid IS NOT NULL"), rate_name(), trips=trip_count(), cents=revenue_cents()
-    )
+    rated = trips.where("ratecodeid IS NOT NULL")
+    rates = summarise(rated, rate_name(), trips=trip_count(), cents=revenue_cents())
     return (
         top_ranked(rates, [F.desc("cents")], places, "revenue_rank")
-        .select("rate_code_name", "trips", from_hundredths("cents").alias("revenue"), "revenue_rank")
+        .withColumn("revenue", from_hundredths("cents"))
+        .select("rate_code_name", "trips", "revenue", "revenue_rank")
         .orderBy("revenue_rank", "rate_code_name")
     )
-
-
-def daily_disputes(trips: DataFrame) -> DataFrame:
-    """The number, rate and amount of disputed trips for every day with trips."""
-    disputes = F.count_if(F.col("payment_type") == DISPUTE)
-    return summarise(
-        trips.where(is_timed()),
-        pickup_date().alias("trip_date"),
-        trips=trip_count(),
-        disputes=disputes,
-        dispute_rate_pct=percent(disputes, trip_count()),
-        disputed_amount=F.zeroifnull(total(f"IF(payment_type = {DISPUTE}, total_amount, NULL)")),
-    )
-
-
-def daily_refunds(trips: DataFrame) -> DataFrame:
-    """Per pickup date, the refunds and how many of them reverse no charge that we have.
-
-    A refund is a record with a negative total. It reverses one charge of the same ride and amount.
-    Both are only counted per ride and amount, so repeated records are never paired up.
-    """
-    amount = F.col("total_amount")
-    balances = summarise(
-        trips.dropna(subset=PICKUP).where(amount != 0),
-        *RIDE,
-        F.abs(amount).alias("amount"),
-        refunds=F.count_if(amount < 0),
-        unmatched=F.greatest(F.count_if(amount < 0) - F.count_if(amount > 0), F.lit(0)),
-    )
-    return summarise(
-        balances.where("refunds > 0"),
-        pickup_date().alias("trip_date"),
-        refunds=F.sum("refunds"),
-        refunded_amount=from_hundredths(hundredths("amount", weight="refunds")),
-        unmatched_refunds=F.sum("unmatched"),
-        unmatched_amount=from_hundredths(hundredths("amount", weight="unmatched")),
-    )

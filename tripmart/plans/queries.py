@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.plans import dashboard, demand, estimates, kpis, maps, payments, revenue, trends
-from tripmart.sources.datasets import read_feed, read_trips, table_path
+from tripmart.plans import dashboard, demand, estimates, kpis, maps, payments, revenue, risk, trends
+from tripmart.sources.datasets import read_corrections, read_feed, read_trips, table_path
 from tripmart.workspace import new_folder
 
 # The dashboard's saved view: paid everyday rides of small parties around the turn of the year.
@@ -146,12 +146,22 @@ def top_rate_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dispute_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number, rate and amount of disputed trips per day."""
-    return payments.daily_disputes(read_trips(spark, data_dir))
+    return risk.daily_disputes(read_trips(spark, data_dir))
+
+
+def dispute_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which vendors, rates, party sizes, hours and weekdays draw more disputes than their share."""
+    return risk.disputes_by_factor(read_trips(spark, data_dir))
 
 
 def refund_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's refunds, and those among them that reverse no recorded charge."""
-    return payments.daily_refunds(read_trips(spark, data_dir))
+    return risk.daily_refunds(read_trips(spark, data_dir))
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the pending restatements would change each day's reported trips and revenue."""
+    return risk.restatement_impact(read_trips(spark, data_dir), read_corrections(spark, data_dir))
 
 
 def kpi_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:

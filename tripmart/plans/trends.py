@@ -32,7 +32,7 @@ def moving_averages(trips: DataFrame, calendar: bool = False) -> DataFrame:
 
 
 def daily_growth(trips: DataFrame, latest: int = 30, calendar: bool = False) -> DataFrame:
-    """The ``latest`` days' revenue against 1 and 7 days with trips, or ``calendar`` days, before."""
+    """The ``latest`` days' revenue against 1 and 7 days with trips, or ``calendar`` days, ago."""
     daily = summarise(
         trips.where(is_timed()), pickup_date().alias("trip_date"), cents=revenue_cents()
     )

@@ -21,9 +21,8 @@ def delivery_grades(feed: DataFrame) -> DataFrame:
         "revenue_score": rules.findings(rules.REVENUE_RULES),
         "distance_score": rules.findings(rules.DISTANCE_RULES),
     }
-    deliveries = summarise(
-        feed, F.to_date("arrived_at").alias("arrival_date"), "vendorid", records=F.count("*"), **found
-    )
+    arrival_date = F.to_date("arrived_at").alias("arrival_date")
+    deliveries = summarise(feed, arrival_date, "vendorid", records=F.count("*"), **found)
     records = F.col("records")
     overall = decimals.rounded(rules.score(records * len(found), F.expr(" + ".join(found))))
     return deliveries.select(

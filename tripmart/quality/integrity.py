@@ -60,7 +60,8 @@ def _count_references(star: Star, dimension: Dimension) -> DataFrame:
     key = f"{dimension.id_column} AS id"
     references = star(FACT_TABLE).selectExpr(key, "1 AS refs", "0 AS holders")
     members = star(dimension.table).selectExpr(key, "0 AS refs", "1 AS holders")
-    per_id = summarise(references.union(members), "id", refs=F.sum("refs"), holders=F.sum("holders"))
+    mentions = references.union(members)
+    per_id = summarise(mentions, "id", refs=F.sum("refs"), holders=F.sum("holders"))
     tallies = {
         "members": "holders",
         "null_refs": "IF(id IS NULL, refs, 0)",

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.etl.queries import built_star, registered_star
 from tripmart.etl.star import DATETIME, FACT_TABLE, TRIP_DISTANCE, star_in_folder
 from tripmart.etl.wide import publish_wide_view
-from tripmart.quality import deliveries, integrity, profiles, quarantine, report, rules
+from tripmart.quality import deliveries, drift, integrity, profiles, quarantine, report, rules
 from tripmart.sources.datasets import read_feed, read_lines, read_trips
 from tripmart.workspace import new_folder
 
@@ -16,8 +16,8 @@ def quality_report(spark: SparkSession, data_dir: str, strict: bool = False) ->
     An overall FAIL shows in the last row and in the log; with ``strict`` it is raised as well.
     """
     folder = built_star(spark, data_dir, (FACT_TABLE, DATETIME.table, TRIP_DISTANCE.table))
-    reports = new_folder(spark, "quality")
-    return report.assess(spark, star_in_folder(spark, folder), reports, strict=strict).to_frame(spark)
+    star, reports = star_in_folder(spark, folder), new_folder(spark, "quality")
+    return report.assess(spark, star, reports, strict=strict).to_frame(spark)
 
 
 def quality_star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +62,11 @@ def quality_feed_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.delivery_grades(read_feed(spark, data_dir))
 
 
+def quality_feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each daily delivery's distances, durations and amounts lie from the history's."""
+    return drift.delivery_drift(read_trips(spark, data_dir), read_feed(spark, data_dir))
+
+
 def quality_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many trips contradict themselves: wrong totals, impossible times, unlisted codes."""
     return profiles.rule_violations(read_trips(spark, data_dir), rules.CONSISTENCY_RULES)
@@ -78,6 +83,6 @@ def quality_feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_star_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every trip back through its star, and count per column what was kept, lost or changed."""
+    """Read the trips back through their star, and count the values kept, lost or changed."""
     view = publish_wide_view(spark, registered_star(spark, data_dir))
     return integrity.reconcile(read_trips(spark, data_dir), view)

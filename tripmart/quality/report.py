@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from fractions import Fraction
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from tripmart.quality import rules
 from tripmart.quality.checks import Check, CheckResult, not_null, obeys, run_checks, unique
 from tripmart.quality.profiles import profile_measures
 from tripmart.schema import PICKUP
+from tripmart.session import concurrently
 from tripmart.sources.locations import Location
 from tripmart.sources.tables import small_table
 
@@ -118,7 +121,8 @@ def assess(
     def tables(name: str) -> DataFrame:
         return _trips_by_distance(star) if name == DISTANCES else star(name)
 
-    report = QualityReport(datetime.now(UTC), run_checks(spark, tables, checks), _profile(star))
+    parts = [partial(run_checks, spark, tables, checks), partial(_profile, star)]
+    report = QualityReport(datetime.now(UTC), *concurrently(spark, call, parts))
     path = f"{report_folder}/quality-report-{report.run_at:%Y%m%d-%H%M%S-%f}.json"
     Location(spark, path).publish_text(report.to_json())
     level = logging.ERROR if report.status == rules.FAIL else logging.INFO

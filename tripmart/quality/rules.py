@@ -34,7 +34,9 @@ CONSISTENCY_RULES: Rules = {
     "total_not_sum_of_charges": f"abs(rint(1e4 * (total_amount - {' - '.join(CHARGES)}))) > 50",
     "dropoff_not_after_pickup": f"{DROPOFF} <= {PICKUP}",
     "longer_than_12_hours": f"{DURATION_MINUTES_SQL} > 720",
-    "faster_than_100_mph": f"{DROPOFF} > {PICKUP} AND 60 * trip_distance > 100 * {DURATION_MINUTES_SQL}",
+    "faster_than_100_mph": (
+        f"{DROPOFF} > {PICKUP} AND 60 * trip_distance > 100 * {DURATION_MINUTES_SQL}"
+    ),
     "tip_on_cash_trip": f"payment_type = {CASH} AND tip_amount != 0",
     "unlisted_rate_code": f"ratecodeid NOT IN {tuple(RATE_CODES)}",
     "unlisted_payment_code": f"payment_type NOT IN {tuple(PAYMENT_TYPES)}",

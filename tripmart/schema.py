@@ -61,6 +61,9 @@ TRIP_CORRECTIONS = StructType(
     ]
 )
 
+# Of a trip's corrections, the last in this order wins.
+CORRECTION_ORDER = ("corrected_at", "correction_id")
+
 TRIP_LINES = StructType(
     [
         StructField("line_id", LongType()),

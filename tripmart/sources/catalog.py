@@ -1,6 +1,6 @@
 """Catalog tables that point at existing folders. Nothing here rewrites or removes data."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +17,36 @@ def quoted(*parts: str) -> str:
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create a database unless it exists. Without ``location`` it goes into Spark's warehouse."""
-    statement = f"CREATE DATABASE IF NOT EXISTS {quoted(database)}"
-    if location:
-        escaped = Location(spark, location).qualified.replace("\\", "\\\\").replace("'", "\\'")
-        statement += f" LOCATION '{escaped}'"
-    spark.sql(statement)
+    where = _location_sql(Location(spark, location)) if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} {where}")
 
 
 def register_table(spark: SparkSession, database: str, table: str, path: str) -> None:
-    """Point ``database.table`` at a Parquet folder, with the columns of all its files.
+    """Point ``database.table`` at a Parquet folder, with all its files' columns and its partitions.
 
     The folder is read first, so an unreadable one leaves an earlier registration in place.
     """
-    folder = Location(spark, path)
-    schema = spark.read.option("mergeSchema", "true").parquet(path).schema
+    folder, name = Location(spark, path), quoted(database, table)
+    columns = spark.read.option("mergeSchema", "true").parquet(path).schema.toDDL()
+    partitions = ", ".join(map(quoted, _partition_columns(folder)))
+    layout = f"PARTITIONED BY ({partitions})" if partitions else ""
     unregister_table(spark, database, table)
-    name = quoted(database, table)
-    spark.catalog.createTable(name, path=folder.qualified, source="parquet", schema=schema)
-    if any("=" in child for child in folder.folders()):
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} {_location_sql(folder)}")
+    if partitions:
         spark.catalog.recoverPartitions(name)
 
 
+def _partition_columns(folder: Location) -> Iterator[str]:
+    while child := folder.last_match("*=*"):
+        yield child.partition("=")[0]
+        folder /= child
+
+
+def _location_sql(folder: Location) -> str:
+    escaped = folder.qualified.replace("\\", "\\\\").replace("'", "\\'")
+    return f"LOCATION '{escaped}'"
+
+
 def unregister_table(spark: SparkSession, database: str, table: str) -> None:
     """Forget an external table. Refuses a managed one, as dropping that would remove its data."""
     name = quoted(database, table)

@@ -1,6 +1,7 @@
 """The input tables of a data folder. Each is a Parquet file or folder named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tripmart import schema
 
@@ -11,26 +12,31 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed trips, each with a unique ``trip_id``."""
-    return spark.read.schema(schema.TRIPS).parquet(table_path(data_dir, "trips"))
+    """Typed trips, each with a unique ``trip_id``. An extracted table serves as well."""
+    return _read(spark, data_dir, "trips", schema.TRIPS)
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip records as the meters sent them: repeated, late and without trip ids."""
-    return spark.read.schema(schema.TRIP_FEED).parquet(table_path(data_dir, "trip_feed"))
+    return _read(spark, data_dir, "trip_feed", schema.TRIP_FEED)
 
 
 def read_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back-office restatements, each giving a whole trip anew."""
-    path = table_path(data_dir, "trip_corrections")
-    return spark.read.schema(schema.TRIP_CORRECTIONS).parquet(path)
+    return _read(spark, data_dir, "trip_corrections", schema.TRIP_CORRECTIONS)
 
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of raw CSV files, one row per line."""
-    return spark.read.schema(schema.TRIP_LINES).parquet(table_path(data_dir, "trip_lines"))
+    return _read(spark, data_dir, "trip_lines", schema.TRIP_LINES)
 
 
 def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing of the landing folder, one row per raw file."""
-    return spark.read.schema(schema.TRIP_FILES).parquet(table_path(data_dir, "trip_files"))
+    return _read(spark, data_dir, "trip_files", schema.TRIP_FILES)
+
+
+def _read(spark: SparkSession, data_dir: str, table: str, columns: StructType) -> DataFrame:
+    """Exactly the declared columns, without any that the names of partition folders would add."""
+    stored = spark.read.schema(columns).parquet(table_path(data_dir, table))
+    return stored.to(columns)

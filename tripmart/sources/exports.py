@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripmart.sources.tables import require_replaceable
+
 CSV_FORMAT = {
     "header": "true",
     "escape": '"',
@@ -15,6 +17,7 @@ CSV_FORMAT = {
 
 def export_csv(frame: DataFrame, path: str) -> int:
     """Replace the folder at ``path`` with CSV files, each with a header. Returns their rows."""
+    require_replaceable(frame.sparkSession, path)
     written = Observation()
     counted = frame.observe(written, F.count("*").alias("rows"))
     counted.write.mode("overwrite").options(**CSV_FORMAT).csv(path)
@@ -23,4 +26,5 @@ def export_csv(frame: DataFrame, path: str) -> int:
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what ``export_csv`` wrote. Texts must hold no line breaks."""
-    return spark.read.schema(schema).options(**CSV_FORMAT).csv(path)
+    # With the default mark for null, which is empty, a quoted empty text would turn null as well.
+    return spark.read.schema(schema).options(**CSV_FORMAT, nullValue="\n").csv(path)

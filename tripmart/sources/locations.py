@@ -37,6 +37,11 @@ class Location:
         """The sorted names of the visible files in this folder; none if it doesn't exist."""
         return sorted(name for name, entry in self._entries() if entry.isFile())
 
+    def last_match(self, pattern: str) -> str | None:
+        """The last name in this folder that fits a glob. Stays quick with very many entries."""
+        matches = self.file_system.globStatus((self / pattern).hadoop_path)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self.file_system.open(self.hadoop_path)

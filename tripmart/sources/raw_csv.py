@@ -5,6 +5,10 @@ file's first line whether or not that is a header. So files are read as lines of
 splits large files, and built-in string functions check each line against the trip record.
 """
 
+import math
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,17 +25,19 @@ REJECTED = (WRONG_FIELD_COUNT, BAD_VALUE)
 
 COLUMN_TYPES = {field.name: field.dataType.simpleString() for field in TRIP_RECORD}
 
-# How the values of each type are spelled. The cast then settles integer sizes and calendar dates.
+# What a field of each type may look like, empty or padded with spaces. This only keeps out what
+# Spark's casts would take but shouldn't; the cast then settles the rest. Plain runs of characters
+# match several times faster than patterns that spell out a number.
 SPELLINGS = {
-    "int": r"-?\d++",
-    "bigint": r"-?\d++",
-    "double": r"-?(?:\d{1,308}+(?:\.\d*+)?|\.\d++)",
-    "timestamp_ntz": r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d",
-    "string": r"[^,]++",
+    "int": r"[ 0-9-]*",
+    "bigint": r"[ 0-9-]*",
+    "double": r"[ 0-9.-]*",
+    "timestamp_ntz": r" *(?:(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d *)?",
+    "string": r"[^,]*",
 }
 
-# A whole unquoted line in which every field is empty or spelled right.
-RECORD = r"\A" + ",".join(f" *+(?:{SPELLINGS[kind]})? *+" for kind in COLUMN_TYPES.values()) + r"\z"
+# A whole unquoted line.
+RECORD = r"\A" + ",".join(SPELLINGS[kind] for kind in COLUMN_TYPES.values()) + r"\z"
 
 # A field and its closing comma: the inside of a quoted one, or else everything up to the comma.
 FIELD = r' *+"((?:[^"]++|"")*+)" *+,|([^,]*+),'
@@ -66,13 +72,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     typed = split.selectExpr(
         "*", *(f"{_cast_sql(texts[name], kind)} AS {name}" for name, kind in COLUMN_TYPES.items())
     )
-    cast_well = " AND ".join(
-        f"({name} IS NOT NULL OR {texts[name]} = '')"
+    cast_well = [
+        _is_value(F.col(name), kind) | F.expr(f"{texts[name]} = ''")
         for name, kind in COLUMN_TYPES.items()
-        if kind in ("int", "timestamp_ntz")
-    )
+    ]
     verdict = (
-        F.when(F.expr(cast_well), VALID)
+        F.when(reduce(and_, cast_well), VALID)
         .when(is_skipped(), SKIPPED)
         .when(F.size(F.split("plain", ",")) != len(TRIP_COLUMNS), WRONG_FIELD_COUNT)
         .otherwise(BAD_VALUE)
@@ -82,7 +87,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def field_values(lines: DataFrame) -> DataFrame:
-    """One row per field of the lines that have all 19: its ``place`` from 0 and trimmed ``text``."""
+    """One row per field of the lines with all 19: its ``place`` from 0 and trimmed ``text``."""
     split = lines.where(~is_skipped()).withColumn("fields", F.split(_without_quotes(), ","))
     complete = F.when(F.size("fields") == len(TRIP_COLUMNS), F.col("fields"))
     exploded = split.select(*lines.columns, F.posexplode(complete).alias("place", "text"))
@@ -90,11 +95,8 @@ def field_values(lines: DataFrame) -> DataFrame:
 
 
 def fits_type(text: Column, kind: str) -> Column:
-    """Whether trimmed text is a value of a type."""
-    if kind == "string":
-        return F.lit(True)
-    spelled_right = text.rlike(rf"\A{SPELLINGS[kind]}\z")
-    return spelled_right if kind == "double" else spelled_right & text.try_cast(kind).isNotNull()
+    """Whether a field's trimmed, non-empty text is a value of a type."""
+    return text.rlike(rf"\A{SPELLINGS[kind]}\z") & _is_value(text.try_cast(kind), kind)
 
 
 def fits_column(text: Column, place: Column) -> Column:
@@ -132,3 +134,8 @@ def _without_quotes() -> Column:
 def _cast_sql(text: str, kind: str) -> str:
     value = rf"replace({text}, '\n', ',')" if kind == "string" else f"try_cast({text} AS {kind})"
     return f"IF({text} = '', NULL, {value})"
+
+
+def _is_value(cast: Column, kind: str) -> Column:
+    """Whether a cast succeeded. Hundreds of digits give an infinite double instead of a null."""
+    return (F.abs(cast) < math.inf).eqNullSafe(True) if kind == "double" else cast.isNotNull()

@@ -22,8 +22,13 @@ class IncompleteTable(RuntimeError):
     """A table's folder is missing, or the job that wrote it didn't finish."""
 
 
+class UnsafeOutput(ValueError):
+    """Replacing an output would destroy something that the job didn't write."""
+
+
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
     """Replace the table at ``path`` with ``frame`` as snappy Parquet. Returns the rows written."""
+    require_replaceable(frame.sparkSession, path)
     return _write(frame, path, partition_by, "overwrite", {"partitionOverwriteMode": "static"})
 
 
@@ -67,11 +72,23 @@ def read_conformed(spark: SparkSession, path: str, schema: StructType) -> DataFr
     )
 
 
-def require_apart(spark: SparkSession, input_path: str, output_path: str) -> None:
-    """Refuse an output whose replacement would take the job's own input with it."""
-    source, target = (Location(spark, path).qualified for path in (input_path, output_path))
-    if f"{source}/".startswith(f"{target}/"):
-        raise ValueError(f"writing {output_path} would replace the input {input_path}")
+def require_apart(spark: SparkSession, input_path: str, *output_paths: str) -> None:
+    """Refuse outputs whose replacement would take the job's own input with them."""
+    source = Location(spark, input_path).qualified
+    for output_path in output_paths:
+        if f"{source}/".startswith(f"{Location(spark, output_path).qualified}/"):
+            raise UnsafeOutput(f"writing {output_path} would replace the input {input_path}")
+
+
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse an output that holds anything but a table, as a mistyped path would."""
+    folder = Location(spark, path)
+    if not folder.exists() or (folder / COMMIT_MARKER).exists():
+        return
+    foreign = [name for name in folder.files() if not name.startswith("part-")]
+    foreign += [name for name in folder.folders() if "=" not in name]
+    if foreign:
+        raise UnsafeOutput(f"{path} is not a table and won't be replaced: it holds {foreign[0]}")
 
 
 def create_if_missing(spark: SparkSession, path: str) -> None:
@@ -141,7 +158,9 @@ def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType
     return spark.read.schema(schema).parquet(*folders)
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A job's few result rows as a DataFrame that needs no Python workers to be read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     rows = list(rows)

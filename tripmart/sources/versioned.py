@@ -20,6 +20,8 @@ from tripmart.sources.tables import distinct_dates, partition_folder, read_folde
 from tripmart.workspace import cached
 
 PERIOD = "period"
+DATA_FOLDER = "data"
+MANIFEST_FOLDER = "manifests"
 
 
 class VersionedTable:
@@ -35,23 +37,23 @@ class VersionedTable:
     ):
         self.spark = spark
         self.root = Location(spark, path)
-        self.manifests = self.root / "manifests"
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = key
         self.period = F.expr(period)
 
     def read(self, periods: Iterable[date | None] | None = None) -> DataFrame:
         """The current rows, or only those of some periods. A table never written is empty."""
-        homes = self._current()[1]
+        homes = _newest_manifest(self.root)[1]
         wanted = homes.keys() if periods is None else homes.keys() & _folder_names(periods)
-        folders = [f"{self.root.path}/data/{homes[name]}/{name}" for name in sorted(wanted)]
+        data = f"{self.root.path}/{DATA_FOLDER}"
+        folders = [f"{data}/{homes[name]}/{name}" for name in sorted(wanted)]
         return read_folders(self.spark, folders, self.schema)
 
     def replace(self, rows: DataFrame, periods: Iterable[date | None] | None = None) -> None:
         """Make ``rows`` the content of the given periods, or of the whole table."""
-        number, homes = self._current()
+        number, homes = _newest_manifest(self.root)
         version = uuid.uuid4().hex
-        folder = self.root / f"data/{version}"
+        folder = self.root / f"{DATA_FOLDER}/{version}"
         dated = rows.select(*self.schema.names, self.period.alias(PERIOD))
         write_table(dated.hint("rebalance", PERIOD), folder.path, [PERIOD])
 
@@ -61,7 +63,7 @@ class VersionedTable:
             raise ValueError(f"rows lie outside the replaced periods: {sorted(written - replaced)}")
         kept = {name: home for name, home in homes.items() if name not in replaced}
         manifest = json.dumps(kept | dict.fromkeys(written, version), indent=1, sort_keys=True)
-        (self.manifests / f"{number + 1:012d}.json").publish_text(manifest)
+        (self.root / f"{MANIFEST_FOLDER}/{number + 1:012d}.json").publish_text(manifest)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows`` or let them replace their namesakes. The key must decide the period."""
@@ -70,24 +72,33 @@ class VersionedTable:
             if periods:
                 self.replace(unseen(self.read(periods), changes, self.key).union(changes), periods)
 
-    def expired_folders(self) -> list[str]:
-        """Folders that the current rows don't need, for the storage's retention job to remove."""
-        homes = self._current()[1]
-        data = self.root / "data"
-        return [
-            f"{data.path}/{version}/{name}"
-            for version in data.folders()
-            for name in (data / version).folders()
-            if homes.get(name) != version
-        ]
-
-    def _current(self) -> tuple[int, dict[str, str]]:
-        """The newest manifest's number, and the version that holds each period's folder."""
-        names = self.manifests.files()
-        if not names:
-            return 0, {}
-        newest = names[-1]
-        return int(newest.removesuffix(".json")), json.loads((self.manifests / newest).read_text())
+
+def expired_paths(spark: SparkSession, path: str) -> list[str]:
+    """What the current rows of a versioned table don't need, for a retention job to remove.
+
+    Ask between writes: a change that is still being written would be listed too.
+    """
+    root = Location(spark, path)
+    number, homes = _newest_manifest(root)
+    if not number:
+        raise ValueError(f"no versioned table at {path}")
+    data, manifests = root / DATA_FOLDER, root / MANIFEST_FOLDER
+    old_folders = [
+        f"{data.path}/{version}/{name}"
+        for version in data.folders()
+        for name in (data / version).folders()
+        if homes.get(name) != version
+    ]
+    return [*old_folders, *(f"{manifests.path}/{name}" for name in manifests.files()[:-1])]
+
+
+def _newest_manifest(root: Location) -> tuple[int, dict[str, str]]:
+    """Its number, 0 if there is none, and the version that holds each period's folder."""
+    manifests = root / MANIFEST_FOLDER
+    newest = manifests.last_match("*.json")
+    if newest is None:
+        return 0, {}
+    return int(newest.removesuffix(".json")), json.loads((manifests / newest).read_text())
 
 
 def _folder_names(periods: Iterable[date | None]) -> set[str]:

@@ -39,7 +39,7 @@ def start_validated_ingest(
     """
 
     def store(records: DataFrame) -> None:
-        with cached(records.select(*TRIP_COLUMNS).distinct()) as trips:
+        with cached(records.select(*TRIP_COLUMNS)) as trips:
             sound, faulty = quarantine.split(trips)
             accepted = append_new_trips(sound, f"{folder}/{ACCEPTED}").new_trips
             quarantined = append_unseen(faulty, f"{folder}/{QUARANTINED}", TRIP_COLUMNS)
@@ -52,11 +52,12 @@ def start_validated_ingest(
 
 def read_validated(spark: SparkSession, folder: str) -> DataFrame:
     """All trips that the validated ingest has stored, with ``pickup_date`` and ``outcome``."""
-    accepted, quarantined = (
-        read_by_date(spark, f"{folder}/{outcome}", TRIP_RECORD).withColumn("outcome", F.lit(outcome))
-        for outcome in (ACCEPTED, QUARANTINED)
-    )
-    return accepted.union(quarantined)
+
+    def stored(outcome: str) -> DataFrame:
+        trips = read_by_date(spark, f"{folder}/{outcome}", TRIP_RECORD)
+        return trips.withColumn("outcome", F.lit(outcome))
+
+    return stored(ACCEPTED).union(stored(QUARANTINED))
 
 
 def start_outlier_alerts(
@@ -65,7 +66,7 @@ def start_outlier_alerts(
     """Store one alert for each record whose total amount lies outside the fences."""
 
     def store(outliers: DataFrame) -> None:
-        with cached(outliers.distinct()) as alerts:
+        with cached(outliers) as alerts:
             raised = append_unseen(alerts, f"{folder}/alerts", ["record_id"])
         log.info("%d new outlier alerts", raised)
 

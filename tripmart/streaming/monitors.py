@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.functions.clock import as_event_time, as_wall_clock, at_hour
-from tripmart.functions.decimals import mean, percent, total
-from tripmart.functions.labels import DISPUTE
+from tripmart.functions.decimals import mean, total
 from tripmart.functions.trips import pickup_date
+from tripmart.plans import measures
 from tripmart.plans.measures import mean_fare, revenue, summarise, trip_count
 from tripmart.schema import PICKUP, TRIP_COLUMNS
 from tripmart.sources.versioned import VersionedTable
@@ -81,14 +81,13 @@ def start_dispute_monitor(
 ) -> StreamingQuery:
     """Keep each vendor's dispute rate over 24 hours of arrival, in periods six hours apart."""
     needed = feed.select("record_id", "arrived_at", "vendorid", "payment_type")
-    disputes = F.count_if(F.col("payment_type") == DISPUTE)
     periods = summarise(
         _first_copies(needed, ["record_id"], "arrived_at", ARRIVAL_SLACK_HOURS),
         F.window("event_time", "24 hours", "6 hours"),
         "vendorid",
         records=F.count("*"),
-        disputes=disputes,
-        dispute_rate_pct=percent(disputes, F.count("*")),
+        disputes=measures.dispute_count(),
+        dispute_rate_pct=measures.dispute_rate(),
     ).withColumn("period_start", as_wall_clock("window.start"))
 
     def store(changed: DataFrame) -> None:

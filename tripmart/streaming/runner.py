@@ -1,5 +1,6 @@
 """Reading folders as streams and running streams into stored tables."""
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,9 @@ BATCH_BYTES = 256 * 2**30
 
 PROGRESS_CHECK_SECONDS = 30
 
+# Starting a stream briefly changes the session's settings, so threads take turns.
+_STARTING = threading.Lock()
+
 
 class LateRecords(RuntimeError):
     """A stream that needs its batches in order of arrival didn't get them so. Replay its feed."""
@@ -45,20 +49,20 @@ def start(
     has caught up, which suits a scheduler.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = (
-        stream.writeStream.foreachBatch(lambda batch, _: store(batch))
-        .outputMode(mode)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-    )
     # No result waits for the watermark, so old state can as well be dropped with the next data.
     settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    with temporary_settings(stream.sparkSession, settings):
-        return writer.start()
+    with _STARTING, temporary_settings(stream.sparkSession, settings):
+        return (
+            stream.writeStream.foreachBatch(lambda batch, _: store(batch))
+            .outputMode(mode)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**trigger)
+            .start()
+        )
 
 
 def wait_for(query: StreamingQuery) -> None:
-    """Block until a stream ends. Stop it with ``LateRecords`` if its watermark drops any records."""
+    """Block until a stream ends. Stop it with ``LateRecords`` if its watermark drops a record."""
     ended = False
     while not ended:
         ended = query.awaitTermination(PROGRESS_CHECK_SECONDS)
