@@ -11,9 +11,9 @@ from tripmart.crosscheck import expected_sql
 from tripmart.etl.extract import read_extracted
 from tripmart.operators.outliers import Fences
 from tripmart.schema import TRIP_FEED
+from tripmart.sources.streams import LateRecords, feed_stream, wait_for
 from tripmart.sources.versioned import VersionedTable
 from tripmart.streaming import ingest, monitors, queries
-from tripmart.streaming.runner import LateRecords, feed_stream, wait_for
 
 
 def record(record_id: int, arrival_minutes: float, pickup=NOON, **changes) -> dict:

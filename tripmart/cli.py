@@ -27,11 +27,11 @@ from tripmart.quality.quarantine import quarantine
 from tripmart.quality.report import QualityFailure, assess
 from tripmart.queries import ready_made_queries
 from tripmart.session import build_session
-from tripmart.sources import catalog, tables
+from tripmart.sources import tables
 from tripmart.sources.exports import export_csv
+from tripmart.sources.streams import LateRecords, feed_stream, wait_for
 from tripmart.sources.versioned import expired_paths
 from tripmart.streaming import ingest, monitors
-from tripmart.streaming.runner import LateRecords, feed_stream, wait_for
 
 log = logging.getLogger("tripmart")
 

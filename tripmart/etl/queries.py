@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tripmart.etl import audit, extract, load, sql_scripts, star, transform, trip_ids, wide
 from tripmart.etl.run import EXTRACTED_TABLE, run_etl
-from tripmart.functions.decimals import total
+from tripmart.functions.measures import revenue, trip_count
 from tripmart.operators.dedup import deduplicate
+from tripmart.operators.reshape import summarise
 from tripmart.schema import TRIP_COLUMNS, TRIPS
 from tripmart.sources import exports, tables
 from tripmart.sources.datasets import read_feed, read_files, read_lines, read_trips, table_path
@@ -180,15 +181,13 @@ def write_trips_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the trips in one folder per pickup date, and account for what each folder holds."""
     path = new_folder(spark, "trips_by_date")
     tables.write_by_date(read_trips(spark, data_dir), path)
-    return (
-        tables.read_by_date(spark, path, TRIPS)
-        .groupBy(tables.DATE_COLUMN)
-        .agg(
-            F.count("*").alias("trips"),
-            total("total_amount").alias("revenue"),
-            F.min("trip_id").alias("min_trip_id"),
-            F.max("trip_id").alias("max_trip_id"),
-        )
+    return summarise(
+        tables.read_by_date(spark, path, TRIPS),
+        tables.DATE_COLUMN,
+        trips=trip_count(),
+        revenue=revenue(),
+        min_trip_id=F.min("trip_id"),
+        max_trip_id=F.max("trip_id"),
     )
 
 

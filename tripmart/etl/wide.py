@@ -15,9 +15,11 @@ from tripmart.etl.star import (
     Dimension,
     Star,
 )
-from tripmart.functions import decimals
 from tripmart.functions.clock import calendar_attributes_sql
+from tripmart.functions.decimals import from_hundredths, merged
+from tripmart.functions.measures import revenue_cents, trip_count
 from tripmart.functions.trips import DURATION_MINUTES_SQL, TIP_PERCENTAGE_SQL
+from tripmart.operators.reshape import summarise
 from tripmart.operators.skew import plan_salting
 from tripmart.schema import AMOUNTS, DROPOFF, DROPOFF_POINT, PICKUP, PICKUP_POINT
 from tripmart.sources.catalog import publish_view, quoted
@@ -111,15 +113,12 @@ def revenue_by_month(star: Star) -> DataFrame:
 
     Summing per member before the join costs no extra shuffle and leaves no hot key in it.
     """
-    return (
-        star(FACT_TABLE)
-        .groupBy(DATETIME.id_column)
-        .agg(F.count("*").alias("trips"), decimals.hundredths("total_amount").alias("cents"))
-        .join(star(DATETIME.table), DATETIME.id_column)
-        .groupBy("pick_year", "pick_month")
-        .agg(
-            F.sum("trips").alias("trips"),
-            decimals.from_hundredths(decimals.merged("cents")).alias("revenue"),
-        )
-        .orderBy("pick_year", "pick_month")
-    )
+    key = DATETIME.id_column
+    per_member = summarise(star(FACT_TABLE), key, trips=trip_count(), cents=revenue_cents())
+    return summarise(
+        per_member.join(star(DATETIME.table), key),
+        "pick_year",
+        "pick_month",
+        trips=F.sum("trips"),
+        revenue=from_hundredths(merged("cents")),
+    ).orderBy("pick_year", "pick_month")

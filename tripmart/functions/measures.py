@@ -1,6 +1,6 @@
-"""The measures that reports share, defined once."""
+"""The business measures, defined once for reports, checks and streams. All are aggregates."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripmart.functions.decimals import hundredths, mean, percent, rounded, total
@@ -8,11 +8,6 @@ from tripmart.functions.labels import DISPUTE
 from tripmart.functions.trips import tip_percentage
 
 
-def summarise(rows: DataFrame, /, *by: Column | str, **measures: Column) -> DataFrame:
-    """One row per group, or one row in all, with each measure under its keyword."""
-    return rows.groupBy(*by).agg(*(measure.alias(name) for name, measure in measures.items()))
-
-
 def trip_count() -> Column:
     """The number of trips."""
     return F.count("*")

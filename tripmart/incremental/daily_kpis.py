@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.decimals import from_hundredths, hundredths, merged
+from tripmart.functions.measures import revenue_cents, trip_count
 from tripmart.functions.trips import is_timed, pickup_date
 from tripmart.incremental.ledger import append_new_trips, trips_on
-from tripmart.plans.measures import revenue_cents, summarise, trip_count
+from tripmart.operators.reshape import summarise
 from tripmart.sources.tables import read_table, write_table
 from tripmart.sources.versioned import VersionedTable
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tripmart.etl.extract import ExtractSummary, line_counts
 from tripmart.incremental.ledger import append_new_trips
 from tripmart.sources.raw_csv import VALID, parse_lines
+from tripmart.sources.streams import file_stream, start
 from tripmart.sources.tables import create_if_missing
-from tripmart.streaming.runner import file_stream, start
 from tripmart.workspace import cached
 
 log = logging.getLogger(__name__)

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from tripmart.etl.extract import EXTRACTED
 from tripmart.etl.star import FACT_TABLE, star_in_folder
 from tripmart.etl.transform import transform
+from tripmart.functions.measures import revenue, trip_count
 from tripmart.incremental.corrections import CorrectableTrips
 from tripmart.incremental.daily_kpis import DailyKpiTable
 from tripmart.incremental.file_ingest import ingest_new_files
 from tripmart.incremental.loads import split_by_time
 from tripmart.incremental.star_merge import merge_into_star
-from tripmart.plans.measures import revenue, summarise, trip_count
+from tripmart.operators.reshape import summarise
 from tripmart.quality.integrity import require_integrity
 from tripmart.sources import datasets, tables
 from tripmart.sources.raw_csv import restore_files

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.clock import at_hour
+from tripmart.functions.measures import trip_count
 from tripmart.functions.trips import is_timed, pickup_date, pickup_hour
-from tripmart.plans.measures import summarise, trip_count
+from tripmart.operators.reshape import summarise
 from tripmart.workspace import checkpointed
 
 # A day counts half as much as one this many days later.

@@ -1,4 +1,4 @@
-"""Shaping finished summaries for their readers."""
+"""Summarising rows and shaping the summaries for their readers."""
 
 from collections.abc import Iterable, Sequence
 
@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def summarise(rows: DataFrame, /, *by: Column | str, **measures: Column) -> DataFrame:
+    """One row per group, or one row in all, with each measure under its keyword."""
+    return rows.groupBy(*by).agg(*(measure.alias(name) for name, measure in measures.items()))
+
+
 def metric_rows(rows: DataFrame, names: Sequence[str], metrics: Iterable[Sequence]) -> DataFrame:
     """A list of metrics from one scan, where a union would scan once per metric.
 

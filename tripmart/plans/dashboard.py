@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.decimals import from_hundredths, merged
 from tripmart.functions.labels import payment_name, rate_name
+from tripmart.functions.measures import mean_fare, revenue, revenue_cents, trip_count
 from tripmart.functions.trips import is_timed, pickup_date
+from tripmart.operators.reshape import summarise
 from tripmart.operators.statistics import histogram
-from tripmart.plans.measures import mean_fare, revenue, revenue_cents, summarise, trip_count
 from tripmart.schema import PICKUP
 from tripmart.sources.tables import read_table, small_table, write_table
 

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.clock import at_hour, weekday_name
 from tripmart.functions.decimals import mean, share_of_total
+from tripmart.functions.measures import mean_fare, revenue, trip_count
 from tripmart.functions.trips import duration_minutes, is_timed, pickup_date, pickup_hour
 from tripmart.operators.quantiles import quantile, ranked_values
-from tripmart.operators.reshape import metric_rows
-from tripmart.plans.measures import mean_fare, revenue, summarise, trip_count
+from tripmart.operators.reshape import metric_rows, summarise
 from tripmart.schema import PICKUP
 
 

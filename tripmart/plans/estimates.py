@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tripmart.etl.star import DIMENSIONS
 from tripmart.functions.keys import fingerprint
 from tripmart.functions.labels import payment_name
+from tripmart.functions.measures import trip_count
 from tripmart.functions.trips import is_timed, pickup_month
-from tripmart.operators.reshape import metric_rows
+from tripmart.operators.reshape import metric_rows, summarise
 from tripmart.operators.skew import heavy_candidates
 from tripmart.plans.maps import located
-from tripmart.plans.measures import summarise, trip_count
 from tripmart.schema import PICKUP_POINT, TRIP_COLUMNS
 
 PERCENTILES = (10, 25, 50, 75, 90, 95, 99)

@@ -4,8 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.decimals import hundredths_sql, mean, mean_sql, total, total_sql
+from tripmart.functions.measures import (
+    mean_fare,
+    mean_tip_percentage,
+    revenue,
+    tip_rate,
+    trip_count,
+)
 from tripmart.operators.reshape import metric_rows
-from tripmart.plans import measures
 from tripmart.schema import DROPOFF, PICKUP
 from tripmart.sources import catalog
 from tripmart.sources.locations import Location
@@ -19,13 +25,13 @@ HIGHER_IS_BETTER = "Higher is better"
 def headline(trips: DataFrame) -> DataFrame:
     """The seven headline KPIs, each with its value, unit and good direction."""
     kpis = [
-        ("Total Revenue", measures.revenue(), "USD"),
-        ("Total Trips", measures.trip_count(), "Trips"),
-        ("Average Trip Value", measures.mean_fare(), "USD"),
+        ("Total Revenue", revenue(), "USD"),
+        ("Total Trips", trip_count(), "Trips"),
+        ("Average Trip Value", mean_fare(), "USD"),
         ("Average Trip Distance", mean("trip_distance"), "Miles"),
         ("Total Tips", total("tip_amount"), "USD"),
-        ("Average Tip Percentage", measures.mean_tip_percentage(), "%"),
-        ("Tip Rate", measures.tip_rate(), "%"),
+        ("Average Tip Percentage", mean_tip_percentage(), "%"),
+        ("Tip Rate", tip_rate(), "%"),
     ]
     names = ("kpi_name", "kpi_value", "unit")
     return metric_rows(trips, names, kpis).withColumn("direction", F.lit(HIGHER_IS_BETTER))

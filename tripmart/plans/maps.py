@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions import geo
+from tripmart.functions.measures import revenue, trip_count
 from tripmart.functions.trips import is_timed, pickup_month
 from tripmart.operators.regions import label_regions
-from tripmart.operators.reshape import top_ranked
-from tripmart.plans.measures import revenue, summarise, trip_count
+from tripmart.operators.reshape import summarise, top_ranked
 from tripmart.schema import DROPOFF_POINT, PICKUP_POINT
 from tripmart.workspace import checkpointed
 

@@ -5,10 +5,16 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.decimals import from_hundredths, mean, share_of_total, total
 from tripmart.functions.labels import payment_name, rate_name
+from tripmart.functions.measures import (
+    mean_fare,
+    mean_tip_percentage,
+    revenue,
+    revenue_cents,
+    tip_rate,
+    trip_count,
+)
 from tripmart.functions.trips import is_timed, pickup_month
-from tripmart.operators.reshape import top_ranked
-from tripmart.plans import measures
-from tripmart.plans.measures import mean_fare, revenue, revenue_cents, summarise, trip_count
+from tripmart.operators.reshape import summarise, top_ranked
 
 
 def _by_payment(rows: DataFrame, /, *also_by: Column, **named: Column) -> DataFrame:
@@ -32,7 +38,7 @@ def comparison(trips: DataFrame) -> DataFrame:
         total_revenue=revenue(),
         avg_revenue=mean_fare(),
         avg_tip=mean("tip_amount"),
-        avg_tip_percentage=measures.mean_tip_percentage(),
+        avg_tip_percentage=mean_tip_percentage(),
     )
     shares = summary.withColumn("market_share_pct", share_of_total("trips"))
     return shares.orderBy(F.desc("total_revenue"), "payment_type_name")
@@ -44,7 +50,7 @@ def tipping(trips: DataFrame) -> DataFrame:
         trips,
         total_tips=total("tip_amount"),
         avg_tip=mean("tip_amount"),
-        tip_rate_pct=measures.tip_rate(),
+        tip_rate_pct=tip_rate(),
     ).orderBy(F.desc("total_tips"), "payment_type_name")
 
 

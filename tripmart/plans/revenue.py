@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tripmart.functions import decimals
 from tripmart.functions.decimals import from_hundredths, rounded, share_of_total
+from tripmart.functions.measures import mean_fare, revenue, revenue_cents, trip_count
 from tripmart.functions.trips import is_timed
 from tripmart.operators.outliers import sigma_fences, trim_repeatedly
 from tripmart.operators.quantiles import quantile, ranked_values
-from tripmart.operators.reshape import metric_rows
+from tripmart.operators.reshape import metric_rows, summarise
 from tripmart.operators.statistics import correlation
-from tripmart.plans.measures import mean_fare, revenue, revenue_cents, summarise, trip_count
 from tripmart.schema import PICKUP
 from tripmart.sources.tables import small_table
 

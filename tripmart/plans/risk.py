@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tripmart.functions.clock import weekday_name
 from tripmart.functions.decimals import from_hundredths, hundredths, percent, rounded, total
 from tripmart.functions.labels import DISPUTE, rate_name
+from tripmart.functions.measures import dispute_count, dispute_rate, trip_count
 from tripmart.functions.trips import is_timed, pickup_date
 from tripmart.operators.dedup import latest_versions
-from tripmart.plans.measures import dispute_count, dispute_rate, summarise, trip_count
+from tripmart.operators.reshape import summarise
 from tripmart.schema import CORRECTION_ORDER, DROPOFF, PICKUP, RIDE
 
 

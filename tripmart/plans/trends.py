@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.decimals import mean, rounded, total
+from tripmart.functions.measures import mean_fare, revenue, revenue_cents, trip_count
 from tripmart.functions.trips import is_timed, pickup_date
+from tripmart.operators.reshape import summarise
 from tripmart.operators.trends import Timeline
-from tripmart.plans.measures import mean_fare, revenue, revenue_cents, summarise, trip_count
 from tripmart.schema import PICKUP
 
 

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tripmart.functions import decimals
 from tripmart.functions.clock import seconds_between_sql
+from tripmart.functions.measures import trip_count
 from tripmart.functions.trips import pickup_date
 from tripmart.operators.quantiles import quantile, ranked_values
+from tripmart.operators.reshape import summarise
 from tripmart.operators.trends import Timeline
-from tripmart.plans.measures import summarise, trip_count
 from tripmart.quality import rules
 from tripmart.schema import DROPOFF, PICKUP
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.trips import duration_minutes
-from tripmart.plans.measures import summarise
+from tripmart.operators.reshape import summarise
 
 MEASURES = ("trip_distance", "duration_minutes", "fare_amount", "total_amount")
 

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.etl.star import DIMENSIONS, FACT_TABLE, Dimension, Star
 from tripmart.functions.labels import payment_name, rate_name
-from tripmart.operators.reshape import metric_rows
-from tripmart.plans.measures import summarise
+from tripmart.operators.reshape import metric_rows, summarise
 from tripmart.quality.report import QualityFailure
 from tripmart.sources.tables import small_table
 

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions import decimals
-from tripmart.operators.reshape import metric_rows
-from tripmart.plans.measures import mean_fare, revenue, revenue_cents, summarise, trip_count
+from tripmart.functions.measures import mean_fare, revenue, revenue_cents, trip_count
+from tripmart.operators.reshape import metric_rows, summarise
 from tripmart.quality import rules
 from tripmart.schema import RIDE, TRIP_COLUMNS
 from tripmart.sources import raw_csv

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripmart.etl.star import DATETIME, FACT_TABLE, TRIP_DISTANCE, Star
 from tripmart.functions.decimals import from_hundredths, hundredths
-from tripmart.plans.measures import summarise
+from tripmart.operators.reshape import summarise
 from tripmart.quality import rules
 from tripmart.quality.checks import Check, CheckResult, not_null, obeys, run_checks, unique
 from tripmart.quality.profiles import profile_measures

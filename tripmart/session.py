@@ -11,16 +11,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Keeps a stream's state on disk, where Spark's default needs it to fit into the executors' heaps.
-ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-# No result depends on these settings, nor on the session's time zone or ANSI mode.
+# No result depends on the settings here, nor on the session's time zone or ANSI mode.
 SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -28,6 +20,16 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# These apply unless the cluster has its own. RocksDB keeps a stream's state on disk, where Spark's
+# default store needs it to fit into the executors' heaps.
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 CONCURRENT_JOBS = 8
 
 
@@ -36,7 +38,11 @@ def build_session(
 ) -> SparkSession:
     """The running session, or a new one. Without ``master``, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("tripmart").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 @contextmanager

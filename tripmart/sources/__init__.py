@@ -1 +1 @@
-"""Reading and writing: raw CSV, Parquet tables, exports and the catalog."""
+"""Reading and writing: raw CSV, Parquet tables, streams, exports and the catalog."""

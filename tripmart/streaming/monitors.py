@@ -12,12 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.functions.clock import as_event_time, as_wall_clock, at_hour
 from tripmart.functions.decimals import mean, total
+from tripmart.functions.measures import dispute_count, dispute_rate, mean_fare, revenue, trip_count
 from tripmart.functions.trips import pickup_date
-from tripmart.plans import measures
-from tripmart.plans.measures import mean_fare, revenue, summarise, trip_count
+from tripmart.operators.reshape import summarise
 from tripmart.schema import PICKUP, TRIP_COLUMNS
+from tripmart.sources.streams import start
 from tripmart.sources.versioned import VersionedTable
-from tripmart.streaming.runner import start
 
 # How long after the end of its pickup hour a record still counts for that hour.
 ALLOWED_LATENESS_HOURS = 1
@@ -86,8 +86,8 @@ def start_dispute_monitor(
         F.window("event_time", "24 hours", "6 hours"),
         "vendorid",
         records=F.count("*"),
-        disputes=measures.dispute_count(),
-        dispute_rate_pct=measures.dispute_rate(),
+        disputes=dispute_count(),
+        dispute_rate_pct=dispute_rate(),
     ).withColumn("period_start", as_wall_clock("window.start"))
 
     def store(changed: DataFrame) -> None:

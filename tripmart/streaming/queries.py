@@ -5,13 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tripmart.functions.measures import revenue, trip_count
 from tripmart.incremental.loads import split_by_time
 from tripmart.operators.outliers import sigma_fences
-from tripmart.plans.measures import revenue, summarise, trip_count
+from tripmart.operators.reshape import summarise
 from tripmart.sources.datasets import read_feed, read_trips, table_path
+from tripmart.sources.streams import feed_stream, wait_for
 from tripmart.sources.tables import DATE_COLUMN, append_rows
 from tripmart.streaming import ingest, monitors
-from tripmart.streaming.runner import feed_stream, wait_for
 from tripmart.workspace import new_folder
 
 
