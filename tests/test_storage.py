@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tests.support import NOON, assert_same_rows, frame, trip
 from tripmart import workspace
 from tripmart.schema import TRIPS
-from tripmart.session import concurrently, temporary_settings
-from tripmart.sources import exports, tables
+from tripmart.session import build_session, concurrently, temporary_settings
+from tripmart.sources import dated, exports, tables
 from tripmart.sources.datasets import read_trips
 from tripmart.sources.locations import Location
 from tripmart.sources.versioned import VersionedTable, expired_paths
@@ -22,18 +22,30 @@ JANUARY, FEBRUARY = date(2024, 1, 5), date(2024, 2, 5)
 
 def test_a_date_range_is_read_without_the_other_dates_files(spark, tmp_path):
     trips = frame(spark, [trip(NOON + timedelta(day)) for day in range(4)] + [trip(None)])
-    tables.write_by_date(trips, str(tmp_path))
+    dated.write_by_date(trips, str(tmp_path))
     # Made-up damage: opening this date's file would fail the query.
     next(tmp_path.glob("pickup_date=2024-01-10/part-*")).write_text("not Parquet")
-    some = tables.read_by_date(spark, str(tmp_path), TRIPS, date(2024, 1, 11), date(2024, 1, 12))
+    some = dated.read_by_date(spark, str(tmp_path), TRIPS, date(2024, 1, 11), date(2024, 1, 12))
     assert sorted(row.trip_id for row in some.collect()) == [1, 2]
 
 
+@pytest.mark.parametrize("flooded", [JANUARY, None])
+def test_a_flooded_date_is_split_while_the_others_stay_whole(spark, flooded):
+    other_day = F.date_add(F.lit(FEBRUARY), F.expr("int(id % 200)"))
+    day = F.when(F.col("id") % 3 == 0, flooded).otherwise(other_day)
+    rows = spark.range(600_000).withColumn("day", day)
+    gathered = dated.gathered_by_date(rows, "day", dated.rows_per_date(rows, day), ["id"])
+    parts = gathered.groupBy("day", F.spark_partition_id().alias("task")).count().toPandas()
+    assert parts["count"].sum() == 600_000
+    assert parts.groupby("task")["count"].sum().max() < 1.05 * 600_000 / 8
+    assert sum(day not in (JANUARY, None) for day in parts.day) == 200
+
+
 def test_a_rewrite_drops_old_dates_whatever_the_sessions_overwrite_mode(spark, tmp_path):
     with temporary_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         for day in range(2):
-            tables.write_by_date(frame(spark, [trip(NOON + timedelta(day))]), str(tmp_path))
-    assert tables.read_by_date(spark, str(tmp_path), TRIPS).count() == 1
+            dated.write_by_date(frame(spark, [trip(NOON + timedelta(day))]), str(tmp_path))
+    assert dated.read_by_date(spark, str(tmp_path), TRIPS).count() == 1
 
 
 @pytest.mark.parametrize("replace", [tables.write_table, exports.export_csv])
@@ -48,9 +60,9 @@ def test_only_tables_are_replaced(spark, tmp_path, replace, target):
 
 
 def test_a_table_whose_writer_was_killed_is_replaced(spark, tmp_path):
-    tables.write_by_date(frame(spark, [trip(), trip()]), str(tmp_path))
+    dated.write_by_date(frame(spark, [trip(), trip()]), str(tmp_path))
     (tmp_path / "_SUCCESS").unlink()
-    assert tables.write_by_date(frame(spark, [trip()]), str(tmp_path)) == 1
+    assert dated.write_by_date(frame(spark, [trip()]), str(tmp_path)) == 1
 
 
 def test_an_append_does_not_publish_what_a_killed_job_left_behind(spark, tmp_path):
@@ -116,6 +128,11 @@ def test_a_cluster_must_name_its_shared_folder():
     assert workspace.new_folder(configured, "mart").startswith("hdfs:///work/mart_")
 
 
+def test_defaults_apply_only_where_the_session_has_no_setting(spark):
+    assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    assert build_session().conf.get("spark.sql.session.timeZone") == "America/New_York"
+
+
 def test_staged_rows_are_gone_after_their_block(spark):
     with workspace.staged(spark.range(3)) as rows:
         files = [Path(urlparse(name).path) for name in rows.inputFiles()]

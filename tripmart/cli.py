@@ -28,6 +28,7 @@ from tripmart.quality.report import QualityFailure, assess
 from tripmart.queries import ready_made_queries
 from tripmart.session import build_session
 from tripmart.sources import tables
+from tripmart.sources.dated import write_by_date
 from tripmart.sources.exports import export_csv
 from tripmart.sources.streams import LateRecords, feed_stream, wait_for
 from tripmart.sources.versioned import expired_paths
@@ -208,7 +209,7 @@ def _screen(spark: SparkSession, options: Namespace) -> None:
 def _by_date(spark: SparkSession, options: Namespace) -> None:
     """Copy trips into one folder per pickup date, merging small files on the way."""
     tables.require_apart(spark, options.trips, options.table)
-    log.info("stored %d trips", tables.write_by_date(_trips(spark, options.trips), options.table))
+    log.info("stored %d trips", write_by_date(_trips(spark, options.trips), options.table))
 
 
 @command("dashboard", "trips", "dataset")

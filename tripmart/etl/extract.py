@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tripmart.etl.trip_ids import with_trip_ids
 from tripmart.schema import TRIP_COLUMNS, TRIP_RECORD, TRIPS
+from tripmart.sources.dated import DATE_COLUMN
 from tripmart.sources.raw_csv import (
     BAD_VALUE,
     REJECTED,
@@ -18,7 +19,7 @@ from tripmart.sources.raw_csv import (
     parse_lines,
     read_raw_lines,
 )
-from tripmart.sources.tables import DATE_COLUMN, read_table, require_apart, write_table
+from tripmart.sources.tables import read_table, require_apart, write_table
 
 log = logging.getLogger(__name__)
 

@@ -16,7 +16,7 @@ from tripmart.functions.measures import revenue, trip_count
 from tripmart.operators.dedup import deduplicate
 from tripmart.operators.reshape import summarise
 from tripmart.schema import TRIP_COLUMNS, TRIPS
-from tripmart.sources import exports, tables
+from tripmart.sources import dated, exports, tables
 from tripmart.sources.datasets import read_feed, read_files, read_lines, read_trips, table_path
 from tripmart.sources.raw_csv import restore_files
 from tripmart.workspace import new_folder
@@ -180,10 +180,10 @@ def trip_listing_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_trips_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the trips in one folder per pickup date, and account for what each folder holds."""
     path = new_folder(spark, "trips_by_date")
-    tables.write_by_date(read_trips(spark, data_dir), path)
+    dated.write_by_date(read_trips(spark, data_dir), path)
     return summarise(
-        tables.read_by_date(spark, path, TRIPS),
-        tables.DATE_COLUMN,
+        dated.read_by_date(spark, path, TRIPS),
+        dated.DATE_COLUMN,
         trips=trip_count(),
         revenue=revenue(),
         min_trip_id=F.min("trip_id"),

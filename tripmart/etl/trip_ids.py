@@ -10,7 +10,7 @@ from tripmart.functions.keys import fingerprint
 from tripmart.functions.trips import pickup_date
 from tripmart.operators.skew import skewed_lookup
 from tripmart.schema import TRIP_COLUMNS
-from tripmart.sources.tables import DATE_COLUMN
+from tripmart.sources.dated import DATE_COLUMN
 from tripmart.workspace import materialized
 
 # An allotted id is a day number (0 without a pickup), a lane within the day, and a serial number

@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tripmart.operators.dedup import latest_versions
 from tripmart.schema import CORRECTION_ORDER, PICKUP, TRIP_CORRECTIONS, TRIPS
-from tripmart.sources.tables import distinct_dates
+from tripmart.sources.dated import rows_per_date
 from tripmart.sources.versioned import VersionedTable
 from tripmart.workspace import cached
 
@@ -52,7 +52,7 @@ class CorrectableTrips:
         """
         with cached(self._changes(corrections)) as changes:
             touched = F.explode(F.array(self.table.period, "former_date"))
-            dates = distinct_dates(changes, touched)
+            dates = list(rows_per_date(changes, touched))
             if dates:
                 kept = self.table.read(dates).join(changes, "trip_id", "left_anti")
                 self.table.replace(kept.unionByName(changes.drop("former_date")), dates)

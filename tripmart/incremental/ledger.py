@@ -15,7 +15,8 @@ from tripmart.etl.trip_ids import allotted_on, with_trip_ids
 from tripmart.functions.trips import pickup_date
 from tripmart.operators.dedup import unseen
 from tripmart.schema import TRIP_COLUMNS
-from tripmart.sources import tables
+from tripmart.sources.dated import DATE_COLUMN, gathered_by_date, read_dates, rows_per_date
+from tripmart.sources.tables import append_rows
 
 
 class Appended(NamedTuple):
@@ -30,18 +31,18 @@ def append_new_trips(trips: DataFrame, path: str, also_taken: DataFrame | None =
 
     ``also_taken`` holds further values of ``trip_id`` to avoid. ``trips`` is read twice.
     """
-    dates = tables.distinct_dates(trips, pickup_date())
+    dates = list(rows_per_date(trips, pickup_date()))
     stored = trips_on(trips.sparkSession, path, dates)
     taken = stored.select("trip_id")
     if also_taken is not None:
         taken = taken.union(also_taken.select("trip_id").where(allotted_on(dates)))
     fresh = with_trip_ids(unseen(trips.select(*TRIP_COLUMNS), stored, TRIP_COLUMNS), taken)
-    return Appended(dates, tables.append_rows(fresh, path, [tables.DATE_COLUMN]))
+    return Appended(dates, append_rows(fresh, path, [DATE_COLUMN]))
 
 
 def trips_on(spark: SparkSession, path: str, dates: Sequence[date | None]) -> DataFrame:
     """The trips that the extracted table at ``path`` holds for some pickup dates."""
-    return tables.read_dates(spark, path, EXTRACTED, dates)
+    return read_dates(spark, path, EXTRACTED, dates)
 
 
 def append_unseen(rows: DataFrame, path: str, keys: Sequence[str]) -> int:
@@ -49,6 +50,7 @@ def append_unseen(rows: DataFrame, path: str, keys: Sequence[str]) -> int:
 
     Rows with equal keys must be copies, so that they share their pickup date.
     """
-    dates = tables.distinct_dates(rows, pickup_date())
-    fresh = unseen(rows, tables.read_dates(rows.sparkSession, path, rows.schema, dates), keys)
-    return tables.append_rows(tables.arranged_by_date(fresh), path, [tables.DATE_COLUMN])
+    sizes = rows_per_date(rows, pickup_date())
+    stored = read_dates(rows.sparkSession, path, rows.schema, sizes.keys())
+    fresh = unseen(rows, stored, keys).withColumn(DATE_COLUMN, pickup_date())
+    return append_rows(gathered_by_date(fresh, DATE_COLUMN, sizes, keys), path, [DATE_COLUMN])

@@ -14,8 +14,10 @@ from tripmart.incremental.loads import split_by_time
 from tripmart.incremental.star_merge import merge_into_star
 from tripmart.operators.reshape import summarise
 from tripmart.quality.integrity import require_integrity
-from tripmart.sources import datasets, tables
+from tripmart.sources import datasets
+from tripmart.sources.dated import DATE_COLUMN, read_by_date
 from tripmart.sources.raw_csv import restore_files
+from tripmart.sources.tables import small_table
 from tripmart.workspace import new_folder
 
 
@@ -27,8 +29,8 @@ def incremental_file_ingest(spark: SparkSession, data_dir: str, runs: int = 2) -
     for files in split_by_time(datasets.read_files(spark, data_dir), "landed_at", runs):
         restore_files(lines.join(files, "file_id", "left_semi"), landing)
         ingest_new_files(spark, landing, table, f"{folder}/checkpoint")
-    stored = tables.read_by_date(spark, table, EXTRACTED)
-    return summarise(stored, tables.DATE_COLUMN, trips=trip_count(), revenue=revenue())
+    stored = read_by_date(spark, table, EXTRACTED)
+    return summarise(stored, DATE_COLUMN, trips=trip_count(), revenue=revenue())
 
 
 def incremental_star_merge(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
@@ -42,7 +44,7 @@ def incremental_star_merge(spark: SparkSession, data_dir: str, loads: int = 2) -
     dimensions = require_integrity(star).select("dimension", "members", "linked_refs")
     fact = star(FACT_TABLE).select(F.lit(FACT_TABLE), F.count("*"), F.lit(None))
     after = dimensions.union(fact).toDF("table_name", "rows_after", "linked_trips")
-    before = tables.small_table(spark, rows_before.items(), "table_name string, rows_before bigint")
+    before = small_table(spark, rows_before.items(), "table_name string, rows_before bigint")
     return before.join(after, "table_name").selectExpr(
         "table_name",
         "rows_before",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.keys import is_complete
+from tripmart.session import shuffle_partitions
 
 # The most rows that a lookup broadcasts. Any other key holds under 1/10,000 of the rows.
 HOT_MEMBERS = 10_000
@@ -78,8 +79,7 @@ class Salting:
 
 def plan_salting(rows: DataFrame, keys: Sequence[str]) -> dict[str, Salting]:
     """For each of the bigint ``keys``, the salting that suits the values now hot in ``rows``."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lanes = min(8 * partitions, MAX_LANES)
+    lanes = min(8 * shuffle_partitions(rows.sparkSession), MAX_LANES)
     candidates = heavy_candidates(rows, keys, SALTED_SHARE)
     return {key: Salting(key, hot, lanes) for key, hot in candidates.items()}
 

@@ -44,12 +44,14 @@ def monthly_percentiles(trips: DataFrame, percentiles: Sequence[int] = PERCENTIL
 
 def cohort_trips(feed: DataFrame) -> DataFrame:
     """Records and estimated distinct trips per payment type and month, before deduplication."""
+    usable = feed.where(is_timed() & F.col("payment_type").isNotNull())
+    # Inside the sketch the long hash would be interpreted; as a column of its own it is compiled.
     return summarise(
-        feed.where(is_timed() & F.col("payment_type").isNotNull()),
+        usable.withColumn("trip", fingerprint(TRIP_COLUMNS)),
         payment_name(),
         pickup_month().alias("cohort_month"),
         records=F.count("*"),
-        approx_trips=F.least(approx_distinct(TRIP_COLUMNS), F.count("*")),
+        approx_trips=F.least(approx_distinct(["trip"]), F.count("*")),
     )
 
 

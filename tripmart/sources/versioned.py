@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmart.operators.dedup import unseen
+from tripmart.sources.dated import DateSizes, gathered_by_date, partition_folder, rows_per_date
 from tripmart.sources.locations import Location
-from tripmart.sources.tables import distinct_dates, partition_folder, read_folders, write_table
+from tripmart.sources.tables import read_folders, write_table
 from tripmart.workspace import cached
 
 PERIOD = "period"
@@ -51,11 +52,23 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, periods: Iterable[date | None] | None = None) -> None:
         """Make ``rows`` the content of the given periods, or of the whole table."""
+        self._publish(rows, rows_per_date(rows, self.period), periods)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert ``rows`` or let them replace their namesakes. The key must decide the period."""
+        with cached(rows.select(self.schema.names)) as changes:
+            if sizes := rows_per_date(changes, self.period):
+                kept = unseen(self.read(sizes.keys()), changes, self.key)
+                self._publish(kept.union(changes), sizes, sizes.keys())
+
+    def _publish(
+        self, rows: DataFrame, sizes: DateSizes, periods: Iterable[date | None] | None
+    ) -> None:
         number, homes = _newest_manifest(self.root)
         version = uuid.uuid4().hex
         folder = self.root / f"{DATA_FOLDER}/{version}"
         dated = rows.select(*self.schema.names, self.period.alias(PERIOD))
-        write_table(dated.hint("rebalance", PERIOD), folder.path, [PERIOD])
+        write_table(gathered_by_date(dated, PERIOD, sizes, self.key), folder.path, [PERIOD])
 
         written = set(folder.folders())
         replaced = written | homes.keys() if periods is None else _folder_names(periods)
@@ -65,13 +78,6 @@ class VersionedTable:
         manifest = json.dumps(kept | dict.fromkeys(written, version), indent=1, sort_keys=True)
         (self.root / f"{MANIFEST_FOLDER}/{number + 1:012d}.json").publish_text(manifest)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert ``rows`` or let them replace their namesakes. The key must decide the period."""
-        with cached(rows.select(self.schema.names)) as changes:
-            periods = distinct_dates(changes, self.period)
-            if periods:
-                self.replace(unseen(self.read(periods), changes, self.key).union(changes), periods)
-
 
 def expired_paths(spark: SparkSession, path: str) -> list[str]:
     """What the current rows of a versioned table don't need, for a retention job to remove.

@@ -15,8 +15,9 @@ from tripmart.incremental.ledger import append_new_trips, append_unseen
 from tripmart.operators.outliers import Fences
 from tripmart.quality import quarantine
 from tripmart.schema import PICKUP, TRIP_COLUMNS, TRIP_FEED, TRIP_RECORD
+from tripmart.sources.dated import read_by_date
 from tripmart.sources.streams import start
-from tripmart.sources.tables import create_if_missing, read_by_date, read_table
+from tripmart.sources.tables import create_if_missing, read_table
 from tripmart.workspace import cached
 
 log = logging.getLogger(__name__)

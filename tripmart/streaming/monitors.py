@@ -105,7 +105,7 @@ def _first_copies(stream: DataFrame, keys: Sequence[str], time: str, hours: int)
     timed = stream.withColumn("event_time", as_event_time(time))
     return (
         timed.withWatermark("event_time", f"{hours} hours")
-        .withColumn("lane", F.spark_partition_id() % COPY_LANES)
+        .withColumn("lane", F.pmod(F.hash("record_id", F.spark_partition_id()), COPY_LANES))
         .dropDuplicates([*keys, "event_time", "lane"])
         .dropDuplicates([*keys, "event_time"])
     )

@@ -10,8 +10,9 @@ from tripmart.incremental.loads import split_by_time
 from tripmart.operators.outliers import sigma_fences
 from tripmart.operators.reshape import summarise
 from tripmart.sources.datasets import read_feed, read_trips, table_path
+from tripmart.sources.dated import DATE_COLUMN
 from tripmart.sources.streams import feed_stream, wait_for
-from tripmart.sources.tables import DATE_COLUMN, append_rows
+from tripmart.sources.tables import append_rows
 from tripmart.streaming import ingest, monitors
 from tripmart.workspace import new_folder
 
