@@ -4,7 +4,7 @@ import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
-from tests.support import HEADER, NOON, csv_line, data_folder, trip
+from tests.support import HEADER, NOON, TABLES, csv_line, data_folder, trip
 from tripmart.schema import DROPOFF, PICKUP, TRIP_COLUMNS
 
 # Includes the hours that daylight saving skips and repeats in North America.
@@ -136,8 +136,32 @@ def all_null_folder(folder: Path) -> str:
     )
 
 
+def extremes_folder(folder: Path) -> str:
+    """Times, codes and ids at the ends of their types, and a day lost to the calendar reform."""
+    times = [datetime(1, 1, 2), datetime(1582, 10, 10, 5), NOON, datetime(9999, 12, 31, 23)]
+    ids = [-(2**63), -1, 0, 2**63 - 1]
+    codes = ("vendorid", "passenger_count", "ratecodeid", "payment_type")
+    records = [
+        trip(pickup, **{DROPOFF: dropoff}, **dict.fromkeys(codes, number >> 32))
+        for pickup, dropoff, number in zip(times, reversed(times), ids)
+    ]
+    id_columns = ("trip_id", "record_id", "correction_id", "line_id", "file_id")
+    rows = [
+        {
+            **values,
+            **dict.fromkeys(id_columns, number),
+            **dict.fromkeys(("arrived_at", "corrected_at", "landed_at"), values[PICKUP]),
+            "line_text": csv_line(values),
+            "file_name": f"{number}.csv",
+        }
+        for values, number in zip(records, ids)
+    ]
+    return data_folder(folder, **dict.fromkeys(TABLES, rows))
+
+
 MADE_UP_FOLDERS = {
     "awkward": awkward_folder,
+    "extremes": extremes_folder,
     "single": single_trip_folder,
     "nulls": all_null_folder,
     "empty": data_folder,

@@ -122,6 +122,22 @@ def test_a_stopped_merge_leaves_no_orphans_and_can_be_rerun(spark, mart, monkeyp
     assert_merged(spark, mart)
 
 
+def test_ingested_trips_reach_the_star_also_after_a_stop(spark, mart, tmp_path, monkeypatch):
+    write_csv(tmp_path / "landing/new.csv", [csv_line(), csv_line(trip(NEXT_DAY, payment_type=2))])
+    paths = [str(tmp_path / name) for name in ("landing", "extracted", "checkpoint")]
+    with monkeypatch.context() as patch:
+        patch.setattr(file_ingest, "catch_up_star", stop)
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            file_ingest.ingest_new_files(spark, *paths, mart)
+    file_ingest.ingest_new_files(spark, *paths, mart)
+
+    rebuilt = str(tmp_path / "rebuilt")
+    for table in transform(spark, paths[1], rebuilt):
+        expected = star_in_folder(spark, rebuilt)(table).collect()
+        assert_same_rows(star_in_folder(spark, mart)(table), expected)
+    assert star_in_folder(spark, mart)(FACT_TABLE).count() == 2
+
+
 def correction(number: int, trip_id: int, hours: int, pickup=NOON) -> dict:
     made = NOON + timedelta(hours=hours)
     return trip(pickup, correction_id=number, trip_id=trip_id, corrected_at=made)

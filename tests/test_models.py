@@ -91,6 +91,14 @@ def test_tip_scores_hold_up_on_later_trips(spark, data_dirs):
     assert scored.tip_probability.mean() == pytest.approx(scored.tipped.mean(), abs=0.03)
 
 
+def test_a_flood_of_one_untipped_trip_does_not_bend_the_tip_scores(spark, data_dirs):
+    trips = read_trips(spark, data_dirs["sf0.01"])
+    flood = frame(spark, [trip(tip_amount=0.0)] * (trips.count() // 2))
+    scored = tips.score_later_trips(trips.union(flood), date(2024, 3, 1)).toPandas()
+    assert chance_of_outscoring(scored.tip_probability, scored.tipped) >= 0.68
+    assert scored.tip_probability.mean() == pytest.approx(scored.tipped.mean(), abs=0.03)
+
+
 @pytest.mark.parametrize("folder", ["awkward", "nulls", "empty"])
 def test_every_later_card_trip_gets_a_tip_score(spark, data_dirs, folder):
     expected = {

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from tripmart.etl.star import build_fact
+from tests.support import NOON
+from tripmart.etl.queries import built_star
+from tripmart.etl.star import FACT_TABLE, between_dates, build_fact, star_in_folder
 from tripmart.etl.trip_ids import with_trip_ids
 from tripmart.operators.dedup import unseen
 from tripmart.plans import queries
@@ -68,6 +70,12 @@ def test_the_fact_table_needs_no_shuffle_and_no_join(spark, data_dirs, explain):
     assert not re.search("Exchange|Join", explain(fact))
 
 
+def test_a_date_range_of_the_star_reaches_the_scan_of_the_fact_table(spark, data_dirs, explain):
+    star = star_in_folder(spark, built_star(spark, data_dirs["single"]))
+    fact = between_dates(star, NOON.date(), NOON.date())(FACT_TABLE)
+    assert "GreaterThanOrEqual(datetime_id" in re.search("PushedFilters.*", explain(fact))[0]
+
+
 def test_new_trips_are_picked_and_numbered_without_a_join(spark, data_dirs, explain):
     stored, feed = read_trips(spark, data_dirs["sf0.001"]), read_feed(spark, data_dirs["sf0.001"])
     fresh = unseen(feed.select(*TRIP_COLUMNS), stored, TRIP_COLUMNS)

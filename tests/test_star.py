@@ -1,6 +1,6 @@
 """The star's tables, their ids, and the joins over them."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -184,3 +184,21 @@ def test_the_detail_view_is_the_wide_view_without_places(spark, data_dirs):
     assert details.columns == expected.columns
     assert_same_rows(details, expected.collect())
     assert not any("location_dim" in name for name in details.inputFiles())
+
+
+@pytest.mark.parametrize("folder", ["awkward", "extremes"])
+def test_a_date_range_of_the_star_holds_exactly_its_trips(spark, data_dirs, folder):
+    whole = star.star_in_folder(spark, queries.built_star(spark, data_dirs[folder]))
+    trips = [row for row in stored_rows(data_dirs[folder], "trips") if row[PICKUP]]
+    for first, last in [
+        (date(2023, 12, 1), date(2024, 1, 31)),
+        (None, date(1969, 12, 31)),
+        (date(2024, 2, 1), None),
+        (date(9999, 1, 1), None),
+    ]:
+        part = star.between_dates(whole, first, last)
+        inside = [t for t in trips if (first or date.min) <= t[PICKUP].date() <= (last or date.max)]
+        linked = [(row["trip_id"],) for row in inside if row[DROPOFF]]
+        assert_same_rows(part(star.FACT_TABLE).select("trip_id"), linked)
+        times = {values_of(row, star.DATETIME.key) for row in inside}
+        assert_same_rows(part(star.DATETIME.table).select(PICKUP, DROPOFF), times)

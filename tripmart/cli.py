@@ -14,7 +14,7 @@ from tripmart import schema
 from tripmart.etl import load, sql_scripts, wide
 from tripmart.etl.extract import extract
 from tripmart.etl.run import StageFailed, run_etl
-from tripmart.etl.star import star_in_folder
+from tripmart.etl.star import Star, between_dates, star_in_folder
 from tripmart.etl.transform import transform, write_star
 from tripmart.incremental.corrections import CorrectableTrips
 from tripmart.incremental.daily_kpis import DailyKpiTable
@@ -49,6 +49,7 @@ Job = Callable[[SparkSession, Namespace], None]
 # Each command's job and its arguments, by name and with their details for argparse.
 COMMANDS: dict[str, tuple[Job, dict[str, dict]]] = {}
 
+PATH = {"type": lambda path: path.removesuffix("/")}
 DATABASE = {"default": "tripmart", "help": "the catalog database, by default %(default)s"}
 START_FROM = {"metavar": "TRIPS", "help": "first build the table from these trips"}
 INTERVAL = {"help": "keep running, with a batch every '1 minute', say"}
@@ -113,7 +114,7 @@ def command(name: str, *positional: str, **options: dict) -> Callable[[Job], Job
     flags = {f"--{option.replace('_', '-')}": details for option, details in options.items()}
 
     def register(job: Job) -> Job:
-        COMMANDS[name] = job, {argument: {} for argument in positional} | flags
+        COMMANDS[name] = job, dict.fromkeys(positional, PATH) | flags
         return job
 
     return register
@@ -183,15 +184,21 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
     _show_outcomes(sql_scripts.run_scripts(spark, options.database, options.results, own or None))
 
 
-@command("quality", "mart", "reports")
+@command("quality", "mart", "reports", first_date=DATE, last_date=DATE)
 def _quality(spark: SparkSession, options: Namespace) -> None:
     """Score the star and save a JSON report; fail if the overall grade is FAIL."""
-    star = star_in_folder(spark, options.mart)
-    report = assess(spark, star, options.reports, strict=False)
+    report = assess(spark, _chosen_dates(spark, options), options.reports, strict=False)
     _show(report.to_frame(spark))
     report.raise_on_failure()
 
 
+@command("listing", "mart", "export", first_date=DATE, last_date=DATE)
+def _listing(spark: SparkSession, options: Namespace) -> None:
+    """Export the star's trips with pickup hour, payment name and amount as CSV."""
+    listing = wide.trip_listing(_chosen_dates(spark, options))
+    log.info("exported %d trips", export_csv(listing, options.export))
+
+
 @command("integrity", "mart")
 def _integrity(spark: SparkSession, options: Namespace) -> None:
     """Fail if the star has orphaned references or repeated ids."""
@@ -236,10 +243,10 @@ def _charts(spark: SparkSession, options: Namespace) -> None:
     _show(dashboard.charts(stored, dashboard.Filters(**chosen)).orderBy("chart", "label"))
 
 
-@command("ingest", "landing", "trips", "checkpoint")
+@command("ingest", "landing", "trips", "checkpoint", mart={"help": "add them to this star too"})
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Add the new trips of newly landed CSV files to an extracted table."""
-    ingest_new_files(spark, options.landing, options.trips, options.checkpoint)
+    ingest_new_files(spark, options.landing, options.trips, options.checkpoint, options.mart)
 
 
 @command("merge", "records", "mart")
@@ -323,6 +330,13 @@ def _register_with_views(spark: SparkSession, mart: str, database: str) -> None:
     wide.publish_detail_view(spark, database)
 
 
+def _chosen_dates(spark: SparkSession, options: Namespace) -> Star:
+    star = star_in_folder(spark, options.mart)
+    if options.first_date or options.last_date:
+        return between_dates(star, options.first_date, options.last_date)
+    return star
+
+
 def _trips(spark: SparkSession, path: str) -> DataFrame:
     return tables.read_conformed(spark, path, schema.TRIPS)
 

@@ -12,7 +12,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.session import concurrently
+from tripmart.session import COMPACT_CACHES, concurrently, temporary_settings
 from tripmart.sources.exports import export_csv
 from tripmart.sources.tables import small_table
 
@@ -81,7 +81,7 @@ def run_scripts(
     on. Returns one row per statement with its status and the size of its result.
     """
     outcomes = []
-    with _current_database(spark, database):
+    with _current_database(spark, database), temporary_settings(spark, COMPACT_CACHES):
         for script, text in (bundled_scripts() if scripts is None else scripts).items():
             outcomes += _run_script(spark, script, text, f"{output_folder}/{script}")
     return small_table(spark, outcomes, OUTCOME_SCHEMA)

@@ -6,14 +6,22 @@ shuffle, and tables written by different runs or loads always agree on their ids
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.functions.clock import EPOCH, calendar_attributes_sql, seconds_between_sql
-from tripmart.functions.keys import BitField, is_complete, surrogate_key
+from tripmart.functions.clock import (
+    EPOCH,
+    SECONDS_PER_DAY,
+    calendar_attributes_sql,
+    day_number,
+    seconds_between_sql,
+)
+from tripmart.functions.keys import PACKED_BITS, BitField, is_complete, surrogate_key
 from tripmart.functions.labels import UNKNOWN, payment_name, rate_name
+from tripmart.functions.trips import pickup_date
 from tripmart.schema import AMOUNTS, DROPOFF, DROPOFF_POINT, PICKUP, PICKUP_POINT
 from tripmart.sources.catalog import quoted
 from tripmart.sources.tables import read_table
@@ -149,3 +157,28 @@ def star_in_folder(spark: SparkSession, folder: str) -> Star:
 def star_in_catalog(spark: SparkSession, database: str) -> Star:
     """The star registered in ``database``."""
     return lambda table: spark.table(quoted(database, table))
+
+
+def between_dates(star: Star, first: date | None, last: date | None) -> Star:
+    """The part of a star whose trips link to a pickup from ``first`` through ``last``.
+
+    Packed ids sort by pickup time, so the dates become a range of ids. That filter needs no join
+    and lets the scans skip other periods. Only the few hashed ids are looked up.
+    """
+    first_day, last_day = day_number(first or date.min), day_number(last or date.max)
+    ids_per_day = SECONDS_PER_DAY << DATETIME.fields[1].bits
+    lowest = max(first_day * ids_per_day, 0)
+    highest = min((last_day + 1) * ids_per_day, 2**PACKED_BITS) - 1
+    key = F.col(DATETIME.id_column)
+    is_packed_inside = key.between(lowest, highest) if lowest <= highest else F.lit(False)
+    is_hashed_inside = (key < 0) & F.unix_date(pickup_date()).between(first_day, last_day)
+
+    def part(table: str) -> DataFrame:
+        rows = star(table)
+        if DATETIME.id_column not in rows.columns:
+            return rows
+        hashed_inside = star(DATETIME.table).where(is_hashed_inside)
+        looked_up = rows.where(key < 0).join(hashed_inside, DATETIME.id_column, "left_semi")
+        return rows.where(is_packed_inside).unionByName(looked_up)
+
+    return part

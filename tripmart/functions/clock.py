@@ -4,11 +4,15 @@
 shift the hour that daylight saving skips. Nothing here involves a zone.
 """
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 EVENT_TIME_ORIGIN = "TIMESTAMP_NTZ '0000-01-01 00:00:00'"
+SECONDS_PER_DAY = 86_400
 
 # In the order of Spark's dayofweek, which counts from 1.
 WEEKDAYS = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
@@ -39,9 +43,24 @@ def weekday_name(day_number: str) -> Column:
     return F.get(F.lit(list(WEEKDAYS)), F.col(day_number) - 1)
 
 
-def at_hour(date: Column, hour: Column) -> Column:
-    """The time ``hour`` hours after the start of ``date``."""
-    return date.cast("timestamp_ntz") + F.make_dt_interval(hours=hour)
+def day_number(day: date) -> int:
+    """The days since 1970, as Spark's ``unix_date`` counts them."""
+    return (day - date(1970, 1, 1)).days
+
+
+def is_among(day: Column, dates: Collection[date | None]) -> Column:
+    """Whether ``day`` is one of the ``dates``, among which None stands for null.
+
+    They travel as day numbers, since Java's dates garble the early years that a wrong clock gives.
+    """
+    numbers = [day_number(each) for each in dates if each is not None]
+    listed = F.unix_date(day).isin(numbers)
+    return listed | day.isNull() if None in dates else listed
+
+
+def at_hour(day: Column, hour: Column) -> Column:
+    """The time ``hour`` hours after the start of ``day``."""
+    return day.cast("timestamp_ntz") + F.make_dt_interval(hours=hour)
 
 
 def as_event_time(time: str) -> Column:

@@ -1,8 +1,5 @@
 """Calculated fields of a trip."""
 
-from collections.abc import Collection
-from datetime import date
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,12 +20,6 @@ def pickup_date() -> Column:
     return F.to_date(PICKUP)
 
 
-def picked_up_on(dates: Collection[date | None]) -> Column:
-    """Whether the pickup lies on one of the dates, among which None stands for no pickup."""
-    on_a_date = pickup_date().isin([day for day in dates if day is not None])
-    return on_a_date | F.isnull(PICKUP) if None in dates else on_a_date
-
-
 def pickup_month() -> Column:
     """The first day of the pickup's month."""
     return F.trunc(pickup_date(), "month")

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.functions.clock import is_among
 from tripmart.functions.decimals import from_hundredths, hundredths, merged
 from tripmart.functions.measures import revenue_cents, trip_count
 from tripmart.functions.trips import is_timed, pickup_date
@@ -47,7 +48,7 @@ class DailyKpiTable:
         dates = append_new_trips(records.where(is_timed()), self.arrivals_path).dates
         arrivals = _subtotals(trips_on(self.spark, self.arrivals_path, dates), arrived=True)
         history = read_table(self.spark, self.history_path, arrivals.schema)
-        touched = history.where(F.col("metric_date").isin(dates)).union(arrivals)
+        touched = history.where(is_among(F.col("metric_date"), dates)).union(arrivals)
         self.table.upsert(_kpis(touched))
         log.info("refreshed the KPIs of %d dates", len(dates))
 

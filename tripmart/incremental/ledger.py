@@ -4,7 +4,7 @@ The table itself is the memory of what was seen, so there is no second state to
 with it. Copies of a trip share its pickup date, so only the offered dates' folders are compared.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -40,7 +40,7 @@ def append_new_trips(trips: DataFrame, path: str, also_taken: DataFrame | None =
     return Appended(dates, append_rows(fresh, path, [DATE_COLUMN]))
 
 
-def trips_on(spark: SparkSession, path: str, dates: Sequence[date | None]) -> DataFrame:
+def trips_on(spark: SparkSession, path: str, dates: Iterable[date | None]) -> DataFrame:
     """The trips that the extracted table at ``path`` holds for some pickup dates."""
     return read_dates(spark, path, EXTRACTED, dates)
 

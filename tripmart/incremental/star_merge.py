@@ -4,13 +4,16 @@ import logging
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tripmart.etl.star import DATETIME, DIMENSIONS, FACT_TABLE, Dimension, build_fact
 from tripmart.etl.transform import require_distinct_ids
 from tripmart.etl.trip_ids import allotted_on
-from tripmart.functions.trips import picked_up_on
+from tripmart.functions.clock import is_among
+from tripmart.functions.trips import pickup_date
 from tripmart.incremental.ledger import append_new_trips, trips_on
+from tripmart.schema import TRIPS
 from tripmart.session import concurrently
 from tripmart.sources.tables import append_rows, read_table
 from tripmart.workspace import staged
@@ -28,25 +31,33 @@ def merge_into_star(records: DataFrame, star_folder: str) -> dict[str, int]:
     good, then the dimensions get their members, and only then do fact rows refer to them. Whatever
     has an id but no fact row yet is picked up again by the rerun.
     """
-    spark = records.sparkSession
-    fact_path, merged_path = f"{star_folder}/{FACT_TABLE}", f"{star_folder}/{MERGED_TRIPS}"
-    fact_ids = read_table(spark, fact_path).select("trip_id")
-
-    dates = append_new_trips(records, merged_path, also_taken=fact_ids).dates
-    waiting = trips_on(spark, merged_path, dates).join(
-        fact_ids.where(allotted_on(dates)), "trip_id", "left_anti"
-    )
+    spark, merged_path = records.sparkSession, f"{star_folder}/{MERGED_TRIPS}"
+    appended = append_new_trips(records, merged_path, also_taken=fact_ids(spark, star_folder))
+    return catch_up_star(spark, merged_path, star_folder, appended.dates)
+
+
+def catch_up_star(
+    spark: SparkSession, trips_path: str, star_folder: str, dates: Collection[date | None]
+) -> dict[str, int]:
+    """Add the trips that an extracted table holds for ``dates`` and whose ids the star lacks."""
+    modelled = fact_ids(spark, star_folder).where(allotted_on(dates))
+    waiting = trips_on(spark, trips_path, dates).join(modelled, "trip_id", "left_anti")
     with staged(waiting) as trips:
 
         def add_members(table: str) -> int:
             return _add_members(DIMENSIONS[table], trips, dates, f"{star_folder}/{table}")
 
         added = dict(zip(DIMENSIONS, concurrently(spark, add_members, DIMENSIONS)))
-        added[FACT_TABLE] = append_rows(build_fact(trips), fact_path)
+        added[FACT_TABLE] = append_rows(build_fact(trips), f"{star_folder}/{FACT_TABLE}")
     log.info("merged into %s: %s", star_folder, added)
     return added
 
 
+def fact_ids(spark: SparkSession, star_folder: str) -> DataFrame:
+    """The ``trip_id`` of every row in a stored star's fact table."""
+    return read_table(spark, f"{star_folder}/{FACT_TABLE}", StructType([TRIPS["trip_id"]]))
+
+
 def _add_members(
     dimension: Dimension, trips: DataFrame, dates: Collection[date | None], path: str
 ) -> int:
@@ -57,7 +68,7 @@ def _add_members(
     require_distinct_ids(dimension, keys.union(stored.select(keys.columns)))
 
     if dimension is DATETIME:
-        stored = stored.where(picked_up_on(dates))
+        stored = stored.where(is_among(pickup_date(), dates))
     elif dimension.grows_with_trips:
         # Spark can broadcast a small load for this join, and then shuffles none of the history.
         stored = stored.join(offered, dimension.id_column, "left_semi")

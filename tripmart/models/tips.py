@@ -20,6 +20,11 @@ from tripmart.workspace import cached
 # The weights are drawn towards 0 about as strongly as by this many neutral trips each.
 PRIOR_TRIPS = 20
 
+# Alike trips together weigh at most this share of all, or so many trips if that is more. Only a
+# flood of copies gets there, and it would otherwise bend every weight towards its one trip.
+HEAVIEST_SHARE = 0.005
+HEAVIEST_TRIPS = 100
+
 
 def _features() -> dict[str, Bands]:
     """What is known before the passenger pays: neither the tip nor the total that includes it."""
@@ -74,13 +79,14 @@ def fit_tips(examples: DataFrame) -> TipModel:
             for name, each in features.items()
             for band in range(each.size)
         )
+        heaviest = max(HEAVIEST_SHARE * (tipped + untipped), HEAVIEST_TRIPS)
         rows = counts.select(
             array_to_vector(F.expr(f"array({flags})")).alias("features"),
             F.col("tipped").cast("double").alias("label"),
-            "count",
+            F.least("count", F.lit(heaviest)).alias("weight"),
         )
         regression = LogisticRegression(
-            weightCol="count",
+            weightCol="weight",
             regParam=PRIOR_TRIPS / 4 / (tipped + untipped),
             standardization=False,
             tol=1e-4,

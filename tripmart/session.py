@@ -30,6 +30,9 @@ SQL_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Without this, a small cached result keeps one near-empty part for every shuffle partition.
+COMPACT_CACHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 CONCURRENT_JOBS = 8
 
 
@@ -39,12 +42,20 @@ def build_session(
     """The running session, or a new one. Without ``master``, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("tripmart").config(map={**SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in SQL_DEFAULTS.items():
+    defaults = dict(SQL_DEFAULTS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle starts out with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
