@@ -8,11 +8,21 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOON, csv_line, frame, stored_rows, trip, values_of, write_csv
+from tests.support import (
+    HEADER,
+    NOON,
+    assert_same_rows,
+    csv_line,
+    frame,
+    stored_rows,
+    trip,
+    values_of,
+    write_csv,
+)
 from tripmart.etl import queries, trip_ids
 from tripmart.etl.extract import ExtractSummary, extract, read_extracted
 from tripmart.functions.keys import fingerprint
-from tripmart.schema import TRIP_FEED, TRIP_RECORD
+from tripmart.schema import PICKUP, TRIP_FEED, TRIP_RECORD
 from tripmart.sources.tables import UnsafeOutput, small_table
 
 
@@ -60,6 +70,42 @@ def test_every_line_is_accounted_for_and_rejects_are_kept(spark, tmp_path, caplo
     assert list((tmp_path / "out").glob("pickup_date=2024-01-10/*.snappy.parquet"))
 
 
+def test_files_in_another_layout_are_read_by_header(spark, tmp_path):
+    names = ["trip.note", *reversed(TRIP_RECORD.names)]
+
+    def line(**changes) -> str:
+        values = trip(**{"trip.note": '"a, b"'}, **changes)
+        return ",".join(str(values[name]) for name in names)
+
+    respelled = line(passenger_count="1.0", fare_amount="1e1", **{PICKUP: "2024-01-10T12:00"})
+    bad_lines = [line(extra="NaN"), line(vendorid="1.5"), line() + ",", "cut"]
+    lines = [",".join(names).upper(), line(), respelled, line(extra=" "), *bad_lines]
+    (tmp_path / "raw.csv").write_text("\n".join(lines))
+    paths = [str(tmp_path / name) for name in ("raw.csv", "out", "rejects")]
+
+    assert extract(spark, *paths, by_header=True) == ExtractSummary(0, 4, 3, new_trips=2)
+    stored = read_extracted(spark, paths[1]).collect()
+    assert set(map(values_of, stored)) == {values_of(trip()), values_of(trip(extra=None))}
+    faults = [("bad_value", "extra"), ("bad_value", "vendorid"), *[("field_count", None)] * 2]
+    assert_same_rows(
+        spark.read.parquet(paths[2]).drop("file_name"),
+        [(*fault, text) for fault, text in zip(faults, bad_lines)],
+    )
+
+
+def test_a_file_with_swapped_columns_does_not_pass_unnoticed(spark, tmp_path, caplog):
+    write_csv(tmp_path / "raw/usual.csv", [csv_line()])
+    extract(spark, str(tmp_path / "raw"), str(tmp_path / "out"))
+    assert "headers differ" not in caplog.text
+
+    swapped = HEADER.replace("extra,mta_tax", "mta_tax,extra")
+    (tmp_path / "raw/swapped.csv").write_text(f"{swapped}\n{csv_line()}\n")
+    extract(spark, str(tmp_path / "raw"), str(tmp_path / "out"))
+    assert "headers differ" in caplog.text
+    with pytest.raises(Exception, match="header does not conform"):
+        extract(spark, str(tmp_path / "raw"), str(tmp_path / "out"), by_header=True)
+
+
 def test_a_rerun_replaces_the_table_even_with_no_trips(spark, tmp_path):
     output = str(tmp_path / "out")
     extract(spark, write_csv(tmp_path / "first.csv", [csv_line()]), output)

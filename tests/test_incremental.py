@@ -14,6 +14,7 @@ from tripmart.etl.transform import transform
 from tripmart.incremental import file_ingest, star_merge
 from tripmart.incremental.corrections import CorrectableTrips
 from tripmart.incremental.daily_kpis import DailyKpiTable
+from tripmart.incremental.history import as_of, versions
 from tripmart.incremental.ledger import append_new_trips
 from tripmart.incremental.loads import split_by_time
 from tripmart.quality.integrity import require_integrity
@@ -162,6 +163,19 @@ def test_the_latest_correction_wins_in_any_order(spark, tmp_path, order):
     )
 
 
+def test_the_history_gives_the_trips_as_they_stood_at_any_time(spark):
+    corrections = frame(spark, [row for batch in BATCHES for row in batch], TRIP_CORRECTIONS)
+    history = versions(frame(spark, [trip(NOON - timedelta(9))]), corrections)
+    for hours, expected in {
+        0: [(0, NOON - timedelta(9))],
+        1: [(0, NOON), (7, None)],
+        2: [(0, NEXT_DAY), (7, None)],
+        9: [(0, NEXT_DAY), (7, NOON)],
+    }.items():
+        trips = as_of(history, NOON + timedelta(hours=hours))
+        assert_same_rows(trips.select("trip_id", PICKUP), expected)
+
+
 def test_a_stopped_or_repeated_batch_of_corrections_changes_nothing(spark, tmp_path, monkeypatch):
     table = CorrectableTrips(spark, str(tmp_path))
     table.store(frame(spark, [trip(), trip(NEXT_DAY)]))

@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import NOON, assert_same_rows, frame, trip
 from tripmart.plans import dashboard, demand, payments, queries, revenue, risk, trends
-from tripmart.schema import TRIP_CORRECTIONS
+from tripmart.schema import PICKUP, TRIP_CORRECTIONS
 from tripmart.sources.datasets import read_trips
 
 
@@ -62,6 +62,13 @@ def test_the_earliest_of_equally_busy_hours_is_the_peak(spark):
     assert_same_rows(demand.volume_metrics(trips), expected)
 
 
+def test_the_peak_load_counts_overnight_trips_but_not_one_that_just_ended(spark):
+    overnight, back_to_back = trip(NOON - timedelta(1), 2000), trip(NOON + timedelta(minutes=10))
+    trips = frame(spark, [overnight, trip(), back_to_back, trip(minutes=0), trip(minutes=-5)])
+    expected = [(overnight[PICKUP].date(), 1, overnight[PICKUP]), (NOON.date(), 2, NOON)]
+    assert_same_rows(demand.daily_peak_load(trips), expected)
+
+
 def test_revenue_per_mile_in_both_forms(spark):
     rides = [(1.0, 10.0), (9.0, 18.0), (0.0, 12.0), (10.0, None), (None, 99.0)]
     trips = frame(spark, [trip(trip_distance=miles, total_amount=x) for miles, x in rides])

@@ -51,6 +51,7 @@ COMMANDS: dict[str, tuple[Job, dict[str, dict]]] = {}
 
 PATH = {"type": lambda path: path.removesuffix("/")}
 DATABASE = {"default": "tripmart", "help": "the catalog database, by default %(default)s"}
+BY_HEADER = {"action": "store_true", "help": "find the columns by their names, in any order"}
 START_FROM = {"metavar": "TRIPS", "help": "first build the table from these trips"}
 INTERVAL = {"help": "keep running, with a batch every '1 minute', say"}
 DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
@@ -120,16 +121,22 @@ def command(name: str, *positional: str, **options: dict) -> Callable[[Job], Job
     return register
 
 
-@command("run", "raw", "mart", database=DATABASE)
+@command("run", "raw", "mart", database=DATABASE, by_header=BY_HEADER)
 def _run(spark: SparkSession, options: Namespace) -> None:
     """Extract, transform and load in one go, or continue a run that stopped."""
-    run_etl(spark, options.raw, options.mart, options.database)
+    run_etl(spark, options.raw, options.mart, options.database, by_header=options.by_header)
 
 
-@command("extract", "raw", "trips", rejects={"help": "a folder for the lines that can't be read"})
+@command(
+    "extract",
+    "raw",
+    "trips",
+    rejects={"help": "a folder for the lines that can't be read"},
+    by_header=BY_HEADER,
+)
 def _extract(spark: SparkSession, options: Namespace) -> None:
     """Turn raw CSV files into a table of distinct, typed trips."""
-    extract(spark, options.raw, options.trips, options.rejects)
+    extract(spark, options.raw, options.trips, options.rejects, options.by_header)
 
 
 @command(

@@ -10,12 +10,14 @@ from pyspark.sql.types import StructType
 from tripmart.etl.trip_ids import with_trip_ids
 from tripmart.schema import TRIP_COLUMNS, TRIP_RECORD, TRIPS
 from tripmart.sources.dated import DATE_COLUMN
+from tripmart.sources.named_csv import read_named_columns
 from tripmart.sources.raw_csv import (
     BAD_VALUE,
     REJECTED,
     SKIPPED,
     VALID,
     first_bad_column,
+    is_foreign_header,
     parse_lines,
     read_raw_lines,
 )
@@ -49,29 +51,39 @@ class ExtractSummary:
 
 
 def extract(
-    spark: SparkSession, input_path: str, output_path: str, rejects_path: str | None = None
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    rejects_path: str | None = None,
+    by_header: bool = False,
 ) -> ExtractSummary:
     """Replace the table at ``output_path`` with the distinct trips of the files at ``input_path``.
 
+    Fields are taken in the order of the trip record, or ``by_header`` in the files' own order.
     Unreadable lines are counted and never fail the run. With ``rejects_path`` they are kept there,
     at the price of a second pass over the files.
     """
     require_apart(spark, input_path, *filter(None, (output_path, rejects_path)))
-    lines = read_raw_lines(spark, input_path)
+    log.info("extracting %s under the schema %s", input_path, TRIP_RECORD.simpleString())
+    if by_header:
+        parsed = read_named_columns(spark, input_path)
+    else:
+        parsed = parse_lines(read_raw_lines(spark, input_path))
+
     observed = Observation()
-    parsed = parse_lines(lines)
-    valid = parsed.observe(observed, *line_counts()).where(F.col("verdict") == VALID)
+    metrics = [*line_counts(), F.count_if(is_foreign_header()).alias("foreign_headers")]
+    valid = parsed.observe(observed, *metrics).where(F.col("verdict") == VALID)
     trips = with_trip_ids(valid.select(*TRIP_COLUMNS).distinct())
-    log.info("extracting %s under the schema %s", input_path, TRIP_RECORD.simpleString())
     written = write_table(trips, output_path, [DATE_COLUMN])
 
     # Spark discards a stage that turns out to be empty, and its observation with it.
-    counts = observed.get if written else parsed.agg(*line_counts()).first().asDict()
+    counts = observed.get if written else parsed.agg(*metrics).first().asDict()
+    if counts.pop("foreign_headers") and not by_header:
+        log.warning("some headers differ from the trip record; such files need reading by header")
     summary = ExtractSummary(**counts, new_trips=written)
     log.info("extracted to %s: %s", output_path, summary)
     if rejects_path:
-        located = lines.select(F.col("_metadata.file_path").alias("file_name"), "line_text")
-        write_table(rejected_lines(located), rejects_path)
+        write_table(rejects_among(parsed), rejects_path)
     return summary
 
 
@@ -92,7 +104,15 @@ def line_counts() -> list[Column]:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that aren't trips, headers or blank, with their ``reason`` and ``bad_column``."""
-    whereabouts = [name for name in lines.columns if name != "line_text"]
-    rejected = parse_lines(lines).where(F.col("verdict").isin(*REJECTED))
-    bad_column = F.when(F.col("verdict") == BAD_VALUE, first_bad_column()).alias("bad_column")
-    return rejected.select(*whereabouts, F.col("verdict").alias("reason"), bad_column, "line_text")
+    return rejects_among(parse_lines(lines))
+
+
+def rejects_among(parsed: DataFrame) -> DataFrame:
+    """Like ``rejected_lines``, for lines that already have their verdict."""
+    verdict = F.col("verdict")
+    rejected = parsed.where(verdict.isin(*REJECTED)).drop(*TRIP_COLUMNS)
+    if "bad_column" not in rejected.columns:
+        bad_column = F.when(verdict == BAD_VALUE, first_bad_column())
+        rejected = rejected.withColumn("bad_column", bad_column)
+    whereabouts = rejected.drop("verdict", "bad_column", "line_text").columns
+    return rejected.select(*whereabouts, verdict.alias("reason"), "bad_column", "line_text")

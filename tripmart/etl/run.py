@@ -26,14 +26,19 @@ class StageFailed(RuntimeError):
 
 
 def run_etl(
-    spark: SparkSession, input_path: str, output_folder: str, database: str, retries: int = 1
+    spark: SparkSession,
+    input_path: str,
+    output_folder: str,
+    database: str,
+    retries: int = 1,
+    by_header: bool = False,
 ) -> dict[str, int]:
     """Turn raw CSV files into a registered star, and return the rows of its eight tables.
 
     After a stop or a ``StageFailed``, call it again with the same arguments: it repeats only
     what wasn't finished. After a finished run it builds everything anew.
     """
-    run = EtlRun(spark, input_path, output_folder, database)
+    run = EtlRun(spark, input_path, output_folder, database, by_header)
     for stage in (run.extract, run.transform, run.load):
         _attempt(stage, retries)
     return _attempt(run.verify, retries)
@@ -52,11 +57,19 @@ def _attempt(stage: Callable[[], Outcome], retries: int) -> Outcome:
 class EtlRun:
     """The stages of one run, for schedulers that want to start them one by one."""
 
-    def __init__(self, spark: SparkSession, input_path: str, output_folder: str, database: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        input_path: str,
+        output_folder: str,
+        database: str,
+        by_header: bool = False,
+    ):
         self.spark = spark
         self.input_path = input_path
         self.output_folder = output_folder
         self.database = database
+        self.by_header = by_header
         self.extracted_path = f"{output_folder}/{EXTRACTED_TABLE}"
         self.journal = Journal(spark, f"{output_folder}/_runs", input_path)
 
@@ -65,7 +78,9 @@ class EtlRun:
         if self.journal.is_done(EXTRACTED_TABLE):
             log.info("the extract is already finished")
             return
-        summary = extract(self.spark, self.input_path, self.extracted_path)
+        summary = extract(
+            self.spark, self.input_path, self.extracted_path, by_header=self.by_header
+        )
         self.journal.record(EXTRACTED_TABLE, summary)
 
     def transform(self, tables: Sequence[str] = STAR_TABLES) -> None:

@@ -10,6 +10,7 @@ from tripmart.functions.measures import revenue, trip_count
 from tripmart.incremental.corrections import CorrectableTrips
 from tripmart.incremental.daily_kpis import DailyKpiTable
 from tripmart.incremental.file_ingest import ingest_new_files
+from tripmart.incremental.history import versions
 from tripmart.incremental.loads import split_by_time
 from tripmart.incremental.star_merge import merge_into_star
 from tripmart.operators.reshape import summarise
@@ -63,6 +64,12 @@ def corrections_upsert(spark: SparkSession, data_dir: str, batches: int = 2) ->
     return table.read().drop("corrected_at")
 
 
+def trip_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every trip with the period in which it was the valid one."""
+    trips = datasets.read_trips(spark, data_dir)
+    return versions(trips, datasets.read_corrections(spark, data_dir))
+
+
 def daily_kpis_refresh(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
     """Store the daily KPIs of the trips, then keep them current while the feed arrives."""
     table = DailyKpiTable(spark, new_folder(spark, "daily_kpis"))

@@ -19,22 +19,26 @@ def with_running_total(
     ``by`` and ``order`` together should identify a row.
     """
     cut = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
-    ranges = checkpointed(cut).withColumn("_range", F.struct(*by, "_range"))
+    ranges = checkpointed(cut)
+    # A group's rows within one range. As a struct, it also joins where a group's key is null.
+    piece = F.struct(*by, "_range").alias("_piece")
 
-    group = Window.partitionBy(*(f"_range.{name}" for name in by))
-    offsets = (
-        ranges.groupBy("_range")
-        .agg(F.sum(weight).alias("_weight"))
-        .select(
-            "_range",
-            (F.sum("_weight").over(group.orderBy("_range")) - F.col("_weight")).alias("_offset"),
-            F.sum("_weight").over(group).alias("weight_total"),
-        )
+    group, piece_weight = Window.partitionBy(*by), F.sum(weight)
+    offsets = ranges.groupBy(*by, "_range").agg(
+        piece,
+        (F.sum(piece_weight).over(group.orderBy("_range")) - piece_weight).alias("_offset"),
+        F.sum(piece_weight).over(group).alias("weight_total"),
     )
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    # Without groups there is one offset per range. With them, Spark decides by the stored size.
+    offsets = materialized(offsets) if by else F.broadcast(offsets)
+
+    so_far = Window.partitionBy("_range", *by).orderBy(*order)
+    within_piece = F.sum(weight).over(so_far.rowsBetween(Window.unboundedPreceding, 0)) - weight
+    # Left to itself, the window would hash several ranges into one task.
     return (
-        ranges.withColumn("_before", F.sum(weight).over(so_far) - weight)
-        .join(offsets, "_range")
+        ranges.repartitionById(max(ranges.rdd.getNumPartitions(), 1), "_range")
+        .select("*", piece, within_piece.alias("_before"))
+        .join(offsets.drop(*by, "_range"), "_piece")
         .withColumn("weight_before", F.col("_offset") + F.col("_before"))
         .select(*rows.columns, "weight_before", "weight_total")
     )

@@ -7,9 +7,10 @@ from tripmart.functions.clock import at_hour, weekday_name
 from tripmart.functions.decimals import mean, share_of_total
 from tripmart.functions.measures import mean_fare, revenue, trip_count
 from tripmart.functions.trips import duration_minutes, is_timed, pickup_date, pickup_hour
+from tripmart.operators.numbering import with_running_total
 from tripmart.operators.quantiles import quantile, ranked_values
 from tripmart.operators.reshape import metric_rows, summarise
-from tripmart.schema import PICKUP
+from tripmart.schema import DROPOFF, PICKUP
 
 
 def by_hour_of_day(trips: DataFrame) -> DataFrame:
@@ -77,6 +78,29 @@ def durations(trips: DataFrame) -> DataFrame:
     )
 
 
+def daily_peak_load(trips: DataFrame) -> DataFrame:
+    """Per date, the most trips under way at any of its pickups: the fleet that the day needed.
+
+    Each pickup adds one and each dropoff takes one away, so a running total over the moments gives
+    the load without comparing trips with each other. Trips that don't last are left out.
+    """
+    ends = f"stack(2, {PICKUP}, 1, {DROPOFF}, -1) AS (time, step)"
+    moments = summarise(
+        trips.where(F.col(DROPOFF) > F.col(PICKUP)).selectExpr(ends),
+        "time",
+        change=F.sum("step"),
+        has_pickup=F.max("step") > 0,
+    )
+    running = with_running_total(moments, ["time"], F.col("change")).where("has_pickup")
+    load = F.col("weight_before") + F.col("change")
+    return summarise(
+        running,
+        F.to_date("time").alias("trip_date"),
+        peak_trips=F.max(load),
+        first_reached_at=F.min_by("time", F.struct(-load, "time")),
+    )
+
+
 def party_averages(trips: DataFrame) -> DataFrame:
     """Mean distance, fare and tip per number of passengers, over trips with a distance."""
     return summarise(

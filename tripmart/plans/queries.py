@@ -109,6 +109,11 @@ def duration_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.durations(read_trips(spark, data_dir))
 
 
+def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's highest number of trips under way at once, and when it was first reached."""
+    return demand.daily_peak_load(read_trips(spark, data_dir))
+
+
 def passenger_trip_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean distance, fare and tip by number of passengers."""
     return demand.party_averages(read_trips(spark, data_dir))

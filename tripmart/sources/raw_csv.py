@@ -46,8 +46,9 @@ READ_OPTIONS = {"recursiveFileLookup": "true"}
 
 
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a CSV file, or of all files below a folder, as ``line_text``."""
-    return spark.read.options(**READ_OPTIONS).text(path).toDF("line_text")
+    """``file_name`` and ``line_text`` of each line in a file, or in all files below a folder."""
+    lines = spark.read.options(**READ_OPTIONS).text(path)
+    return lines.selectExpr("_metadata.file_path AS file_name", "value AS line_text")
 
 
 def restore_files(lines: DataFrame, folder: str) -> None:
@@ -64,6 +65,12 @@ def is_skipped() -> Column:
     return (F.trim(line) == "") | line.startswith(HEADER_START)
 
 
+def is_foreign_header() -> Column:
+    """Whether a line is a header that doesn't name the trip columns in their order."""
+    line = F.col("line_text")
+    return line.startswith(HEADER_START) & (F.lower(line) != ",".join(TRIP_COLUMNS))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add a ``verdict`` to every line, and the trip columns, which count where it is ``VALID``."""
     plain = lines.withColumn("plain", _without_quotes())
@@ -73,7 +80,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "*", *(f"{_cast_sql(texts[name], kind)} AS {name}" for name, kind in COLUMN_TYPES.items())
     )
     cast_well = [
-        _is_value(F.col(name), kind) | F.expr(f"{texts[name]} = ''")
+        is_value(F.col(name), kind) | F.expr(f"{texts[name]} = ''")
         for name, kind in COLUMN_TYPES.items()
     ]
     verdict = (
@@ -82,8 +89,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(F.size(F.split("plain", ",")) != len(TRIP_COLUMNS), WRONG_FIELD_COUNT)
         .otherwise(BAD_VALUE)
     )
-    # A filter on a plain column would be pushed below the parsing and repeat it for every field.
-    return typed.withColumn("verdict", F.explode(F.array(verdict))).drop("plain", "fields")
+    return with_verdict(typed, verdict).drop("plain", "fields")
+
+
+def with_verdict(parsed: DataFrame, verdict: Column) -> DataFrame:
+    """Add the ``verdict`` by way of a one-element array, which Spark pushes no filter through.
+
+    A filter on a plain column would move below the parsing and repeat it for every field.
+    """
+    return parsed.withColumn("verdict", F.explode(F.array(verdict)))
 
 
 def field_values(lines: DataFrame) -> DataFrame:
@@ -96,7 +110,12 @@ def field_values(lines: DataFrame) -> DataFrame:
 
 def fits_type(text: Column, kind: str) -> Column:
     """Whether a field's trimmed, non-empty text is a value of a type."""
-    return text.rlike(rf"\A{SPELLINGS[kind]}\z") & _is_value(text.try_cast(kind), kind)
+    return text.rlike(rf"\A{SPELLINGS[kind]}\z") & is_value(text.try_cast(kind), kind)
+
+
+def is_value(cast: Column, kind: str) -> Column:
+    """Whether a cast succeeded. Hundreds of digits give an infinite double instead of a null."""
+    return (F.abs(cast) < math.inf).eqNullSafe(True) if kind == "double" else cast.isNotNull()
 
 
 def fits_column(text: Column, place: Column) -> Column:
@@ -134,8 +153,3 @@ def _without_quotes() -> Column:
 def _cast_sql(text: str, kind: str) -> str:
     value = rf"replace({text}, '\n', ',')" if kind == "string" else f"try_cast({text} AS {kind})"
     return f"IF({text} = '', NULL, {value})"
-
-
-def _is_value(cast: Column, kind: str) -> Column:
-    """Whether a cast succeeded. Hundreds of digits give an infinite double instead of a null."""
-    return (F.abs(cast) < math.inf).eqNullSafe(True) if kind == "double" else cast.isNotNull()
