@@ -70,7 +70,7 @@ def test_ingest_completes_a_half_stored_batch(ingest, tmp_path, monkeypatch):
         patch.setattr(
             file_ingest,
             "append_new_trips",
-            lambda trips, path: stop(append_new_trips(trips.where("extra < 2"), path)),
+            lambda trips, *rest: stop(append_new_trips(trips.where("extra < 2"), *rest)),
         )
         with pytest.raises(StreamingQueryException, match="stopped"):
             ingest()
@@ -107,6 +107,13 @@ def test_a_merge_only_adds_and_a_repeat_adds_nothing(spark, mart):
     assert_merged(spark, mart)
 
 
+def test_a_merge_links_null_keys_if_the_star_does(spark, mart, tmp_path):
+    transform(spark, str(tmp_path / "extracted"), mart, [FACT_TABLE], link_nulls=True)
+    star_merge.merge_into_star(arrivals(spark), mart)
+    assert star_in_folder(spark, mart)(FACT_TABLE).where("datetime_id IS NULL").isEmpty()
+    assert_merged(spark, mart)
+
+
 @pytest.mark.parametrize("torn_table", ["datetime_dim", FACT_TABLE])
 def test_a_stopped_merge_leaves_no_orphans_and_can_be_rerun(spark, mart, monkeypatch, torn_table):
     def append(rows, path):
@@ -212,10 +219,11 @@ def test_daily_kpis_follow_late_trips_and_ignore_repeats(spark, tmp_path, monkey
         )
 
 
-def test_loads_are_consecutive_and_hold_every_row(spark):
+@pytest.mark.parametrize("count", [4, 10])
+def test_loads_are_consecutive_and_hold_every_row(spark, count):
     times = [NOON + timedelta(microseconds=n // 3) for n in range(90)]
     feed = frame(spark, [{"arrived_at": time} for time in reversed(times)], TRIP_FEED)
-    parts = split_by_time(feed, "arrived_at", 4)
+    parts = split_by_time(feed, "arrived_at", count)
     loads = [sorted(row.arrived_at for row in part.collect()) for part in parts]
-    assert len(loads) == 4 and all(loads)
+    assert len(loads) == count and all(loads)
     assert [time for load in loads for time in load] == times

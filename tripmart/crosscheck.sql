@@ -47,7 +47,8 @@ raw_value AS (
     SELECT line_id, file_id, place, column_name,
            trim(IF(field LIKE '"%"', replace(field[2:-2], '""', '"'), field), ' ') AS text,
            regexp_full_match(text, '-?[0-9]+') AND try_cast(text AS INT) IS NOT NULL AS is_int,
-           regexp_full_match(text, '-?[0-9]+') AND try_cast(text AS BIGINT) IS NOT NULL AS is_bigint,
+           regexp_full_match(text, '-?[0-9]+')
+               AND try_cast(text AS BIGINT) IS NOT NULL AS is_bigint,
            regexp_full_match(text, '-?([0-9]+[.]?[0-9]*|[.][0-9]+)') AS is_decimal,
            strftime(try_cast(text AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') IS NOT DISTINCT FROM text
                AND length(text) = 19 AS is_time,

@@ -63,9 +63,18 @@ class Dimension:
         return is_complete(self.key)
 
     def members(self, trips: DataFrame) -> DataFrame:
-        """One row per distinct natural key, those with nulls included."""
+        """One row per distinct natural key, those with nulls included.
+
+        Each task's rows are sorted by id, so that scans of the stored table can skip by id.
+        """
         described = self.columns() if self.columns else self.key
-        return trips.select(*self.key).distinct().select(self.member_id(for_nulls=True), *described)
+        return (
+            trips.select(*self.key)
+            .distinct()
+            .select(self.member_id(for_nulls=True), *self.key)
+            .sortWithinPartitions(self.id_column)
+            .select(self.id_column, *described)
+        )
 
     def member_id(self, for_nulls: bool) -> Column:
         """The id of a row's natural key. A key with nulls gets its id only ``for_nulls``."""

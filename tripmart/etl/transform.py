@@ -12,10 +12,14 @@ from tripmart.operators.numbering import with_row_number
 from tripmart.operators.skew import skewed_lookup
 from tripmart.schema import TRIPS
 from tripmart.session import concurrently
+from tripmart.sources.locations import Location
 from tripmart.sources.tables import read_conformed, read_table, require_apart, write_table
 
 log = logging.getLogger(__name__)
 
+# A fact table in which keys with nulls are linked carries this file, so that later loads do alike.
+LINKS_NULLS = "_LINKS_NULLS"
+
 
 def transform(
     spark: SparkSession,
@@ -47,7 +51,7 @@ def write_star(
     def write(table: str) -> int:
         path = f"{output_folder}/{table}"
         if table == FACT_TABLE:
-            rows = write_table(build_fact(trips, link_nulls), path)
+            rows = _write_fact(trips, path, link_nulls)
         else:
             rows = _write_dimension(DIMENSIONS[table], trips, path)
         log.info("wrote %s: %d rows", table, rows)
@@ -58,8 +62,20 @@ def write_star(
     return dict(zip(tables, concurrently(trips.sparkSession, write, tables)))
 
 
+def links_nulls(spark: SparkSession, star_folder: str) -> bool:
+    """Whether a stored star was written with ``link_nulls``."""
+    return Location(spark, f"{star_folder}/{FACT_TABLE}/{LINKS_NULLS}").exists()
+
+
+def _write_fact(trips: DataFrame, path: str, link_nulls: bool) -> int:
+    rows = write_table(build_fact(trips, link_nulls), path)
+    if link_nulls:
+        Location(trips.sparkSession, f"{path}/{LINKS_NULLS}").publish_text("")
+    return rows
+
+
 def _write_dimension(dimension: Dimension, trips: DataFrame, path: str) -> int:
-    members = dimension.members(trips).sortWithinPartitions(dimension.id_column)
+    members = dimension.members(trips)
     rows = write_table(members, path)
     require_distinct_ids(dimension, read_table(trips.sparkSession, path, members.schema))
     return rows

@@ -12,8 +12,8 @@ MILES_PER_DEGREE = 69.1
 
 def is_mappable(latitude: str, longitude: str) -> Column:
     """Whether a point lies on the globe and isn't (0, 0), which meters send without a fix."""
-    lat, lon = F.col(latitude), F.col(longitude)
-    return lat.between(-90, 90) & lon.between(-180, 180) & ((lat != 0) | (lon != 0))
+    on_globe = f"{latitude} BETWEEN -90 AND 90 AND {longitude} BETWEEN -180 AND 180"
+    return F.expr(f"{on_globe} AND ({latitude} != 0 OR {longitude} != 0)")
 
 
 def in_service_area(latitude: str, longitude: str) -> Column:
@@ -24,7 +24,7 @@ def in_service_area(latitude: str, longitude: str) -> Column:
 
 def grid_cell(coordinate: str, cells_per_degree: int) -> Column:
     """The number of the grid row or column that holds a coordinate."""
-    return F.floor(F.col(coordinate) * cells_per_degree).try_cast("int")
+    return F.expr(f"try_cast(floor({coordinate} * {cells_per_degree}) AS INT)")
 
 
 def straight_miles(start: tuple[str, str], end: tuple[str, str]) -> Column:

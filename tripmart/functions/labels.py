@@ -31,20 +31,17 @@ CASH = 2
 DISPUTE = 4
 
 
-def label(code: str, names: Mapping[int, str]) -> Column:
+def _label(code: str, names: Mapping[int, str]) -> Column:
     """The name of each code. Unlisted codes are 'Unknown'; a null code has no name."""
-    column = F.col(code)
-    case = F.when(column.isNull(), None)
-    for value, name in names.items():
-        case = case.when(column == value, name)
-    return case.otherwise(UNKNOWN)
+    listed = " ".join(f"WHEN {code} = {value} THEN '{name}'" for value, name in names.items())
+    return F.expr(f"CASE {listed} WHEN {code} IS NOT NULL THEN '{UNKNOWN}' END")
 
 
 def payment_name() -> Column:
     """The column ``payment_type_name`` of a trip."""
-    return label("payment_type", PAYMENT_TYPES).alias("payment_type_name")
+    return _label("payment_type", PAYMENT_TYPES).alias("payment_type_name")
 
 
 def rate_name() -> Column:
     """The column ``rate_code_name`` of a trip."""
-    return label("ratecodeid", RATE_CODES).alias("rate_code_name")
+    return _label("ratecodeid", RATE_CODES).alias("rate_code_name")

@@ -3,6 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.workspace import materialized
+
+# Every load scans the backlog. Beyond this many, sorting it once is cheaper than scanning it whole.
+MAX_UNSORTED_LOADS = 8
+
 
 def split_by_time(rows: DataFrame, time: str, loads: int = 2) -> list[DataFrame]:
     """Consecutive loads of about equal size that together hold every row; ``time`` is never null.
@@ -11,11 +16,19 @@ def split_by_time(rows: DataFrame, time: str, loads: int = 2) -> list[DataFrame]
     """
     if loads < 2:
         return [rows]
+    if loads > MAX_UNSORTED_LOADS:
+        rows = _stored_in_order(rows, time)
     shares = [number / loads for number in range(1, loads)]
-    cuts = rows.agg(F.percentile_approx(time, shares, 100).cast("array<string>")).first()[0]
+    cuts = rows.agg(F.percentile_approx(time, shares, 50 * loads).cast("array<string>")).first()[0]
     parts, rest = [], rows
-    for cut in cuts or ():
+    for cut in dict.fromkeys(cuts or ()):
         is_early = F.col(time) <= F.lit(cut).cast("timestamp_ntz")
         parts.append(rest.where(is_early))
         rest = rows.where(~is_early)
     return [*parts, rest]
+
+
+def _stored_in_order(rows: DataFrame, time: str) -> DataFrame:
+    """A copy whose files each cover a short time. A crowded moment is split by origin."""
+    spread = rows.withColumn("_origin", F.spark_partition_id())
+    return materialized(spread.repartitionByRange(time, "_origin").drop("_origin"))

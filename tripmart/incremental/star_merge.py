@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tripmart.etl.star import DATETIME, DIMENSIONS, FACT_TABLE, Dimension, build_fact
-from tripmart.etl.transform import require_distinct_ids
+from tripmart.etl.transform import links_nulls, require_distinct_ids
 from tripmart.etl.trip_ids import allotted_on
 from tripmart.functions.clock import is_among
 from tripmart.functions.trips import pickup_date
@@ -48,7 +48,8 @@ def catch_up_star(
             return _add_members(DIMENSIONS[table], trips, dates, f"{star_folder}/{table}")
 
         added = dict(zip(DIMENSIONS, concurrently(spark, add_members, DIMENSIONS)))
-        added[FACT_TABLE] = append_rows(build_fact(trips), f"{star_folder}/{FACT_TABLE}")
+        facts = build_fact(trips, links_nulls(spark, star_folder))
+        added[FACT_TABLE] = append_rows(facts, f"{star_folder}/{FACT_TABLE}")
     log.info("merged into %s: %s", star_folder, added)
     return added
 

@@ -1,4 +1,6 @@
-WITH edged AS (SELECT *, [0, 1, 2, 5, 10, 20, 100]::DOUBLE[] AS edges FROM trip WHERE miles IS NOT NULL)
+WITH edged AS (
+    SELECT *, [0, 1, 2, 5, 10, 20, 100]::DOUBLE[] AS edges FROM trip WHERE miles IS NOT NULL
+)
 SELECT list_max([edge FOR edge IN edges IF edge < trip_distance]) AS above_miles,
        list_min([edge FOR edge IN edges IF edge >= trip_distance]) AS through_miles,
        count(*) AS trips, round(sum(paid), 2)::DOUBLE AS revenue,

@@ -2,7 +2,8 @@ WITH ranged AS (
     SELECT trip_distance AS d, min(d) OVER () AS lo, max(d) OVER () AS hi
     FROM trips WHERE d IS NOT NULL
 ), filled AS (
-    SELECT IF(hi = lo, 1, least(10, 1 + floor(10 * (d - lo) / (hi - lo))))::INT AS bin, count(*) AS n
+    SELECT IF(hi = lo, 1, least(10, 1 + floor(10 * (d - lo) / (hi - lo))))::INT AS bin,
+           count(*) AS n
     FROM ranged GROUP BY ALL
 ), bins AS (
     SELECT unnest(range(1, 11))::INT AS bin, lo, hi FROM (SELECT DISTINCT lo, hi FROM ranged)

@@ -1,7 +1,8 @@
 -- The n-th refund of a ride and amount is matched if there is an n-th charge.
 WITH records AS (
     SELECT pickup, paid,
-           (vendorid, pickup, tpep_dropoff_datetime, pickup_longitude + 0, pickup_latitude + 0) AS ride,
+           (vendorid, pickup, tpep_dropoff_datetime, pickup_longitude + 0, pickup_latitude + 0)
+               AS ride,
            row_number() OVER (PARTITION BY ride, paid) AS nth
     FROM trip WHERE pickup IS NOT NULL
 )

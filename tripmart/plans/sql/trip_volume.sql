@@ -1,4 +1,6 @@
-WITH hours AS (SELECT hour(pickup)::INT AS pick_hour, count(*) AS n FROM trip WHERE timed GROUP BY 1)
+WITH hours AS (
+    SELECT hour(pickup)::INT AS pick_hour, count(*) AS n FROM trip WHERE timed GROUP BY 1
+)
 SELECT 'Peak Hour' AS metric, max(n)::DOUBLE AS value,
        first(pick_hour ORDER BY n DESC, pick_hour) AS detail
 FROM hours

@@ -6,7 +6,9 @@ WITH losses AS (
            count(pickup_latitude) FILTER (pickup_longitude IS NULL) AS pickup_latitude,
            count(dropoff_longitude) FILTER (dropoff_latitude IS NULL) AS dropoff_longitude,
            count(dropoff_latitude) FILTER (dropoff_longitude IS NULL) AS dropoff_latitude,
-           0 * count(COLUMNS('trip_id|vendorid|count|distance|flag|amount|extra|tax|surcharge|name'))
+           0 * count(COLUMNS(
+               'trip_id|vendorid|count|distance|flag|amount|extra|tax|surcharge|name'
+           ))
     FROM trip
 )
 SELECT column_name, n - lost AS kept, lost, 0::BIGINT AS changed

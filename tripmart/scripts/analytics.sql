@@ -34,7 +34,8 @@ FROM (
     SELECT trip_date, sum(n) AS trips, round(sum(paid), 2) AS daily_revenue
     FROM vw_subtotals WHERE trip_date IS NOT NULL GROUP BY ALL
 )
-WINDOW week AS (ORDER BY trip_date ROWS 6 PRECEDING), month AS (ORDER BY trip_date ROWS 29 PRECEDING)
+WINDOW week AS (ORDER BY trip_date ROWS 6 PRECEDING),
+       month AS (ORDER BY trip_date ROWS 29 PRECEDING)
 ORDER BY trip_date;
 
 -- name: payment_month_cohorts
@@ -114,7 +115,8 @@ ORDER BY trips DESC, pick_hour;
 SELECT * EXCEPT (day_number)
 FROM (
     SELECT dayofweek(trip_date) AS day_number, date_format(trip_date, 'EEEE') AS day_of_week,
-           sum(n) AS trips, round(sum(paid), 2) AS revenue, ratio(sum(paid), sum(n_paid)) AS avg_fare
+           sum(n) AS trips, round(sum(paid), 2) AS revenue,
+           ratio(sum(paid), sum(n_paid)) AS avg_fare
     FROM vw_subtotals WHERE trip_date IS NOT NULL GROUP BY 1, 2
     ORDER BY day_number
 );
@@ -124,7 +126,8 @@ WITH rates AS (
     SELECT rate_code_name, sum(n) AS trips, sum(paid) AS paid
     FROM vw_subtotals WHERE rate_code_name IS NOT NULL GROUP BY ALL
 ), placed AS (
-    SELECT * EXCEPT (paid), round(paid, 2) AS revenue, rank() OVER (ORDER BY paid DESC) AS revenue_rank
+    SELECT * EXCEPT (paid), round(paid, 2) AS revenue,
+           rank() OVER (ORDER BY paid DESC) AS revenue_rank
     FROM rates
 )
 SELECT * FROM placed WHERE revenue_rank <= 5 ORDER BY revenue_rank, rate_code_name;

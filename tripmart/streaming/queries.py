@@ -1,5 +1,6 @@
 """The streams as backfills: each runs until it has caught up with a data folder's feed."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +17,18 @@ from tripmart.sources.tables import append_rows
 from tripmart.streaming import ingest, monitors
 from tripmart.workspace import new_folder
 
+MAX_REPLAYED_ROWS = 2_000_000_000
+
 
 def replay_in_arrival_order(
     archive: DataFrame, monitor: Callable[[DataFrame, str], StreamingQuery], batches: int
 ) -> str:
-    """Feed an archive in any order to a monitor that needs arrival order. Returns its folder."""
+    """Feed an archive in any order to a monitor that needs arrival order. Returns its folder.
+
+    A large archive is cut into more than ``batches``, since a whole batch enters the state.
+    """
     spark = archive.sparkSession
+    batches = max(batches, math.ceil(archive.count() / MAX_REPLAYED_ROWS))
     folder = new_folder(spark, "monitor")
     inbox = f"{folder}/inbox"
     for records in split_by_time(archive, "arrived_at", batches):
