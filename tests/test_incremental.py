@@ -11,7 +11,8 @@ from tests.support import NOON, assert_same_rows, csv_line, file_states, frame,
 from tripmart.etl.extract import extract, read_extracted
 from tripmart.etl.star import FACT_TABLE, star_in_folder
 from tripmart.etl.transform import transform
-from tripmart.incremental import file_ingest, star_merge
+from tripmart.functions.trips import pickup_date
+from tripmart.incremental import file_ingest, ledger, star_merge
 from tripmart.incremental.corrections import CorrectableTrips
 from tripmart.incremental.daily_kpis import DailyKpiTable
 from tripmart.incremental.history import as_of, versions
@@ -19,6 +20,7 @@ from tripmart.incremental.ledger import append_new_trips
 from tripmart.incremental.loads import split_by_time
 from tripmart.quality.integrity import require_integrity
 from tripmart.schema import PICKUP, TRIP_CORRECTIONS, TRIP_FEED, TRIP_RECORD
+from tripmart.sources.dated import rows_per_date
 from tripmart.sources.locations import Location
 from tripmart.sources.tables import append_rows
 
@@ -78,6 +80,22 @@ def test_ingest_completes_a_half_stored_batch(ingest, tmp_path, monkeypatch):
     assert summary.new_trips == 2 and [row.extra for row in stored] == [0, 1, 2, 3]
 
 
+@pytest.mark.parametrize(("broadcast_rows", "compared"), [(0, 30), (2, 21), (5, 12), (99, 3)])
+def test_copies_are_found_however_many_dates_are_thinned_out(
+    spark, tmp_path, monkeypatch, broadcast_rows, compared
+):
+    monkeypatch.setattr(ledger, "BROADCAST_ROWS", broadcast_rows)
+    history = [trip(day, extra=float(n)) for day in (NOON, None, NEXT_DAY) for n in range(10)]
+    append_new_trips(frame(spark, history, TRIP_RECORD), str(tmp_path))
+
+    extras = {NOON: [-0.0, 20.0], None: [1.0, 1.0, 20.0], NEXT_DAY: [2.0, 20.0, 20.0, 21.0]}
+    records = [trip(day, extra=extra) for day in extras for extra in extras[day]]
+    offered = frame(spark, records, TRIP_RECORD)
+    stored, sizes = read_extracted(spark, str(tmp_path)), rows_per_date(offered, pickup_date())
+    assert ledger.possible_copies(stored, offered, TRIP_RECORD.names, sizes).count() == compared
+    assert append_new_trips(offered, str(tmp_path)).new_trips == 4
+
+
 @pytest.fixture
 def mart(spark, tmp_path) -> str:
     """The star of one extracted trip."""

@@ -6,18 +6,31 @@ with it. Copies of a trip share its pickup date, so only the offered dates' fold
 
 from collections.abc import Iterable, Sequence
 from datetime import date
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.etl.extract import EXTRACTED
 from tripmart.etl.trip_ids import allotted_on, with_trip_ids
+from tripmart.functions.clock import is_among
+from tripmart.functions.keys import fingerprint
 from tripmart.functions.trips import pickup_date
 from tripmart.operators.dedup import unseen
 from tripmart.schema import TRIP_COLUMNS
-from tripmart.sources.dated import DATE_COLUMN, gathered_by_date, read_dates, rows_per_date
+from tripmart.sources.dated import (
+    DATE_COLUMN,
+    DateSizes,
+    gathered_by_date,
+    read_dates,
+    rows_per_date,
+)
 from tripmart.sources.tables import append_rows
 
+# The most offered rows whose hashes are broadcast.
+BROADCAST_ROWS = 2_000_000
+
 
 class Appended(NamedTuple):
     """The pickup dates that were offered, and the number of trips that were new."""
@@ -29,15 +42,17 @@ class Appended(NamedTuple):
 def append_new_trips(trips: DataFrame, path: str, also_taken: DataFrame | None = None) -> Appended:
     """Add each of ``trips`` that the extracted table at ``path`` lacks once, under an unused id.
 
-    ``also_taken`` holds further values of ``trip_id`` to avoid. ``trips`` is read twice.
+    ``also_taken`` holds further values of ``trip_id`` to avoid. ``trips`` is read several times.
     """
-    dates = list(rows_per_date(trips, pickup_date()))
-    stored = trips_on(trips.sparkSession, path, dates)
+    offered = trips.select(*TRIP_COLUMNS)
+    sizes = rows_per_date(offered, pickup_date())
+    stored = trips_on(trips.sparkSession, path, sizes.keys())
+    fresh = unseen(offered, possible_copies(stored, offered, TRIP_COLUMNS, sizes), TRIP_COLUMNS)
+
     taken = stored.select("trip_id")
     if also_taken is not None:
-        taken = taken.union(also_taken.select("trip_id").where(allotted_on(dates)))
-    fresh = with_trip_ids(unseen(trips.select(*TRIP_COLUMNS), stored, TRIP_COLUMNS), taken)
-    return Appended(dates, append_rows(fresh, path, [DATE_COLUMN]))
+        taken = taken.union(also_taken.select("trip_id").where(allotted_on(sizes.keys())))
+    return Appended(list(sizes), append_rows(with_trip_ids(fresh, taken), path, [DATE_COLUMN]))
 
 
 def trips_on(spark: SparkSession, path: str, dates: Iterable[date | None]) -> DataFrame:
@@ -52,5 +67,25 @@ def append_unseen(rows: DataFrame, path: str, keys: Sequence[str]) -> int:
     """
     sizes = rows_per_date(rows, pickup_date())
     stored = read_dates(rows.sparkSession, path, rows.schema, sizes.keys())
-    fresh = unseen(rows, stored, keys).withColumn(DATE_COLUMN, pickup_date())
-    return append_rows(gathered_by_date(fresh, DATE_COLUMN, sizes, keys), path, [DATE_COLUMN])
+    fresh = unseen(rows, possible_copies(stored, rows, keys, sizes), keys)
+    dated = fresh.withColumn(DATE_COLUMN, pickup_date())
+    return append_rows(gathered_by_date(dated, DATE_COLUMN, sizes, keys), path, [DATE_COLUMN])
+
+
+def possible_copies(
+    stored: DataFrame, offered: DataFrame, keys: Sequence[str], sizes: DateSizes
+) -> DataFrame:
+    """The ``stored`` rows that an ``offered`` one may repeat, by the offer's ``sizes`` per date.
+
+    A few late records touch weeks of history, which must not be shuffled for every small batch. So
+    the dates with the fewest offered rows, as many as fit into a broadcast, keep only the stored
+    rows with a matching hash. The other dates are kept whole.
+    """
+    dates = sorted(sizes, key=sizes.get)
+    rows_so_far = accumulate(sizes[day] for day in dates)
+    sparse = [day for day, rows in zip(dates, rows_so_far) if rows <= BROADCAST_ROWS]
+    is_sparse = is_among(pickup_date(), sparse).eqNullSafe(True)
+
+    hashes = offered.where(is_sparse).select(fingerprint(keys).alias("_hash")).distinct()
+    matched = stored.join(F.broadcast(hashes), fingerprint(keys) == F.col("_hash"), "left")
+    return matched.where(F.col("_hash").isNotNull() | ~is_sparse).drop("_hash")

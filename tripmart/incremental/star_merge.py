@@ -41,8 +41,12 @@ def catch_up_star(
 ) -> dict[str, int]:
     """Add the trips that an extracted table holds for ``dates`` and whose ids the star lacks."""
     modelled = fact_ids(spark, star_folder).where(allotted_on(dates))
-    waiting = trips_on(spark, trips_path, dates).join(modelled, "trip_id", "left_anti")
-    with staged(waiting) as trips:
+    extracted = trips_on(spark, trips_path, dates)
+    # Only ids are compared. Once they are stored, Spark can see that few wait and broadcast them.
+    with (
+        staged(extracted.select("trip_id").join(modelled, "trip_id", "left_anti")) as waiting,
+        staged(extracted.join(waiting, "trip_id", "left_semi")) as trips,
+    ):
 
         def add_members(table: str) -> int:
             return _add_members(DIMENSIONS[table], trips, dates, f"{star_folder}/{table}")
