@@ -51,11 +51,15 @@ class Location:
             stream.close()
 
     def publish_text(self, text: str) -> None:
+        """``publish_bytes`` for a text in UTF-8."""
+        self.publish_bytes(text.encode())
+
+    def publish_bytes(self, content: bytes) -> None:
         """Create a small file that readers see whole or not at all. Never replaces one."""
         draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/_draft_{uuid.uuid4().hex}")
         stream = self.file_system.create(draft.hadoop_path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.exists() or not self.file_system.rename(draft.hadoop_path, self.hadoop_path):
