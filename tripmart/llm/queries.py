@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import decontamination, jaccard_join, packing, token_files
+from tripmart.llm import chat, decontamination, jaccard_join, packing, quality, token_files, toxicity
 from tripmart.llm.tables import read_table
 from tripmart.llm.tokens import Tokenization, tokenizer_file
+from tripmart.llm.training import is_held_out, labelled_texts
 from tripmart.workspace import new_folder
 
 VOCABULARY = "word_bpe_49k.json"
@@ -18,8 +19,23 @@ def corpus_tokenization() -> Tokenization:
 
 
 def with_checksums(rows: DataFrame) -> DataFrame:
-    """``rows`` with their binary ``ids`` replaced by ``ids_crc32``."""
-    return rows.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    """``rows`` with ``ids_crc32`` in the place of their binary ``ids``, which move to the end."""
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return rows.select(*(checksum if name == "ids" else name for name in rows.columns), "ids")
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
+    """The quality classifier, learned from the labelled documents that aren't held out."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out(F.col("doc_id")))
+    documents = read_table(spark, data_dir, "documents")
+    return quality.train_quality(labelled_texts(documents, labels, ["quality"]))
+
+
+def toxicity_chain(spark: SparkSession, data_dir: str) -> toxicity.ToxicityChain:
+    """The chain of the kinds of toxicity and, last, of toxicity as the labels mark it."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    examples = toxicity.with_categories(labelled_texts(documents, labels, ["toxic"]))
+    return toxicity.train_chain(examples, [*toxicity.CATEGORY_WORDS, "toxic"])
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +52,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 4,096 tokens."""
     documents = read_table(spark, data_dir, "documents")
-    return with_checksums(packing.pack_pieces(documents, corpus_tokenization()))
+    return with_checksums(packing.pack_pieces(documents, corpus_tokenization())).drop("ids")
 
 
 def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,4 +60,31 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "token_files")
     documents = read_table(spark, data_dir, "documents")
     token_files.write_token_files(documents, folder, corpus_tokenization())
-    return with_checksums(token_files.read_token_files(spark, folder))
+    return with_checksums(token_files.read_token_files(spark, folder)).drop("ids")
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations that no other one continues or repeats, rendered for training."""
+    return chat.format_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score and verdict, and whether its label was held out."""
+    documents = read_table(spark, data_dir, "documents")
+    scored = documents.select(
+        "doc_id",
+        is_held_out(F.col("doc_id")).alias("held_out"),
+        quality.quality_score(documents, quality_model(spark, data_dir)).alias("score"),
+    )
+    return scored.withColumn("predicted", (F.col("score") >= quality.GOOD_FROM).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of each kind of toxicity, and whether it counts as toxic."""
+    documents, chain = read_table(spark, data_dir, "documents"), toxicity_chain(spark, data_dir)
+    scored = documents.select("doc_id", toxicity.toxicity(documents, chain).alias("p"))
+    return scored.select(
+        "doc_id",
+        (F.col("p.toxic") >= toxicity.TOXIC_FROM).alias("toxic"),
+        *(F.col("p")[category].alias(f"p_{category}") for category in chain.links),
+    )
