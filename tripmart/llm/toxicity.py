@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.arrays import Ragged, RollingHash, places_in, sigmoid
+from tripmart.llm.arrays import Ragged, RollingHash, mixed, places_in, sigmoid
 from tripmart.llm.batches import text_function
 from tripmart.llm.training import TRAINING_ROWS, descend
 from tripmart.llm.words import Symbols, lower_cases, split_words
@@ -31,8 +31,13 @@ CATEGORY_WORDS = {
     "contempt": ("disgusting", "filth", "pathetic", "scum", "trash", "vermin", "worthless"),
 }
 
-# A term is a word or its first letters, which its inflections share.
-STEM_LETTERS = 5
+# A term is a word, or the first letters of a longer one, which its inflections share.
+STEM_LETTERS = (3, 5, 7)
+
+# A term that comes so often, and in such a share of a text's words, counts a second time as a
+# frequent one. That tells a text that dwells on a term from a long text that happens to have it.
+FREQUENT_COUNT = 2
+FREQUENT_SHARE = 0.003
 
 # Documents count as toxic from this probability of the chain's last category.
 TOXIC_FROM = 0.5
@@ -49,7 +54,7 @@ class ChainFitting:
     max_terms: int = 2048
     min_evidence: float = 12.0
     folds: int = 5
-    l2: float = 0.05
+    l2: float = 0.02
     steps: int = 80
 
 
@@ -211,12 +216,23 @@ def _telling_terms(labelled: DataFrame, categories: int, max_terms: int) -> np.n
 
 
 def _terms(texts: list[str]) -> Ragged:
-    """The distinct hashes of each text's words and stems."""
+    """The distinct hashes of each text's words and stems, and of its frequent ones."""
     words = split_words(texts, Symbols.DROPPED)
-    stem_ends = np.minimum(words.ends, words.starts + STEM_LETTERS)
-    stems = RollingHash(lower_cases().take(words.codes.values)).spans(words.starts, stem_ends)
-    both = np.column_stack([words.hashes.values, ~stems]).ravel()
-    return Ragged(both, 2 * words.hashes.offsets).distinct()
+    rolling, lengths = RollingHash(lower_cases().take(words.codes.values)), words.ends - words.starts
+    forms = [(words.hashes.values, lengths > 0)]
+    for letters in STEM_LETTERS:
+        stems = ~rolling.spans(words.starts, words.starts + np.minimum(lengths, letters))
+        forms.append((stems, lengths > letters))
+    terms, counts = _interleaved(forms, words.hashes.offsets).counted()
+    often = np.maximum(FREQUENT_SHARE * words.hashes.lengths, FREQUENT_COUNT)[terms.owners]
+    forms = [(terms.values, counts > 0), (mixed(terms.values), counts >= often)]
+    return _interleaved(forms, terms.offsets)
+
+
+def _interleaved(forms: list[tuple[np.ndarray, np.ndarray]], offsets: np.ndarray) -> Ragged:
+    """Rows in which each item gives those of its forms that are flagged."""
+    values, flags = (np.column_stack(columns).ravel() for columns in zip(*forms))
+    return Ragged(values, len(forms) * offsets).where(flags)
 
 
 def _known_terms(vocabulary: np.ndarray, texts: list[str]) -> Ragged:
