@@ -124,11 +124,19 @@ def test_tip_scores_do_not_see_the_scored_trips_tips(spark, data_dirs):
     ("earlier_tips", "chance"), [([], 0.5), ([1.0] * 8, 0.9), ([0.0] * 8, 0.1)]
 )
 def test_a_one_sided_history_gives_a_cautious_constant(spark, earlier_tips, chance):
-    rows = [*(trip(tip_amount=tip) for tip in earlier_tips), trip(datetime(2024, 3, 1))]
+    earlier = [trip(minutes=10 + n, tip_amount=tip) for n, tip in enumerate(earlier_tips)]
+    rows = [*earlier, trip(datetime(2024, 3, 1))]
     scored = tips.score_later_trips(frame(spark, rows), date(2024, 3, 1))
     assert scored.first().tip_probability == pytest.approx(chance)
 
 
+def test_a_common_kind_of_trip_keeps_its_true_tip_rate(spark):
+    alike = [trip(pickup_latitude=40 + n / 1e5, tip_amount=float(n % 10)) for n in range(10_000)]
+    rows = [*alike, trip(datetime(2024, 3, 6, 12))]
+    scored = tips.score_later_trips(frame(spark, rows), date(2024, 3, 1))
+    assert scored.first().tip_probability == pytest.approx(0.9, abs=0.01)
+
+
 def test_the_forecast_lists_every_hour_with_its_real_trips(spark, data_dir):
     trips = stored_rows(data_dir, "trips")
     pickups = [row[PICKUP] for row in trips if row[PICKUP] and row[DROPOFF]]
@@ -155,9 +163,17 @@ def test_outages_and_stray_dates_do_not_lower_the_forecast(spark):
     assert [row.forecast_trips for row in forecast] == pytest.approx(expected)
 
 
-def test_one_flooded_day_does_not_raise_the_forecast(spark):
+def test_the_forecast_follows_a_lasting_rise(spark):
+    days = [datetime(2024, 3, 24, 9) - timedelta(age) for age in range(20 * 7)]
+    rows = [trip(day) for age, day in enumerate(days) for _ in range(50 if age < 3 * 7 else 10)]
+    forecast = demand.forecast_hours(frame(spark, rows), date(2024, 3, 25)).collect()
+    assert [row.forecast_trips for row in forecast if row.forecast_trips] == [50] * 7
+
+
+@pytest.mark.parametrize("flood", [420, 2000])
+def test_one_flooded_day_does_not_raise_the_forecast(spark, flood):
     days = [datetime(2024, 3, day, 9) for day in range(4, 25)]
-    rows = [trip(day) for day in days for _ in range(40)] + [trip(datetime(2024, 3, 18, 3))] * 420
+    rows = [trip(day) for day in days for _ in range(40)] + [trip(datetime(2024, 3, 18, 3))] * flood
     forecast = demand.forecast_hours(frame(spark, rows), date(2024, 3, 25), days=1).collect()
     expected = [40 if hour == 9 else 0 for hour in range(24)]
     assert [row.forecast_trips for row in forecast] == pytest.approx(expected)

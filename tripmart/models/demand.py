@@ -11,20 +11,18 @@ from tripmart.functions.trips import is_timed, pickup_date, pickup_hour
 from tripmart.operators.reshape import summarise
 from tripmart.workspace import checkpointed
 
-# A day counts half as much as one this many days later.
-HALF_LIFE_DAYS = 35
-
-# A day whose trips lie outside these multiples of the usual number isn't demand. It is an outage,
-# a wrong clock or a flood of repeated records.
-REGULAR_RANGE = (0.25, 4)
+# A day counts half as much as one this many days later. A weekday's latest day then holds a quarter
+# of its weight and can't move a median alone, while its latest three days together can.
+HALF_LIFE_DAYS = 18
 
 
 def forecast_hours(trips: DataFrame, first_day: date, days: int = 7) -> DataFrame:
     """For each hour of ``days`` days, the actual trips and a forecast made from earlier days only.
 
-    An hour's forecast is its mean on the regular days with the same weekday, recent ones weighing
-    more. A weekday that the history lacks gets the hour's mean over all regular days. The trips
-    are scanned once; everything else works on one row per hour.
+    An hour's forecast is its median on all days with trips and the same weekday, recent ones
+    weighing more. So it follows a lasting change, but not an outage, a wrong clock or a flood of
+    records. A weekday that the history lacks gets the hour's mean over the others. The trips are
+    scanned once; everything else works on one row per hour.
     """
     counts = summarise(
         trips.where(is_timed()), pickup_date().alias("day"), pickup_hour(), trips=trip_count()
@@ -52,22 +50,16 @@ def forecast_hours(trips: DataFrame, first_day: date, days: int = 7) -> DataFram
 
 
 def _weekly_pattern(history: DataFrame) -> DataFrame:
-    """The weighted mean trips, ``on_weekday``, for each weekday and hour that had any."""
-    volume = F.col("volume")
-    # The volume of the median trip's day, which neither many stray days nor one flood can move.
-    usual = F.percentile(volume, 0.5, volume).over(Window.partitionBy())
-    same_weekday = Window.partitionBy("weekday")
-    age = F.datediff(F.max("day").over(same_weekday), "day")
-    day_shares = (
-        summarise(history, "day", "weekday", volume=F.sum("trips"))
-        .withColumn("is_regular", (volume / usual).between(*REGULAR_RANGE))
-        .where("is_regular")
-        .withColumn("weight", F.pow(0.5, age / HALF_LIFE_DAYS))
-        .select("day", (F.col("weight") / F.sum("weight").over(same_weekday)).alias("share"))
-    )
-    return summarise(
-        history.join(day_shares, "day"),
-        "weekday",
-        "pick_hour",
-        on_weekday=F.sum(F.col("trips") * F.col("share")),
+    """The weighted median of the trips, ``on_weekday``, for each hour of each weekday seen."""
+    age = F.datediff(F.max("day").over(Window.partitionBy("weekday")), "day")
+    days = history.select("day", "weekday").distinct()
+    hours = (
+        days.withColumn("weight", F.pow(0.5, age / HALF_LIFE_DAYS))
+        .withColumn("pick_hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+        .join(history, ["day", "weekday", "pick_hour"], "left")
+        .fillna(0, "trips")
     )
+    alike, weight = Window.partitionBy("weekday", "pick_hour"), F.sum("weight")
+    shares = hours.withColumn("share", weight.over(alike.orderBy("trips")) / weight.over(alike))
+    median = F.min(F.when(F.col("share") >= 0.5, F.col("trips"))).cast("double")
+    return summarise(shares, "weekday", "pick_hour", on_weekday=median)

@@ -11,20 +11,16 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.keys import fingerprint
 from tripmart.functions.labels import CREDIT_CARD
 from tripmart.functions.trips import duration_minutes
 from tripmart.models.bands import Bands, integers, look_up, magnitudes
-from tripmart.schema import PICKUP
+from tripmart.schema import PICKUP, TRIP_COLUMNS
 from tripmart.workspace import cached
 
 # The weights are drawn towards 0 about as strongly as by this many neutral trips each.
 PRIOR_TRIPS = 20
 
-# Alike trips together weigh at most this share of all, or so many trips if that is more. Only a
-# flood of copies gets there, and it would otherwise bend every weight towards its one trip.
-HEAVIEST_SHARE = 0.005
-HEAVIEST_TRIPS = 100
-
 
 def _features() -> dict[str, Bands]:
     """What is known before the passenger pays: neither the tip nor the total that includes it."""
@@ -63,12 +59,14 @@ def card_trips(trips: DataFrame) -> DataFrame:
 def fit_tips(examples: DataFrame) -> TipModel:
     """Learn from ``card_trips``.
 
+    Copies of a record are one trip, so that a meter stuck on one message can't bend the weights.
     Trips with the same bands are alike to the model, so they are counted first. The optimiser's
     many passes then read that table of counts, whose size doesn't grow with the trips.
     """
     features = _features()
     bands = [each.number().alias(name) for name, each in features.items()]
-    with cached(examples.groupBy("tipped", *bands).count()) as counts:
+    distinct = examples.select(fingerprint(TRIP_COLUMNS), "tipped", *bands).distinct()
+    with cached(distinct.groupBy("tipped", *features).count()) as counts:
         outcomes = dict(counts.groupBy("tipped").sum("count").collect())
         tipped, untipped = outcomes.get(True, 0), outcomes.get(False, 0)
         if not tipped or not untipped:
@@ -79,14 +77,13 @@ def fit_tips(examples: DataFrame) -> TipModel:
             for name, each in features.items()
             for band in range(each.size)
         )
-        heaviest = max(HEAVIEST_SHARE * (tipped + untipped), HEAVIEST_TRIPS)
         rows = counts.select(
             array_to_vector(F.expr(f"array({flags})")).alias("features"),
             F.col("tipped").cast("double").alias("label"),
-            F.least("count", F.lit(heaviest)).alias("weight"),
+            "count",
         )
         regression = LogisticRegression(
-            weightCol="weight",
+            weightCol="count",
             regParam=PRIOR_TRIPS / 4 / (tipped + untipped),
             standardization=False,
             tol=1e-4,
