@@ -23,11 +23,17 @@ def spark(tmp_path_factory):
     return session
 
 
+class DataFolders(dict):
+    """Looks for a sample folder only when asked, so tests on made-up data need no samples."""
+
+    def __missing__(self, name: str) -> str:
+        return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
     """The sample data folders and the made-up ones, by name."""
-    root = os.environ["TEST_DATA_DIR"]
-    folders = {name: f"{root}/{name}" for name in ("sf0.001", "sf0.01", "sf0.1")}
+    folders = DataFolders()
     for name, build in MADE_UP_FOLDERS.items():
         folders[name] = build(tmp_path_factory.mktemp(name))
     return folders

@@ -106,13 +106,30 @@ def values_of(row: Mapping, columns: Sequence[str] = TRIP_COLUMNS) -> tuple:
 
 def run_duckdb(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a statement over a data folder's tables."""
-    with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    with duckdb_over(data_dir) as connection:
         result = connection.sql(statement)
         return result.columns, result.fetchall()
 
 
+def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
+    connection = duckdb.connect()
+    for name in TABLES:
+        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    return connection
+
+
+def assert_same_table(actual: pa.Table, statement: str, data_dir: str) -> None:
+    """The columns and rows of a statement. Millions of rows are compared exactly, in Arrow."""
+    with duckdb_over(data_dir) as connection:
+        result = connection.sql(statement)
+        assert actual.column_names == result.columns
+        if actual.num_rows < 1_000_000:
+            assert_same_rows(zip(*actual.to_pydict().values()), result.fetchall())
+        else:
+            order = [(name, "ascending") for name in actual.column_names]
+            assert actual.sort_by(order) == pa.table(result).cast(actual.schema).sort_by(order)
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Equal rows in any order. Doubles may differ by floating-point noise, never by a cent."""
 

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.awkward import CHECKED_FOLDERS
-from tests.support import assert_same_rows, run_duckdb
+from tests.support import assert_same_table
 from tripmart.crosscheck import expected_sql
 from tripmart.queries import ready_made_queries
 from tripmart.sources import catalog
@@ -34,18 +34,14 @@ def runs(query, sessions):
     """The query's outcome on each folder. They run side by side, as so few rows fill no cores."""
 
     def run(data_dir: str):
-        result = query(sessions[data_dir], data_dir)
-        return result.columns, result.collect()
+        return query(sessions[data_dir], data_dir).toArrow()
 
     with ThreadPoolExecutor(len(sessions)) as pool:
         return {data_dir: pool.submit(run, data_dir) for data_dir in sessions}
 
 
 def test_query_matches_its_statement(query, runs, data_dir):
-    expected_columns, expected_rows = run_duckdb(expected_sql(query), data_dir)
-    columns, rows = runs[data_dir].result()
-    assert columns == expected_columns
-    assert_same_rows(rows, expected_rows)
+    assert_same_table(runs[data_dir].result(), expected_sql(query), data_dir)
 
 
 def test_the_sessions_keep_the_zone_with_daylight_saving(sessions):

@@ -2,13 +2,14 @@
 
 import json
 import random
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOON, frame, trip
+from tests.support import NOON, assert_same_rows, frame, trip
 from tripmart.etl.star import DIMENSIONS, FACT_TABLE, build_fact
-from tripmart.quality import checks, drift, integrity
+from tripmart.quality import checks, deliveries, drift, integrity, profiles, rules
 from tripmart.quality.quarantine import quarantine
 from tripmart.quality.report import QualityFailure, assess
 from tripmart.schema import TRIP_FEED
@@ -137,3 +138,45 @@ def test_a_wrong_unit_and_lost_amounts_drift_but_a_tiny_delivery_does_not(spark)
     found = drift.delivery_drift(frame(spark, records(3000)), frame(spark, feed, TRIP_FEED))
     drifted = found.where("has_drifted").select("vendorid", "measure").collect()
     assert sorted(map(tuple, drifted)) == [(2, "trip_distance"), (3, "total_amount")]
+
+
+def test_gaps_reach_to_the_ends_of_the_period_and_a_reset_clock_is_no_gap(spark):
+    days = {1: [*range(1, 5), *range(7, 31)], 2: range(3, 11)}
+    rows = [trip(datetime(2024, 1, day), vendorid=v) for v in days for day in days[v]]
+    trips = frame(spark, [*rows, *[trip(datetime(2001, 1, 1))] * 99])
+    reset = (1, "stray_date", date(2001, 1, 1), date(2001, 1, 1), 1, 99, None, None)
+    assert_same_rows(
+        deliveries.calendar_gaps(trips),
+        [
+            reset,
+            (1, "gap", date(2024, 1, 5), date(2024, 1, 6), 2, 0, 1, 1),
+            (2, "gap", date(2024, 1, 1), date(2024, 1, 2), 2, 0, None, 1),
+            (2, "gap", date(2024, 1, 11), date(2024, 1, 30), 20, 0, 1, None),
+        ],
+    )
+    through_february = deliveries.calendar_gaps(trips, (date(2024, 1, 1), date(2024, 2, 29)))
+    assert sorted(row.days for row in through_february.collect()) == [1, 2, 2, 30, 50]
+
+
+def test_lateness_of_five_records(spark):
+    dropoff = NOON + timedelta(minutes=10)
+    rows = [trip(arrived_at=dropoff + timedelta(minutes=late)) for late in (-5, 0, 10, 60, 160)]
+    found = deliveries.lateness(frame(spark, rows, TRIP_FEED))
+    assert_same_rows(found, [(1, 5, 1, 20.0, 10.0, 140.0, 156.0, 160.0)])
+
+
+def test_each_contradiction_is_counted_under_its_rule(spark):
+    faults = [
+        {"total_amount": 13.31},
+        {"minutes": 0},
+        {"minutes": 721},
+        {"trip_distance": 17.0},
+        {"payment_type": 2},
+        {"ratecodeid": 99},
+        {"payment_type": 0, "store_and_fwd_flag": "y"},
+    ]
+    sound = [{}, {"minutes": 720}, {"trip_distance": 16.0, "extra": None}]
+    trips = frame(spark, [trip(**changes) for changes in faults + sound])
+    expected = [(name, 10, 1, 90.0) for name in rules.CONSISTENCY_RULES]
+    found = profiles.rule_violations(trips, rules.CONSISTENCY_RULES)
+    assert_same_rows(found, [*expected, ("any_violation", 10, 7, 30.0)])

@@ -69,6 +69,25 @@ def test_the_peak_load_counts_overnight_trips_but_not_one_that_just_ended(spark)
     assert_same_rows(demand.daily_peak_load(trips), expected)
 
 
+def test_a_day_s_peak_may_be_at_midnight_and_of_carried_over_trips_alone(spark):
+    midnights = [NOON + timedelta(days, hours=12) for days in range(4)]
+    late = midnights[0] - timedelta(minutes=10)
+    long_trip = trip(midnights[0] + timedelta(hours=9), minutes=(3 * 24 - 9) * 60)
+    trips = frame(spark, [*[trip(late, 30)] * 5, trip(late, 10), long_trip])
+    expected = zip([late, *midnights], [6, 5, 1, 1])
+    assert_same_rows(demand.daily_peak_load(trips), [(at.date(), n, at) for at, n in expected])
+
+
+def test_distance_buckets_include_their_upper_edge(spark):
+    rides = [(0.0, 5.0), (1.0, 6.0), (0.5, 6.0), (200.0, 100.0), (None, 9.0)]
+    trips = frame(spark, [trip(trip_distance=miles, total_amount=x) for miles, x in rides])
+    assert list(map(tuple, revenue.by_distance(trips).collect())) == [
+        (None, 0.0, 1, 5.0, 5.0, None, 25.0),
+        (0.0, 1.0, 2, 12.0, 6.0, 8.0, 50.0),
+        (100.0, None, 1, 100.0, 100.0, 0.5, 25.0),
+    ]
+
+
 def test_revenue_per_mile_in_both_forms(spark):
     rides = [(1.0, 10.0), (9.0, 18.0), (0.0, 12.0), (10.0, None), (None, 99.0)]
     trips = frame(spark, [trip(trip_distance=miles, total_amount=x) for miles, x in rides])

@@ -11,6 +11,7 @@ from tripmart.operators.numbering import with_running_total
 from tripmart.operators.quantiles import quantile, ranked_values
 from tripmart.operators.reshape import metric_rows, summarise
 from tripmart.schema import DROPOFF, PICKUP
+from tripmart.workspace import materialized
 
 
 def by_hour_of_day(trips: DataFrame) -> DataFrame:
@@ -79,22 +80,24 @@ def durations(trips: DataFrame) -> DataFrame:
 
 
 def daily_peak_load(trips: DataFrame) -> DataFrame:
-    """Per date, the most trips under way at any of its pickups: the fleet that the day needed.
+    """Per date on which any trip is under way, the most at once: the fleet that the day needed.
 
     Each pickup adds one and each dropoff takes one away, so a running total over the moments gives
-    the load without comparing trips with each other. Trips that don't last are left out.
+    the load without comparing trips with each other. Every midnight is a moment too, at which a day
+    takes over the trips of the day before. Trips that don't last are left out.
     """
     ends = f"stack(2, {PICKUP}, 1, {DROPOFF}, -1) AS (time, step)"
-    moments = summarise(
-        trips.where(F.col(DROPOFF) > F.col(PICKUP)).selectExpr(ends),
-        "time",
-        change=F.sum("step"),
-        has_pickup=F.max("step") > 0,
-    )
-    running = with_running_total(moments, ["time"], F.col("change")).where("has_pickup")
+    steps = trips.where(F.col(DROPOFF) > F.col(PICKUP)).selectExpr(ends)
+    moments = materialized(summarise(steps, "time", change=F.sum("step")))
+    day = F.unix_date(F.to_date("time"))
+    days = moments.agg(F.sequence(F.min(day), F.max(day)).alias("all")).select(F.explode("all"))
+    midnights = days.select(F.date_from_unix_date("col").cast("timestamp_ntz"), F.lit(0))
+    # A midnight comes after the trips that start or end right at it.
+    order = ["time", F.col("change") == 0]
+    running = with_running_total(moments.union(midnights), order, F.col("change"))
     load = F.col("weight_before") + F.col("change")
     return summarise(
-        running,
+        running.where(load > 0),
         F.to_date("time").alias("trip_date"),
         peak_trips=F.max(load),
         first_reached_at=F.min_by("time", F.struct(-load, "time")),

@@ -1,17 +1,25 @@
 """How well the vendors deliver: bad days, missing days and late records."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions import decimals
-from tripmart.functions.clock import seconds_between_sql
+from tripmart.functions.clock import day_number, seconds_between_sql
 from tripmart.functions.measures import trip_count
 from tripmart.functions.trips import pickup_date
 from tripmart.operators.quantiles import quantile, ranked_values
 from tripmart.operators.reshape import summarise
-from tripmart.operators.trends import Timeline
 from tripmart.quality import rules
 from tripmart.schema import DROPOFF, PICKUP
+from tripmart.workspace import checkpointed
+
+GAP = "gap"
+STRAY_DATE = "stray_date"
+
+# Dates with trips belong to one delivery period unless more than so many days lie between them.
+LONGEST_BREAK_DAYS = 366
 
 
 def delivery_grades(feed: DataFrame) -> DataFrame:
@@ -36,23 +44,54 @@ def delivery_grades(feed: DataFrame) -> DataFrame:
     )
 
 
-def calendar_gaps(trips: DataFrame) -> DataFrame:
-    """Each run of dates on which a vendor has no trips, between two dates on which it has.
+def calendar_gaps(trips: DataFrame, period: tuple[date, date] | None = None) -> DataFrame:
+    """Each vendor's runs of dates without trips in the delivery period, and its dates outside it.
 
-    The trips on both sides tell a lost delivery from a quiet vendor or a wrong clock.
+    The ``finding`` is a ``GAP`` or a ``STRAY_DATE``, which hints at a wrong clock. A gap's trips on
+    both sides tell a lost delivery from a quiet vendor; they are null at an end of the period. By
+    default the period is the one in which most dates have trips.
     """
-    daily = summarise(
-        trips.dropna(subset=PICKUP), "vendorid", pickup_date().alias("day"), trips=trip_count()
-    )
-    days = Timeline("day", by=["vendorid"])
-    return daily.select(
+    dated, day = trips.dropna(subset=PICKUP), F.unix_date(pickup_date()).alias("day")
+    daily = checkpointed(summarise(dated, "vendorid", day, trips=trip_count()))
+    first, last = map(day_number, period) if period else _delivery_period(daily)
+    is_inside = F.col("day").between(first, last)
+
+    fences = F.explode(F.lit([first - 1, last + 1])).alias("day")
+    fenced = daily.select("vendorid").distinct().select("vendorid", fences)
+    days = Window.partitionBy("vendorid").orderBy("day")
+    gaps = daily.where(is_inside).unionByName(fenced, allowMissingColumns=True).select(
         "vendorid",
-        (days.earlier("day") + 1).alias("first_missing_date"),
-        (F.col("day") - 1).alias("last_missing_date"),
-        (F.datediff("day", days.earlier("day")) - 1).alias("missing_days"),
-        days.earlier("trips").alias("trips_before"),
+        F.lit(GAP).alias("finding"),
+        (F.lag("day").over(days) + 1).alias("first"),
+        (F.col("day") - 1).alias("last"),
+        F.lit(0).cast("long").alias("trips"),
+        F.lag("trips").over(days).alias("trips_before"),
         F.col("trips").alias("trips_after"),
-    ).where("missing_days > 0")
+    )
+    strays = daily.where(~is_inside).selectExpr(
+        "vendorid", f"'{STRAY_DATE}' AS finding", "day AS first", "day AS last", "trips"
+    )
+    return gaps.where("first <= last").unionByName(strays, allowMissingColumns=True).selectExpr(
+        "vendorid",
+        "finding",
+        "date_from_unix_date(first) AS first_date",
+        "date_from_unix_date(last) AS last_date",
+        "last - first + 1 AS days",
+        "trips",
+        "trips_before",
+        "trips_after",
+    )
+
+
+def _delivery_period(daily: DataFrame) -> tuple[int, int]:
+    """The first and last day number of the period with most dates, the latest among equals."""
+    in_order = Window.orderBy("day")
+    is_break = F.col("day") - F.lag("day").over(in_order) > LONGEST_BREAK_DAYS
+    days = daily.select("day").distinct().withColumn("is_break", is_break)
+    periods = days.withColumn("period", F.count_if("is_break").over(in_order))
+    spans = summarise(periods, "period", dates=F.count("*"), first=F.min("day"), last=F.max("day"))
+    longest = spans.orderBy(F.desc("dates"), F.desc("period")).first()
+    return (longest["first"], longest["last"]) if longest else (0, 0)
 
 
 def lateness(feed: DataFrame) -> DataFrame:
