@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
-from tripmart.operators import skew
+from tripmart.operators import skew, thinning
 from tripmart.operators.dedup import latest_versions, unseen
 from tripmart.operators.numbering import with_row_number
 from tripmart.operators.outliers import sigma_fences, trim_repeatedly
@@ -200,3 +200,14 @@ def test_a_correlation_with_a_constant_is_null(spark):
 def test_histogram_edges(spark, values, counts):
     bins = histogram(column_of(spark, values), "x", bins=4).orderBy("bin")
     assert [row["count"] for row in bins.collect()] == counts
+
+
+@pytest.mark.parametrize(("words", "most"), [(1 << 21, 1010), (1, 100_000)])
+def test_a_key_filter_misses_no_row_however_full_it_is(spark, monkeypatch, words, most):
+    monkeypatch.setattr(thinning, "FILTER_WORDS", words)
+    monkeypatch.setattr(thinning, "BROADCAST_KEYS", 0)
+    rows, wanted = spark.range(100_000), spark.range(0, 100_000, 100)
+    possible, rest = thinning.split_by_keys(rows, ["id"], wanted.select(thinning.key_hash(["id"])))
+    assert rest.where("id % 100 = 0").isEmpty()
+    assert 100_000 - rest.count() == possible.count() <= most
+    assert thinning.without_keys(rows, "id", wanted).count() == 99_000

@@ -4,11 +4,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from tripmart.operators.dedup import latest_versions
+from tripmart.operators.thinning import key_hash, split_by_keys, without_keys
 from tripmart.schema import CORRECTION_ORDER, PICKUP, TRIP_CORRECTIONS, TRIPS
 from tripmart.sources.dated import rows_per_date
+from tripmart.sources.tables import append_rows, read_folders
 from tripmart.sources.versioned import VersionedTable
 from tripmart.workspace import cached
 
@@ -28,9 +30,16 @@ STORED_TRIPS = StructType(
     ]
 )
 
+# A new row of the table, with the date under which its trip was stored before.
+CHANGES = StructType([*STORED_TRIPS, StructField("former_date", DateType())])
+
 
 class CorrectableTrips:
-    """Trips stored by pickup date. A batch of corrections rewrites only the dates it touches."""
+    """Trips stored by pickup date, and beside them a small table of corrected rows.
+
+    A batch only appends to the small table, and readers lay that over the large one. ``compact``
+    folds it in once it has grown.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = VersionedTable(spark, path, STORED_TRIPS, ["trip_id"], f"to_date({PICKUP})")
@@ -42,35 +51,51 @@ class CorrectableTrips:
 
     def read(self) -> DataFrame:
         """Every trip's current values, its ``row_state`` and the correction it stems from."""
-        return self.table.read()
+        return self._overlaid(self.table.read(), self._pending())
 
     def apply(self, corrections: DataFrame) -> None:
-        """Update and insert the restated trips, all at once or not at all.
+        """Update and insert the restated trips. After a stop, apply the batch again.
 
         A correction counts only if it is later than the one a trip already carries, so batches may
         come in any order and more than once.
         """
-        with cached(self._changes(corrections)) as changes:
-            touched = F.explode(F.array(self.table.period, "former_date"))
-            dates = list(rows_per_date(changes, touched))
-            if dates:
-                kept = self.table.read(dates).join(changes, "trip_id", "left_anti")
-                self.table.replace(kept.unionByName(changes.drop("former_date")), dates)
-        log.info("applied corrections to %d pickup dates", len(dates))
-
-    def _changes(self, corrections: DataFrame) -> DataFrame:
-        """The new rows that the batch brings about, each with the date it is stored under now."""
-        winners = latest_versions(corrections, "trip_id", CORRECTION_ORDER)
+        with (
+            cached(latest_versions(corrections, "trip_id", CORRECTION_ORDER)) as winners,
+            cached(self._changes(winners)) as changes,
+        ):
+            if count := changes.count():
+                append_rows(changes, self.table.pending_folder().path)
+        log.info("corrected %d trips", count)
+
+    def compact(self) -> None:
+        """Fold the corrected rows in by rewriting their dates, all at once or not at all."""
+        pending = self._pending()
+        dates = list(rows_per_date(pending, F.explode(F.array(self.table.period, "former_date"))))
+        if dates:
+            self.table.replace(self._overlaid(self.table.read(dates), pending), dates)
+        log.info("folded corrections into %d pickup dates", len(dates))
+
+    def _pending(self) -> DataFrame:
+        folder = self.table.pending_folder()
+        return read_folders(folder.spark, [folder.path] if folder.exists() else [], CHANGES)
+
+    def _overlaid(self, stored: DataFrame, pending: DataFrame) -> DataFrame:
+        latest = latest_versions(pending.drop("former_date"), "trip_id", CORRECTION_ORDER)
+        return without_keys(stored, "trip_id", pending).unionByName(latest)
+
+    def _changes(self, winners: DataFrame) -> DataFrame:
+        """The rows that a batch's winning corrections bring about."""
         version = F.struct(*CORRECTION_ORDER)
-        current = self.table.read().select(
+        every_row = self.table.read().unionByName(self._pending().drop("former_date"))
+        named, _ = split_by_keys(every_row, ["trip_id"], winners.select(key_hash(["trip_id"])))
+        former = named.select(
             "trip_id",
             F.col("row_state").alias("former_state"),
             version.alias("former_version"),
             self.table.period.alias("stored_date"),
         )
-        # The semi-join can broadcast a small batch, which the outer join could not.
-        restated = current.join(winners, "trip_id", "left_semi")
-        compared = winners.join(restated, "trip_id", "left")
+        current = latest_versions(former, "trip_id", ["former_version"])
+        compared = winners.join(current, "trip_id", "left")
 
         is_new = F.col("former_state").isNull()
         state = F.when(is_new | (F.col("former_state") == INSERTED), INSERTED).otherwise(UPDATED)
@@ -78,5 +103,5 @@ class CorrectableTrips:
         return (
             compared.where(is_new | (version > F.col("former_version")))
             .withColumns({"row_state": state, "former_date": former_date})
-            .select(*STORED_TRIPS.names, "former_date")
+            .select(CHANGES.names)
         )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.numbering import with_running_total
+from tripmart.operators.thinning import key_hash, split_by_keys
 from tripmart.schema import CORRECTION_ORDER, TRIP_COLUMNS
 from tripmart.workspace import materialized
 
@@ -16,18 +17,24 @@ def versions(trips: DataFrame, corrections: DataFrame) -> DataFrame:
     """Each trip as version 0 and its corrections from 1 on, with ``valid_from`` and ``valid_to``.
 
     A null time leaves that end open. A window per trip would sort all versions of a much-restated
-    trip in one task, so they are numbered across tasks and find their successors by number.
+    trip in one task, so their keys are numbered across tasks and find their successors by number.
+    Trips without corrections pass through unshuffled.
     """
-    ranked = with_running_total(corrections.distinct(), CORRECTION_ORDER, F.lit(1), ["trip_id"])
-    restated = materialized(ranked.withColumn("version_no", F.col("weight_before") + 1))
-    successors = restated.selectExpr(
+    keys = corrections.select("trip_id", *CORRECTION_ORDER).distinct()
+    ranked = with_running_total(keys, CORRECTION_ORDER, F.lit(1), ["trip_id"])
+    numbered = materialized(ranked.selectExpr(*keys.columns, "weight_before + 1 AS version_no"))
+    ends = numbered.selectExpr(
         "trip_id", "version_no - 1 AS version_no", "corrected_at AS valid_to"
     )
+
+    values = corrections.select("correction_id", *TRIP_COLUMNS).dropDuplicates(["correction_id"])
+    restated = numbered.join(ends, VERSION_KEY, "left").join(values, "correction_id")
+    originals, key = trips.withColumn("version_no", F.lit(0)), ["trip_id"]
+    corrected, untouched = split_by_keys(originals, key, numbered.select(key_hash(key)))
     return (
-        trips.withColumn("version_no", F.lit(0))
-        .unionByName(restated, allowMissingColumns=True)
-        .join(successors, VERSION_KEY, "left")
-        .withColumnRenamed("corrected_at", "valid_from")
+        restated.withColumnRenamed("corrected_at", "valid_from")
+        .unionByName(corrected.join(ends, VERSION_KEY, "left"), allowMissingColumns=True)
+        .unionByName(untouched, allowMissingColumns=True)
         .select(*VERSION_KEY, "correction_id", "valid_from", "valid_to", *TRIP_COLUMNS)
     )
 

@@ -10,6 +10,7 @@ from tripmart.functions.measures import dispute_count, dispute_rate, trip_count
 from tripmart.functions.trips import is_timed, pickup_date
 from tripmart.operators.dedup import latest_versions
 from tripmart.operators.reshape import summarise
+from tripmart.operators.thinning import key_hash, split_by_keys
 from tripmart.schema import CORRECTION_ORDER, DROPOFF, PICKUP, RIDE
 
 
@@ -74,11 +75,14 @@ def daily_refunds(trips: DataFrame) -> DataFrame:
     """Per pickup date, the refunds and how many of them reverse no charge that we have.
 
     A refund is a record with a negative total. It reverses one charge of the same ride and amount.
-    Both are only counted per ride and amount, so repeated records are never paired up.
+    Both are only counted per ride and amount, so repeated records are never paired up. Refunds
+    are few, and the charges of other rides are left out before the shuffle.
     """
     amount = F.col("total_amount")
+    records = trips.dropna(subset=PICKUP).where(amount != 0)
+    of_refunded, _ = split_by_keys(records, RIDE, records.where(amount < 0).select(key_hash(RIDE)))
     balances = summarise(
-        trips.dropna(subset=PICKUP).where(amount != 0),
+        of_refunded,
         *RIDE,
         F.abs(amount).alias("amount"),
         refunds=F.count_if(amount < 0),

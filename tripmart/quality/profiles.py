@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tripmart.functions import decimals
 from tripmart.functions.measures import mean_fare, revenue, revenue_cents, trip_count
 from tripmart.operators.reshape import metric_rows, summarise
+from tripmart.operators.thinning import key_hash, split_by_keys
 from tripmart.quality import rules
 from tripmart.schema import RIDE, TRIP_COLUMNS
 from tripmart.sources import raw_csv
@@ -77,10 +78,14 @@ def type_violations(lines: DataFrame) -> DataFrame:
 def duplicate_rides(trips: DataFrame) -> DataFrame:
     """The rides recorded more than once: their records, differing versions and net amount.
 
-    Plain copies are merged first, then versions, so neither step gathers a ride's rows in one task.
+    Only a hash of each ride is shuffled to find the repeated ones. Of those, plain copies are
+    merged first and then versions, so no step gathers a ride's rows in one task.
     """
+    rides = trips.dropna(subset=RIDE)
+    counts = rides.groupBy(key_hash(RIDE)).count()
+    repeated, _ = split_by_keys(rides, RIDE, counts.where("count > 1"))
     versions = summarise(
-        trips.dropna(subset=RIDE),
+        repeated,
         *TRIP_COLUMNS,
         records=trip_count(),
         first_trip_id=F.min("trip_id"),

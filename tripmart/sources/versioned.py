@@ -23,6 +23,7 @@ from tripmart.workspace import cached
 PERIOD = "period"
 DATA_FOLDER = "data"
 MANIFEST_FOLDER = "manifests"
+PENDING_FOLDER = "pending"
 
 
 class VersionedTable:
@@ -42,9 +43,14 @@ class VersionedTable:
         self.key = key
         self.period = F.expr(period)
 
+    def pending_folder(self) -> Location:
+        """A place for changes that wait to be worked in. Each version of the table has its own."""
+        number, _ = newest_manifest(self.root / MANIFEST_FOLDER)
+        return self.root / f"{PENDING_FOLDER}/{number:012d}"
+
     def read(self, periods: Iterable[date | None] | None = None) -> DataFrame:
         """The current rows, or only those of some periods. A table never written is empty."""
-        homes = _newest_manifest(self.root)[1]
+        homes = newest_manifest(self.root / MANIFEST_FOLDER)[1]
         wanted = homes.keys() if periods is None else homes.keys() & _folder_names(periods)
         data = f"{self.root.path}/{DATA_FOLDER}"
         folders = [f"{data}/{homes[name]}/{name}" for name in sorted(wanted)]
@@ -64,7 +70,7 @@ class VersionedTable:
     def _publish(
         self, rows: DataFrame, sizes: DateSizes, periods: Iterable[date | None] | None
     ) -> None:
-        number, homes = _newest_manifest(self.root)
+        number, homes = newest_manifest(self.root / MANIFEST_FOLDER)
         version = uuid.uuid4().hex
         folder = self.root / f"{DATA_FOLDER}/{version}"
         dated = rows.select(*self.schema.names, self.period.alias(PERIOD))
@@ -85,7 +91,7 @@ def expired_paths(spark: SparkSession, path: str) -> list[str]:
     Ask between writes: a change that is still being written would be listed too.
     """
     root = Location(spark, path)
-    number, homes = _newest_manifest(root)
+    number, homes = newest_manifest(root / MANIFEST_FOLDER)
     if not number:
         raise ValueError(f"no versioned table at {path}")
     data, manifests = root / DATA_FOLDER, root / MANIFEST_FOLDER
@@ -95,12 +101,13 @@ def expired_paths(spark: SparkSession, path: str) -> list[str]:
         for name in (data / version).folders()
         if homes.get(name) != version
     ]
+    pending = root / PENDING_FOLDER
+    old_folders += [f"{pending.path}/{name}" for name in pending.folders() if int(name) != number]
     return [*old_folders, *(f"{manifests.path}/{name}" for name in manifests.files()[:-1])]
 
 
-def _newest_manifest(root: Location) -> tuple[int, dict[str, str]]:
-    """Its number, 0 if there is none, and the version that holds each period's folder."""
-    manifests = root / MANIFEST_FOLDER
+def newest_manifest(manifests: Location) -> tuple[int, dict[str, str]]:
+    """The number of the last manifest in a folder, 0 if there is none, and what it says."""
     newest = manifests.last_match("*.json")
     if newest is None:
         return 0, {}
