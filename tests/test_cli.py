@@ -36,13 +36,17 @@ def test_a_days_work_step_by_step(spark, run, tmp_path, database):
         "quality @mart @reports",
         "by-date @trips @compact",
         "dashboard @compact @dashboard",
-        f"publish @mart --database {database} --kpis-from @compact",
+        f"publish @mart --database {database}",
         f"sql @mart @results --database {database} --script @own.sql",
     ):
         assert run(line) == 0, line
     assert next(tmp_path.glob("results/own/01_size/*.csv")).read_text().split() == ["n", "4"]
     assert spark.read.parquet(str(tmp_path / "dashboard")).first().trips == 3
-    assert spark.table(f"{database}.vw_daily_kpis").first().total_trips == 3
+    assert spark.table(f"{database}.vw_daily_kpis").agg({"total_trips": "sum"}).first()[0] == 4
+    assert spark.read.parquet(str(tmp_path / "mart/dashboard")).count() == 2
+
+    assert run(f"archive @mart @old --database {database} --as-of 2024-01-12 --keep-days 1") == 0
+    assert spark.table(f"{database}.tbl_analytics").count() == 1
 
 
 def test_an_extracted_table_serves_the_queries_and_the_charts(run, tmp_path, capsys):
@@ -68,12 +72,16 @@ def test_failures_give_exit_code_one(run, tmp_path, database):
     assert run("integrity @nowhere") == 1
 
 
-def test_stored_tables_and_streams(spark, run, tmp_path, data_dirs, capsys):
+def test_stored_tables_and_streams(spark, run, tmp_path, data_dirs, database, capsys):
     trips, feed, corrections = (
         table_path(data_dirs["single"], name) for name in ("trips", "trip_feed", "trip_corrections")
     )
-    assert run(f"correct {corrections} @corrected --start-from {trips} --mart @mart") == 0
-    assert spark.read.parquet(f"{tmp_path}/mart/fact_table").first().tip_amount == 3
+    assert run(f"transform {trips} @mart") == 0
+    assert run(f"update @mart --database {database} --records {feed}") == 0
+    options = f"--start-from {trips} --compact --mart @mart --database {database}"
+    assert run(f"correct {corrections} @corrected {options}") == 0
+    facts = spark.table(f"{database}.fact_table").collect()
+    assert sorted(row.tip_amount for row in facts) == [2, 3]
     assert run("expired @corrected") == 0
     assert "period=2024-01-10" in capsys.readouterr().out
     assert CorrectableTrips(spark, f"{tmp_path}/corrected").read().first().tip_amount == 3

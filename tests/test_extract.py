@@ -83,7 +83,7 @@ def test_files_in_another_layout_are_read_by_header(spark, tmp_path):
     (tmp_path / "raw.csv").write_text("\n".join(lines))
     paths = [str(tmp_path / name) for name in ("raw.csv", "out", "rejects")]
 
-    assert extract(spark, *paths, by_header=True) == ExtractSummary(0, 4, 3, new_trips=2)
+    assert extract(spark, *paths, lenient=True) == ExtractSummary(1, 4, 3, new_trips=2)
     stored = read_extracted(spark, paths[1]).collect()
     assert set(map(values_of, stored)) == {values_of(trip()), values_of(trip(extra=None))}
     faults = [("bad_value", "extra"), ("bad_value", "vendorid"), *[("field_count", None)] * 2]
@@ -102,8 +102,25 @@ def test_a_file_with_swapped_columns_does_not_pass_unnoticed(spark, tmp_path, ca
     (tmp_path / "raw/swapped.csv").write_text(f"{swapped}\n{csv_line()}\n")
     extract(spark, str(tmp_path / "raw"), str(tmp_path / "out"))
     assert "headers differ" in caplog.text
-    with pytest.raises(Exception, match="header does not conform"):
-        extract(spark, str(tmp_path / "raw"), str(tmp_path / "out"), by_header=True)
+
+
+def test_each_file_of_a_folder_is_read_by_its_own_header(spark, tmp_path, caplog):
+    write_csv(tmp_path / "raw/usual.csv", [csv_line(), csv_line(extra="1e1")])
+    backwards = [",".join(reversed(line.split(","))) for line in (HEADER.upper(), csv_line())]
+    files = {
+        "backwards.csv": backwards * 2,
+        "few.csv": ['\ufeffNote, "Extra" ,store_and_fwd_flag', '"a, b",7,"x,""y"""', "", "c,8"],
+        "bare.csv": [csv_line(extra=9)],
+    }
+    for name, lines in files.items():
+        (tmp_path / "raw" / name).write_text("\n".join(lines), encoding="utf-8")
+    summary = extract(spark, str(tmp_path / "raw"), str(tmp_path / "out"), by_header=True)
+    assert summary == ExtractSummary(skipped_lines=5, rejected_lines=2, valid_lines=5, new_trips=3)
+    few = dict.fromkeys(TRIP_RECORD.names) | {"extra": 7.0, "store_and_fwd_flag": 'x,"y"'}
+    stored = read_extracted(spark, str(tmp_path / "out")).collect()
+    assert set(map(values_of, stored)) == set(map(values_of, (trip(), trip(extra=9.0), few)))
+    (warning,) = [line for line in caplog.messages if "unknown columns" in line]
+    assert "few.csv" in warning and "['note']" in warning and "'vendorid'" in warning
 
 
 def test_a_rerun_replaces_the_table_even_with_no_trips(spark, tmp_path):

@@ -7,7 +7,16 @@ from itertools import permutations
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import NOON, assert_same_rows, csv_line, file_states, frame, trip, write_csv
+from tests.support import (
+    HEADER,
+    NOON,
+    assert_same_rows,
+    csv_line,
+    file_states,
+    frame,
+    trip,
+    write_csv,
+)
 from tripmart.etl.extract import extract, read_extracted
 from tripmart.etl.star import FACT_TABLE, star_in_folder
 from tripmart.etl.transform import transform
@@ -66,6 +75,21 @@ def test_ingest_continues_a_table_that_the_batch_extract_wrote(spark, ingest, tm
     assert [row.extra for row in ingest()[1]] == [1, 2]
 
 
+@pytest.mark.parametrize(("by_header", "latitude"), [(True, 40.75), (False, -73.98)])
+def test_ingest_reads_by_header_or_reports_a_foreign_one(
+    spark, tmp_path, caplog, by_header, latitude
+):
+    header = HEADER.replace("pickup_longitude,pickup_latitude", "pickup_latitude,pickup_longitude")
+    line = csv_line(pickup_longitude=40.75, pickup_latitude=-73.98)
+    write_csv(tmp_path / "landing/usual.csv", [csv_line(pickup_latitude=41.0)])
+    (tmp_path / "landing/swapped.csv").write_text(f"{header}\n{line}\n")
+    paths = [str(tmp_path / name) for name in ("landing", "table", "checkpoint")]
+    file_ingest.ingest_new_files(spark, *paths, by_header=by_header)
+    stored = read_extracted(spark, paths[1]).select("pickup_latitude")
+    assert_same_rows(stored, [(41.0,), (latitude,)])
+    assert ("headers differ" in caplog.text) != by_header
+
+
 def test_ingest_completes_a_half_stored_batch(ingest, tmp_path, monkeypatch):
     write_csv(tmp_path / "landing/week.csv", [csv_line(extra=n) for n in range(4)])
     with monkeypatch.context() as patch:
@@ -125,6 +149,18 @@ def test_a_merge_only_adds_and_a_repeat_adds_nothing(spark, mart):
     assert_merged(spark, mart)
 
 
+def test_a_merge_after_a_rebuild_loses_no_trip(spark, tmp_path):
+    extracted, mart = str(tmp_path / "extracted"), str(tmp_path / "mart")
+    others = frame(spark, [trip(extra=-1.0 - n) for n in range(1000)], TRIP_FEED)
+    for size in (1000, 30_000):
+        raw = write_csv(tmp_path / "raw.csv", [csv_line(extra=n) for n in range(size)])
+        extract(spark, raw, extracted)
+        transform(spark, extracted, mart)
+        star_merge.merge_into_star(others, mart)
+    ids = star_in_folder(spark, mart)(FACT_TABLE).select("trip_id")
+    assert ids.count() == ids.distinct().count() == 31_000
+
+
 def test_a_merge_links_null_keys_if_the_star_does(spark, mart, tmp_path):
     transform(spark, str(tmp_path / "extracted"), mart, [FACT_TABLE], link_nulls=True)
     star_merge.merge_into_star(arrivals(spark), mart)
@@ -182,6 +218,8 @@ def test_the_latest_correction_wins_in_any_order(spark, tmp_path, order):
     table.store(frame(spark, [trip(NOON - timedelta(9)), trip()]))
     for batch in order:
         table.apply(frame(spark, BATCHES[batch], TRIP_CORRECTIONS))
+        if batch == 1:
+            table.compact()
     assert_same_rows(
         table.read().select("trip_id", PICKUP, "row_state", "correction_id"),
         [(0, NEXT_DAY, "updated", 2), (1, NOON, "unchanged", None), (7, NOON, "inserted", 4)],
@@ -201,20 +239,30 @@ def test_the_history_gives_the_trips_as_they_stood_at_any_time(spark):
         assert_same_rows(trips.select("trip_id", PICKUP), expected)
 
 
-def test_a_stopped_or_repeated_batch_of_corrections_changes_nothing(spark, tmp_path, monkeypatch):
+def test_corrections_rewrite_nothing_and_a_repeated_batch_adds_nothing(spark, tmp_path):
+    table = CorrectableTrips(spark, str(tmp_path))
+    table.store(frame(spark, [trip(), trip(NEXT_DAY)]))
+    batch, stored = frame(spark, BATCHES[0], TRIP_CORRECTIONS), file_states(tmp_path)
+    table.apply(batch)
+    applied = file_states(tmp_path)
+    table.apply(batch)
+    assert file_states(tmp_path) == applied and file_states(tmp_path / "data") == stored
+
+
+def test_compacting_changes_no_row_even_if_it_is_stopped(spark, tmp_path, monkeypatch):
     table = CorrectableTrips(spark, str(tmp_path))
     table.store(frame(spark, [trip(), trip(NEXT_DAY)]))
-    batch, original = frame(spark, BATCHES[0], TRIP_CORRECTIONS), table.read().collect()
+    table.apply(frame(spark, BATCHES[1], TRIP_CORRECTIONS))
+    corrected = table.read().collect()
     with monkeypatch.context() as patch:
         patch.setattr(Location, "publish_text", stop)
         with pytest.raises(OSError, match="stopped"):
-            table.apply(batch)
-    assert_same_rows(table.read(), original)
+            table.compact()
+    assert_same_rows(table.read(), corrected)
 
-    table.apply(batch)
-    applied = file_states(tmp_path)
-    table.apply(batch)
-    assert file_states(tmp_path) == applied
+    table.compact()
+    assert_same_rows(table.table.read(), corrected)
+    assert not any("pending" in name for name in table.read().inputFiles())
     assert len(list(tmp_path.glob(f"data/*/period={NEXT_DAY.date()}"))) == 1
 
 

@@ -5,8 +5,11 @@ import re
 import pytest
 
 from tests.support import NOON
-from tripmart.etl.queries import built_star
+from tripmart.etl import wide
+from tripmart.etl.load import register_tables
+from tripmart.etl.queries import built_star, registered_star
 from tripmart.etl.star import FACT_TABLE, between_dates, build_fact, star_in_folder
+from tripmart.etl.transform import write_star
 from tripmart.etl.trip_ids import with_trip_ids
 from tripmart.operators.dedup import unseen
 from tripmart.plans import queries
@@ -18,8 +21,18 @@ from tripmart.sources.raw_csv import parse_lines
 
 REPORTS = [query for query in ready_made_queries().values() if query.__module__ == queries.__name__]
 
-# Comparing two tables reads each twice, so that the larger one needn't be shuffled.
-SCANS = {queries.correction_impact: 4}
+# Reports scan their input once, except these: they first take statistics or look for the few rows
+# that need a shuffle.
+SCANS = {
+    queries.correction_impact: 4,
+    queries.refund_reconciliation: 2,
+    queries.revenue_outliers: 2,
+    queries.distance_histogram: 2,
+    queries.approx_busy_pickup_points: 2,
+}
+
+# Joining cells into regions is the one step that runs Python, on one tile of the map at a time.
+WITH_PYTHON = (queries.pickup_hotspot_regions,)
 
 # The JVM interprets longer methods instead of compiling them, which is several times slower.
 JIT_LIMIT_BYTES = 8000
@@ -36,11 +49,71 @@ def explain(spark, capsys):
     return plan_of
 
 
+def executions(spark, work) -> list:
+    """Spark's records of every statement that ``work`` runs, the eager ones included."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def newest(count: int) -> list:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        found = store.executionsList(max(store.executionsCount() - count, 0), count)
+        return [found.apply(place) for place in range(found.size())]
+
+    last = max((each.executionId() for each in newest(1)), default=-1)
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        work()
+    return [each for each in newest(50) if each.executionId() > last]
+
+
+def nodes_of(plan) -> list:
+    children = plan.children()
+    return [plan, *(node for n in range(children.size()) for node in nodes_of(children.apply(n)))]
+
+
+def metric_of(rows, node_name: str, metric: str) -> list[int]:
+    """A metric of each node of that name in the plan of rows that have been collected."""
+    nodes = nodes_of(rows._jdf.queryExecution().executedPlan())
+    return [each.metrics().apply(metric).value() for each in nodes if node_name in each.nodeName()]
+
+
 @pytest.mark.parametrize("query", REPORTS)
-def test_reports_scan_once_and_stay_in_the_jvm(spark, data_dirs, explain, query):
-    plan = explain(query(spark, data_dirs["sf0.001"]))
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
-    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.MULTILINE)) <= SCANS.get(query, 1)
+def test_reports_scan_once_and_stay_in_the_jvm(spark, data_dirs, query):
+    ran = executions(spark, lambda: query(spark, data_dirs["sf0.001"]).collect())
+    plans = "\n".join(each.physicalPlanDescription() for each in ran)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin", plans)
+    assert query in WITH_PYTHON or not re.search("Python|Pandas|InArrow", plans)
+    scans = re.findall(r"^Location: .*sf0\.001", plans, re.MULTILINE)
+    assert 1 <= len(scans) <= SCANS.get(query, 1)
+
+
+def test_the_wide_view_shuffles_no_row_whose_ids_are_all_packed(spark, data_dirs):
+    database = registered_star(spark, data_dirs["sf0.001"])
+    ids = "datetime_id, trip_distance_id, pickup_location_id, dropoff_location_id"
+    fact = spark.table(f"{database}.{FACT_TABLE}")
+    with_hashed = fact.where(f"least({ids}) < 0").count()
+    # Only the dimensions of codes are small enough for this.
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "3k", "spark.sql.adaptive.enabled": "false"}
+    view = wide.publish_wide_view(spark, database)
+    with temporary_settings(spark, shuffled):
+        assert len(view.collect()) == fact.count() > 20 * with_hashed
+    exchanges = [
+        node
+        for node in nodes_of(view._jdf.queryExecution().executedPlan())
+        if node.nodeName() == "Exchange" and "total_amount" in node.output().toString()
+    ]
+    written = {node.metrics().apply("shuffleRecordsWritten").value() for node in exchanges}
+    assert written == {with_hashed}
+
+
+def test_one_date_of_the_wide_view_reads_a_small_part_of_the_fact_table(
+    spark, data_dirs, tmp_path, database
+):
+    write_star(read_trips(spark, data_dirs["sf0.1"]), str(tmp_path))
+    register_tables(spark, str(tmp_path), database)
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        one_day = wide.on_dates(wide.publish_wide_view(spark, database), NOON.date(), NOON.date())
+        assert one_day.collect()
+    scanned = metric_of(one_day, FACT_TABLE, "numOutputRows")
+    assert 0 < max(scanned) < spark.table(f"{database}.{FACT_TABLE}").count() / 5
 
 
 def test_a_report_reads_only_its_columns(spark, data_dirs, explain):

@@ -8,7 +8,7 @@ import pytest
 from tests.support import HEADER, csv_line, trip, values_of, write_csv
 from tripmart.etl.extract import rejected_lines
 from tripmart.schema import DROPOFF, PICKUP, TRIP_COLUMNS
-from tripmart.sources.raw_csv import parse_lines, read_raw_lines, restore_files
+from tripmart.sources.raw_csv import parse_lines, raw_lines, read_raw_text, restore_files
 from tripmart.sources.tables import small_table
 
 
@@ -86,12 +86,13 @@ def test_files_are_found_in_subfolders_whatever_their_line_ends(spark, tmp_path)
     write_csv(tmp_path / "a" / "réenvoi (1).CSV", [csv_line()])
     (tmp_path / "windows.csv").write_bytes(f"﻿{HEADER}\r\n{csv_line()}\r\n".encode())
     (tmp_path / "headless.csv").write_text(csv_line())
-    verdicts = parse_lines(read_raw_lines(spark, str(tmp_path))).groupBy("verdict").count()
+    lines = raw_lines(read_raw_text(spark, str(tmp_path)))
+    verdicts = parse_lines(lines).groupBy("verdict").count()
     assert dict(verdicts.collect()) == {"valid": 3, "skipped": 2}
 
 
 def test_restored_files_hold_exactly_the_archived_lines(spark, tmp_path):
     archived = [(1, HEADER), (1, ""), (2, ' "odd", '), (2, "x" * 20_000)]
     restore_files(small_table(spark, archived, "file_id long, line_text string"), str(tmp_path))
-    restored = read_raw_lines(spark, str(tmp_path)).collect()
+    restored = raw_lines(read_raw_text(spark, str(tmp_path))).collect()
     assert sorted(row.line_text for row in restored) == sorted(text for _, text in archived)

@@ -7,6 +7,7 @@ from tripmart.etl import run, transform
 from tripmart.etl.run import StageFailed, run_etl
 from tripmart.etl.star import STAR_TABLES, star_in_catalog
 from tripmart.quality.integrity import require_integrity
+from tripmart.quality.report import QualityFailure
 from tripmart.sources import catalog
 from tripmart.sources.tables import IncompleteTable, write_table
 
@@ -87,3 +88,22 @@ def test_missing_input_fails_at_the_first_stage(spark, tmp_path, database):
     with pytest.raises(StageFailed, match="extract"):
         run_etl(spark, str(tmp_path / "nowhere"), str(tmp_path / "mart"), database)
     assert not file_states(tmp_path)
+
+
+def test_a_gated_run_publishes_only_a_star_that_passes(spark, tmp_path, database):
+    def gated_run(*lines: str) -> dict[str, int]:
+        raw = write_csv(tmp_path / "raw.csv", lines)
+        return run_etl(spark, raw, str(tmp_path / "mart"), database, gated=True, keep_rejects=True)
+
+    assert gated_run(csv_line(), "cut")["fact_table"] == 1
+    published = file_states(tmp_path / "mart")
+    for lines in ([csv_line(total_amount=-1, fare_amount=-1)], []):
+        with pytest.raises(QualityFailure, match="not published"):
+            gated_run(*lines)
+        assert star_in_catalog(spark, database)("fact_table").first().total_amount == 13.3
+    assert published.items() <= file_states(tmp_path / "mart").items()
+
+    assert gated_run(csv_line(), csv_line(extra=1))["fact_table"] == 2
+    assert len(list(tmp_path.glob("mart/_reports/*.json"))) == 4
+    rejects = spark.read.parquet(f"{tmp_path}/mart/_runs/000001/rejects")
+    assert rejects.select("reason", "line_text").collect() == [("field_count", "cut")]

@@ -19,8 +19,9 @@ from tests.support import (
 )
 from tripmart.etl import queries, star, wide
 from tripmart.etl.load import register_tables
-from tripmart.etl.transform import transform
-from tripmart.etl.trip_ids import IdCollision
+from tripmart.etl.transform import transform, write_star
+from tripmart.incremental.star_merge import merge_into_star
+from tripmart.quality.integrity import require_integrity
 from tripmart.schema import AMOUNTS, DROPOFF, DROPOFF_POINT, PICKUP, PICKUP_POINT, TRIPS
 from tripmart.session import temporary_settings
 
@@ -139,11 +140,33 @@ def test_trips_with_null_keys_can_be_linked_too(spark):
         assert fact[dimension.id_column] == dimension.members(trips).first()[0]
 
 
-def test_a_hash_collision_fails_the_transform(spark, tmp_path, monkeypatch):
-    source = write_parquet(tmp_path / "in", numbered([trip(), trip(minutes=5)]), TRIPS)
-    monkeypatch.setattr(star, "surrogate_key", lambda *_: F.lit(-1))
-    with pytest.raises(IdCollision, match="datetime_dim"):
-        transform(spark, source, str(tmp_path / "mart"), ["datetime_dim"])
+def test_colliding_members_get_distinct_ids_in_any_order(spark, tmp_path, database, monkeypatch):
+    monkeypatch.setattr(star, "surrogate_key", lambda *_: F.lit(-1).cast("long"))
+    rows = numbered(trip(minutes=n % 4 + 1, trip_distance=float(n % 2)) for n in range(6))
+    facts = []
+    for name, ordered in {"forwards": rows, "backwards": rows[::-1]}.items():
+        folder = str(tmp_path / name)
+        write_star(frame(spark, ordered), folder)
+        facts.append(set(star.star_in_folder(spark, folder)(star.FACT_TABLE).collect()))
+    assert facts[0] == facts[1] and len({row.datetime_id for row in facts[0]}) == 4
+
+    arrivals = [trip(minutes=3, trip_distance=1.0), trip(minutes=0.5, pickup_latitude=1.0)]
+    assert merge_into_star(frame(spark, arrivals), folder)["datetime_dim"] == 1
+    require_integrity(star.star_in_folder(spark, folder))
+    register_tables(spark, folder, database)
+    columns = (DROPOFF, "trip_distance", "pickup_latitude")
+    expected = [values_of(row, columns) for row in rows + arrivals]
+    assert_same_rows(wide.publish_wide_view(spark, database).select(*columns), expected)
+
+
+def test_a_star_with_fractional_seconds_throughout(spark, tmp_path, database):
+    rows = [trip(NOON + timedelta(hours=n, microseconds=n + 1)) for n in range(200)]
+    write_star(frame(spark, rows), str(tmp_path))
+    register_tables(spark, str(tmp_path), database)
+    view = wide.publish_wide_view(spark, database)
+    assert_same_rows(view.select(PICKUP), [(row[PICKUP],) for row in rows])
+    assert wide.on_dates(view, last=NOON.date()).count() == 12
+    assert wide.revenue_by_month(star.star_in_catalog(spark, database)).first().trips == 200
 
 
 def test_a_rerun_replaces_the_star(spark, tmp_path):
@@ -177,6 +200,13 @@ def test_the_wide_view_spreads_hot_and_missing_members_over_tasks(spark, tmp_pat
         assert max(row["count"] for row in tasks.collect()) < 9000 / 4
 
 
+@pytest.mark.parametrize("folder", ["awkward", "extremes"])
+def test_unpacking_ids_gives_what_joining_the_dimensions_gives(spark, data_dirs, folder):
+    database = queries.registered_star(spark, data_dirs[folder])
+    view = wide.publish_wide_view(spark, database).drop("datetime_id")
+    assert set(view.collect()) == set(wide.joined_trips(spark, database).collect())
+
+
 def test_the_detail_view_is_the_wide_view_without_places(spark, data_dirs):
     database = queries.registered_star(spark, data_dirs["awkward"])
     details = wide.publish_detail_view(spark, database)

@@ -6,12 +6,12 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import NOON, assert_same_rows, run_duckdb, trip, write_parquet
+from tests.support import NOON, assert_same_rows, run_duckdb, stored_rows, trip, write_parquet
 from tripmart.crosscheck import expected_sql
 from tripmart.etl.extract import read_extracted
 from tripmart.operators.outliers import Fences
 from tripmart.schema import TRIP_FEED
-from tripmart.sources.streams import LateRecords, feed_stream, wait_for
+from tripmart.sources.streams import feed_stream
 from tripmart.sources.versioned import VersionedTable
 from tripmart.streaming import ingest, monitors, queries
 
@@ -34,7 +34,7 @@ def deliver(spark, tmp_path, folder):
     def run(start, *records):
         if records:
             write_parquet(tmp_path / "inbox" / f"{next(numbers)}.parquet", records, TRIP_FEED)
-        wait_for(start(feed_stream(spark, str(tmp_path / "inbox")), folder))
+        start(feed_stream(spark, str(tmp_path / "inbox")), folder).awaitTermination()
 
     return run
 
@@ -46,8 +46,8 @@ def deliver_and_stop(deliver, monkeypatch):
     def run(owner, function: str, start, *records):
         store = getattr(owner, function)
 
-        def store_then_stop(*arguments):
-            store(*arguments)
+        def store_then_stop(*arguments, **options):
+            store(*arguments, **options)
             raise OSError("stopped")
 
         with monkeypatch.context() as patch:
@@ -111,14 +111,25 @@ def test_dispute_periods_count_each_record_once(spark, folder, deliver, deliver_
     )
 
 
-def test_batches_far_out_of_order_are_not_dropped_silently(deliver):
-    for number, minutes in enumerate((5000, 5001)):
-        deliver(monitors.start_dispute_monitor, record(number, minutes))
-    with pytest.raises(LateRecords):
-        deliver(monitors.start_dispute_monitor, record(9, 0))
+def test_both_zeros_are_one_trip_and_the_ledger_is_narrow(spark, folder, deliver):
+    deliver(monitors.start_hourly_kpis, record(1, 15), record(2, 15, tolls_amount=-0.0))
+    deliver(monitors.start_hourly_kpis, record(3, 16, tolls_amount=-0.0))
+    assert_same_rows(monitors.hourly_table(spark, folder).read(), [(NOON, 1, 13.3, 13.3, 2.0, 2.5)])
+    assert "tolls_amount" not in spark.read.parquet(f"{folder}/hourly/ledger").columns
 
 
-def test_a_running_monitor_forgets_old_state(spark, tmp_path, folder):
+def test_a_record_far_out_of_order_is_counted_also_after_a_stop(
+    spark, folder, deliver, deliver_and_stop
+):
+    start = monitors.start_dispute_monitor
+    deliver(start, record(1, 0), record(2, 5000))
+    deliver_and_stop(monitors, "append_unseen", start, record(1, 0), record(9, 0))
+    deliver(start)
+    periods = monitors.dispute_table(spark, folder).read().orderBy("period_start").collect()
+    assert [row.records for row in periods] == [2] * 4 + [1] * 4
+
+
+def test_a_running_monitor_follows_the_files_as_they_land(spark, tmp_path, folder):
     (tmp_path / "inbox").mkdir()
     feed = feed_stream(spark, str(tmp_path / "inbox"))
     stream = monitors.start_dispute_monitor(feed, folder, interval="100 milliseconds")
@@ -128,14 +139,27 @@ def test_a_running_monitor_forgets_old_state(spark, tmp_path, folder):
             write_parquet(tmp_path / "upload", records, TRIP_FEED)
             (tmp_path / "upload").rename(tmp_path / "inbox" / f"{week}.parquet")
             stream.processAllAvailable()
-        assert max(step.numRowsTotal for step in stream.lastProgress.stateOperators) <= 20
     finally:
         stream.stop()
     periods = monitors.dispute_table(spark, folder).read().collect()
     assert [row.records for row in periods] == [10] * 16
 
 
-@pytest.mark.parametrize("query", [queries.stream_hourly_kpis, queries.stream_dispute_monitor])
-def test_batch_boundaries_do_not_matter(spark, data_dirs, query):
+@pytest.mark.parametrize(
+    ("query", "start", "table"),
+    [
+        (queries.stream_hourly_kpis, monitors.start_hourly_kpis, monitors.hourly_table),
+        (queries.stream_dispute_monitor, monitors.start_dispute_monitor, monitors.dispute_table),
+    ],
+)
+def test_unordered_files_in_tiny_batches_give_the_one_batch_answer(
+    spark, data_dirs, tmp_path, folder, query, start, table
+):
+    records = stored_rows(data_dirs["awkward"], "trip_feed")
+    for number in range(4):
+        write_parquet(tmp_path / "inbox" / f"{number}.parquet", records[number::4], TRIP_FEED)
+    stream = start(feed_stream(spark, str(tmp_path / "inbox"), batch_bytes=1), folder)
+    stream.awaitTermination()
+    assert len(stream.recentProgress) == 4
     _, expected = run_duckdb(expected_sql(query), data_dirs["awkward"])
-    assert_same_rows(query(spark, data_dirs["awkward"], batches=7), expected)
+    assert_same_rows(table(spark, folder).read(), expected)

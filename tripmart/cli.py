@@ -12,16 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart import schema
 from tripmart.etl import load, sql_scripts, wide
+from tripmart.etl.editions import Edition
 from tripmart.etl.extract import extract
 from tripmart.etl.run import StageFailed, run_etl
 from tripmart.etl.star import Star, between_dates, star_in_folder
-from tripmart.etl.transform import transform, write_star
+from tripmart.etl.transform import transform
 from tripmart.incremental.corrections import CorrectableTrips
 from tripmart.incremental.daily_kpis import DailyKpiTable
 from tripmart.incremental.file_ingest import ingest_new_files
 from tripmart.incremental.star_merge import merge_into_star
+from tripmart.mart import Mart
 from tripmart.operators.outliers import sigma_fences
-from tripmart.plans import dashboard, kpis
+from tripmart.plans import dashboard
 from tripmart.quality.integrity import require_integrity
 from tripmart.quality.quarantine import quarantine
 from tripmart.quality.report import QualityFailure, assess
@@ -30,7 +32,7 @@ from tripmart.session import build_session
 from tripmart.sources import tables
 from tripmart.sources.dated import write_by_date
 from tripmart.sources.exports import export_csv
-from tripmart.sources.streams import LateRecords, feed_stream, wait_for
+from tripmart.sources.streams import feed_stream
 from tripmart.sources.versioned import expired_paths
 from tripmart.streaming import ingest, monitors
 
@@ -51,7 +53,8 @@ COMMANDS: dict[str, tuple[Job, dict[str, dict]]] = {}
 
 PATH = {"type": lambda path: path.removesuffix("/")}
 DATABASE = {"default": "tripmart", "help": "the catalog database, by default %(default)s"}
-BY_HEADER = {"action": "store_true", "help": "find the columns by their names, in any order"}
+BY_HEADER = {"action": "store_true", "help": "find each file's columns by their names"}
+LENIENT = {"action": "store_true", "help": "read by header, and take any spelling that Spark can"}
 START_FROM = {"metavar": "TRIPS", "help": "first build the table from these trips"}
 INTERVAL = {"help": "keep running, with a batch every '1 minute', say"}
 DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
@@ -65,7 +68,6 @@ class PartlyFailed(RuntimeError):
 REPORTED_FAILURES = (
     StageFailed,
     QualityFailure,
-    LateRecords,
     PartlyFailed,
     tables.IncompleteTable,
     tables.UnsafeOutput,
@@ -121,10 +123,21 @@ def command(name: str, *positional: str, **options: dict) -> Callable[[Job], Job
     return register
 
 
-@command("run", "raw", "mart", database=DATABASE, by_header=BY_HEADER)
+@command(
+    "run",
+    "raw",
+    "mart",
+    database=DATABASE,
+    by_header=BY_HEADER,
+    lenient=LENIENT,
+    keep_rejects={"action": "store_true", "help": "keep the lines that can't be read"},
+    gated={"action": "store_true", "help": "publish the new star only if its quality passes"},
+)
 def _run(spark: SparkSession, options: Namespace) -> None:
     """Extract, transform and load in one go, or continue a run that stopped."""
-    run_etl(spark, options.raw, options.mart, options.database, by_header=options.by_header)
+    flags = ("by_header", "lenient", "keep_rejects", "gated")
+    chosen = {flag: getattr(options, flag) for flag in flags}
+    run_etl(spark, options.raw, options.mart, options.database, **chosen)
 
 
 @command(
@@ -133,10 +146,11 @@ def _run(spark: SparkSession, options: Namespace) -> None:
     "trips",
     rejects={"help": "a folder for the lines that can't be read"},
     by_header=BY_HEADER,
+    lenient=LENIENT,
 )
 def _extract(spark: SparkSession, options: Namespace) -> None:
     """Turn raw CSV files into a table of distinct, typed trips."""
-    extract(spark, options.raw, options.trips, options.rejects, options.by_header)
+    extract(spark, options.raw, options.trips, options.rejects, options.by_header, options.lenient)
 
 
 @command(
@@ -163,18 +177,38 @@ def _crawl(spark: SparkSession, options: Namespace) -> None:
     _show(load.describe_database(spark, options.database))
 
 
+@command("publish", "mart", database=DATABASE)
+def _publish(spark: SparkSession, options: Namespace) -> None:
+    """Register the star, and renew its views and its dashboard dataset."""
+    Mart(spark, options.mart, options.database).publish()
+
+
 @command(
-    "publish",
+    "update",
     "mart",
     database=DATABASE,
-    kpis_from={"metavar": "TRIPS", "help": "also publish the KPI views over these trips"},
+    records={"help": "new trip records to merge"},
+    corrections={"help": "restatements to apply"},
 )
-def _publish(spark: SparkSession, options: Namespace) -> None:
-    """Register the star and publish the wide view and the detail view over it."""
-    _register_with_views(spark, options.mart, options.database)
-    if options.kpis_from:
-        kpis.publish_daily_view(spark, options.kpis_from, options.database)
-        kpis.publish_hourly_view(spark, options.kpis_from, options.database)
+def _update(spark: SparkSession, options: Namespace) -> None:
+    """The daily run: merge new trips, apply corrections to the star and publish it."""
+    records = _records(spark, options.records) if options.records else None
+    corrections = _corrections(spark, options.corrections) if options.corrections else None
+    Mart(spark, options.mart, options.database).update(records, corrections)
+
+
+@command(
+    "archive",
+    "mart",
+    "archive",
+    database=DATABASE,
+    as_of=DATE | {"help": "by default today"},
+    keep_days={"type": int, "default": 90, "help": "by default %(default)s"},
+)
+def _archive(spark: SparkSession, options: Namespace) -> None:
+    """Move old trips to an archive star, and publish what is left."""
+    mart = Mart(spark, options.mart, options.database)
+    mart.archive(options.archive, options.as_of or date.today(), options.keep_days)
 
 
 @command(
@@ -250,10 +284,19 @@ def _charts(spark: SparkSession, options: Namespace) -> None:
     _show(dashboard.charts(stored, dashboard.Filters(**chosen)).orderBy("chart", "label"))
 
 
-@command("ingest", "landing", "trips", "checkpoint", mart={"help": "add them to this star too"})
+@command(
+    "ingest",
+    "landing",
+    "trips",
+    "checkpoint",
+    mart={"help": "add them to this star too"},
+    by_header=BY_HEADER,
+    lenient=LENIENT,
+)
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Add the new trips of newly landed CSV files to an extracted table."""
-    ingest_new_files(spark, options.landing, options.trips, options.checkpoint, options.mart)
+    paths = options.landing, options.trips, options.checkpoint, options.mart
+    ingest_new_files(spark, *paths, options.by_header, options.lenient)
 
 
 @command("merge", "records", "mart")
@@ -267,16 +310,21 @@ def _merge(spark: SparkSession, options: Namespace) -> None:
     "corrections",
     "table",
     start_from=START_FROM,
-    mart={"help": "then rebuild this star from the corrected trips"},
+    compact={"action": "store_true", "help": "then fold all corrections into the stored dates"},
+    mart={"help": "apply them to this star too, and publish it"},
+    database=DATABASE,
 )
 def _correct(spark: SparkSession, options: Namespace) -> None:
     """Apply a batch of restatements to a correctable trip table."""
     table = CorrectableTrips(spark, options.table)
     if options.start_from:
         table.store(_trips(spark, options.start_from))
-    table.apply(tables.read_conformed(spark, options.corrections, schema.TRIP_CORRECTIONS))
+    corrections = _corrections(spark, options.corrections)
+    table.apply(corrections)
+    if options.compact:
+        table.compact()
     if options.mart:
-        write_star(table.read(), options.mart)
+        Mart(spark, options.mart, options.database).update(corrections=corrections)
 
 
 @command("daily-kpis", "records", "table", start_from=START_FROM)
@@ -291,8 +339,9 @@ def _daily_kpis(spark: SparkSession, options: Namespace) -> None:
 
 @command("expired", "table")
 def _expired(spark: SparkSession, options: Namespace) -> None:
-    """List the paths that a versioned table no longer needs. Removes nothing."""
-    for path in expired_paths(spark, options.table):
+    """List the paths that a mart or an upserted table no longer needs. Removes nothing."""
+    edition = Edition(spark, options.table)
+    for path in edition.expired_paths() if edition.number else expired_paths(spark, options.table):
         print(path)
 
 
@@ -302,7 +351,7 @@ def _expired(spark: SparkSession, options: Namespace) -> None:
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run the validated ingest or a live monitor on the meter feed."""
     feed = feed_stream(spark, options.feed)
-    wait_for(STREAMS[options.kind](feed, options.folder, options.interval))
+    STREAMS[options.kind](feed, options.folder, options.interval).awaitTermination()
 
 
 @command("alerts", "trips", "feed", "folder", interval=INTERVAL)
@@ -310,7 +359,7 @@ def _alerts(spark: SparkSession, options: Namespace) -> None:
     """Alert on feed records whose amounts are outliers among the historical trips."""
     fences = sigma_fences(_trips(spark, options.trips), "total_amount")
     feed = feed_stream(spark, options.feed)
-    wait_for(ingest.start_outlier_alerts(feed, fences, options.folder, options.interval))
+    ingest.start_outlier_alerts(feed, fences, options.folder, options.interval).awaitTermination()
 
 
 @command(
@@ -352,6 +401,10 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
     return tables.read_conformed(spark, path, schema.TRIP_RECORD)
 
 
+def _corrections(spark: SparkSession, path: str) -> DataFrame:
+    return tables.read_conformed(spark, path, schema.TRIP_CORRECTIONS)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=60)
 

@@ -92,9 +92,9 @@ dimension_name AS (
 ),
 -- Every trip's and feed trip's natural key in each dimension, as text.
 natural_key AS (
-    SELECT origin, dimension, member, list_count(member) = len(member) AS complete
+    SELECT origin, timed_pickup, dimension, member, list_count(member) = len(member) AS complete
     FROM (
-        SELECT origin,
+        SELECT origin, IF(timed, pickup, NULL) AS timed_pickup,
                [tpep_pickup_datetime, tpep_dropoff_datetime]::TEXT[] AS datetime_dim,
                [passenger_count]::TEXT[] AS passenger_count_dim,
                [trip_distance + 0]::TEXT[] AS trip_distance_dim,

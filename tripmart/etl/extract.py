@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from tripmart.etl.trip_ids import with_trip_ids
 from tripmart.schema import TRIP_COLUMNS, TRIP_RECORD, TRIPS
 from tripmart.sources.dated import DATE_COLUMN
-from tripmart.sources.named_csv import read_named_columns
+from tripmart.sources.named_csv import parse_by_header
 from tripmart.sources.raw_csv import (
     BAD_VALUE,
     REJECTED,
@@ -19,7 +19,8 @@ from tripmart.sources.raw_csv import (
     first_bad_column,
     is_foreign_header,
     parse_lines,
-    read_raw_lines,
+    raw_lines,
+    read_raw_text,
 )
 from tripmart.sources.tables import read_table, require_apart, write_table
 
@@ -56,31 +57,25 @@ def extract(
     output_path: str,
     rejects_path: str | None = None,
     by_header: bool = False,
+    lenient: bool = False,
 ) -> ExtractSummary:
     """Replace the table at ``output_path`` with the distinct trips of the files at ``input_path``.
 
-    Fields are taken in the order of the trip record, or ``by_header`` in the files' own order.
-    Unreadable lines are counted and never fail the run. With ``rejects_path`` they are kept there,
-    at the price of a second pass over the files.
+    For ``by_header`` and ``lenient`` see ``parse_text``. Unreadable lines are counted and never
+    fail the run. With ``rejects_path`` they are kept there, at the price of one more pass.
     """
     require_apart(spark, input_path, *filter(None, (output_path, rejects_path)))
     log.info("extracting %s under the schema %s", input_path, TRIP_RECORD.simpleString())
-    if by_header:
-        parsed = read_named_columns(spark, input_path)
-    else:
-        parsed = parse_lines(read_raw_lines(spark, input_path))
+    parsed = parse_text(read_raw_text(spark, input_path), by_header, lenient)
 
     observed = Observation()
-    metrics = [*line_counts(), F.count_if(is_foreign_header()).alias("foreign_headers")]
-    valid = parsed.observe(observed, *metrics).where(F.col("verdict") == VALID)
+    valid = parsed.observe(observed, *line_counts()).where(F.col("verdict") == VALID)
     trips = with_trip_ids(valid.select(*TRIP_COLUMNS).distinct())
     written = write_table(trips, output_path, [DATE_COLUMN])
 
     # Spark discards a stage that turns out to be empty, and its observation with it.
-    counts = observed.get if written else parsed.agg(*metrics).first().asDict()
-    if counts.pop("foreign_headers") and not by_header:
-        log.warning("some headers differ from the trip record; such files need reading by header")
-    summary = ExtractSummary(**counts, new_trips=written)
+    counts = observed.get if written else parsed.agg(*line_counts()).first().asDict()
+    summary = summarise_lines(counts, written, by_header or lenient)
     log.info("extracted to %s: %s", output_path, summary)
     if rejects_path:
         write_table(rejects_among(parsed), rejects_path)
@@ -92,13 +87,30 @@ def read_extracted(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, EXTRACTED)
 
 
+def parse_text(text: DataFrame, by_header: bool = False, lenient: bool = False) -> DataFrame:
+    """The lines of a text source with their verdicts and trip columns.
+
+    Fields are taken in the order of the trip record, or ``by_header`` in each file's own order.
+    ``lenient`` reads by header too, and takes any spelling that Spark can cast.
+    """
+    return parse_by_header(text, lenient) if by_header or lenient else parse_lines(raw_lines(text))
+
+
+def summarise_lines(counts: dict[str, int], new_trips: int, by_header: bool) -> ExtractSummary:
+    """The summary for the values of ``line_counts``. Warns if files were probably misread."""
+    if counts.pop("foreign_headers") and not by_header:
+        log.warning("some headers differ from the trip record; such files need reading by header")
+    return ExtractSummary(**counts, new_trips=new_trips)
+
+
 def line_counts() -> list[Column]:
-    """Aggregates over parsed lines, named like the fields of ``ExtractSummary``."""
+    """Aggregates over parsed lines, for ``summarise_lines``."""
     verdict = F.col("verdict")
     return [
         F.count_if(verdict == SKIPPED).alias("skipped_lines"),
         F.count_if(verdict.isin(*REJECTED)).alias("rejected_lines"),
         F.count_if(verdict == VALID).alias("valid_lines"),
+        F.count_if(is_foreign_header()).alias("foreign_headers"),
     ]
 
 

@@ -13,18 +13,19 @@ FINISHED = "finished"
 class Journal:
     """One numbered folder per run, holding one small file per finished step.
 
-    Opening the journal continues the latest run if that is unfinished and no other input has
-    appeared since. Otherwise it begins a new run, in which nothing is done yet.
+    Opening the journal continues the latest run if that is unfinished, has the same ``settings``
+    and no other input has appeared since. Otherwise it begins a new run, with nothing done yet.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, input_path: str):
+    def __init__(self, spark: SparkSession, folder: str, input_path: str, settings: str = ""):
         runs = Location(spark, folder)
-        latest = max(map(int, runs.folders()), default=0)
         signature = _signature(spark, input_path)
-        self.run = runs / f"{latest:06d}"
-        if not self._can_continue(signature):
-            self.run = runs / f"{latest + 1:06d}"
-            self.record(STARTED, signature)
+        self.number = max(map(int, runs.folders()), default=0)
+        self.run = runs / f"{self.number:06d}"
+        if not self._can_continue(signature, settings):
+            self.number += 1
+            self.run = runs / f"{self.number:06d}"
+            self.record(STARTED, f"{signature}\n{settings}")
 
     def is_done(self, step: str) -> bool:
         """Whether this run has finished a step."""
@@ -34,10 +35,11 @@ class Journal:
         """Note a step as finished. Call this only after its output is committed."""
         (self.run / step).publish_text(str(outcome))
 
-    def _can_continue(self, signature: str | None) -> bool:
+    def _can_continue(self, signature: str | None, settings: str) -> bool:
         if self.is_done(FINISHED) or not self.is_done(STARTED):
             return False
-        return signature in (None, (self.run / STARTED).read_text())
+        its_signature, _, its_settings = (self.run / STARTED).read_text().partition("\n")
+        return signature in (None, its_signature) and settings == its_settings
 
 
 def _signature(spark: SparkSession, path: str) -> str | None:

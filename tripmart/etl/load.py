@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.etl.editions import Edition
 from tripmart.etl.star import STAR_TABLES
 from tripmart.session import concurrently
 from tripmart.sources import catalog
@@ -31,7 +32,8 @@ def register_tables(
 ) -> None:
     """Register the named folders below ``input_folder``, and raise an error if one isn't there."""
     catalog.create_database(spark, database, f"{input_folder}/{DATABASE_FOLDER}")
-    concurrently(spark, lambda table: _register(spark, input_folder, database, table), tables)
+    edition = Edition(spark, input_folder)
+    concurrently(spark, lambda table: _register(spark, edition, database, table), tables)
 
 
 def load(
@@ -43,10 +45,11 @@ def load(
     ``status``, ``row_count`` and ``column_count``.
     """
     catalog.create_database(spark, database, f"{input_folder}/{DATABASE_FOLDER}")
+    edition = Edition(spark, input_folder)
 
     def attempt(table: str) -> tuple:
         try:
-            _register(spark, input_folder, database, table)
+            _register(spark, edition, database, table)
             registered = spark.table(catalog.quoted(database, table))
             rows, columns = registered.count(), len(registered.columns)
         except TABLE_ERRORS as error:
@@ -61,9 +64,9 @@ def load(
     )
 
 
-def _register(spark: SparkSession, input_folder: str, database: str, table: str) -> None:
-    require_complete(spark, f"{input_folder}/{table}")
-    catalog.register_table(spark, database, table, f"{input_folder}/{table}")
+def _register(spark: SparkSession, edition: Edition, database: str, table: str) -> None:
+    require_complete(spark, edition.path(table))
+    catalog.register_table(spark, database, table, edition.path(table))
 
 
 def crawl(spark: SparkSession, root: str, database: str) -> list[str]:
@@ -74,13 +77,14 @@ def crawl(spark: SparkSession, root: str, database: str) -> list[str]:
     """
     catalog.create_database(spark, database, f"{root}/{DATABASE_FOLDER}")
     folders: dict[str, str] = {}
-    for folder in Location(spark, root).folders():
+    edition = Edition(spark, root)
+    for folder in sorted({*edition.root.folders(), *edition.homes}):
         table = re.sub(r"[^a-z0-9_]", "_", folder.lower())
         if folders.setdefault(table, folder) != folder:
             log.warning("passing over %s: %s has the same table name", folder, folders[table])
 
     def refresh(table: str) -> bool:
-        folder = Location(spark, f"{root}/{folders[table]}")
+        folder = Location(spark, edition.path(folders[table]))
         try:
             if (folder / "_temporary").exists():
                 require_complete(spark, folder.path)

@@ -6,16 +6,19 @@ returns what it wrote or a summary of it.
 
 import posixpath
 from collections.abc import Sequence
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.etl import audit, extract, load, sql_scripts, star, transform, trip_ids, wide
 from tripmart.etl.run import EXTRACTED_TABLE, run_etl
+from tripmart.functions.decimals import mean
 from tripmart.functions.measures import revenue, trip_count
 from tripmart.operators.dedup import deduplicate
 from tripmart.operators.reshape import summarise
-from tripmart.schema import TRIP_COLUMNS, TRIPS
+from tripmart.schema import PICKUP, TRIP_COLUMNS, TRIPS
 from tripmart.sources import dated, exports, tables
 from tripmart.sources.datasets import read_feed, read_files, read_lines, read_trips, table_path
 from tripmart.sources.raw_csv import restore_files
@@ -23,6 +26,14 @@ from tripmart.workspace import new_folder
 
 PREVIEW_ROWS = 10
 
+# The date ranges that the dashboard offers, with their first and last date.
+DATE_RANGES = {
+    "before": (None, date(2023, 12, 24)),
+    "holidays": (date(2023, 12, 25), date(2024, 1, 7)),
+    "after": (date(2024, 1, 8), None),
+    "leap_day": (date(2024, 2, 29), date(2024, 2, 29)),
+}
+
 
 def restored_raw_files(spark: SparkSession, data_dir: str) -> str:
     """Restore the archived lines as CSV files, and return the folder that holds them."""
@@ -158,7 +169,27 @@ def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trips_wide_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the view that dashboards read: every fact row with all its dimensions resolved."""
-    return wide.publish_wide_view(spark, registered_star(spark, data_dir))
+    view = wide.publish_wide_view(spark, registered_star(spark, data_dir))
+    return view.drop(star.DATETIME.id_column)
+
+
+def mart_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals by payment type for the dashboard's date ranges, straight from the wide view."""
+    view = wide.publish_wide_view(spark, registered_star(spark, data_dir))
+    answers = [
+        summarise(
+            wide.on_dates(view, *dates),
+            F.lit(name).alias("range_name"),
+            "payment_type_name",
+            trips=trip_count(),
+            revenue=revenue(),
+            avg_distance=mean("trip_distance"),
+            first_pickup=F.min(PICKUP),
+            last_pickup=F.max(PICKUP),
+        )
+        for name, dates in DATE_RANGES.items()
+    ]
+    return reduce(DataFrame.union, answers)
 
 
 def sql_scripts_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,19 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+from tripmart.etl.editions import Edition
 from tripmart.etl.extract import extract
 from tripmart.etl.journal import FINISHED, Journal
 from tripmart.etl.load import register_tables
-from tripmart.etl.star import STAR_TABLES
+from tripmart.etl.star import STAR_TABLES, star_in_folder
 from tripmart.etl.transform import transform
+from tripmart.quality import rules
+from tripmart.quality.report import QualityFailure, QualityReport, assess
 from tripmart.sources import catalog
 from tripmart.sources.tables import IncompleteTable
 
@@ -19,6 +23,7 @@ log = logging.getLogger(__name__)
 Outcome = TypeVar("Outcome")
 
 EXTRACTED_TABLE = "extracted"
+REPORT_FOLDER = "_reports"
 
 
 class StageFailed(RuntimeError):
@@ -31,22 +36,21 @@ def run_etl(
     output_folder: str,
     database: str,
     retries: int = 1,
-    by_header: bool = False,
+    **options: bool,
 ) -> dict[str, int]:
     """Turn raw CSV files into a registered star, and return the rows of its eight tables.
 
-    After a stop or a ``StageFailed``, call it again with the same arguments: it repeats only
-    what wasn't finished. After a finished run it builds everything anew.
+    After a stop or a ``StageFailed``, call it again with the same arguments: it repeats only what
+    wasn't finished. After a finished run it builds everything anew. See ``EtlRun`` for ``options``.
     """
-    run = EtlRun(spark, input_path, output_folder, database, by_header)
-    for stage in (run.extract, run.transform, run.load):
-        _attempt(stage, retries)
-    return _attempt(run.verify, retries)
+    return EtlRun(spark, input_path, output_folder, database, **options).complete(retries)
 
 
 def _attempt(stage: Callable[[], Outcome], retries: int) -> Outcome:
     try:
         return stage()
+    except QualityFailure:
+        raise
     except Exception as error:
         if retries <= 0:
             raise StageFailed(f"the {stage.__name__} stage failed: {error}") from error
@@ -54,54 +58,81 @@ def _attempt(stage: Callable[[], Outcome], retries: int) -> Outcome:
     return _attempt(stage, retries - 1)
 
 
+@dataclass
 class EtlRun:
-    """The stages of one run, for schedulers that want to start them one by one."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        input_path: str,
-        output_folder: str,
-        database: str,
-        by_header: bool = False,
-    ):
-        self.spark = spark
-        self.input_path = input_path
-        self.output_folder = output_folder
-        self.database = database
-        self.by_header = by_header
-        self.extracted_path = f"{output_folder}/{EXTRACTED_TABLE}"
-        self.journal = Journal(spark, f"{output_folder}/_runs", input_path)
+    """The stages of one run, for schedulers that want to start them one by one.
+
+    A ``gated`` run builds its star beside the published one, which it replaces only after a grade
+    of PASS or WARNING. With ``keep_rejects``, the unreadable lines go to ``rejects_path``.
+    """
+
+    spark: SparkSession
+    input_path: str
+    output_folder: str
+    database: str
+    by_header: bool = False
+    lenient: bool = False
+    keep_rejects: bool = False
+    gated: bool = False
+
+    def __post_init__(self):
+        settings = f"{self.by_header=} {self.lenient=} {self.keep_rejects=} {self.gated=}"
+        self.journal = Journal(self.spark, f"{self.output_folder}/_runs", self.input_path, settings)
+        draft = Edition(self.spark, self.output_folder).draft(f"run_{self.journal.number}")
+        self.build_folder = draft if self.gated else self.output_folder
+        self.extracted_path = Edition(self.spark, self.build_folder).path(EXTRACTED_TABLE)
+        self.rejects_path = (self.journal.run / "rejects").path if self.keep_rejects else None
+        self.report: QualityReport | None = None
+
+    def complete(self, retries: int = 1) -> dict[str, int]:
+        """Run all stages in order, trying each again up to ``retries`` times."""
+        for stage in (self.extract, self.transform, self.gate, self.load):
+            _attempt(stage, retries)
+        return _attempt(self.verify, retries)
 
     def extract(self) -> None:
         """Write the extracted table, unless this run already has."""
         if self.journal.is_done(EXTRACTED_TABLE):
             log.info("the extract is already finished")
             return
-        summary = extract(
-            self.spark, self.input_path, self.extracted_path, by_header=self.by_header
-        )
+        paths = self.input_path, self.extracted_path, self.rejects_path
+        summary = extract(self.spark, *paths, self.by_header, self.lenient)
         self.journal.record(EXTRACTED_TABLE, summary)
 
     def transform(self, tables: Sequence[str] = STAR_TABLES) -> None:
         """Write those of the star's tables that this run hasn't finished.
 
-        They leave the catalog first, so that no query meets a half-written table.
+        Where they are written in place they leave the catalog first, so that no query meets a
+        half-written table.
         """
         self._require_done(EXTRACTED_TABLE)
         pending = [table for table in tables if not self.journal.is_done(table)]
-        for table in pending:
+        for table in () if self.gated else pending:
             catalog.unregister_table(self.spark, self.database, table)
         transform(
             self.spark,
             self.extracted_path,
-            self.output_folder,
+            self.build_folder,
             pending,
             on_written=self.journal.record,
         )
 
+    def gate(self) -> None:
+        """In a gated run, grade the new star and publish it, or end with ``QualityFailure``."""
+        if not self.gated:
+            return
+        self._require_done(*STAR_TABLES)
+        star = star_in_folder(self.spark, self.build_folder)
+        reports = f"{self.output_folder}/{REPORT_FOLDER}"
+        self.report = assess(self.spark, star, reports, strict=False)
+        if self.report.status not in rules.GRADES:
+            self.journal.record(FINISHED, self.report.status)
+            raise QualityFailure(f"not published: the new star's grade is {self.report.status}")
+        tables = (EXTRACTED_TABLE, *STAR_TABLES)
+        Edition(self.spark, self.output_folder).publish(self.build_folder, tables)
+
     def load(self) -> None:
-        """Register the star once this run has written all of it."""
+        """Register the published star once this run has written all its tables."""
         self._require_done(*STAR_TABLES)
         register_tables(self.spark, self.output_folder, self.database)
 

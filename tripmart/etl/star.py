@@ -1,10 +1,11 @@
 """The star schema: seven dimensions around one fact table.
 
 A member's id is computed from its natural key. The fact table therefore needs no join and no
-shuffle, and tables written by different runs or loads always agree on their ids.
+shuffle, and tables written by different runs or loads agree on their ids. For the rare exceptions,
+see ``collisions``.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import cache
@@ -12,14 +13,16 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.etl.editions import Edition
 from tripmart.functions.clock import (
     EPOCH,
     SECONDS_PER_DAY,
     calendar_attributes_sql,
     day_number,
+    plus_seconds_sql,
     seconds_between_sql,
 )
-from tripmart.functions.keys import PACKED_BITS, BitField, is_complete, surrogate_key
+from tripmart.functions.keys import PACKED_BITS, BitField, is_complete, surrogate_key, unpacked_sql
 from tripmart.functions.labels import UNKNOWN, payment_name, rate_name
 from tripmart.functions.trips import pickup_date
 from tripmart.schema import AMOUNTS, DROPOFF, DROPOFF_POINT, PICKUP, PICKUP_POINT
@@ -40,6 +43,7 @@ class Dimension:
     """A dimension with its natural ``key`` and, if there are more than these, its ``columns``.
 
     ``fields`` say how the key packs into an id. Without them it is an integer code, its own id.
+    ``key_from`` gives the key's SQL from that of the fields, where they aren't the same.
     """
 
     name: str
@@ -47,6 +51,7 @@ class Dimension:
     fields: tuple[BitField, ...] = ()
     columns: Callable[[], list[Column | str]] | None = None
     grows_with_trips: bool = False
+    key_from: Callable[..., list[str]] | None = None
 
     @property
     def table(self) -> str:
@@ -83,6 +88,11 @@ class Dimension:
         code = F.col(self.key[0]).cast("long")
         return (F.coalesce(code, F.lit(NULL_CODE_ID)) if for_nulls else code).alias(self.id_column)
 
+    def unpacked_key_sql(self, packed: str) -> dict[str, str]:
+        """SQL for each column of the natural key that a non-negative id holds."""
+        values = unpacked_sql(packed, self.fields)
+        return dict(zip(self.key, self.key_from(*values) if self.key_from else values))
+
 
 def _labelled_dimension(name: str, code: str, label: Callable[[], Column]) -> Dimension:
     def columns() -> list[Column | str]:
@@ -106,6 +116,11 @@ def _datetime_columns() -> list[Column | str]:
     return [PICKUP, *pickup, DROPOFF, *dropoff]
 
 
+def _times_from(pickup_second: str, duration: str) -> list[str]:
+    dropoff_second = f"{pickup_second} + {duration}"
+    return [plus_seconds_sql(EPOCH, second) for second in (pickup_second, dropoff_second)]
+
+
 # Whole seconds pack: pickups from 1970 to 2105, with the dropoff up to 34 years away.
 DATETIME = Dimension(
     "datetime",
@@ -116,6 +131,7 @@ DATETIME = Dimension(
     ),
     _datetime_columns,
     grows_with_trips=True,
+    key_from=_times_from,
 )
 PASSENGER_COUNT = Dimension("passenger_count", ("passenger_count",))
 TRIP_DISTANCE = Dimension(
@@ -144,23 +160,36 @@ DIMENSIONS = {
 STAR_TABLES = (*DIMENSIONS, FACT_TABLE)
 
 
-def build_fact(trips: DataFrame, link_nulls: bool = False) -> DataFrame:
-    """One fact row per trip. With ``link_nulls``, keys with nulls name their members too."""
+def build_fact(
+    trips: DataFrame, link_nulls: bool = False, displaced: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
+    """One fact row per trip. With ``link_nulls``, keys with nulls name their members too.
+
+    ``displaced`` has, by table, the members whose ids must be looked up.
+    """
+    ids = {table: dimension.member_id(link_nulls) for table, dimension in DIMENSIONS.items()}
+    for table, members in (displaced or {}).items():
+        key, id_column = F.struct(*DIMENSIONS[table].key), DIMENSIONS[table].id_column
+        exceptions = members.select(key.alias(f"{table}_key"), F.col(id_column).alias(table))
+        trips = trips.join(exceptions, key == F.col(f"{table}_key"), "left")
+        ids[table] = F.when(ids[table].isNotNull(), F.coalesce(table, ids[table])).alias(id_column)
+
     before_flag = (DATETIME, PASSENGER_COUNT, TRIP_DISTANCE, RATE_CODE)
     after_flag = (PICKUP_LOCATION, DROPOFF_LOCATION, PAYMENT_TYPE)
     return trips.select(
         "trip_id",
         "vendorid",
-        *(dimension.member_id(link_nulls) for dimension in before_flag),
+        *(ids[dimension.table] for dimension in before_flag),
         "store_and_fwd_flag",
-        *(dimension.member_id(link_nulls) for dimension in after_flag),
+        *(ids[dimension.table] for dimension in after_flag),
         *AMOUNTS,
     )
 
 
 def star_in_folder(spark: SparkSession, folder: str) -> Star:
     """The star stored below ``folder``. Asking for an unfinished table raises an error."""
-    return cache(lambda table: read_table(spark, f"{folder}/{table}"))
+    edition = Edition(spark, folder)
+    return cache(lambda table: read_table(spark, edition.path(table)))
 
 
 def star_in_catalog(spark: SparkSession, database: str) -> Star:
@@ -168,19 +197,29 @@ def star_in_catalog(spark: SparkSession, database: str) -> Star:
     return lambda table: spark.table(quoted(database, table))
 
 
+def is_packed_between(first: date | None, last: date | None) -> Column:
+    """Whether ``datetime_id`` is packed from a pickup on one of the dates. None is no limit."""
+    ids_per_day = SECONDS_PER_DAY << DATETIME.fields[1].bits
+    lowest = max(day_number(first or date.min) * ids_per_day, 0)
+    highest = min((day_number(last or date.max) + 1) * ids_per_day, 2**PACKED_BITS) - 1
+    return F.col(DATETIME.id_column).between(lowest, highest) if lowest <= highest else F.lit(False)
+
+
+def is_picked_up_between(first: date | None, last: date | None) -> Column:
+    """Whether the pickup lies on one of the dates. None leaves an end open."""
+    days = day_number(first or date.min), day_number(last or date.max)
+    return F.unix_date(pickup_date()).between(*days)
+
+
 def between_dates(star: Star, first: date | None, last: date | None) -> Star:
     """The part of a star whose trips link to a pickup from ``first`` through ``last``.
 
     Packed ids sort by pickup time, so the dates become a range of ids. That filter needs no join
     and lets the scans skip other periods. Only the few hashed ids are looked up.
     """
-    first_day, last_day = day_number(first or date.min), day_number(last or date.max)
-    ids_per_day = SECONDS_PER_DAY << DATETIME.fields[1].bits
-    lowest = max(first_day * ids_per_day, 0)
-    highest = min((last_day + 1) * ids_per_day, 2**PACKED_BITS) - 1
     key = F.col(DATETIME.id_column)
-    is_packed_inside = key.between(lowest, highest) if lowest <= highest else F.lit(False)
-    is_hashed_inside = (key < 0) & F.unix_date(pickup_date()).between(first_day, last_day)
+    is_packed_inside = is_packed_between(first, last)
+    is_hashed_inside = (key < 0) & is_picked_up_between(first, last)
 
     def part(table: str) -> DataFrame:
         rows = star(table)

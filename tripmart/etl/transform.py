@@ -1,13 +1,14 @@
 """The transform job: a table of trips to the eight tables of the star."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.etl.star import DIMENSIONS, FACT_TABLE, STAR_TABLES, Dimension, build_fact
-from tripmart.etl.trip_ids import IdCollision
+from tripmart.etl.collisions import displaced_members, has_collision, with_free_ids
+from tripmart.etl.editions import Edition
+from tripmart.etl.star import DATETIME, DIMENSIONS, FACT_TABLE, STAR_TABLES, Dimension, build_fact
 from tripmart.operators.numbering import with_row_number
 from tripmart.operators.skew import skewed_lookup
 from tripmart.schema import TRIPS
@@ -20,6 +21,12 @@ log = logging.getLogger(__name__)
 # A fact table in which keys with nulls are linked carries this file, so that later loads do alike.
 LINKS_NULLS = "_LINKS_NULLS"
 
+# A dimension with displaced members carries this file.
+HAS_DISPLACED = "_HAS_DISPLACED"
+
+# This file names one build of the fact table. Writing the table anew from trips ends the build.
+BUILD = "_BUILD"
+
 
 def transform(
     spark: SparkSession,
@@ -45,51 +52,88 @@ def write_star(
     """Replace the star's tables below ``output_folder``, and return the rows of each.
 
     No table depends on another, so they are written side by side, each from a scan of only its own
-    columns, and any subset can be rebuilt alone. ``on_written`` hears of each finished table.
+    columns, and any subset can be rebuilt alone. Only if members turn out to be displaced is the
+    fact table written once more. ``on_written`` hears of each finished table.
     """
+    spark = trips.sparkSession
+    edition = Edition(spark, output_folder)
 
-    def write(table: str) -> int:
-        path = f"{output_folder}/{table}"
-        if table == FACT_TABLE:
-            rows = _write_fact(trips, path, link_nulls)
-        else:
-            rows = _write_dimension(DIMENSIONS[table], trips, path)
+    def finished(table: str, rows: int) -> int:
         log.info("wrote %s: %d rows", table, rows)
         if on_written:
             on_written(table, rows)
         return rows
 
-    return dict(zip(tables, concurrently(trips.sparkSession, write, tables)))
+    def write_fact(displaced: Mapping[str, DataFrame]) -> int:
+        fact = _in_time_order(build_fact(trips, link_nulls, displaced))
+        rows = write_table(fact, edition.path(FACT_TABLE))
+        if link_nulls:
+            marker(edition, FACT_TABLE, LINKS_NULLS).publish_text("")
+        return rows
 
+    def write(table: str) -> int:
+        if table == FACT_TABLE:
+            return write_fact({})
+        return finished(table, _write_dimension(DIMENSIONS[table], trips, edition))
 
-def links_nulls(spark: SparkSession, star_folder: str) -> bool:
-    """Whether a stored star was written with ``link_nulls``."""
-    return Location(spark, f"{star_folder}/{FACT_TABLE}/{LINKS_NULLS}").exists()
+    counts = dict(zip(tables, concurrently(spark, write, tables)))
+    if FACT_TABLE in counts:
+        if displaced := _displaced(edition):
+            write_fact(displaced)
+        finished(FACT_TABLE, counts[FACT_TABLE])
+    return counts
 
 
-def _write_fact(trips: DataFrame, path: str, link_nulls: bool) -> int:
-    rows = write_table(build_fact(trips, link_nulls), path)
-    if link_nulls:
-        Location(trips.sparkSession, f"{path}/{LINKS_NULLS}").publish_text("")
-    return rows
+def revise_star(star_folder: str, tables: Mapping[str, DataFrame]) -> None:
+    """Publish a new edition of the same build, in which ``tables`` replace their namesakes."""
+    spark = next(iter(tables.values())).sparkSession
+    edition = Edition(spark, star_folder)
+    draft = edition.draft()
 
+    def write(table: str) -> None:
+        rows = _in_time_order(tables[table]) if table == FACT_TABLE else tables[table]
+        log.info("revised %s: %d rows", table, write_table(rows, f"{draft}/{table}"))
+        for name in (LINKS_NULLS, HAS_DISPLACED, BUILD):
+            if (former := marker(edition, table, name)).exists():
+                Location(spark, f"{draft}/{table}/{name}").publish_text(former.read_text())
 
-def _write_dimension(dimension: Dimension, trips: DataFrame, path: str) -> int:
-    members = dimension.members(trips)
-    rows = write_table(members, path)
-    require_distinct_ids(dimension, read_table(trips.sparkSession, path, members.schema))
-    return rows
+    concurrently(spark, write, tables)
+    edition.publish(draft, tables)
 
 
-def require_distinct_ids(dimension: Dimension, members: DataFrame) -> None:
-    """Raise ``IdCollision`` if two keys share an id. Only the few hashed, negative ids can."""
-    if not dimension.fields:
-        return
-    key = F.struct(*dimension.key)
-    hashed = members.where(F.col(dimension.id_column) < 0).groupBy(dimension.id_column)
-    shared = hashed.agg((F.min(key) != F.max(key)).alias("is_shared")).where("is_shared").first()
-    if shared:
-        raise IdCollision(f"members of {dimension.table} share the id {shared[0]}")
+def fact_rows(trips: DataFrame, star_folder: str) -> DataFrame:
+    """The fact rows of trips whose members a stored star already has, linked as its own are."""
+    edition = Edition(trips.sparkSession, star_folder)
+    link_nulls = marker(edition, FACT_TABLE, LINKS_NULLS).exists()
+    return _in_time_order(build_fact(trips, link_nulls, _displaced(edition)))
+
+
+def marker(edition: Edition, table: str, name: str) -> Location:
+    """A small file that says something about a table, and goes when the table is overwritten."""
+    return Location(edition.root.spark, f"{edition.path(table)}/{name}")
+
+
+def _in_time_order(fact: DataFrame) -> DataFrame:
+    """Sorted within each file, so that a scan for some dates skips most pages of any file."""
+    return fact.sortWithinPartitions(DATETIME.id_column)
+
+
+def _displaced(edition: Edition) -> dict[str, DataFrame]:
+    return {
+        table: displaced_members(dimension, read_table(edition.root.spark, edition.path(table)))
+        for table, dimension in DIMENSIONS.items()
+        if dimension.fields and marker(edition, table, HAS_DISPLACED).exists()
+    }
+
+
+def _write_dimension(dimension: Dimension, trips: DataFrame, edition: Edition) -> int:
+    members, path = dimension.members(trips), edition.path(dimension.table)
+    rows = write_table(members, path)
+    written = read_table(trips.sparkSession, path, members.schema)
+    if dimension.fields and has_collision(dimension, written):
+        write_table(with_free_ids(dimension, members, members.limit(0)), path)
+        marker(edition, dimension.table, HAS_DISPLACED).publish_text("")
+    return rows
 
 
 def assign_dense_ids(dimension: Dimension, trips: DataFrame, path: str) -> DataFrame:

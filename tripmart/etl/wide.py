@@ -1,6 +1,7 @@
 """Reading trips back through the star: the views for dashboards and SQL, and other star joins."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +15,12 @@ from tripmart.etl.star import (
     PICKUP_LOCATION,
     Dimension,
     Star,
+    is_packed_between,
+    is_picked_up_between,
 )
 from tripmart.functions.clock import calendar_attributes_sql
-from tripmart.functions.decimals import from_hundredths, merged
-from tripmart.functions.measures import revenue_cents, trip_count
-from tripmart.functions.trips import DURATION_MINUTES_SQL, TIP_PERCENTAGE_SQL
+from tripmart.functions.measures import revenue, trip_count
+from tripmart.functions.trips import DURATION_MINUTES_SQL, TIP_PERCENTAGE_SQL, pickup_hour
 from tripmart.operators.reshape import summarise
 from tripmart.operators.skew import plan_salting
 from tripmart.schema import AMOUNTS, DROPOFF, DROPOFF_POINT, PICKUP, PICKUP_POINT
@@ -27,7 +29,7 @@ from tripmart.sources.catalog import publish_view, quoted
 WIDE_VIEW = "tbl_analytics"
 DETAIL_VIEW = "vw_trip_details"
 
-# The calendar attributes are derived again at the end, which is cheaper than shuffling them along.
+# The calendar attributes are derived again, which is cheaper than looking them up.
 WIDE_COLUMNS = (
     "trip_id",
     "vendorid",
@@ -50,24 +52,74 @@ WIDE_COLUMNS = (
 def publish_wide_view(spark: SparkSession, database: str, view: str = WIDE_VIEW) -> DataFrame:
     """Create or replace the view with one row per fact row and all seven dimensions resolved.
 
-    The view is tuned to the members that are hot today. It stays right as the star grows, and
-    publishing it again retunes it.
+    It ends in ``datetime_id``, by which ``on_dates`` reaches the scan of the fact table. It is
+    tuned to the members that are hot today, but stays right as the star grows.
     """
-    joins = star_joins_sql(spark, database, list(DIMENSIONS.values()))
-    return publish_view(spark, database, view, f"SELECT {', '.join(WIDE_COLUMNS)} {joins}")
+    query = _view_sql(spark, database, list(DIMENSIONS.values()), WIDE_COLUMNS)
+    return publish_view(spark, database, view, query)
 
 
 def publish_detail_view(spark: SparkSession, database: str, view: str = DETAIL_VIEW) -> DataFrame:
-    """Create or replace the wide view's twin without coordinates.
+    """Create or replace the wide view's twin without coordinates, for everything but maps.
 
-    Spark runs all joins of a view whichever columns a query asks for. Everything but maps should
-    read this one, which shuffles the fact table once instead of three times.
+    It stays cheap even where coordinates are too finely spelled to be packed into their ids.
     """
     places = (PICKUP_LOCATION, DROPOFF_LOCATION)
     dimensions = [dimension for dimension in DIMENSIONS.values() if dimension not in places]
     columns = [column for column in WIDE_COLUMNS if column not in (*PICKUP_POINT, *DROPOFF_POINT)]
-    joins = star_joins_sql(spark, database, dimensions)
-    return publish_view(spark, database, view, f"SELECT {', '.join(columns)} {joins}")
+    return publish_view(spark, database, view, _view_sql(spark, database, dimensions, columns))
+
+
+def on_dates(view: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
+    """The rows of either view with a pickup from ``first`` through ``last``.
+
+    The dates are also given as a range of ids, by which the scan skips the other periods.
+    """
+    may_be_inside = is_packed_between(first, last) | (F.col(DATETIME.id_column) < 0)
+    return view.where(may_be_inside & is_picked_up_between(first, last))
+
+
+def joined_trips(spark: SparkSession, database: str) -> DataFrame:
+    """The rows of the wide view the slow way, with every value read from its dimension's table."""
+    joins = star_joins_sql(spark, database, list(DIMENSIONS.values()))
+    return spark.sql(f"SELECT {', '.join(WIDE_COLUMNS)} {joins}")
+
+
+def _view_sql(
+    spark: SparkSession, database: str, dimensions: Sequence[Dimension], columns: Sequence[str]
+) -> str:
+    """A packed id holds its key, so only the rows with a hashed id join the large dimensions."""
+    fact = quoted(database, FACT_TABLE)
+    large = [dimension for dimension in dimensions if dimension.fields]
+    has_hashed = " OR ".join(f"{dimension.id_column} < 0" for dimension in large)
+    saltings = plan_salting(spark.table(fact).where(has_hashed), [each.id_column for each in large])
+
+    unpacked, looked_up, joins = [], [], []
+    for dimension in large:
+        table, key, salting = dimension.table, dimension.id_column, saltings[dimension.id_column]
+        for name, value in dimension.unpacked_key_sql(f"fact.{key}").items():
+            unpacked.append(f"{value} AS {name}")
+            looked_up.append(f"IF(fact.{key} < 0, {table}.{name}, {value}) AS {name}")
+        members = salting.members_sql(f"{quoted(database, table)} WHERE {key} < 0")
+        condition = salting.condition_sql("fact", "trip_id", table)
+        joins.append(f"LEFT JOIN {members} AS {table} ON {condition}")
+    return f"""
+        SELECT {", ".join(columns)}, {DATETIME.id_column}
+        FROM (
+            SELECT fact.*, {", ".join(unpacked)}
+            FROM {fact} AS fact WHERE ({has_hashed}) IS NOT TRUE
+            UNION ALL
+            SELECT fact.*, {", ".join(looked_up)}
+            FROM (SELECT * FROM {fact} WHERE {has_hashed}) AS fact {" ".join(joins)}
+        ) {_code_joins_sql(database, dimensions)}"""
+
+
+def _code_joins_sql(database: str, dimensions: Sequence[Dimension]) -> str:
+    return " ".join(
+        f"LEFT JOIN {quoted(database, dimension.table)} USING ({dimension.id_column})"
+        for dimension in dimensions
+        if not dimension.fields
+    )
 
 
 def star_joins_sql(spark: SparkSession, database: str, dimensions: Sequence[Dimension]) -> str:
@@ -78,7 +130,6 @@ def star_joins_sql(spark: SparkSession, database: str, dimensions: Sequence[Dime
     """
     fact = quoted(database, FACT_TABLE)
     large = [dimension for dimension in dimensions if dimension.grows_with_trips]
-    small = [dimension for dimension in dimensions if not dimension.grows_with_trips]
     saltings = plan_salting(spark.table(fact), [dimension.id_column for dimension in large])
 
     clauses = [f"FROM {fact} AS fact"]
@@ -87,38 +138,30 @@ def star_joins_sql(spark: SparkSession, database: str, dimensions: Sequence[Dime
         members = salting.members_sql(quoted(database, dimension.table))
         condition = salting.condition_sql("fact", "trip_id", dimension.table)
         clauses.append(f"LEFT JOIN {members} AS {dimension.table} ON {condition}")
-    for dimension in small:
-        members = quoted(database, dimension.table)
-        clauses.append(f"LEFT JOIN {members} USING ({dimension.id_column})")
-    return "\n".join(clauses)
+    return "\n".join([*clauses, _code_joins_sql(database, dimensions)])
 
 
 def trip_listing(star: Star) -> DataFrame:
     """Pickup hour, payment name and amount of every trip that has both times and a payment code."""
-    fact = star(FACT_TABLE)
-    salting = plan_salting(fact, [DATETIME.id_column])[DATETIME.id_column]
-    query = f"""
-        SELECT trip_id, pick_hour, payment_type_name, total_amount
-        FROM {{fact}} AS fact
-        JOIN {salting.members_sql("{times}")} AS times
-          ON {salting.condition_sql("fact", "trip_id", "times")}
-        JOIN {{payments}} USING ({PAYMENT_TYPE.id_column})"""
-    return fact.sparkSession.sql(
-        query, fact=fact, times=star(DATETIME.table), payments=star(PAYMENT_TYPE.table)
-    )
+    listed = _with_pickups(star).join(star(PAYMENT_TYPE.table), PAYMENT_TYPE.id_column)
+    return listed.select("trip_id", pickup_hour(), "payment_type_name", "total_amount")
 
 
 def revenue_by_month(star: Star) -> DataFrame:
-    """Trips and revenue per pickup year and month, read from the star.
-
-    Summing per member before the join costs no extra shuffle and leaves no hot key in it.
-    """
-    key = DATETIME.id_column
-    per_member = summarise(star(FACT_TABLE), key, trips=trip_count(), cents=revenue_cents())
+    """Trips and revenue per pickup year and month, read from the star."""
     return summarise(
-        per_member.join(star(DATETIME.table), key),
-        "pick_year",
-        "pick_month",
-        trips=F.sum("trips"),
-        revenue=from_hundredths(merged("cents")),
+        _with_pickups(star),
+        F.year(PICKUP).alias("pick_year"),
+        F.month(PICKUP).alias("pick_month"),
+        trips=trip_count(),
+        revenue=revenue(),
     ).orderBy("pick_year", "pick_month")
+
+
+def _with_pickups(star: Star) -> DataFrame:
+    """The fact rows that link to times, with their pickup. Only hashed ids are looked up."""
+    fact, key = star(FACT_TABLE), DATETIME.id_column
+    pickup = F.expr(DATETIME.unpacked_key_sql(key)[PICKUP])
+    unpacked = fact.where(f"{key} >= 0").withColumn(PICKUP, pickup)
+    looked_up = fact.where(f"{key} < 0").join(star(DATETIME.table).select(key, PICKUP), key)
+    return unpacked.unionByName(looked_up)

@@ -11,7 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-EVENT_TIME_ORIGIN = "TIMESTAMP_NTZ '0000-01-01 00:00:00'"
 SECONDS_PER_DAY = 86_400
 
 # In the order of Spark's dayofweek, which counts from 1.
@@ -63,17 +62,9 @@ def at_hour(day: Column, hour: Column) -> Column:
     return day.cast("timestamp_ntz") + F.make_dt_interval(hours=hour)
 
 
-def as_event_time(time: str) -> Column:
-    """A wall-clock time as the zoned timestamp that watermarks need, moved by whole days.
-
-    A new stream's watermark stands at 1970 and would drop anything earlier, hence the move.
-    """
-    return F.timestamp_micros(F.expr(_microseconds_between_sql(EVENT_TIME_ORIGIN, time)))
-
-
-def as_wall_clock(event_time: str) -> Column:
-    """The inverse of ``as_event_time`` for whole seconds."""
-    return F.expr(f"{EVENT_TIME_ORIGIN} + make_dt_interval(0, 0, 0, unix_seconds({event_time}))")
+def plus_seconds_sql(time: str, seconds: str) -> str:
+    """SQL for the time that lies a whole number of ``seconds`` after ``time``."""
+    return f"({time} + INTERVAL '1' SECOND * ({seconds}))"
 
 
 def _microseconds_between_sql(start: str, end: str) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PACKED_BITS = 63
+HASHED_SIGN = -(2**PACKED_BITS)
 
 
 def fingerprint(columns: Sequence[str], seed: int = 0) -> Column:
@@ -38,6 +39,11 @@ class BitField:
         """SQL for whether those bits give the value back exactly."""
         return f"{self._steps} / {self.steps_per_unit} = {self.value}"
 
+    def restored(self, content: str) -> str:
+        """SQL for the value that the low bits of ``content`` stand for."""
+        steps = f"(({content} & {2**self.bits - 1}L) - {self._zero}L)"
+        return steps if self.steps_per_unit == 1 else f"({steps} / {self.steps_per_unit})"
+
     @property
     def _zero(self) -> int:
         return 2 ** (self.bits - 1) if self.signed else 0
@@ -65,7 +71,12 @@ def surrogate_key(columns: Sequence[str], fields: Sequence[BitField], for_nulls:
     packed = fields[0].content
     for field in fields[1:]:
         packed = f"shiftleft({packed}, {field.bits}) | {field.content}"
-    sign = -(2**PACKED_BITS)
     key = F.when(F.expr(" AND ".join(field.fits for field in fields)), F.expr(packed))
-    key = key.when(is_complete(columns), F.xxhash64(*columns).bitwiseOR(sign))
-    return key.otherwise(fingerprint(columns).bitwiseOR(sign)) if for_nulls else key
+    key = key.when(is_complete(columns), F.xxhash64(*columns).bitwiseOR(HASHED_SIGN))
+    return key.otherwise(fingerprint(columns).bitwiseOR(HASHED_SIGN)) if for_nulls else key
+
+
+def unpacked_sql(packed: str, fields: Sequence[BitField]) -> list[str]:
+    """SQL for the value of each field in a non-negative id."""
+    shifts = [sum(later.bits for later in fields[place + 1 :]) for place in range(len(fields))]
+    return [field.restored(f"shiftright({packed}, {by})") for field, by in zip(fields, shifts)]

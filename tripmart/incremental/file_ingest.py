@@ -5,10 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.etl.extract import ExtractSummary, line_counts
+from tripmart.etl.extract import ExtractSummary, line_counts, parse_text, summarise_lines
 from tripmart.incremental.ledger import append_new_trips
 from tripmart.incremental.star_merge import catch_up_star, fact_ids
-from tripmart.sources.raw_csv import VALID, parse_lines
+from tripmart.sources.raw_csv import SKIPPED, VALID
 from tripmart.sources.streams import file_stream, start
 from tripmart.sources.tables import create_if_missing
 from tripmart.workspace import cached
@@ -22,26 +22,30 @@ def ingest_new_files(
     table_path: str,
     checkpoint: str,
     star_folder: str | None = None,
+    by_header: bool = False,
+    lenient: bool = False,
 ) -> list[ExtractSummary]:
     """Add the trips of the files that landed since the last run to an extracted table.
 
     With ``star_folder``, the star that was made from this table gets them too, under the same ids.
     ``checkpoint`` remembers the finished files. A batch that was stopped is read again and then
     adds only what it hadn't yet. Returns one summary per batch, so none without new files.
+    For ``by_header`` and ``lenient`` see ``parse_text``.
     """
     summaries = []
+    only_headers = {"line_text": F.when(F.col("verdict") == SKIPPED, F.col("line_text"))}
 
-    def add(lines: DataFrame) -> None:
-        taken = fact_ids(lines.sparkSession, star_folder) if star_folder else None
-        with cached(parse_lines(lines).drop("line_text")) as parsed:
+    def add(text: DataFrame) -> None:
+        taken = fact_ids(text.sparkSession, star_folder) if star_folder else None
+        with cached(parse_text(text, by_header, lenient).withColumns(only_headers)) as parsed:
             counts = parsed.agg(*line_counts()).first().asDict()
             appended = append_new_trips(parsed.where(F.col("verdict") == VALID), table_path, taken)
-        summaries.append(ExtractSummary(**counts, new_trips=appended.new_trips))
+        summaries.append(summarise_lines(counts, appended.new_trips, by_header or lenient))
         log.info("ingested into %s: %s", table_path, summaries[-1])
         if star_folder:
             catch_up_star(spark, table_path, star_folder, appended.dates)
 
     create_if_missing(spark, table_path)
-    lines = file_stream(spark).text(landing_folder).toDF("line_text")
-    start(lines, add, checkpoint).awaitTermination()
+    files = file_stream(spark).text(landing_folder).select("value", "_metadata")
+    start(files, add, checkpoint).awaitTermination()
     return summaries

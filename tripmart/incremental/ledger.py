@@ -9,7 +9,7 @@ from datetime import date
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.etl.extract import EXTRACTED
@@ -60,20 +60,32 @@ def trips_on(spark: SparkSession, path: str, dates: Iterable[date | None]) -> Da
     return read_dates(spark, path, EXTRACTED, dates)
 
 
-def append_unseen(rows: DataFrame, path: str, keys: Sequence[str]) -> int:
+def append_unseen(
+    rows: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    day: Column | None = None,
+    among: Column | str = "true",
+) -> int:
     """Add one row for each value of ``keys`` that the table lacks, and return their number.
 
-    Rows with equal keys must be copies, so that they share their pickup date.
+    Rows with equal keys must be copies, so that they share the ``day`` they are stored under, by
+    default that of their pickup. ``among`` may narrow down where in those days copies can be.
     """
-    sizes = rows_per_date(rows, pickup_date())
-    stored = read_dates(rows.sparkSession, path, rows.schema, sizes.keys())
-    fresh = unseen(rows, possible_copies(stored, rows, keys, sizes), keys)
-    dated = fresh.withColumn(DATE_COLUMN, pickup_date())
+    day = pickup_date() if day is None else day
+    sizes = rows_per_date(rows, day)
+    stored = read_dates(rows.sparkSession, path, rows.schema, sizes.keys()).where(among)
+    fresh = unseen(rows, possible_copies(stored, rows, keys, sizes, day), keys)
+    dated = fresh.withColumn(DATE_COLUMN, day)
     return append_rows(gathered_by_date(dated, DATE_COLUMN, sizes, keys), path, [DATE_COLUMN])
 
 
 def possible_copies(
-    stored: DataFrame, offered: DataFrame, keys: Sequence[str], sizes: DateSizes
+    stored: DataFrame,
+    offered: DataFrame,
+    keys: Sequence[str],
+    sizes: DateSizes,
+    day: Column | None = None,
 ) -> DataFrame:
     """The ``stored`` rows that an ``offered`` one may repeat, by the offer's ``sizes`` per date.
 
@@ -82,9 +94,9 @@ def possible_copies(
     rows with a matching hash. The other dates are kept whole.
     """
     dates = sorted(sizes, key=sizes.get)
-    rows_so_far = accumulate(sizes[day] for day in dates)
-    sparse = [day for day, rows in zip(dates, rows_so_far) if rows <= BROADCAST_ROWS]
-    is_sparse = is_among(pickup_date(), sparse).eqNullSafe(True)
+    rows_so_far = accumulate(map(sizes.get, dates))
+    sparse = [each for each, rows in zip(dates, rows_so_far) if rows <= BROADCAST_ROWS]
+    is_sparse = is_among(pickup_date() if day is None else day, sparse).eqNullSafe(True)
 
     hashes = offered.where(is_sparse).select(fingerprint(keys).alias("_hash")).distinct()
     matched = stored.join(F.broadcast(hashes), fingerprint(keys) == F.col("_hash"), "left")

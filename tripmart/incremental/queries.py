@@ -1,25 +1,37 @@
 """The incremental jobs as backfills: each works through a data folder's backlog load by load."""
 
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.etl.extract import EXTRACTED
+from tripmart.etl.queries import built_star, database_for
 from tripmart.etl.star import FACT_TABLE, star_in_folder
 from tripmart.etl.transform import transform
+from tripmart.etl.wide import WIDE_VIEW
+from tripmart.functions.labels import DISPUTE, PAYMENT_TYPES
 from tripmart.functions.measures import revenue, trip_count
+from tripmart.functions.trips import pickup_date
+from tripmart.incremental.archive import archive_trips, shared_rows
 from tripmart.incremental.corrections import CorrectableTrips
 from tripmart.incremental.daily_kpis import DailyKpiTable
 from tripmart.incremental.file_ingest import ingest_new_files
 from tripmart.incremental.history import versions
 from tripmart.incremental.loads import split_by_time
 from tripmart.incremental.star_merge import merge_into_star
+from tripmart.mart import Mart
 from tripmart.operators.reshape import summarise
+from tripmart.plans.kpis import DAILY_VIEW
 from tripmart.quality.integrity import require_integrity
 from tripmart.sources import datasets
 from tripmart.sources.dated import DATE_COLUMN, read_by_date
 from tripmart.sources.raw_csv import restore_files
 from tripmart.sources.tables import small_table
-from tripmart.workspace import new_folder
+from tripmart.workspace import materialized, new_folder
+
+RETENTION_RUNS = (date(2024, 3, 1), date(2024, 4, 1))
 
 
 def incremental_file_ingest(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
@@ -77,3 +89,47 @@ def daily_kpis_refresh(spark: SparkSession, data_dir: str, loads: int = 2) -> Da
     for records in split_by_time(datasets.read_feed(spark, data_dir), "arrived_at", loads):
         table.refresh(records)
     return table.read()
+
+
+def mart_daily_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a mart, merge the feed and apply the corrections, reading its reports after each."""
+    folder = built_star(spark, data_dir)
+    mart, reports = Mart(spark, folder, database_for(folder)), []
+    for stage, changes in {
+        "built": {},
+        "merged": {"records": datasets.read_feed(spark, data_dir)},
+        "corrected": {"corrections": datasets.read_corrections(spark, data_dir)},
+    }.items():
+        mart.update(**changes)
+        reports.append(materialized(_daily_reports(mart).select(F.lit(stage).alias("stage"), "*")))
+    return reduce(DataFrame.union, reports)
+
+
+def _daily_reports(mart: Mart) -> DataFrame:
+    """What the wide view, the daily KPI view and the dashboard dataset now say about each date."""
+    is_dispute = F.col("payment_type_name") == PAYMENT_TYPES[DISPUTE]
+    reports = [
+        summarise(mart.table(WIDE_VIEW), pickup_date().alias(DATE_COLUMN), trips=trip_count()),
+        mart.table(DAILY_VIEW).selectExpr(
+            f"metric_date AS {DATE_COLUMN}", "total_revenue", "total_distance"
+        ),
+        summarise(
+            mart.dashboard_dataset(),
+            DATE_COLUMN,
+            dashboard_trips=F.sum("trips"),
+            disputes=F.sum(F.when(is_dispute, F.col("trips")).otherwise(0)),
+        ),
+    ]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), reports)
+    return summarise(stacked, DATE_COLUMN, **{name: F.max(name) for name in stacked.columns[1:]})
+
+
+def star_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the trips older than 90 days to an archive star, and count both stars' tables."""
+    live, archive = new_folder(spark, "mart"), new_folder(spark, "archive")
+    rows_before = transform(spark, datasets.table_path(data_dir, "trips"), live)
+    for as_of in RETENTION_RUNS:
+        archive_trips(spark, live, archive, as_of)
+    before = small_table(spark, rows_before.items(), "table_name string, rows_before bigint")
+    after = shared_rows(star_in_folder(spark, live), star_in_folder(spark, archive))
+    return before.join(after, "table_name")

@@ -1,27 +1,35 @@
 """Merging newly arrived trips into a stored star."""
 
 import logging
+import uuid
 from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripmart.etl.star import DATETIME, DIMENSIONS, FACT_TABLE, Dimension, build_fact
-from tripmart.etl.transform import links_nulls, require_distinct_ids
+from tripmart.etl.collisions import has_collision, with_free_ids
+from tripmart.etl.editions import Edition
+from tripmart.etl.star import DATETIME, DIMENSIONS, FACT_TABLE, STAR_TABLES, Dimension
+from tripmart.etl.transform import BUILD, HAS_DISPLACED, fact_rows, marker
 from tripmart.etl.trip_ids import allotted_on
 from tripmart.functions.clock import is_among
 from tripmart.functions.trips import pickup_date
 from tripmart.incremental.ledger import append_new_trips, trips_on
+from tripmart.operators.dedup import unseen
 from tripmart.schema import TRIPS
 from tripmart.session import concurrently
-from tripmart.sources.tables import append_rows, read_table
+from tripmart.sources.tables import append_rows, create_if_missing, read_table, require_complete
 from tripmart.workspace import staged
 
 log = logging.getLogger(__name__)
 
 # The fact table forgets half-null keys, so whole merged trips are kept to recognise repeats by.
-MERGED_TRIPS = "_merged_trips"
+MERGED_TRIPS = "merged_trips"
+
+# The ids of archived trips stay taken.
+ARCHIVED_IDS = "archived_ids"
 
 
 def merge_into_star(records: DataFrame, star_folder: str) -> dict[str, int]:
@@ -31,7 +39,8 @@ def merge_into_star(records: DataFrame, star_folder: str) -> dict[str, int]:
     good, then the dimensions get their members, and only then do fact rows refer to them. Whatever
     has an id but no fact row yet is picked up again by the rerun.
     """
-    spark, merged_path = records.sparkSession, f"{star_folder}/{MERGED_TRIPS}"
+    spark = records.sparkSession
+    merged_path = ledger_of(spark, star_folder, MERGED_TRIPS)
     appended = append_new_trips(records, merged_path, also_taken=fact_ids(spark, star_folder))
     return catch_up_star(spark, merged_path, star_folder, appended.dates)
 
@@ -43,38 +52,73 @@ def catch_up_star(
     modelled = fact_ids(spark, star_folder).where(allotted_on(dates))
     extracted = trips_on(spark, trips_path, dates)
     # Only ids are compared. Once they are stored, Spark can see that few wait and broadcast them.
-    with (
-        staged(extracted.select("trip_id").join(modelled, "trip_id", "left_anti")) as waiting,
-        staged(extracted.join(waiting, "trip_id", "left_semi")) as trips,
-    ):
-
-        def add_members(table: str) -> int:
-            return _add_members(DIMENSIONS[table], trips, dates, f"{star_folder}/{table}")
-
-        added = dict(zip(DIMENSIONS, concurrently(spark, add_members, DIMENSIONS)))
-        facts = build_fact(trips, links_nulls(spark, star_folder))
-        added[FACT_TABLE] = append_rows(facts, f"{star_folder}/{FACT_TABLE}")
+    with staged(extracted.select("trip_id").join(modelled, "trip_id", "left_anti")) as waiting:
+        if waiting.isEmpty():
+            return dict.fromkeys(STAR_TABLES, 0)
+        with staged(extracted.join(waiting, "trip_id", "left_semi")) as trips:
+            added = add_members(trips, star_folder, dates)
+            fact_path = Edition(spark, star_folder).path(FACT_TABLE)
+            added[FACT_TABLE] = append_rows(fact_rows(trips, star_folder), fact_path)
     log.info("merged into %s: %s", star_folder, added)
     return added
 
 
 def fact_ids(spark: SparkSession, star_folder: str) -> DataFrame:
-    """The ``trip_id`` of every row in a stored star's fact table."""
-    return read_table(spark, f"{star_folder}/{FACT_TABLE}", StructType([TRIPS["trip_id"]]))
+    """The ``trip_id`` of every row that a stored star's fact table has, or had until archived."""
+    ids = StructType([TRIPS["trip_id"]])
+    live = read_table(spark, Edition(spark, star_folder).path(FACT_TABLE), ids)
+    return live.union(read_table(spark, ledger_of(spark, star_folder, ARCHIVED_IDS), ids))
+
+
+def ledger_of(spark: SparkSession, star_folder: str, name: str) -> str:
+    """A table in which jobs note what they did to this build of the fact table.
+
+    A rebuild gives the ids to other trips, so it starts with empty ledgers.
+    """
+    edition = Edition(spark, star_folder)
+    require_complete(spark, edition.path(FACT_TABLE))
+    build = marker(edition, FACT_TABLE, BUILD)
+    if not build.exists():
+        build.publish_text(uuid.uuid4().hex)
+    path = f"{star_folder}/_ledgers/{build.read_text()}/{name}"
+    create_if_missing(spark, path)
+    return path
+
+
+def add_members(
+    trips: DataFrame, star_folder: str, dates: Collection[date | None]
+) -> dict[str, int]:
+    """Append the unseen members of ``trips``, picked up on ``dates``, and count them by table."""
+    edition = Edition(trips.sparkSession, star_folder)
+
+    def add(dimension: Dimension) -> int:
+        return _add_members(dimension, trips, dates, edition)
+
+    return dict(zip(DIMENSIONS, concurrently(trips.sparkSession, add, DIMENSIONS.values())))
 
 
 def _add_members(
-    dimension: Dimension, trips: DataFrame, dates: Collection[date | None], path: str
+    dimension: Dimension, trips: DataFrame, dates: Collection[date | None], edition: Edition
 ) -> int:
-    """Append the members of ``trips``, picked up on ``dates``, that the stored dimension lacks."""
-    offered = dimension.members(trips)
+    offered, path = dimension.members(trips), edition.path(dimension.table)
     stored = read_table(trips.sparkSession, path, offered.schema)
     keys = trips.select(dimension.member_id(for_nulls=True), *dimension.key)
-    require_distinct_ids(dimension, keys.union(stored.select(keys.columns)))
+    has_displaced = marker(edition, dimension.table, HAS_DISPLACED)
+    is_untested = dimension.fields and not has_displaced.exists()
+    if is_untested and has_collision(dimension, keys.union(stored.select(keys.columns))):
+        has_displaced.publish_text("")
+
+    hashed = 0
+    if has_displaced.exists():
+        # An id no longer tells whether a hashed member is stored, so these are compared by key.
+        is_hashed = F.col(dimension.id_column) < 0
+        new = unseen(offered.where(is_hashed), stored.where(is_hashed), dimension.key)
+        hashed = append_rows(with_free_ids(dimension, new, stored), path)
+        offered = offered.where(~is_hashed)
 
     if dimension is DATETIME:
         stored = stored.where(is_among(pickup_date(), dates))
     elif dimension.grows_with_trips:
         # Spark can broadcast a small load for this join, and then shuffles none of the history.
         stored = stored.join(offered, dimension.id_column, "left_semi")
-    return append_rows(offered.join(stored, dimension.id_column, "left_anti"), path)
+    return hashed + append_rows(offered.join(stored, dimension.id_column, "left_anti"), path)

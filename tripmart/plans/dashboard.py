@@ -82,13 +82,14 @@ def dataset(trips: DataFrame) -> DataFrame:
     """Trips and revenue per combination of the four filter fields, null being a value of each.
 
     It holds only sums and counts, so any selection of its rows adds up to exact cards and charts.
-    ``revenue_cents`` is the unrounded twin of ``revenue`` for that purpose.
+    ``revenue_cents`` is the unrounded twin of ``revenue`` for that purpose. ``trips`` may also be
+    a view of the star, which has names in the place of the codes.
     """
+    names = {"payment_type_name": payment_name, "rate_code_name": rate_name}
     return summarise(
         trips,
         F.when(is_timed(), pickup_date()).alias("pickup_date"),
-        payment_name(),
-        rate_name(),
+        *(name if name in trips.columns else from_code() for name, from_code in names.items()),
         "passenger_count",
         trips=trip_count(),
         priced_trips=F.count("total_amount"),

@@ -14,7 +14,6 @@ from tripmart.functions.measures import (
 from tripmart.operators.reshape import metric_rows
 from tripmart.schema import DROPOFF, PICKUP
 from tripmart.sources import catalog
-from tripmart.sources.locations import Location
 
 DAILY_VIEW = "vw_daily_kpis"
 HOURLY_VIEW = "vw_hourly_kpis"
@@ -47,10 +46,11 @@ def distances(trips: DataFrame) -> DataFrame:
     return metric_rows(trips, ("metric", "value"), metrics).withColumn("unit", F.lit("Miles"))
 
 
-def publish_daily_view(spark: SparkSession, trips_path: str, database: str) -> DataFrame:
+def publish_daily_view(spark: SparkSession, trips: str, database: str) -> DataFrame:
     """Create or replace the view of trips, vendors, revenue, tips and distance per pickup date.
 
-    Its tip percentage is the day's tips over the day's fares, so dear trips weigh more.
+    ``trips`` is the SQL name of a mart's detail view, or of a table of trips. The tip percentage is
+    the day's tips over the day's fares, so dear trips weigh more.
     """
     tips, fares = hundredths_sql("tip_amount"), hundredths_sql("fare_amount")
     query = f"""
@@ -64,12 +64,12 @@ def publish_daily_view(spark: SparkSession, trips_path: str, database: str) -> D
                {total_sql("trip_distance")} AS total_distance,
                {mean_sql("trip_distance")} AS avg_distance,
                round(round(try_divide(100 * {tips}, {fares}), 10), 2) AS tip_percentage
-        {_timed_trips(spark, trips_path)}
+        {_timed_trips(trips)}
         GROUP BY ALL"""
     return catalog.publish_view(spark, database, DAILY_VIEW, query)
 
 
-def publish_hourly_view(spark: SparkSession, trips_path: str, database: str) -> DataFrame:
+def publish_hourly_view(spark: SparkSession, trips: str, database: str) -> DataFrame:
     """Create or replace the view of trips, revenue, tips and distance per hour of day."""
     query = f"""
         SELECT hour({PICKUP}) AS pick_hour,
@@ -78,11 +78,10 @@ def publish_hourly_view(spark: SparkSession, trips_path: str, database: str) ->
                {mean_sql("total_amount")} AS avg_fare,
                {total_sql("tip_amount")} AS tips,
                {mean_sql("trip_distance")} AS avg_distance
-        {_timed_trips(spark, trips_path)}
+        {_timed_trips(trips)}
         GROUP BY ALL"""
     return catalog.publish_view(spark, database, HOURLY_VIEW, query)
 
 
-def _timed_trips(spark: SparkSession, trips_path: str) -> str:
-    trips = catalog.quoted("parquet", Location(spark, trips_path).qualified)
+def _timed_trips(trips: str) -> str:
     return f"FROM {trips} WHERE {PICKUP} IS NOT NULL AND {DROPOFF} IS NOT NULL"

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.plans import dashboard, demand, estimates, kpis, maps, payments, revenue, risk, trends
+from tripmart.sources.catalog import parquet_name
 from tripmart.sources.datasets import read_corrections, read_feed, read_trips, table_path
 from tripmart.workspace import new_folder
 
@@ -181,14 +182,14 @@ def distance_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the daily KPI view in the current database and return its rows."""
-    database = spark.catalog.currentDatabase()
-    return kpis.publish_daily_view(spark, table_path(data_dir, "trips"), database)
+    trips = parquet_name(spark, table_path(data_dir, "trips"))
+    return kpis.publish_daily_view(spark, trips, spark.catalog.currentDatabase())
 
 
 def hourly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the hourly KPI view in the current database and return its rows."""
-    database = spark.catalog.currentDatabase()
-    return kpis.publish_hourly_view(spark, table_path(data_dir, "trips"), database)
+    trips = parquet_name(spark, table_path(data_dir, "trips"))
+    return kpis.publish_hourly_view(spark, trips, spark.catalog.currentDatabase())
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.etl.queries import built_star, registered_star
 from tripmart.etl.star import DATETIME, FACT_TABLE, TRIP_DISTANCE, star_in_folder
-from tripmart.etl.wide import publish_wide_view
+from tripmart.etl.wide import joined_trips
 from tripmart.quality import deliveries, drift, integrity, profiles, quarantine, report, rules
 from tripmart.sources.datasets import read_feed, read_lines, read_trips
 from tripmart.workspace import new_folder
@@ -73,7 +73,7 @@ def quality_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of dates for which a vendor delivered no trips, which no row check can see."""
+    """The runs of dates for which a vendor delivered no trips, and its stray dates."""
     return deliveries.calendar_gaps(read_trips(spark, data_dir))
 
 
@@ -84,5 +84,5 @@ def quality_feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_star_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the trips back through their star, and count the values kept, lost or changed."""
-    view = publish_wide_view(spark, registered_star(spark, data_dir))
-    return integrity.reconcile(read_trips(spark, data_dir), view)
+    joined = joined_trips(spark, registered_star(spark, data_dir))
+    return integrity.reconcile(read_trips(spark, data_dir), joined)

@@ -22,15 +22,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-# These apply unless the cluster has its own. RocksDB keeps a stream's state on disk, where Spark's
-# default store needs it to fit into the executors' heaps.
-SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+# These apply unless the cluster has its own.
+SQL_DEFAULTS = {"spark.sql.session.timeZone": "UTC"}
 
 # Without this, a small cached result keeps one near-empty part for every shuffle partition.
 COMPACT_CACHES = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}

@@ -15,6 +15,11 @@ def quoted(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
+def parquet_name(spark: SparkSession, path: str) -> str:
+    """The SQL name of a Parquet file or folder that isn't registered."""
+    return quoted("parquet", Location(spark, path).qualified)
+
+
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create a database unless it exists. Without ``location`` it goes into Spark's warehouse."""
     where = _location_sql(Location(spark, location)) if location else ""

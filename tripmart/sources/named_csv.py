@@ -1,68 +1,108 @@
-"""Reading trip files by the names in their header, for exports that stray from the raw format.
+"""Reading each trip file by the names in its own header, for exports in other layouts.
 
-Columns may stand in any order and case, among others that are ignored. Values may be spelled in any
-way that Spark's casts understand, such as ``1e3`` or ``2024-01-10T12:00``.
+Columns may stand in any order and case. Unknown ones are ignored and missing ones are null. A
+file's header is its first line that names a trip column; a file without one has the usual layout.
+Finding the headers takes one more pass over the files, which are still split among tasks.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.sources.catalog import quoted
+from tripmart.schema import TRIP_COLUMNS
 from tripmart.sources.raw_csv import (
     BAD_VALUE,
     COLUMN_TYPES,
-    READ_OPTIONS,
+    SKIPPED,
+    SPELLINGS,
     VALID,
     WRONG_FIELD_COUNT,
+    is_skipped,
     is_value,
+    line_fields,
+    raw_lines,
     with_verdict,
 )
+from tripmart.workspace import materialized
+
+log = logging.getLogger(__name__)
 
-# A file whose header differs from the others fails the read instead of being misread. With pruning,
-# Spark wouldn't notice a wrong number of fields.
-CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "enforceSchema": "false",
-    "columnPruning": "false",
-    "columnNameOfCorruptRecord": "_malformed",
-}
+NAMES_A_COLUMN = rf'(?i)(?:^|,)[ "]*(?:{"|".join(TRIP_COLUMNS)})[ "]*(?:,|$)'
 
+# The layouts of up to so many files are broadcast.
+BROADCAST_FILES = 200_000
 
-def read_named_columns(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of files that share one header, with their trip columns and ``verdict``.
 
-    ``file_name``, ``bad_column`` and ``line_text`` describe the rejected ones.
+def file_layouts(text: DataFrame) -> DataFrame:
+    """For each file with a header in Spark's ``text`` source, how its lines are to be read.
+
+    ``places`` has each trip column's field number from 1, or 0 if it is one of ``missing_columns``.
     """
-    reader = spark.read.options(**READ_OPTIONS, **CSV_OPTIONS)
-    header = reader.csv(path).schema
-    texts = reader.schema(f"{header.toDDL()}, _malformed STRING").csv(path)
-
-    values = {name: _cast(name, kind) for name, kind in COLUMN_TYPES.items()}
-    misfits = [
-        F.when((F.trim(name) != "") & ~is_value(values[name], kind), name)
-        for name, kind in COLUMN_TYPES.items()
-    ]
-    is_malformed = F.col("_malformed").isNotNull()
-    rewritten = F.to_csv(F.struct(*map(quoted, header.names)), {"escape": '"'})
-    typed = texts.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.coalesce("_malformed", rewritten).alias("line_text"),
-        F.when(~is_malformed, F.coalesce(*misfits)).alias("bad_column"),
-        "_malformed",
-        *(value.alias(name) for name, value in values.items()),
+    opening_lines = raw_lines(text.where("_metadata.file_block_start = 0"))
+    candidates = opening_lines.where(F.col("line_text").rlike(NAMES_A_COLUMN))
+    headers = (
+        candidates.withColumn("place", F.monotonically_increasing_id())
+        .groupBy("file_name")
+        .agg(F.min_by("line_text", "place").alias("line_text"))
+        .withColumn("names", F.transform(line_fields(), lambda name: F.lower(F.trim(name))))
+    )
+    names, known = F.col("names"), F.lit(list(TRIP_COLUMNS))
+    return headers.select(
+        "file_name",
+        F.xxhash64("line_text").alias("header_hash"),
+        F.size(names).alias("field_count"),
+        F.transform(known, lambda name: F.array_position(names, name).cast("int")).alias("places"),
+        F.array_except(names, known).alias("unknown_columns"),
+        F.array_except(known, names).alias("missing_columns"),
     )
+
+
+def parse_by_header(text: DataFrame, lenient: bool = False) -> DataFrame:
+    """The lines of Spark's ``text`` source with their trip columns, ``verdict`` and ``bad_column``.
+
+    Logs each file's unknown and missing columns. If ``lenient``, values may be spelled in any way
+    that Spark's casts understand, such as ``1e3`` or ``2024-01-10T12:00``.
+    """
+    layouts = materialized(file_layouts(text))
+    deviating = layouts.where("size(unknown_columns) + size(missing_columns) > 0")
+    deviations = deviating.select("file_name", "unknown_columns", "missing_columns")
+    for row in deviations.toLocalIterator():
+        log.warning("%s has the unknown columns %s and lacks %s", *row)
+    layouts = layouts.drop("unknown_columns", "missing_columns")
+    layouts = F.broadcast(layouts) if layouts.count() <= BROADCAST_FILES else layouts
+
+    split = raw_lines(text).join(layouts, "file_name", "left").withColumn("fields", line_fields())
+    texts = split.withColumns({f"{name}_text": _field(name) for name in TRIP_COLUMNS})
+    typed = texts.withColumns({name: _value(name, lenient) for name in TRIP_COLUMNS})
+    is_miscounted = F.size("fields") != F.coalesce("field_count", F.lit(len(TRIP_COLUMNS)))
+    misfits = [F.when(_misfits(name, lenient), name) for name in TRIP_COLUMNS]
+    judged = typed.withColumn("bad_column", F.when(~is_miscounted, F.coalesce(*misfits)))
     verdict = (
-        F.when(is_malformed, WRONG_FIELD_COUNT)
+        F.when(is_skipped() | (F.xxhash64("line_text") == F.col("header_hash")), SKIPPED)
+        .when(is_miscounted, WRONG_FIELD_COUNT)
         .when(F.col("bad_column").isNotNull(), BAD_VALUE)
         .otherwise(VALID)
     )
-    return with_verdict(typed, verdict).drop("_malformed")
+    kept = ("file_name", "line_text", "bad_column", *TRIP_COLUMNS, "verdict")
+    return with_verdict(judged, verdict).select(*kept)
+
+
+def _field(name: str) -> Column:
+    usual = TRIP_COLUMNS.index(name)
+    return F.trim(F.get("fields", F.coalesce(F.get("places", usual) - 1, F.lit(usual))))
+
+
+def _value(name: str, lenient: bool) -> Column:
+    text, kind = F.col(f"{name}_text"), COLUMN_TYPES[name]
+    if kind == "string":
+        return F.when(text != "", F.replace(text, F.lit("\n"), F.lit(",")))
+    # Tools that keep integers with gaps as floats write them as 1.0.
+    spelled = F.regexp_replace(text, r"\.0*$", "") if lenient and kind == "int" else text
+    return F.when(text != "", spelled.try_cast(kind))
 
 
-def _cast(name: str, kind: str) -> Column:
-    text = F.nullif(F.trim(name), F.lit(""))
-    if kind == "int":
-        # Tools that keep integers with gaps as floats write them as 1.0.
-        text = F.regexp_replace(text, r"\.0*$", "")
-    return text.try_cast(kind)
+def _misfits(name: str, lenient: bool) -> Column:
+    text, kind = F.col(f"{name}_text"), COLUMN_TYPES[name]
+    is_spelled_well = F.lit(True) if lenient else text.rlike(rf"\A{SPELLINGS[kind]}\z")
+    return (text != "") & ~(is_value(F.col(name), kind) & is_spelled_well)

@@ -45,10 +45,14 @@ FIELD = r' *+"((?:[^"]++|"")*+)" *+,|([^,]*+),'
 READ_OPTIONS = {"recursiveFileLookup": "true"}
 
 
-def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name`` and ``line_text`` of each line in a file, or in all files below a folder."""
-    lines = spark.read.options(**READ_OPTIONS).text(path)
-    return lines.selectExpr("_metadata.file_path AS file_name", "value AS line_text")
+def read_raw_text(spark: SparkSession, path: str) -> DataFrame:
+    """Spark's text source over a file, or over all files below a folder."""
+    return spark.read.options(**READ_OPTIONS).text(path)
+
+
+def raw_lines(text: DataFrame) -> DataFrame:
+    """``file_name`` and ``line_text`` of each line of a text source."""
+    return text.selectExpr("_metadata.file_path AS file_name", "value AS line_text")
 
 
 def restore_files(lines: DataFrame, folder: str) -> None:
@@ -102,7 +106,7 @@ def with_verdict(parsed: DataFrame, verdict: Column) -> DataFrame:
 
 def field_values(lines: DataFrame) -> DataFrame:
     """One row per field of the lines with all 19: its ``place`` from 0 and trimmed ``text``."""
-    split = lines.where(~is_skipped()).withColumn("fields", F.split(_without_quotes(), ","))
+    split = lines.where(~is_skipped()).withColumn("fields", line_fields())
     complete = F.when(F.size("fields") == len(TRIP_COLUMNS), F.col("fields"))
     exploded = split.select(*lines.columns, F.posexplode(complete).alias("place", "text"))
     return exploded.withColumn("text", F.trim("text"))
@@ -134,11 +138,16 @@ def column_name(place: Column) -> Column:
 
 def first_bad_column() -> Column:
     """The name of the leftmost field that doesn't fit, in a line whose verdict is ``BAD_VALUE``."""
-    fields = F.split(_without_quotes(), ",")
+    fields = line_fields()
     fits = F.transform(fields, lambda text, place: fits_column(F.trim(text), place))
     return column_name(F.array_position(fits, False) - 1)
 
 
+def line_fields() -> Column:
+    """The line's unquoted fields, in which a line break stands for a comma."""
+    return F.split(_without_quotes(), ",")
+
+
 def _without_quotes() -> Column:
     """The line with its fields unquoted, so that every comma separates two fields.
 

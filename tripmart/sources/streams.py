@@ -1,13 +1,11 @@
 """Reading folders as streams and running streams into stored tables."""
 
-import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tripmart.schema import TRIP_FEED
-from tripmart.session import temporary_settings
 
 # By default Spark ignores files a week older than the newest, which would lose late uploads.
 FILE_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
@@ -15,23 +13,13 @@ FILE_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 # A backlog is worked off in batches of this size, so that a failure repeats only so much.
 BATCH_BYTES = 256 * 2**30
 
-PROGRESS_CHECK_SECONDS = 30
 
-# Starting a stream briefly changes the session's settings, so threads take turns.
-_STARTING = threading.Lock()
-
-
-class LateRecords(RuntimeError):
-    """A stream that needs its batches in order of arrival didn't get them so. Replay its feed."""
-
-
-def file_stream(spark: SparkSession, batch_bytes: int | None = BATCH_BYTES) -> DataStreamReader:
+def file_stream(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
     """A reader for files as they land anywhere below a folder, oldest first."""
-    reader = spark.readStream.options(**FILE_OPTIONS)
-    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
+    return spark.readStream.options(**FILE_OPTIONS, maxBytesPerTrigger=batch_bytes)
 
 
-def feed_stream(spark: SparkSession, path: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+def feed_stream(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The meter feed's Parquet files as a stream under the feed's declared schema."""
     return file_stream(spark, batch_bytes).schema(TRIP_FEED).parquet(path)
 
@@ -41,7 +29,6 @@ def start(
     store: Callable[[DataFrame], object],
     checkpoint: str,
     interval: str | None = None,
-    mode: str = "append",
 ) -> StreamingQuery:
     """Hand each micro-batch to ``store``, which must take a repeated batch without harm.
 
@@ -49,24 +36,9 @@ def start(
     has caught up, which suits a scheduler.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    # No result waits for the watermark, so old state can as well be dropped with the next data.
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    with _STARTING, temporary_settings(stream.sparkSession, settings):
-        return (
-            stream.writeStream.foreachBatch(lambda batch, _: store(batch))
-            .outputMode(mode)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**trigger)
-            .start()
-        )
-
-
-def wait_for(query: StreamingQuery) -> None:
-    """Block until a stream ends. Stop it with ``LateRecords`` if its watermark drops a record."""
-    ended = False
-    while not ended:
-        ended = query.awaitTermination(PROGRESS_CHECK_SECONDS)
-        steps = [step for batch in query.recentProgress for step in batch.stateOperators]
-        if dropped := sum(step.numRowsDroppedByWatermark for step in steps):
-            query.stop()
-            raise LateRecords(f"{dropped} records came too far out of order to be counted")
+    return (
+        stream.writeStream.foreachBatch(lambda batch, _: store(batch))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger)
+        .start()
+    )

@@ -1,32 +1,62 @@
-"""Live figures over time windows, for a feed whose batches come in order of arrival.
+"""Live figures over time windows, exact in whatever order and batches the feed's files come.
 
-Watermarks bound the state. They are set so that they never drop a record that counts, and every
-change of a window is stored at once, so the latest, unfinished windows are visible too.
+A watermark would have to drop what arrives behind it. So a monitor's state is a narrow ledger of
+the records it has counted, stored by date. A batch adds its unseen records, and the windows that it
+touches are summed anew from the ledger. Repeating a batch changes nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmart.functions.clock import as_event_time, as_wall_clock, at_hour
+from tripmart.functions.clock import at_hour, day_number
 from tripmart.functions.decimals import mean, total
+from tripmart.functions.keys import fingerprint
 from tripmart.functions.measures import dispute_count, dispute_rate, mean_fare, revenue, trip_count
 from tripmart.functions.trips import pickup_date
+from tripmart.incremental.ledger import append_unseen
 from tripmart.operators.reshape import summarise
 from tripmart.schema import PICKUP, TRIP_COLUMNS
+from tripmart.sources.dated import read_dates
 from tripmart.sources.streams import start
 from tripmart.sources.versioned import VersionedTable
+from tripmart.workspace import cached
 
 # How long after the end of its pickup hour a record still counts for that hour.
 ALLOWED_LATENESS_HOURS = 1
 
-# How far the batches may be out of order of arrival without a record being lost.
-ARRIVAL_SLACK_HOURS = 1
+# A trip is remembered by a 256-bit digest of its values, in these columns.
+DIGEST = tuple(f"digest_{part}" for part in range(4))
 
-# Copies of one record are first thinned out in this many places.
-COPY_LANES = 64
+
+@dataclass(frozen=True)
+class Windows:
+    """Windows of ``slots`` slots of ``slot_hours`` each, one starting with every slot."""
+
+    slot_hours: int
+    slots: int = 1
+
+    def slot_of(self, time: str) -> Column:
+        """The column ``slot``: the number of a wall-clock time's slot, counted from 1970."""
+        hours = F.unix_date(F.to_date(time)).cast("long") * 24 + F.hour(time)
+        return F.floor(hours / self.slot_hours).alias("slot")
+
+    def date_of(self, slot: Column) -> Column:
+        """The date in which a slot lies."""
+        return F.date_from_unix_date(F.floor(slot * self.slot_hours / 24).cast("int"))
+
+    def start_of(self, slot: Column) -> Column:
+        """The time at which a slot starts."""
+        return at_hour(self.date_of(slot), F.pmod(slot * self.slot_hours, F.lit(24)).cast("int"))
+
+    def dates_of(self, slots: set[int]) -> list[date]:
+        """The dates in which some slots lie, as far as the calendar goes."""
+        days = {slot * self.slot_hours // 24 - day_number(date.min) for slot in slots}
+        return [date.min + timedelta(day) for day in days if 0 <= day < date.max.toordinal()]
 
 
 def hourly_table(spark: SparkSession, folder: str) -> VersionedTable:
@@ -42,28 +72,26 @@ def hourly_table(spark: SparkSession, folder: str) -> VersionedTable:
 def start_hourly_kpis(feed: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep trips, revenue, tips and distance per clock hour of pickup.
 
-    Lateness is judged by a record's own times, so batch boundaries can't change the result.
-    Records dated after their arrival are dropped before the watermark sees them. The watermark
-    thus trails the arrivals by more than the age of any record that is still on time.
+    Lateness is judged by a record's own times, so no other record can make it late.
     """
-    open_hours = 1 + ALLOWED_LATENESS_HOURS
-    closes = at_hour(pickup_date(), F.hour(PICKUP) + open_hours)
+    hours = Windows(slot_hours=1)
+    closes = at_hour(pickup_date(), F.hour(PICKUP) + 1 + ALLOWED_LATENESS_HOURS)
     on_time = feed.where((F.col("arrived_at") >= F.col(PICKUP)) & (F.col("arrived_at") < closes))
-    trips = _first_copies(on_time, TRIP_COLUMNS, PICKUP, open_hours + ARRIVAL_SLACK_HOURS)
-    hours = summarise(
-        trips,
-        F.window("event_time", "1 hour"),
-        trips=trip_count(),
-        revenue=revenue(),
-        avg_fare=mean_fare(),
-        tips=total("tip_amount"),
-        avg_distance=mean("trip_distance"),
-    ).withColumn("hour_start", as_wall_clock("window.start"))
+    digest = [fingerprint(TRIP_COLUMNS, seed).alias(name) for seed, name in enumerate(DIGEST)]
+    measured = ("total_amount", "tip_amount", "trip_distance")
 
-    def store(changed: DataFrame) -> None:
-        hourly_table(changed.sparkSession, folder).upsert(changed)
+    def store(batch: DataFrame) -> None:
+        measures = {
+            "trips": trip_count(),
+            "revenue": revenue(),
+            "avg_fare": mean_fare(),
+            "tips": total("tip_amount"),
+            "avg_distance": mean("trip_distance"),
+        }
+        _count_in(batch, DIGEST, hours, measures, hourly_table(batch.sparkSession, folder))
 
-    return start(hours, store, f"{folder}/_checkpoint", interval, "update")
+    records = on_time.select(hours.slot_of(PICKUP), *digest, *measured)
+    return start(records, store, f"{folder}/_checkpoint", interval)
 
 
 def dispute_table(spark: SparkSession, folder: str) -> VersionedTable:
@@ -80,32 +108,44 @@ def start_dispute_monitor(
     feed: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each vendor's dispute rate over 24 hours of arrival, in periods six hours apart."""
-    needed = feed.select("record_id", "arrived_at", "vendorid", "payment_type")
-    periods = summarise(
-        _first_copies(needed, ["record_id"], "arrived_at", ARRIVAL_SLACK_HOURS),
-        F.window("event_time", "24 hours", "6 hours"),
-        "vendorid",
-        records=F.count("*"),
-        disputes=dispute_count(),
-        dispute_rate_pct=dispute_rate(),
-    ).withColumn("period_start", as_wall_clock("window.start"))
-
-    def store(changed: DataFrame) -> None:
-        dispute_table(changed.sparkSession, folder).upsert(changed)
-
-    return start(periods, store, f"{folder}/_checkpoint", interval, "update")
-
-
-def _first_copies(stream: DataFrame, keys: Sequence[str], time: str, hours: int) -> DataFrame:
-    """Drop repeats of ``keys``, remembering each for ``hours`` of ``time``, the ``event_time``.
-
-    A stream's deduplication doesn't combine rows before its shuffle, so a meter stuck on one
-    message would flood a single task. A first pass within lanes lets only a few copies through.
-    """
-    timed = stream.withColumn("event_time", as_event_time(time))
-    return (
-        timed.withWatermark("event_time", f"{hours} hours")
-        .withColumn("lane", F.pmod(F.hash("record_id", F.spark_partition_id()), COPY_LANES))
-        .dropDuplicates([*keys, "event_time", "lane"])
-        .dropDuplicates([*keys, "event_time"])
+    periods = Windows(slot_hours=6, slots=4)
+
+    def store(batch: DataFrame) -> None:
+        measures = {
+            "records": F.count("*"),
+            "disputes": dispute_count(),
+            "dispute_rate_pct": dispute_rate(),
+        }
+        table = dispute_table(batch.sparkSession, folder)
+        _count_in(batch, ["record_id"], periods, measures, table)
+
+    records = feed.select(periods.slot_of("arrived_at"), "record_id", "vendorid", "payment_type")
+    return start(records, store, f"{folder}/_checkpoint", interval)
+
+
+def _count_in(
+    batch: DataFrame,
+    keys: Sequence[str],
+    windows: Windows,
+    measures: Mapping[str, Column],
+    table: VersionedTable,
+) -> None:
+    """Add a batch to the ledger and renew its windows in ``table``, keyed by their start."""
+    ledger, slot = (table.root / "ledger").path, F.col("slot")
+    with cached(batch):
+        # The calendar bounds the slots, not the number of records.
+        touched = [row.slot for row in batch.select(slot).distinct().collect()]
+        if not touched:
+            return
+        append_unseen(batch, ledger, keys, windows.date_of(slot), among=slot.isin(touched))
+
+    firsts = {each - back for each in touched for back in range(windows.slots)}
+    needed = {first + ahead for first in firsts for ahead in range(windows.slots)}
+    counted = (
+        read_dates(batch.sparkSession, ledger, batch.schema, windows.dates_of(needed))
+        .where(slot.isin(needed))
+        .withColumn("first", F.explode(F.array(*(slot - back for back in range(windows.slots)))))
     )
+    start_column, *groups = table.key
+    renewed = summarise(counted, "first", *groups, **measures).where(F.col("first").isin(firsts))
+    table.upsert(renewed.withColumn(start_column, windows.start_of(F.col("first"))))

@@ -1,47 +1,25 @@
 """The streams as backfills: each runs until it has caught up with a data folder's feed."""
 
-import math
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.functions.measures import revenue, trip_count
-from tripmart.incremental.loads import split_by_time
 from tripmart.operators.outliers import sigma_fences
 from tripmart.operators.reshape import summarise
-from tripmart.sources.datasets import read_feed, read_trips, table_path
+from tripmart.sources.datasets import read_trips, table_path
 from tripmart.sources.dated import DATE_COLUMN
-from tripmart.sources.streams import feed_stream, wait_for
-from tripmart.sources.tables import append_rows
+from tripmart.sources.streams import feed_stream
 from tripmart.streaming import ingest, monitors
 from tripmart.workspace import new_folder
 
-MAX_REPLAYED_ROWS = 2_000_000_000
-
-
-def replay_in_arrival_order(
-    archive: DataFrame, monitor: Callable[[DataFrame, str], StreamingQuery], batches: int
-) -> str:
-    """Feed an archive in any order to a monitor that needs arrival order. Returns its folder.
 
-    A large archive is cut into more than ``batches``, since a whole batch enters the state.
-    """
-    spark = archive.sparkSession
-    batches = max(batches, math.ceil(archive.count() / MAX_REPLAYED_ROWS))
-    folder = new_folder(spark, "monitor")
-    inbox = f"{folder}/inbox"
-    for records in split_by_time(archive, "arrived_at", batches):
-        append_rows(records, inbox)
-        wait_for(monitor(feed_stream(spark, inbox, batch_bytes=None), folder))
-    return folder
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_stream(spark, table_path(data_dir, "trip_feed"))
 
 
 def stream_validated_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each arriving trip once, accepted or quarantined, and total both per pickup date."""
     folder = new_folder(spark, "validated")
-    feed = feed_stream(spark, table_path(data_dir, "trip_feed"))
-    wait_for(ingest.start_validated_ingest(feed, folder))
+    ingest.start_validated_ingest(_feed(spark, data_dir), folder).awaitTermination()
     stored = ingest.read_validated(spark, folder)
     return summarise(stored, DATE_COLUMN, "outcome", trips=trip_count(), revenue=revenue())
 
@@ -50,20 +28,19 @@ def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on each arriving amount over three standard deviations from the historical mean."""
     folder = new_folder(spark, "alerts")
     fences = sigma_fences(read_trips(spark, data_dir), "total_amount")
-    feed = feed_stream(spark, table_path(data_dir, "trip_feed"))
-    wait_for(ingest.start_outlier_alerts(feed, fences, folder))
+    ingest.start_outlier_alerts(_feed(spark, data_dir), fences, folder).awaitTermination()
     return ingest.read_alerts(spark, folder)
 
 
-def stream_hourly_kpis(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+def stream_hourly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live KPIs per clock hour of pickup, allowing records one hour of lateness."""
-    feed = read_feed(spark, data_dir)
-    folder = replay_in_arrival_order(feed, monitors.start_hourly_kpis, batches)
+    folder = new_folder(spark, "monitor")
+    monitors.start_hourly_kpis(_feed(spark, data_dir), folder).awaitTermination()
     return monitors.hourly_table(spark, folder).read()
 
 
-def stream_dispute_monitor(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+def stream_dispute_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live dispute rate per vendor over sliding 24-hour periods of arrival."""
-    feed = read_feed(spark, data_dir)
-    folder = replay_in_arrival_order(feed, monitors.start_dispute_monitor, batches)
+    folder = new_folder(spark, "monitor")
+    monitors.start_dispute_monitor(_feed(spark, data_dir), folder).awaitTermination()
     return monitors.dispute_table(spark, folder).read()
