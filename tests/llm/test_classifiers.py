@@ -107,7 +107,8 @@ def test_averaged_shards_judge_new_words_and_odd_rows(spark):
 
 def test_models_without_examples_reject_nothing(spark):
     nothing = small_table(spark, [], "text string, quality int, insult int, toxic int")
-    model, chain = quality.train_quality(nothing), toxicity.train_chain(nothing, ["insult", "toxic"])
+    model = quality.train_quality(nothing)
+    chain = toxicity.train_chain(nothing, ["insult", "toxic"])
     for rows in (ODD_DOCUMENTS, []):
         kept = toxicity.drop_toxic(quality.keep_good(documents_of(spark, rows), model), chain)
         assert kept.count() == len(rows)
@@ -116,7 +117,8 @@ def test_models_without_examples_reject_nothing(spark):
 def test_toxicity_is_predicted_for_held_out_documents(spark, samples):
     documents, labels = (read_table(spark, f"{samples}/sf0.1", t) for t in ("documents", "labels"))
     held_out = is_held_out(F.col("doc_id"))
-    examples = toxicity.with_categories(labelled_texts(documents, labels.where(~held_out), ["toxic"]))
+    seen = labelled_texts(documents, labels.where(~held_out), ["toxic"])
+    examples = toxicity.with_categories(seen)
     chain = toxicity.train_chain(examples, [*toxicity.CATEGORY_WORDS, "toxic"])
     unseen = documents.join(labels.where(held_out), "doc_id")
     caught, spared = shares(unseen.select("toxic", toxicity.toxicity(unseen, chain).toxic >= 0.5))

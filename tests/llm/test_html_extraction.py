@@ -17,7 +17,7 @@ from tripmart.llm.tables import read_table
 from tripmart.llm.tree_model import TreeModel, Trees, fit_tree_model
 from tripmart.sources.tables import small_table
 
-SOUP = "<p> </p> <div </div> > < <a href='x'> <li> <h1> <!-- --> <script> ' \" = & <td> word".split()
+SOUP = "<p> </p> <div </div> > < <a href='x'> <li> <h1> <!-- --> <script> ' \" = & <td> w".split()
 
 
 @pytest.fixture(scope="module")
@@ -99,7 +99,8 @@ def test_learned_edges_carry_a_sibling_s_evidence_up_and_down():
 
 def test_unseen_pages_without_any_telling_markup(spark):
     def pages(seeds: range):
-        return with_clashes(small_table(spark, map(unmarked_page, seeds), "html string, text string"))
+        rows = map(unmarked_page, seeds)
+        return with_clashes(small_table(spark, rows, "html string, text string"))
 
     model, unseen = train_extractor(pages(range(200)), max_pages=100), pages(range(200, 260))
     assert unseen.where(main_text(unseen, model) == unseen["text"]).count() >= 58

@@ -4,7 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import plan_of, tuples, with_clashes
-from tripmart.llm.url_filter import ALLOW, BLOCK, BlockedBloomFilter, Rule, canonical_url, judge_urls
+from tripmart.llm.url_filter import (
+    ALLOW,
+    BLOCK,
+    BlockedBloomFilter,
+    Rule,
+    canonical_url,
+    judge_urls,
+)
 from tripmart.sources.tables import small_table
 
 RULES = [

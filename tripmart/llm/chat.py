@@ -4,10 +4,10 @@ A logger that stores the whole history with every reply leaves each conversation
 Every prefix of a conversation's turns gets a rolling hash here. A conversation whose full hash is a
 proper prefix of another is dropped by an anti-join, and only the maximal ones are rendered.
 
-The input has ``conv_id``, ``turn``, ``role`` and ``text``. Turns are ordered by ``turn``, null first,
-then by role and by a digest of the text; only their order counts, not their numbers. Repeated rows
-are one turn, a null text is empty and a null role is ``UNKNOWN_ROLE``. Rows without a ``conv_id``
-belong to no conversation. Everything is done with built-in functions.
+The input has ``conv_id``, ``turn``, ``role`` and ``text``. Turns are ordered by ``turn``, null
+first, then by role and by a digest of the text; only their order counts, not their numbers.
+Repeated rows are one turn, a null text is empty and a null role is ``UNKNOWN_ROLE``. Rows without a
+``conv_id`` belong to no conversation. Everything is done with built-in functions.
 """
 
 from collections.abc import Callable

@@ -5,8 +5,8 @@ positions on average, and its sets go on together where they share the token at
 a pair at the threshold expects one common child, while less similar pairs die out level by level.
 A bucket becomes a leaf, to be compared by brute force, once a split would cost more than it saves.
 
-Runs are repeated until a pair at the threshold, even in the deepest leaves, is as likely to have met
-as the target recall asks.
+Runs are repeated until a pair at the threshold, even in the deepest leaves, is as likely to have
+met as the target recall asks.
 """
 
 import math

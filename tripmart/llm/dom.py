@@ -1,4 +1,4 @@
-"""Pages as trees of block elements with their blocks of text as leaves, however broken the markup."""
+"""Pages as trees of block elements with blocks of text as leaves, however broken the markup."""
 
 import re
 from collections import Counter
@@ -62,7 +62,7 @@ NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 @dataclass(frozen=True)
 class Forest:
-    """The nodes of several pages in page order. Each page starts with a root, whose parent is -1."""
+    """The nodes of several pages in page order. Each starts with a root, whose parent is -1."""
 
     parents: np.ndarray
     kinds: np.ndarray
@@ -137,7 +137,8 @@ class _PageReader:
     def _end_block(self) -> None:
         if self.pieces:
             if text := " ".join("".join(self.pieces).split()):
-                self.nodes.append((self.open[-1][1], TEXT, UNMARKED, min(self.linked, len(text)), text))
+                linked = min(self.linked, len(text))
+                self.nodes.append((self.open[-1][1], TEXT, UNMARKED, linked, text))
             self.pieces, self.linked = [], 0
 
 

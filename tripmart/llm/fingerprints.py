@@ -1,7 +1,7 @@
 """Document fingerprints from closed syncmers (Edgar, 2021).
 
 A k-mer, a run of ``k`` code points, is an anchor if the least of its runs of ``s`` code points
-stands at its start or its end. That depends on the k-mer alone, so a passage has the same anchors in
+stands at its start or its end. That depends on the k-mer alone, so a passage keeps its anchors in
 every text, whatever stands around it. One in ``(k - s + 1) / 2`` k-mers is an anchor, and at least
 one of any ``k - s`` in a row, so every shared passage of ``2k - s - 1`` code points shares one.
 
@@ -44,7 +44,8 @@ class Syncmers:
         rolling = RollingHash(codes.values)
         inner = rolling.windows(self.s)
         least = _window_minima(inner, self.k - self.s + 1)
-        starts = np.flatnonzero((inner[: len(least)] == least) | (inner[self.k - self.s :] == least))
+        at_start, at_end = inner[: len(least)] == least, inner[self.k - self.s :] == least
+        starts = np.flatnonzero(at_start | at_end)
         found = Ragged(starts, np.searchsorted(starts, codes.offsets))
         found = found.where(starts + self.k <= codes.offsets[1:][found.owners])
 
@@ -56,13 +57,13 @@ class Syncmers:
 
 
 def anchors(spark: SparkSession, text: Column, syncmers: Syncmers = Syncmers()) -> Column:
-    """The ``position`` and ``hash`` of each anchor. Exploded, they are an index to join texts on."""
+    """The ``position`` and ``hash`` of each anchor. Exploded, they are an index of the texts."""
     returns = "array<struct<position: long, hash: long>>"
     return text_function(spark, partial(_anchor_lists, syncmers), returns)(text)
 
 
 def fingerprint(spark: SparkSession, text: Column, syncmers: Syncmers = Syncmers()) -> Column:
-    """The set of a text's anchors as a string: 8 hexadecimal digits for each, in ascending order."""
+    """The set of a text's anchors as a string: 8 hexadecimal digits each, in ascending order."""
     return text_function(spark, partial(_fingerprints, syncmers), "string")(text)
 
 
@@ -72,7 +73,7 @@ def likeness(spark: SparkSession, first: Column, second: Column) -> Column:
 
 
 def compared(spark: SparkSession, *texts: Column, syncmers: Syncmers = Syncmers()) -> Column:
-    """For each of a row's ``texts`` its ``fingerprint`` and ``likeness`` to the first, in one go."""
+    """For each of the ``texts`` its ``fingerprint`` and ``likeness`` to the first, in one go."""
     returns = "array<struct<fingerprint: string, likeness: double>>"
     return text_function(spark, partial(_comparisons, syncmers), returns)(*texts)
 

@@ -43,7 +43,8 @@ def train_extractor(labelled: DataFrame, max_pages: int = TRAINING_PAGES) -> Tre
     parents, kinds, features, is_on = (
         Ragged.from_arrow(column.combine_chunks()) for column in table.columns[1:]
     )
-    trees = Trees(np.where(parents.values < 0, -1, parents.values + parents.offsets[parents.owners]))
+    roots = parents.offsets[parents.owners]
+    trees = Trees(np.where(parents.values < 0, -1, roots + parents.values))
     matrix = features.values.reshape(-1, _feature_count())
     return fit_tree_model(trees, matrix, kinds.values, len(dom.KINDS), is_on.values > 0)
 
@@ -169,4 +170,4 @@ def _labelled_trees(pages: list[str], texts: list[str]) -> pa.Array:
         "features": Ragged(features.ravel(), offsets * features.shape[1]),
         "is_on": Ragged(trees.below(np.array(is_main)).astype(np.int64), offsets),
     }
-    return pa.record_batch({name: rows.to_arrow() for name, rows in columns.items()}).to_struct_array()
+    return pa.StructArray.from_arrays([rows.to_arrow() for rows in columns.values()], list(columns))

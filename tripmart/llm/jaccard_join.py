@@ -57,7 +57,7 @@ class Similarity:
 
 
 def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row per document row: its ``class_id`` and its ``n_links`` to other rows, copies included.
+    """One row per document row: its ``class_id`` and ``n_links`` to other rows, copies included.
 
     A class is a set of documents connected by links, and its id is their lowest ``doc_id``.
     """
@@ -66,7 +66,7 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
 
 
 def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Each link between different sets once: ``doc_id``, a later ``other_id`` and their ``jaccard``.
+    """Each link between different sets once: ``doc_id``, a later ``other_id`` and ``jaccard``.
 
     The lowest id stands for all documents with its set. A group of near copies has a number of
     links that grows with its square, so prefer ``similarity_classes`` for a whole corpus.

@@ -135,7 +135,7 @@ def _learn_shard(learning: Learning, shard: pa.RecordBatch) -> Iterator[tuple]:
 
 
 def _shapes(words: Words) -> Ragged:
-    """Each word as its kind, whether it starts and ends in a capital, and whether it is a repeat."""
+    """Each word as its kind, whether it starts and ends in a capital, and whether it repeats."""
     hashes, first, last = words.hashes, *words.codes.values[[words.starts, words.ends - 1]]
     repeats = np.zeros(len(first) + 1, bool)
     repeats[1:-1] = hashes.values[1:] == hashes.values[:-1]

@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm import chat, decontamination, jaccard_join, packing, quality, token_files, toxicity
+from tripmart.llm import (
+    chat,
+    decontamination,
+    jaccard_join,
+    packing,
+    quality,
+    token_files,
+    toxicity,
+)
 from tripmart.llm.tables import read_table
 from tripmart.llm.tokens import Tokenization, tokenizer_file
 from tripmart.llm.training import is_held_out, labelled_texts

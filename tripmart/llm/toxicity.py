@@ -108,8 +108,8 @@ def train_chain(
     text share a fold. Without examples, or without a toxic one, nothing will count as toxic.
     """
     spark = examples.sparkSession
-    labels = F.array(*(F.col(name).cast("double") for name in categories))
-    labelled = materialized(examples.dropna(subset=categories).select("text", labels.alias("labels")))
+    labels = F.array(*(F.col(name).cast("double") for name in categories)).alias("labels")
+    labelled = materialized(examples.dropna(subset=categories).select("text", labels))
     if labelled.count() > fitting.max_rows:
         raise ValueError(f"a chain is fitted on at most {fitting.max_rows} examples")
 
@@ -185,7 +185,7 @@ def _fit_link(
 
 
 def _evidence(positives: np.ndarray, counts: np.ndarray, rate: float) -> np.ndarray:
-    """The likelihood-ratio statistic that texts with a term are positive more often than ``rate``."""
+    """The likelihood-ratio statistic for a term's texts being positive beyond ``rate``."""
     share = np.clip(positives / np.maximum(counts, 1), rate, 1 - 1e-12)
     divergence = share * np.log(share / rate) + (1 - share) * np.log((1 - share) / (1 - rate))
     return 2 * counts * divergence
@@ -218,7 +218,8 @@ def _telling_terms(labelled: DataFrame, categories: int, max_terms: int) -> np.n
 def _terms(texts: list[str]) -> Ragged:
     """The distinct hashes of each text's words and stems, and of its frequent ones."""
     words = split_words(texts, Symbols.DROPPED)
-    rolling, lengths = RollingHash(lower_cases().take(words.codes.values)), words.ends - words.starts
+    rolling = RollingHash(lower_cases().take(words.codes.values))
+    lengths = words.ends - words.starts
     forms = [(words.hashes.values, lengths > 0)]
     for letters in STEM_LETTERS:
         stems = ~rolling.spans(words.starts, words.starts + np.minimum(lengths, letters))

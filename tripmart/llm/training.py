@@ -49,7 +49,9 @@ def labelled_texts(
     )
 
 
-def descend(slope: Callable[[np.ndarray], np.ndarray], floors: np.ndarray, steps: int) -> np.ndarray:
+def descend(
+    slope: Callable[[np.ndarray], np.ndarray], floors: np.ndarray, steps: int
+) -> np.ndarray:
     """The weights, none below its floor, that minimise a convex loss with the given ``slope``.
 
     This is resilient propagation: a weight's step grows while its slope keeps its sign and shrinks

@@ -1,7 +1,7 @@
 """A conditional random field over trees whose nodes are on or off, solved exactly by sum-product.
 
-A node that is on adds its own log-potential, a linear function of its features, and that of the edge
-to its parent, which depends on the edge's type and on whether the parent is on. Messages are
+A node that is on adds its own log-potential, a linear function of its features, and that of the
+edge to its parent, which depends on the edge's type and on whether the parent is on. Messages are
 log-odds, and all nodes of one depth send theirs at once.
 """
 

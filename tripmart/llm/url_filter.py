@@ -57,8 +57,8 @@ class BlockedBloomFilter:
 
     def probed(self, urls: DataFrame) -> DataFrame:
         """Add whether each ``canonical`` URL ``is_possible``, which takes one block to tell."""
-        url = F.col("canonical")
-        found = urls.join(F.broadcast(self.blocks), _block(url, self.size) == F.col("block"), "left")
+        url, blocks = F.col("canonical"), F.broadcast(self.blocks)
+        found = urls.join(blocks, _block(url, self.size) == F.col("block"), "left")
         are_set = [F.get("words", word).bitwiseAND(bit) != 0 for word, bit in enumerate(_bits(url))]
         is_possible = url.isNotNull() & F.col("block").isNotNull() & reduce(and_, are_set)
         return found.select(*urls.columns, is_possible.alias("is_possible"))
