@@ -12,7 +12,7 @@ from tripmart.llm.chat import format_conversations
 from tripmart.llm.tables import read_table
 from tripmart.sources.tables import small_table
 
-EXPECTED_SQL = files("tripmart.llm").joinpath("sql/formatted_conversations.sql").read_text()
+EXPECTED_SQL = files("tripmart.llm").joinpath("sql/maximal_conversations.sql").read_text()
 
 
 def log_of(spark, rows):

@@ -34,8 +34,7 @@ IMPLIED_ENDS = {
 }
 
 # What an element's tag, or the words in its class, id and role, say about it.
-UNMARKED, MAIN_TAG, MAIN_WORD, SIDE_TAG, SIDE_WORD = MARKS = range(5)
-MAIN_TAGS = frozenset(("article", "main"))
+UNMARKED, ARTICLE, MAIN, SIDE = range(4)
 SIDE_TAGS = frozenset("aside button dialog footer form header menu nav".split())
 MAIN_WORDS = frozenset("article content entry main post story".split())
 SIDE_WORDS = frozenset(
@@ -148,14 +147,12 @@ def _mark(name: str, attributes: str, in_article: bool) -> int:
         return UNMARKED
     values = {key.lower(): value for key, value in ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
+    words = {word.lower() for word in NAME_WORD.findall(names)}
     # An article's own header holds its headline.
-    exempt = {"header"} if in_article else set()
-    words = {word.lower() for word in NAME_WORD.findall(names)} - exempt
+    exempt = {"header"} if in_article or words & (MAIN_WORDS - {"main"}) else set()
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    if is_hidden or name in SIDE_TAGS - exempt:
-        return SIDE_TAG
-    if words & SIDE_WORDS:
-        return SIDE_WORD
-    if name in MAIN_TAGS:
-        return MAIN_TAG
-    return MAIN_WORD if words & MAIN_WORDS else UNMARKED
+    if is_hidden or name in SIDE_TAGS - exempt or words & (SIDE_WORDS - exempt):
+        return SIDE
+    if name == "article":
+        return ARTICLE
+    return MAIN if name == "main" or words & MAIN_WORDS else UNMARKED

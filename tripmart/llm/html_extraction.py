@@ -24,9 +24,15 @@ from tripmart.llm.training import bounded_sample
 from tripmart.llm.tree_model import TreeModel, Trees, fit_tree_model
 
 BLOCK_SEPARATOR = "\n\n"
-TRAINING_PAGES = 600
+TRAINING_PAGES = 1000
 SENTENCE_ENDS = tuple(".!?…。”\"")
 
+# An element around a headline and this share of a page's text is a wrapper, whatever its markup.
+WRAPPER_SHARE = 0.6
+
+# So many characters beyond a headline are more than a byline.
+SUBSTANCE = 200
+
 LABELLED = "parents array<long>, kinds array<long>, features array<double>, is_on array<long>"
 
 
@@ -65,61 +71,63 @@ def declared_text(pages: DataFrame) -> Column:
 
 def node_features(forest: Forest, trees: Trees) -> np.ndarray:
     """One row for each node: what its markup, its text and its place in the page say about it."""
-    pages = Ragged(forest.parents, forest.offsets)
-    page, roots = pages.owners, forest.offsets[:-1]
-    nodes = np.arange(len(page))
-    parents = np.where(forest.parents < 0, nodes, forest.parents)
-    is_text, is_headline = forest.kinds == dom.TEXT, forest.kinds == dom.HEADLINE
+    page, roots = Ragged(forest.parents, forest.offsets).owners, forest.offsets[:-1]
+    nodes, is_text = np.arange(len(page)), forest.kinds == dom.TEXT
 
     def page_maximum(values: np.ndarray) -> np.ndarray:
         return np.maximum.reduceat(values, roots)[page]
 
+    def inside_and_outside(regions: np.ndarray) -> list[np.ndarray]:
+        """Whether a node is in one of its page's regions, and whether it has some but isn't."""
+        inside = trees.above(regions)
+        return [inside, page_maximum(inside) & ~inside]
+
     own_length = np.array([len(text) for text in forest.texts], float)
     length, linked = trees.below(own_length), trees.below(forest.linked_characters)
-    share = (length - linked) / np.maximum(page_maximum(length - linked), 1)
-    is_side, is_main = _marked(forest, trees, share)
+    prose, link_density = length - linked, linked / np.maximum(length, 1)
+    share = prose / np.maximum(page_maximum(prose), 1)
+
+    is_headline = (forest.kinds == dom.HEADLINE) & (prose > linked)
+    holds_headline = trees.below(is_headline) > 0
+    is_side = (forest.marks == dom.SIDE) & ~(holds_headline & (share > WRAPPER_SHARE))
     in_side = trees.above(is_side)
-    in_main, in_hinted = (trees.above(marked & ~in_side) for marked in is_main)
-    in_marked = in_main | in_hinted
-    is_plain = ~page_maximum(in_marked)
-
-    # A container's body is the text of the blocks and paragraphs that stand directly in it.
-    is_wrapped = np.isin(forest.kinds[parents], (dom.PARAGRAPH, dom.HEADLINE, dom.HEADING))
-    holders = np.where(is_wrapped, parents[parents], parents)
-    body = np.bincount(holders, (own_length - forest.linked_characters) * ~in_side, len(nodes))
+    is_weighty = ~in_side & (holds_headline | (share > 1 - WRAPPER_SHARE))
+    is_article, is_main = ((forest.marks == mark) & ~in_side for mark in (dom.ARTICLE, dom.MAIN))
+    is_plain = ~page_maximum(is_article | is_main)
+
+    # A block's holder is the closest element with further blocks, and those are the holder's body.
+    holders = trees.nearest(trees.below(is_text) > 1)
+    body = np.bincount(holders, prose * (is_text & ~in_side), len(nodes))
     body = body / np.maximum(page_maximum(body), 1)
 
-    headlines = np.flatnonzero(is_headline & ~in_side & (2 * linked < length))
-    has_headline = np.isin(nodes, parents[headlines])
-    beside_headline = trees.above(has_headline)
+    headlines = np.flatnonzero(is_headline & ~in_side)
+    has_substance = prose - trees.below(prose * is_headline) > SUBSTANCE
     headlines_so_far = np.searchsorted(headlines, nodes, "right")
-    is_early = page_maximum(has_headline) & (headlines_so_far == headlines_so_far[roots][page])
+    is_past_headline = headlines_so_far > headlines_so_far[roots][page]
 
-    link_density = linked / np.maximum(length, 1)
     of_blocks = [
-        in_side,
-        in_main & ~in_side,
-        in_hinted & ~in_side,
-        page_maximum(in_main) & ~in_main,
-        ~in_marked & ~is_plain,
-        beside_headline,
-        page_maximum(has_headline) & ~beside_headline,
-        is_early,
+        trees.above(is_article),
+        *inside_and_outside(is_article & is_weighty),
+        *inside_and_outside(is_main),
+        *inside_and_outside(np.isin(nodes, holders[headlines])),
+        *inside_and_outside(np.isin(nodes, trees.nearest(has_substance)[headlines])),
+        page_maximum(is_past_headline) & ~is_past_headline,
         trees.above(body),
         body[holders],
         link_density,
         link_density[holders],
+        link_density[holders] * (forest.kinds[forest.parents] == dom.PARAGRAPH),
         is_plain * np.log1p(length) / 5,
         is_plain * np.array([text.endswith(SENTENCE_ENDS) for text in forest.texts], bool),
     ]
-    of_elements = [is_side, link_density, share, has_headline]
-    return np.column_stack(
-        [
-            *(forest.kinds == kind for kind in dom.KINDS),
-            *(is_text * feature for feature in of_blocks),
-            *(~is_text * feature for feature in of_elements),
-        ]
-    )
+    of_elements = [link_density, share, holds_headline, trees.above(is_article)]
+    evidence = [
+        *(forest.kinds == kind for kind in dom.KINDS),
+        *(is_text * feature for feature in of_blocks),
+        *(~is_text * feature for feature in of_elements),
+    ]
+    # Side matter is described by its mark alone, or a long thread of comments would outweigh that.
+    return np.column_stack([in_side, *(~in_side * feature for feature in evidence)])
 
 
 def _feature_count() -> int:
@@ -127,16 +135,6 @@ def _feature_count() -> int:
     return node_features(forest, Trees(forest.parents)).shape[1]
 
 
-def _marked(forest: Forest, trees: Trees, share: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Which nodes are marked as side matter, and which as main matter by tag and by word.
-
-    An element around a headline and most of the page is a wrapper, whatever it calls itself.
-    """
-    is_wrapper = (trees.below(forest.kinds == dom.HEADLINE) > 0) & (share > 0.6)
-    is_side = np.isin(forest.marks, (dom.SIDE_TAG, dom.SIDE_WORD)) & ~is_wrapper
-    return is_side, [forest.marks == dom.MAIN_TAG, forest.marks == dom.MAIN_WORD]
-
-
 def _joined(forest: Forest, keep: np.ndarray) -> pa.Array:
     blocks = Ragged(np.arange(len(keep)), forest.offsets).where(keep & (forest.kinds == dom.TEXT))
     texts = [BLOCK_SEPARATOR.join([forest.texts[node] for node in row.tolist()]) for row in blocks]
@@ -153,8 +151,8 @@ def _extract(model: TreeModel, pages: list[str]) -> pa.Array:
 def _declared(pages: list[str]) -> pa.Array:
     forest = Forest.parse(pages)
     trees = Trees(forest.parents)
-    in_side = trees.above(np.isin(forest.marks, (dom.SIDE_TAG, dom.SIDE_WORD)))
-    return _joined(forest, trees.above(forest.marks == dom.MAIN_TAG) & ~in_side)
+    in_side = trees.above(forest.marks == dom.SIDE)
+    return _joined(forest, trees.above(forest.marks == dom.ARTICLE) & ~in_side)
 
 
 def _labelled_trees(pages: list[str], texts: list[str]) -> pa.Array:

@@ -43,6 +43,10 @@ class Trees:
             highest[nodes] = np.maximum(highest[nodes], highest[self.parents[nodes]])
         return highest
 
+    def nearest(self, is_wanted: np.ndarray) -> np.ndarray:
+        """The closest wanted one of each node and its ancestors, or else its root."""
+        return self.above(np.arange(len(self.parents)) * (is_wanted | (self.parents < 0)))
+
 
 @dataclass(frozen=True)
 class TreeModel:
