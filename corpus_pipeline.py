@@ -7,12 +7,17 @@ result is written to the shared folder and read back, so a lost executor repeats
 Every stage but the last returns the rows that it keeps with all their columns. Both classifiers
 learn from the data folder's labelled documents, so their verdicts don't depend on earlier stages.
 A null text counts as empty, repeated rows are copies, and no documents give no pieces.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.llm import decontamination, jaccard_join, packing, quality, queries, toxicity
 from tripmart.llm.tables import read_table
+from tripmart.session import build_session
 from tripmart.workspace import materialized, new_folder
 
 
@@ -56,3 +61,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialized(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Store the packed sequences of the data folder that the command line names."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a text corpus.")
+    parser.add_argument("data_dir", help="holds the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args()
+    pieces = run(build_session(), options.data_dir)
+    packing.assemble_sequences(pieces, pad_id=queries.END_ID).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
