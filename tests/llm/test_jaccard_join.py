@@ -6,13 +6,10 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_DOCUMENTS, documents_of, edited, prose, sample_documents, tuples
 from tripmart.llm import chosen_path, queries
+from tripmart.llm.brute_force import BruteForce
+from tripmart.llm.chosen_path import Similarity
 from tripmart.llm.components import connected_components
-from tripmart.llm.jaccard_join import (
-    Similarity,
-    drop_near_duplicates,
-    similar_pairs,
-    similarity_classes,
-)
+from tripmart.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
 from tripmart.sources.tables import small_table
 
 
@@ -68,6 +65,24 @@ def test_deep_splits_and_tiled_buckets_count_every_link_once(spark, no_broadcast
     assert depths[0] > 1 and len(depths) > 1, "deeper trees must be made up for by more runs"
 
 
+def test_a_flood_of_near_copies_is_counted_without_tiles_among_them(spark, monkeypatch):
+    template, tiled, tiles_of = prose(1, 200), [], BruteForce._tiles
+    texts = [f"{template} visitor {number % 390}" for number in range(400)]
+    texts += [edited(template, seed, edits) for seed, edits in enumerate((2, 3, 4, 5, 6, 30))]
+
+    def watched(*arguments):
+        tiled.append(tiles_of(*arguments))
+        return tiled[-1]
+
+    monkeypatch.setattr(BruteForce, "_tiles", watched)
+    rows, small_blocks = list(enumerate(texts)), Similarity(block_sets=20)
+    expected = plain_classes(rows)
+    assert tuples(similarity_classes(documents_of(spark, rows), small_blocks)) == expected
+    assert tiled[0].count() < 30 * len(rows)
+    kept = drop_near_duplicates(documents_of(spark, rows), small_blocks)
+    assert tuples(kept.select("doc_id")) == tuples({(class_id,) for _, class_id, _ in expected})
+
+
 def test_pairs_right_at_the_threshold_are_found_and_those_just_below_are_not(spark):
     texts = []
     for seed in range(150):

@@ -10,6 +10,7 @@ met as the target recall asks.
 """
 
 import math
+from dataclasses import dataclass
 from functools import reduce
 from itertools import count
 
@@ -37,11 +38,34 @@ SKETCH_MISS_SHARE = 0.01
 AGREEMENTS = np.arange(TOKENS + 1) / TOKENS
 
 
-def leaf_buckets(sets: DataFrame, threshold: float, recall: float, small_bucket: int) -> DataFrame:
+@dataclass(frozen=True)
+class Similarity:
+    """Documents are linked from a Jaccard ``threshold`` of their shingles of ``words`` words on.
+
+    No link is false. A pair right at the threshold is found with a chance of at least ``recall``,
+    and more similar ones far more surely. The other settings only share out the work: a bucket of
+    up to ``small_bucket`` sets is never split, and a block holds about ``block_sets`` sets or
+    ``block_shingles`` shingles, whichever is less.
+    """
+
+    words: int = 5
+    threshold: float = 0.8
+    recall: float = 0.9999
+    small_bucket: int = 1000
+    block_sets: int = 500
+    block_shingles: int = 500_000
+
+    def __post_init__(self):
+        if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
+            raise ValueError("the threshold must lie in (0, 1] and the recall in (0, 1)")
+
+
+def leaf_buckets(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``node`` with every leaf's ``path`` that it shares, its ``members`` and ``shingles``.
 
     ``sets`` is a stored table of ``node``, ``size``, ``tokens`` and ``sketch``.
     """
+    threshold, recall = similarity.threshold, similarity.recall
     allowed = (1 - recall) * (1 - SKETCH_MISS_SHARE)
     missed, leaves, done, depth = _agreement_chances(threshold), [], 0, PLANNED_DEPTH
     while missed.sum() > allowed:
@@ -50,23 +74,24 @@ def leaf_buckets(sets: DataFrame, threshold: float, recall: float, small_bucket:
         runs = next(enough, None)
         if runs is None:
             raise ValueError(f"a recall of {recall} is out of reach at a threshold of {threshold}")
-        found, depth = _grow_trees(sets, range(done, done + runs), threshold, small_bucket)
+        found, depth = _grow_trees(sets, range(done, done + runs), similarity)
         missed = missed * _miss_chances(threshold, depth) ** runs
         leaves += found
         done += runs
     return reduce(DataFrame.unionByName, leaves)
 
 
-def least_agreement(threshold: float, recall: float) -> int:
+def least_agreement(similarity: Similarity) -> int:
     """How many bytes two sketches must share for their sets to be worth an exact comparison."""
-    at_most = np.cumsum(_agreement_chances(threshold))
-    return int(np.searchsorted(at_most, (1 - recall) * SKETCH_MISS_SHARE))
+    at_most = np.cumsum(_agreement_chances(similarity.threshold))
+    return int(np.searchsorted(at_most, (1 - similarity.recall) * SKETCH_MISS_SHARE))
 
 
 def _grow_trees(
-    sets: DataFrame, runs: range, threshold: float, small_bucket: int
+    sets: DataFrame, runs: range, similarity: Similarity
 ) -> tuple[list[DataFrame], int]:
     """The leaves of each level of several runs, which are grown side by side, and their depth."""
+    threshold, small_bucket = similarity.threshold, similarity.small_bucket
     roots = F.explode(F.array(*(F.xxhash64(F.lit(run)) for run in runs)))
     members = _split(sets.withColumn("path", roots), "tokens", TOKEN_BYTES, threshold)
     leaves = []

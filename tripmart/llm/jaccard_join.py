@@ -2,66 +2,35 @@
 
 1. Documents with equal sets become one node, so a flood of copies costs no more than one text.
 2. A chosen-path join (see ``chosen_path``) puts similar nodes into common buckets.
-3. Buckets are compared by brute force on their sketches. A large bucket is cut into blocks, and
-   each tile of two blocks is a unit of work. A pair belongs to the first bucket that it shares.
-4. Only the texts of likely pairs are fetched, and their exact similarity decides.
-5. Each tile reports a count of links and a spanning forest, never its pairs, and the forests are
-   joined into classes.
+3. The buckets are compared exactly (see ``brute_force``). Each piece of that work reports counts of
+   links and a spanning forest, never its pairs.
+4. The forests are joined into classes.
 
 Words are lower-cased and separated by white space. A text with fewer words than a shingle is one
 shingle, so null, empty and blank texts are all copies of each other. Every row is a document, also
 where its ``doc_id`` is null or repeats.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm import shingles
-from tripmart.llm.arrays import Ragged
-from tripmart.llm.batches import map_groups, text_function
-from tripmart.llm.chosen_path import leaf_buckets, least_agreement
+from tripmart.llm.batches import text_function
+from tripmart.llm.brute_force import BruteForce
+from tripmart.llm.chosen_path import Similarity, leaf_buckets
 from tripmart.llm.components import connected_components
 from tripmart.llm.tables import document_key, lookup_side, without_documents
 from tripmart.workspace import materialized
 
-# The pairs of sketches that are compared at a time.
-PAIRS_PER_STEP = 4096
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Documents are linked from a Jaccard ``threshold`` of their shingles of ``words`` words on.
-
-    No link is false. A pair right at the threshold is found with a chance of at least ``recall``,
-    and more similar ones far more surely. The other settings only share out the work: a bucket of
-    up to ``small_bucket`` sets is never split, and a block holds about ``block_sets`` sets or
-    ``block_shingles`` shingles, whichever is less.
-    """
-
-    words: int = 5
-    threshold: float = 0.8
-    recall: float = 0.9999
-    small_bucket: int = 1000
-    block_sets: int = 500
-    block_shingles: int = 500_000
-
-    def __post_init__(self):
-        if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
-            raise ValueError("the threshold must lie in (0, 1] and the recall in (0, 1)")
-
 
 def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per document row: its ``class_id`` and ``n_links`` to other rows, copies included.
 
     A class is a set of documents connected by links, and its id is their lowest ``doc_id``.
     """
-    classified = _classify(documents, similarity)
+    classified = _classify(documents, similarity, count_links=True)
     return classified.select("key.doc_id", F.col("head.doc_id").alias("class_id"), "n_links")
 
 
@@ -72,7 +41,7 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = Similarity()) -
     links that grows with its square, so prefer ``similarity_classes`` for a whole corpus.
     """
     sets = _distinct_sets(_sketch(documents, similarity))
-    pairs = _compare(documents, sets, similarity, _tile_pairs, "a long, b long, jaccard double")
+    pairs = BruteForce(documents, sets, leaf_buckets(sets, similarity), similarity).pairs()
     for end in "ab":
         keys = sets.select(F.col("node").alias(end), F.col("key").alias(f"key_{end}"))
         pairs = pairs.join(keys, end)
@@ -88,7 +57,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
     Where that id and text come in several rows, any one of them stays.
     """
-    per_key = _classify(documents, similarity).groupBy("key", "head").count()
+    per_key = _classify(documents, similarity, count_links=False).groupBy("key", "head").count()
     surplus = materialized(per_key.where("key != head OR count > 1"))
     kept = without_documents(documents, surplus)
     repeated_heads = surplus.where("key = head").select("key")
@@ -99,13 +68,12 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return kept.union(repeats.dropDuplicates(["key"]).select("row.*"))
 
 
-def _classify(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's ``key``, the lowest key of its class as ``head``, and its ``n_links``."""
+def _classify(documents: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """Each row's ``key``, the lowest key of its class as ``head``, and ``n_links`` if counted."""
     rows = _sketch(documents, similarity)
     sets = _distinct_sets(rows)
-    forests = materialized(
-        _compare(documents, sets, similarity, _tile_forest, "node long, root long, links long")
-    )
+    buckets = BruteForce(documents, sets, leaf_buckets(sets, similarity), similarity)
+    forests = materialized(buckets.forests(count_links))
     linked = materialized(
         forests.groupBy("node")
         .agg(F.sum("links").alias("links"))
@@ -142,94 +110,3 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
         F.min("key").alias("key"), F.count("*").alias("copies"), *alike
     )
     return materialized(sets.withColumn("node", F.monotonically_increasing_id()))
-
-
-def _compare(
-    documents: DataFrame, sets: DataFrame, similarity: Similarity, report: Callable, returns: str
-) -> DataFrame:
-    """What ``report`` makes of each tile's likely members, given with their texts."""
-    screened = "tile long, node long, partners binary"
-    agreement = least_agreement(similarity.threshold, similarity.recall)
-    screen = partial(_screen_tile, similarity.threshold, agreement)
-    likely = materialized(map_groups(_tiles(sets, similarity), "tile", "node", screen, screened))
-
-    nodes = likely.select("node").distinct()
-    wanted = lookup_side(sets.select("key", "node", "copies").join(nodes, "node", "left_semi"))
-    keyed = documents.select(document_key(documents).alias("key"), "text")
-    texts = keyed.join(wanted, "key").drop("key").dropDuplicates(["node"])
-    compute = partial(report, similarity)
-    return map_groups(likely.join(texts, "node"), "tile", "node", compute, returns)
-
-
-def _tiles(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of every tile, each with its sketch and the paths of its ``earlier`` buckets."""
-    leaves = leaf_buckets(sets, similarity.threshold, similarity.recall, similarity.small_bucket)
-    fill = F.greatest(
-        F.col("members") / similarity.block_sets, F.col("shingles") / similarity.block_shingles
-    )
-    bucket = F.struct("path", F.least(F.ceil(fill), "members").alias("blocks"))
-    # A node's buckets are a few per run, however large they are.
-    buckets = leaves.groupBy("node").agg(F.sort_array(F.collect_list(bucket)).alias("buckets"))
-    tile = F.xxhash64("bucket.path", F.least("block", "other"), F.greatest("block", "other"))
-    return (
-        buckets.join(sets.select("node", "size", "sketch"), "node")
-        .select("*", F.posexplode("buckets").alias("place", "bucket"))
-        .withColumn("earlier", F.slice("buckets.path", 1, F.col("place")))
-        .withColumn("block", F.pmod(F.xxhash64("node"), "bucket.blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("bucket.blocks") - 1)))
-        .select(tile.alias("tile"), "node", "block", "other", "size", "sketch", "earlier")
-    )
-
-
-def _screen_tile(threshold: float, agreement: int, tile: pa.RecordBatch) -> Iterator[tuple]:
-    """The members of a tile's likely pairs, each with a bitmap of its later ``partners``."""
-    sizes, places = tile["size"].to_numpy(), np.arange(tile.num_rows)
-    likely = np.equal.outer(tile["block"].to_numpy(), tile["other"].to_numpy())
-    likely &= np.less.outer(places, places)
-    likely &= np.minimum.outer(sizes, sizes) / np.maximum.outer(sizes, sizes) >= threshold
-    if likely.any():
-        likely &= shingles.shared_counts(Ragged.from_arrow(tile["earlier"])) == 0
-    if not likely.any():
-        return
-
-    sketches = np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.uint8).reshape(len(sizes), -1)
-    pairs = np.argwhere(likely)
-    for start in range(0, len(pairs), PAIRS_PER_STEP):
-        first, second = pairs[start : start + PAIRS_PER_STEP].T
-        equal_bytes = np.bitwise_count((sketches[first] == sketches[second]).view(np.uint64))
-        likely[first, second] = equal_bytes.sum(axis=1) >= agreement
-
-    members = np.flatnonzero(likely.any(axis=0) | likely.any(axis=1))
-    bitmaps = np.packbits(likely[np.ix_(members, members)], axis=1)
-    tile_id = tile["tile"][0].as_py()
-    for node, partners in zip(tile["node"].to_numpy()[members].tolist(), bitmaps):
-        yield tile_id, node, partners.tobytes()
-
-
-def _verified(similarity: Similarity, tile: pa.RecordBatch) -> np.ndarray:
-    """The exact similarity of each of the tile's own pairs that is a link, and 0 elsewhere."""
-    bitmaps = np.frombuffer(b"".join(tile["partners"].to_pylist()), np.uint8)
-    likely = np.unpackbits(bitmaps.reshape(tile.num_rows, -1), axis=1, count=tile.num_rows)
-    exact = shingles.similarities(tile["text"], similarity.words)
-    return exact * likely * (exact >= similarity.threshold)
-
-
-def _tile_pairs(similarity: Similarity, tile: pa.RecordBatch) -> Iterator[tuple]:
-    nodes, exact = tile["node"].to_numpy(), _verified(similarity, tile)
-    first, second = np.nonzero(exact)
-    return zip(nodes[first].tolist(), nodes[second].tolist(), exact[first, second].tolist())
-
-
-def _tile_forest(similarity: Similarity, tile: pa.RecordBatch) -> Iterator[tuple]:
-    """Each linked member, the lowest node that it reaches in the tile, and its links there."""
-    is_link = _verified(similarity, tile) > 0
-    is_link = is_link | is_link.T
-    nodes, links = tile["node"].to_numpy(), is_link @ tile["copies"].to_numpy()
-    waiting = links > 0
-    while waiting.any():
-        reached = np.flatnonzero(waiting)[:1]
-        root = int(nodes[reached[0]])
-        while len(reached):
-            waiting[reached] = False
-            yield from ((int(nodes[member]), root, int(links[member])) for member in reached)
-            reached = np.flatnonzero(is_link[reached].any(axis=0) & waiting)
