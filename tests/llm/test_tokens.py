@@ -17,7 +17,11 @@ from tripmart.llm.token_files import TokenShard, read_token_files, write_token_f
 from tripmart.llm.tokens import Tokenization, id_bytes, tokenizer_file
 
 PIECES = [*"aB'sé1.<|>Σİ \t\n\r\x0b\x0c\x1c\x85\u00a0\u0301\u2003", "<|endoftext|>", "'ll"]
-TEXTS = st.one_of(st.text(max_size=30), st.lists(st.sampled_from(PIECES)).map("".join))
+TEXTS = st.one_of(
+    st.text(max_size=30),
+    st.text(tokens.LETTERS + tokens.PUNCTUATION + " "),
+    st.lists(st.sampled_from(PIECES)).map("".join),
+)
 
 library_tokenizer = cache(Tokenizer.from_file)
 
@@ -39,7 +43,7 @@ def test_the_remembered_words_are_bounded(tokenization, monkeypatch):
     monkeypatch.setattr(tokens, "CACHED_WORDS", 10)
     encoder, text = tokens._Encoder(tokenization.path), prose(1, 200)
     assert encoder.encode(text) == id_bytes(plain_ids(tokenization, text)[:-1])
-    assert encoder.drops_space and len(encoder) <= 10
+    assert encoder.drops_space and encoder.spellings and len(encoder) <= 10
 
 
 @pytest.mark.parametrize("length", [7, 4096])
@@ -51,7 +55,8 @@ def test_pieces_tile_the_documents_and_the_sequences(spark, tokenization, length
         while start < len(ids):
             sequence, offset = divmod(len(stream), length)
             piece = ids[start : start + length - offset]
-            expected.append((doc_id, start, len(piece), id_bytes(piece), len(ids), sequence, offset))
+            in_document = (doc_id, start, len(piece), id_bytes(piece), len(ids))
+            expected.append((*in_document, sequence, offset))
             stream += piece
             start += len(piece)
     documents = documents_of(spark, rows)
@@ -119,7 +124,8 @@ def test_token_files_round_trip_in_id_order(spark, tokenization, tmp_path):
 
 def test_shards_beat_two_bytes_a_token_and_cut_files_are_refused(tokenization, samples, tmp_path):
     rows = sample_documents(f"{samples}/sf0.001")
-    shard, file = TokenShard.of([(i, tokenization.encode(text)) for i, text in rows]), tmp_path / "s"
+    shard = TokenShard.of([(doc_id, tokenization.encode(text)) for doc_id, text in rows])
+    file = tmp_path / "shard.dac"
     shard.save(str(file))
     assert len(shard.levels) > 1 and file.stat().st_size < 1.7 * len(shard)
     file.write_bytes(file.read_bytes()[:-8])
@@ -136,7 +142,8 @@ def test_no_documents_give_no_pieces_and_no_shards(spark, tokenization, tmp_path
 
 def test_the_sample_queries_report_the_library_s_ids(spark, tokenization, samples):
     folder = f"{samples}/sf0.001"
-    ids = {doc_id: plain_ids(tokenization, text) for doc_id, text in sorted(sample_documents(folder))}
+    rows = sorted(sample_documents(folder))
+    ids = {doc_id: plain_ids(tokenization, text) for doc_id, text in rows}
     starts = accumulate(map(len, ids.values()), initial=0)
     assert tuples(queries.token_file_contents(spark, folder)) == tuples(
         (doc_id, start, len(row), zlib.crc32(id_bytes(row)))
@@ -145,4 +152,5 @@ def test_the_sample_queries_report_the_library_s_ids(spark, tokenization, sample
     pieces = queries.packed_pieces(spark, folder).collect()
     assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
     for piece in pieces:
-        assert piece.ids_crc32 == zlib.crc32(id_bytes(ids[piece.doc_id][piece.start :][: piece.length]))
+        expected = ids[piece.doc_id][piece.start : piece.start + piece.length]
+        assert piece.ids_crc32 == zlib.crc32(id_bytes(expected))

@@ -1,6 +1,7 @@
 """Turning texts into token ids, and placing the ids of all partitions in one sequence."""
 
 import os
+import re
 import struct
 from dataclasses import dataclass
 from functools import lru_cache
@@ -16,8 +17,13 @@ ID_BYTES = 4
 CACHED_WORDS = 1_000_000
 CACHED_WORD_BYTES = 32
 
-# Words, numbers and marks between all kinds of ASCII white space.
-SPACING_PROBE = " One two  it 's\t1 2\n. .\r\né \x0b́ x\x0cy "
+# A plain word consists of Latin letters, and may end in punctuation.
+LETTERS = "".join(letter for letter in map(chr, range(0x250)) if letter.lower().isalpha())
+PUNCTUATION = ".,;:!?"
+PLAIN_WORD = re.compile(f"([{LETTERS}]+)([{PUNCTUATION}]*)")
+
+# Plain and other words, between all kinds of ASCII white space.
+PROBE = f" One two,  it 's\t1 2\n. .\r\né \x0b\u0301 x\x0cy {LETTERS} {LETTERS[::-1]}{PUNCTUATION} "
 
 
 @dataclass(frozen=True)
@@ -28,7 +34,7 @@ class Tokenization:
     end_id: int
 
     def encode(self, text: str | None) -> bytes:
-        """The ids of the whole text, without added special tokens, and the end id. Null is empty."""
+        """The whole text's ids, with no special token added but the end id. Null is empty."""
         return _encoder(self.path).encode(text or "") + id_bytes([self.end_id])
 
 
@@ -62,23 +68,37 @@ def with_first_token(stored: DataFrame) -> DataFrame:
 class _Encoder(dict):
     """A tokenizer with the ids of the words it has met.
 
-    Where a tokenizer drops white space, a text's ids are those of its words, and most words
-    repeat. Any other tokenizer is given whole texts.
+    Where a tokenizer drops white space, a text's ids are those of its words, and most words repeat.
+    Where it also prepares a plain word letter by letter, a new one goes straight to its model. Each
+    shortcut is taken only if it gives the tokenizer's own ids for a probe.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        probe = " ".join([SPACING_PROBE, *added])
+        probe = " ".join([PROBE, *added])
+
+        in_plain_words = any(set(token) <= set(LETTERS + PUNCTUATION) for token in added)
+        self.spellings = {} if in_plain_words else {ord(c): self._prepared(c) for c in LETTERS}
+        if self._word_by_word(probe) != self._whole(probe):
+            self.spellings = {}
+            self.clear()
         self.drops_space = self._word_by_word(probe) == self._whole(probe)
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self._whole(word.decode())
+        plain = self.spellings and PLAIN_WORD.fullmatch(word.decode())
+        if not plain:
+            ids = self._whole(word.decode())
+        elif plain[2]:
+            ids = self[plain[1].encode()] + self[plain[2].encode()]
+        else:
+            ids = id_bytes([t.id for t in self.model.tokenize(plain[1].translate(self.spellings))])
         if len(word) <= CACHED_WORD_BYTES:
             if len(self) >= CACHED_WORDS:
-                self.popitem()
+                self.clear()
             self[word] = ids
         return ids
 
@@ -91,6 +111,12 @@ class _Encoder(dict):
     def _whole(self, text: str) -> bytes:
         return id_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
+    def _prepared(self, letter: str) -> str:
+        """A letter as the tokenizer's model gets to see it."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(text)) if splitter else text
+
 
 @lru_cache(maxsize=1)
 def _encoder(path: str) -> _Encoder:
