@@ -22,7 +22,7 @@ from tripmart.llm import shingles
 from tripmart.llm.arrays import Ragged
 from tripmart.llm.batches import map_groups
 from tripmart.llm.chosen_path import Similarity, least_agreement
-from tripmart.llm.tables import document_key, lookup_side
+from tripmart.llm.tables import document_key, join_on_key, lookup_side
 from tripmart.sources.tables import small_table
 from tripmart.workspace import materialized
 
@@ -139,7 +139,7 @@ class BruteForce:
         nodes = stored.select("node").distinct()
         wanted = self.sets.select("key", "node", "copies").join(nodes, "node", "left_semi")
         keyed = self.documents.select(document_key(self.documents).alias("key"), "text")
-        texts = keyed.join(lookup_side(wanted), "key").drop("key").dropDuplicates(["node"])
+        texts = join_on_key(keyed, wanted, "inner").drop("key").dropDuplicates(["node"])
         return stored.join(texts, "node")
 
 

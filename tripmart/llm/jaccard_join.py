@@ -21,7 +21,13 @@ from tripmart.llm.batches import text_function
 from tripmart.llm.brute_force import BruteForce
 from tripmart.llm.chosen_path import Similarity, leaf_buckets
 from tripmart.llm.components import connected_components
-from tripmart.llm.tables import document_key, lookup_side, without_documents
+from tripmart.llm.tables import (
+    document_key,
+    join_on_key,
+    keyed_rows,
+    lookup_side,
+    without_documents,
+)
 from tripmart.workspace import materialized
 
 
@@ -63,8 +69,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     repeated_heads = surplus.where("key = head").select("key")
     if repeated_heads.isEmpty():
         return kept
-    rows = documents.select(document_key(documents).alias("key"), F.struct("*").alias("row"))
-    repeats = rows.join(lookup_side(repeated_heads), "key", "left_semi")
+    repeats = join_on_key(keyed_rows(documents), repeated_heads, "left_semi")
     return kept.union(repeats.dropDuplicates(["key"]).select("row.*"))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.operators.thinning import key_hash, split_by_keys
 from tripmart.sources.datasets import table_path
 from tripmart.workspace import materialized
 
@@ -34,7 +35,26 @@ def lookup_side(narrow: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
+def keyed_rows(documents: DataFrame) -> DataFrame:
+    """Each document's ``key`` beside its whole ``row``, whose names then clash with nothing."""
+    return documents.select(document_key(documents).alias("key"), F.struct("*").alias("row"))
+
+
+def join_on_key(wide: DataFrame, narrow: DataFrame, how: str) -> DataFrame:
+    """An inner, semi- or anti-join on ``key`` that shuffles as few of the ``wide`` rows as it can.
+
+    Few ``narrow`` rows are broadcast. Of more, only a Bloom filter of bounded size is, and the wide
+    rows that pass it are shuffled.
+    """
+    stored = materialized(narrow)
+    if stored.count() <= BROADCAST_ROWS:
+        return wide.join(F.broadcast(stored), "key", how)
+    possible, rest = split_by_keys(wide, ["key"], stored.select(key_hash(["key"])))
+    joined = possible.join(stored, "key", how)
+    return joined.unionByName(rest) if how == "left_anti" else joined
+
+
 def without_documents(documents: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``document_key`` is no ``key`` of ``keys``."""
-    listed = lookup_side(keys.select("key").distinct())
-    return documents.join(listed, document_key(documents) == listed["key"], "left_anti")
+    unwanted = keys.select("key").distinct()
+    return join_on_key(keyed_rows(documents), unwanted, "left_anti").select("row.*")
