@@ -39,6 +39,10 @@ STEM_LETTERS = (3, 5, 7)
 FREQUENT_COUNT = 2
 FREQUENT_SHARE = 0.003
 
+# A telling term multiplies a category's odds by this. Weaker ones mostly mark a language, and as
+# nearly every text has them, they would fill the matrix.
+MIN_ODDS_RATIO = 4
+
 # Documents count as toxic from this probability of the chain's last category.
 TOXIC_FROM = 0.5
 
@@ -196,14 +200,8 @@ def _telling_terms(labelled: DataFrame, categories: int, max_terms: int) -> np.n
     labels = [F.col("labels")[place] for place in range(categories)]
     rates = labelled.agg(*map(F.avg, labels)).first()
     all_terms = text_function(labelled.sparkSession, _term_hashes, "array<long>")
-    surprises = [
-        F.sum(label) * F.log(F.sum(label) / (F.count("*") * rate))
-        - (F.sum(label) - F.count("*") * rate)
-        for label, rate in zip(labels, rates)
-        if rate
-    ]
-    is_above = [F.avg(label) > rate for label, rate in zip(labels, rates) if rate]
-    surprise = F.array_max(F.array(F.lit(0.0), *map(F.when, is_above, surprises)))
+    surprises = [_surprise(label, rate) for label, rate in zip(labels, rates) if rate]
+    surprise = F.array_max(F.array(F.lit(0.0), *surprises))
     best = (
         labelled.select("labels", F.explode(all_terms("text")).alias("term"))
         .groupBy("term")
@@ -215,6 +213,13 @@ def _telling_terms(labelled: DataFrame, categories: int, max_terms: int) -> np.n
     return np.sort(best.toArrow()["term"].to_numpy().view(np.uint64))
 
 
+def _surprise(label: Column, rate: float) -> Column:
+    """Aggregate: how unlikely a term's positives are by chance; null unless it raises the odds."""
+    positives, texts = F.sum(label), F.count("*")
+    raises_odds = positives * (1 - rate) >= MIN_ODDS_RATIO * rate * (texts - positives)
+    return F.when(raises_odds, positives * (F.log(positives / (texts * rate)) - 1) + texts * rate)
+
+
 def _terms(texts: list[str]) -> Ragged:
     """The distinct hashes of each text's words and stems, and of its frequent ones."""
     words = split_words(texts, Symbols.DROPPED)
