@@ -121,8 +121,12 @@ def test_toxicity_is_predicted_for_held_out_documents(spark, samples):
     examples = toxicity.with_categories(seen)
     chain = toxicity.train_chain(examples, [*toxicity.CATEGORY_WORDS, "toxic"])
     unseen = documents.join(labels.where(held_out), "doc_id")
-    caught, spared = shares(unseen.select("toxic", toxicity.toxicity(unseen, chain).toxic >= 0.5))
-    assert caught > 0.93 and spared > 0.99
+    judged = unseen.withColumn("predicted", toxicity.toxicity(unseen, chain).toxic >= 0.5)
+    caught, spared = shares(judged.select("toxic", "predicted"))
+    assert caught > 0.9 and spared > 0.99
+    # Some junk is labelled toxic though it has no toxic word left. Sound prose has no such rows.
+    caught, spared = shares(judged.where("quality = 1").select("toxic", "predicted"))
+    assert caught > 0.97 and spared > 0.99
 
 
 def test_the_chain_tells_categories_apart_and_padding_hides_nothing(spark):
