@@ -5,8 +5,10 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.quality import rules
 from tripmart.quality.rules import Rules
@@ -18,6 +20,9 @@ COMPLETENESS = "completeness"
 UNIQUENESS = "uniqueness"
 VALIDATION = "validation"
 
+# Aggregates by name.
+Measures = Mapping[str, Column]
+
 _PASSES = {
     COMPLETENESS: lambda score: score >= rules.COMPLETE_FROM,
     UNIQUENESS: lambda score: score > rules.UNIQUE_ABOVE,
@@ -87,29 +92,55 @@ class CheckResult:
 def run_checks(
     spark: SparkSession, tables: Callable[[str], DataFrame], checks: Sequence[Check]
 ) -> list[CheckResult]:
-    """Run checks with distinct names. One that cannot run fails, and the others still count.
+    """Run checks with distinct names. One that cannot run fails, and the others still count."""
+    return check_and_measure(spark, tables, checks, {})[0]
+
 
-    A table's checks share one scan. Uniqueness checks run apart from them, since their shuffle
-    would otherwise carry every other count along with each key.
+def check_and_measure(
+    spark: SparkSession,
+    tables: Callable[[str], DataFrame],
+    checks: Sequence[Check],
+    measures: Mapping[str, Measures],
+) -> tuple[list[CheckResult], dict[str, object]]:
+    """``run_checks``, and the values of some ``measures`` by table, or the ``error`` they met.
+
+    A table's checks and measures share one scan. Uniqueness checks run apart from them, since their
+    shuffle would otherwise carry every other count along with each key.
     """
-    scans = defaultdict(list)
+    scans = defaultdict(list, {(table, None): [] for table in measures})
     for check in checks:
         scans[check.table, check.name if check.kind == UNIQUENESS else None].append(check)
-    outcomes = concurrently(spark, lambda together: _run_together(tables, together), scans.values())
-    by_name = {result.check.name: result for results in outcomes for result in results}
-    return [by_name[check.name] for check in checks]
 
+    def run(scan: tuple[str, str | None]) -> tuple[list[CheckResult], dict[str, object]]:
+        table, apart = scan
+        wanted = {} if apart else measures.get(table, {})
+        return _run_together(partial(tables, table), scans[scan], wanted)
+
+    results, values = _merged(concurrently(spark, run, scans))
+    by_name = {result.check.name: result for result in results}
+    return [by_name[check.name] for check in checks], values
 
-def _run_together(tables: Callable[[str], DataFrame], checks: list[Check]) -> list[CheckResult]:
-    aggregates = [f"array({', '.join([check.rows, *check.counts.values()])})" for check in checks]
+
+def _run_together(
+    table: Callable[[], DataFrame], checks: list[Check], measures: Measures
+) -> tuple[list[CheckResult], dict[str, object]]:
+    counts = [F.array(*map(F.expr, [check.rows, *check.counts.values()])) for check in checks]
     try:
-        measured = tables(checks[0].table).selectExpr(*aggregates).first()
+        measured = table().select(*counts, *measures.values()).first()
     except Exception as error:
-        if len(checks) > 1:
-            return [result for check in checks for result in _run_together(tables, [check])]
-        log.error("the check %s could not run: %s", checks[0].name, error)
-        return [CheckResult(checks[0], error=f"{type(error).__name__}: {error}")]
-    return [
-        CheckResult(check, rows or 0, {rule: n or 0 for rule, n in zip(check.counts, counts)})
-        for check, (rows, *counts) in zip(checks, measured)
+        parts = [([check], {}) for check in checks] + [([], measures)] * bool(measures)
+        if len(parts) > 1:
+            return _merged([_run_together(table, *part) for part in parts])
+        log.error("%s could not run: %s", checks[0].name if checks else ", ".join(measures), error)
+        reason = f"{type(error).__name__}: {error}"
+        return ([CheckResult(checks[0], error=reason)], {}) if checks else ([], {"error": reason})
+    results = [
+        CheckResult(check, rows or 0, {rule: n or 0 for rule, n in zip(check.counts, found)})
+        for check, (rows, *found) in zip(checks, measured)
     ]
+    return results, dict(zip(measures, measured[len(checks) :]))
+
+
+def _merged(outcomes: Sequence[tuple[list, dict]]) -> tuple[list[CheckResult], dict[str, object]]:
+    results = [result for some, _ in outcomes for result in some]
+    return results, {name: value for _, some in outcomes for name, value in some.items()}

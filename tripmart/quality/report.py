@@ -7,20 +7,17 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from fractions import Fraction
-from functools import partial
-from operator import call
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.etl.star import DATETIME, FACT_TABLE, TRIP_DISTANCE, Star
 from tripmart.functions.decimals import from_hundredths, hundredths
 from tripmart.operators.reshape import summarise
 from tripmart.quality import rules
-from tripmart.quality.checks import Check, CheckResult, not_null, obeys, run_checks, unique
+from tripmart.quality.checks import Check, CheckResult, check_and_measure, not_null, obeys, unique
 from tripmart.quality.profiles import profile_measures
 from tripmart.schema import PICKUP
-from tripmart.session import concurrently
 from tripmart.sources.locations import Location
 from tripmart.sources.tables import small_table
 
@@ -121,8 +118,7 @@ def assess(
     def tables(name: str) -> DataFrame:
         return _trips_by_distance(star) if name == DISTANCES else star(name)
 
-    parts = [partial(run_checks, spark, tables, checks), partial(_profile, star)]
-    report = QualityReport(datetime.now(UTC), *concurrently(spark, call, parts))
+    report = QualityReport(datetime.now(UTC), *check_and_measure(spark, tables, checks, _profile()))
     path = f"{report_folder}/quality-report-{report.run_at:%Y%m%d-%H%M%S-%f}.json"
     Location(spark, path).publish_text(report.to_json())
     level = logging.ERROR if report.status == rules.FAIL else logging.INFO
@@ -138,18 +134,12 @@ def _trips_by_distance(star: Star) -> DataFrame:
     return counts.join(star(TRIP_DISTANCE.table), TRIP_DISTANCE.id_column, "left")
 
 
-def _profile(star: Star) -> dict[str, object]:
-    """The trips' profile, or the reason why there is none: it must not cost us the report."""
+def _profile() -> dict[str, dict[str, Column]]:
+    """The measures of the trips' profile, by the table that answers them."""
     of_fact = {name: each for name, each in profile_measures().items() if name != "avg_distance"}
-    mean_distance = F.try_divide(hundredths("trip_distance", weight="trips"), F.sum("trips"))
-    try:
-        amounts = summarise(star(FACT_TABLE), **of_fact).first()
-        distances = _trips_by_distance(star).where("trip_distance IS NOT NULL")
-        miles = summarise(distances, avg_distance=from_hundredths(mean_distance)).first()
-    except Exception as error:
-        log.error("the profile could not be taken: %s", error)
-        return {"error": str(error)}
-    return amounts.asDict() | miles.asDict()
+    measured_trips = F.sum(F.when(F.col("trip_distance").isNotNull(), F.col("trips")))
+    mean_distance = F.try_divide(hundredths("trip_distance", weight="trips"), measured_trips)
+    return {FACT_TABLE: of_fact, DISTANCES: {"avg_distance": from_hundredths(mean_distance)}}
 
 
 def _as_float(score: Fraction | None) -> float | None:
