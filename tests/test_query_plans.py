@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import NOON
 from tripmart.etl import wide
@@ -49,19 +50,23 @@ def explain(spark, capsys):
     return plan_of
 
 
-def executions(spark, work) -> list:
-    """Spark's records of every statement that ``work`` runs, the eager ones included."""
-    store = spark._jsparkSession.sharedState().statusStore()
+@pytest.fixture
+def executed_plans(spark, explain, monkeypatch) -> list[str]:
+    """Fills with the plan of every action that the test runs, also of those inside a query."""
+    plans, rows = [], spark.range(0)
 
-    def newest(count: int) -> list:
-        spark._jsc.sc().listenerBus().waitUntilEmpty()
-        found = store.executionsList(max(store.executionsCount() - count, 0), count)
-        return [found.apply(place) for place in range(found.size())]
+    def recorded(action):
+        def run(owner, *arguments, **options):
+            plans.append(explain(owner._df if isinstance(owner, DataFrameWriter) else owner))
+            return action(owner, *arguments, **options)
 
-    last = max((each.executionId() for each in newest(1)), default=-1)
-    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        work()
-    return [each for each in newest(50) if each.executionId() > last]
+        return run
+
+    actions = ("collect", "count", "isEmpty", "checkpoint", "toArrow", "toLocalIterator")
+    for owner, names in ((type(rows), actions), (DataFrameWriter, ("parquet",))):
+        for name in names:
+            monkeypatch.setattr(owner, name, recorded(getattr(owner, name)))
+    return plans
 
 
 def nodes_of(plan) -> list:
@@ -76,9 +81,9 @@ def metric_of(rows, node_name: str, metric: str) -> list[int]:
 
 
 @pytest.mark.parametrize("query", REPORTS)
-def test_reports_scan_once_and_stay_in_the_jvm(spark, data_dirs, query):
-    ran = executions(spark, lambda: query(spark, data_dirs["sf0.001"]).collect())
-    plans = "\n".join(each.physicalPlanDescription() for each in ran)
+def test_reports_scan_once_and_stay_in_the_jvm(spark, data_dirs, executed_plans, query):
+    query(spark, data_dirs["sf0.001"]).collect()
+    plans = "\n".join(executed_plans)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin", plans)
     assert query in WITH_PYTHON or not re.search("Python|Pandas|InArrow", plans)
     scans = re.findall(r"^Location: .*sf0\.001", plans, re.MULTILINE)
