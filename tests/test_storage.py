@@ -129,8 +129,11 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_defaults_apply_only_where_the_session_has_no_setting(spark):
-    assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
-    assert build_session().conf.get("spark.sql.session.timeZone") == "America/New_York"
+    zone = "spark.sql.session.timeZone"
+    with temporary_settings(spark, {zone: "Asia/Tokyo"}):
+        assert build_session().conf.get(zone) == "Asia/Tokyo"
+        spark.conf.unset(zone)
+        assert build_session().conf.get(zone, None) == "UTC"
 
 
 def test_staged_rows_are_gone_after_their_block(spark):
