@@ -89,5 +89,13 @@ def test_a_very_long_conversation_is_split_and_still_absorbs_its_snapshot(spark)
     assert tuples(found) == [(1, 0, 4096), (1, 1, 4096), (1, 2, 808)]
 
 
+def test_parts_follow_the_number_of_turns_and_not_their_numbers(spark):
+    flood = [(1, 0, "user", str(number % 250)) for number in range(600)]
+    sparse = [(2, number * 10**12, "user", "ping") for number in range(5)]
+    found = format_conversations(log_of(spark, flood + sparse), turns_per_part=100)
+    sizes = found.select("conv_id", "part", "n_turns")
+    assert tuples(sizes) == [(1, 0, 100), (1, 1, 100), (1, 2, 50), (2, 0, 5)]
+
+
 def test_an_empty_log(spark):
     assert format_conversations(log_of(spark, [])).count() == 0

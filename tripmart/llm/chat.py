@@ -10,22 +10,26 @@ Repeated rows are one turn, a null text is empty and a null role is ``UNKNOWN_RO
 ``conv_id`` belong to no conversation. Everything is done with built-in functions.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.llm.tables import lookup_side
+from tripmart.operators.numbering import with_running_total
 from tripmart.workspace import materialized
 
 UNKNOWN_ROLE = "unknown"
 
-# Conversations are handled in parts of so many turn numbers, so that none has to fit into one task.
+# Conversations are handled in parts of so many turns, so that none has to fit into one task.
 TURNS_PER_PART = 4096
 
 # A prefix hash has 128 bits, in two lanes.
 LANES = ("high", "low")
 
+PART = ["conv_id", "part"]
+TURN_ORDER = ("turn", "role", "digest")
+
 
 @dataclass(frozen=True)
 class Template:
@@ -40,15 +44,16 @@ class Template:
 def format_conversations(
     turns: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """The maximal conversations as ``text``, in one row for each ``part`` of their turn numbers.
+    """The maximal conversations as ``text``, in one row per ``part`` of ``turns_per_part``.
 
     Of equal conversations the lowest ``conv_id`` stays, and ``copies`` counts them. ``n_turns`` is
     that of the part. ``trained_spans`` are the code points, from ``start`` up to ``end``, of the
     trained role's texts with their closings. A marker of the template inside a role or a text is
     broken by a space, so that no turn can pose as several.
     """
-    rows = _tidied(turns, turns_per_part)
-    parts = _gathered(rows, "text").join(_maximal_parts(rows), ["conv_id", "part"])
+    rows = _in_parts(_tidied(turns), turns_per_part)
+    maximal = _maximal_parts(_prefix_hashes(rows, turns_per_part))
+    parts = rows.join(maximal, PART).groupBy(*PART, "copies").agg(_turns("text"))
 
     def head(turn: Column) -> Column:
         role = _defused(turn["role"], template)
@@ -72,12 +77,10 @@ def format_conversations(
     )
 
 
-def _tidied(turns: DataFrame, turns_per_part: int) -> DataFrame:
+def _tidied(turns: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
-    part = F.call_function("div", F.coalesce("turn", F.lit(0)), F.lit(turns_per_part))
     return turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        part.alias("part"),
         "turn",
         F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"),
         F.sha2(text, 256).alias("digest"),
@@ -85,67 +88,64 @@ def _tidied(turns: DataFrame, turns_per_part: int) -> DataFrame:
     )
 
 
-def _gathered(rows: DataFrame, *further: str) -> DataFrame:
-    """Each part's distinct ``turns`` in order."""
-    turn = F.struct("turn", "role", "digest", *further)
-    return rows.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set(turn)).alias("turns"))
+def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each turn's ``part``. Only the turns of long conversations are ranked, across tasks."""
+    sizes = rows.groupBy("conv_id").count()
+    long_ones = lookup_side(sizes.where(F.col("count") > turns_per_part))
+    if long_ones.isEmpty():
+        return rows.withColumn("part", F.lit(0).cast("long"))
+    of_long = rows.join(long_ones, "conv_id", "left_semi").distinct()
+    ranked = with_running_total(of_long, TURN_ORDER, F.lit(1), ["conv_id"])
+    of_short = rows.join(long_ones, "conv_id", "left_anti").withColumn("part", F.lit(0))
+    return of_short.union(ranked.selectExpr(*rows.columns, f"weight_before DIV {turns_per_part}"))
 
 
-def _maximal_parts(rows: DataFrame) -> DataFrame:
-    """The parts of the conversations that no other continues or repeats, with their ``copies``."""
-    prefixes = materialized(_prefix_hashes(rows))
-    continued = prefixes.where(~F.col("is_whole")).select(*LANES).distinct()
-    maximal = (
-        prefixes.where("is_whole")
-        .groupBy(*LANES)
-        .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
-        .join(continued, list(LANES), "left_anti")
-    )
-    parts = prefixes.where("place = 0").select("conv_id", "part")
-    return parts.join(maximal.select("conv_id", "copies"), "conv_id")
+def _turns(*further: str) -> Column:
+    """Aggregate: a part's distinct ``turns`` in order."""
+    return F.sort_array(F.collect_set(F.struct(*TURN_ORDER, *further))).alias("turns")
 
 
-def _prefix_hashes(rows: DataFrame) -> DataFrame:
+def _prefix_hashes(rows: DataFrame, turns_per_part: int) -> DataFrame:
     """For each turn the hash of its conversation up to it, and whether that ``is_whole``.
 
     The hash is the running exclusive-or of the turns' hashes, each keyed by its position. So it
     rolls over a part's turns, and over the parts' totals, and never over all turns in one task.
     """
-    conversation = Window.partitionBy("conv_id")
-    earlier_parts = conversation.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = _gathered(rows).withColumns(
-        {
-            "before": F.coalesce(F.sum(F.size("turns")).over(earlier_parts), F.lit(0)),
-            "total": F.sum(F.size("turns")).over(conversation),
-        }
+    position = F.col("part") * turns_per_part + F.col("place")
+    own = {lane: F.xxhash64(F.lit(lane), position, "turn.role", "turn.digest") for lane in LANES}
+    so_far = Window.partitionBy(PART).orderBy("place")
+    within_parts = materialized(
+        rows.groupBy(PART)
+        .agg(_turns())
+        .select(*PART, F.size("turns").alias("size"), F.posexplode("turns").alias("place", "turn"))
+        .withColumns({lane: F.bit_xor(own[lane]).over(so_far) for lane in LANES})
+        .select(*PART, *LANES, (F.col("place") == F.col("size") - 1).alias("ends_part"))
     )
-    parts = parts.withColumns({lane: F.transform("turns", _turn_hash(lane)) for lane in LANES})
 
-    def carried(lane: str) -> Column:
-        whole_part = F.aggregate(lane, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
-        return F.coalesce(F.bit_xor(whole_part).over(earlier_parts), F.lit(0)).alias(lane)
-
-    turns = parts.withColumn("carried", F.struct(*map(carried, LANES))).select(
-        "conv_id",
-        "part",
-        "carried",
-        (F.col("total") - F.col("before") - 1).alias("last_place"),
-        F.posexplode(F.arrays_zip(*LANES)).alias("place", "own"),
+    parts = Window.partitionBy("conv_id").orderBy("part")
+    before = [F.bit_xor(lane).over(parts).bitwiseXOR(F.col(lane)).alias(lane) for lane in LANES]
+    carried = within_parts.where("ends_part").select(
+        *PART, F.struct(*before).alias("before"), F.lead("part").over(parts).alias("next_part")
+    )
+    return within_parts.join(carried, PART).select(
+        *PART,
+        *(F.col(lane).bitwiseXOR(F.col("before")[lane]).alias(lane) for lane in LANES),
+        "ends_part",
+        (F.col("ends_part") & F.col("next_part").isNull()).alias("is_whole"),
     )
-    # As one key, since a window by both columns would keep the partitioning by conversation.
-    so_far = Window.partitionBy(F.struct("conv_id", "part")).orderBy("place")
-    rolled = {
-        lane: F.bit_xor(f"own.{lane}").over(so_far).bitwiseXOR(F.col(f"carried.{lane}"))
-        for lane in LANES
-    }
-    is_whole = (F.col("place") == F.col("last_place")).alias("is_whole")
-    return turns.withColumns(rolled).select("conv_id", "part", "place", is_whole, *LANES)
-
-
-def _turn_hash(lane: str) -> Callable[[Column, Column], Column]:
-    return lambda turn, place: F.xxhash64(
-        F.lit(lane), F.col("before") + place, turn["role"], turn["digest"]
+
+
+def _maximal_parts(prefixes: DataFrame) -> DataFrame:
+    """The parts of the conversations that no other continues or repeats, with their ``copies``."""
+    continued = prefixes.where(~F.col("is_whole")).select(*LANES).distinct()
+    maximal = (
+        prefixes.where("is_whole")
+        .groupBy(*LANES)
+        .agg(F.min(F.struct(*PART)).alias("last"), F.count("*").alias("copies"))
+        .join(continued, list(LANES), "left_anti")
     )
+    parts = F.explode(F.sequence(F.lit(0), "last.part")).alias("part")
+    return maximal.select("last.conv_id", parts, "copies")
 
 
 def _defused(text: Column, template: Template) -> Column:
