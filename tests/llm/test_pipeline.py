@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 import corpus_pipeline
 from tests.llm.support import ODD_DOCUMENTS, documents_of, edited, sample_documents, sample_rows
 from tripmart.workspace import materialized
@@ -42,8 +40,10 @@ def test_no_documents_pass_every_stage(spark, samples):
     assert not any(found.values())
 
 
-def test_the_run_fills_every_sequence_but_the_last(spark, samples):
-    pieces = corpus_pipeline.run(spark, f"{samples}/sf0.001")
-    filled = pieces.groupBy("sequence_id").agg(F.sum("length")).orderBy("sequence_id").collect()
-    assert {tokens for _, tokens in filled[:-1]} == {4096}
-    assert 100 < pieces.select("doc_id").distinct().count() < 180
+def test_the_command_fills_every_sequence_but_the_last(spark, samples, tmp_path, monkeypatch):
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", f"{samples}/sf0.001", f"{tmp_path}/out"])
+    corpus_pipeline.main()
+    sequences = spark.read.parquet(f"{tmp_path}/out").orderBy("sequence_id").collect()
+    assert {row.n_tokens for row in sequences[:-1]} == {4096}
+    assert {len(row.ids) for row in sequences} == {4 * 4096}
+    assert 100 < len({piece.doc_id for row in sequences for piece in row.boundaries}) < 180
