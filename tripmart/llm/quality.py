@@ -127,8 +127,9 @@ def _learn_shard(learning: Learning, shard: pa.RecordBatch) -> Iterator[tuple]:
     labels, examples = iter(shard["quality"].to_pylist()), []
     for (texts,) in text_chunks(shard["text"]):
         features, values = hashed_ngrams(texts)
-        for row, row_values in zip(features, Ragged(values, features.offsets)):
-            examples.append((np.append(row, FEATURES), np.append(row_values, 1.0), next(labels)))
+        ends, lengths = features.offsets[1:], features.lengths + 1
+        with_intercept = np.insert(features.values, ends, FEATURES), np.insert(values, ends, 1)
+        examples += zip(*(Ragged.of_lengths(each, lengths) for each in with_intercept), labels)
     weights = follow_regularised_leader(examples, learning)
     for feature in np.flatnonzero(weights).tolist():
         yield feature, weights[feature], len(examples)
