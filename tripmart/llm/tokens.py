@@ -98,7 +98,9 @@ class _Encoder(dict):
             ids = id_bytes([t.id for t in self.model.tokenize(plain[1].translate(self.spellings))])
         if len(word) <= CACHED_WORD_BYTES:
             if len(self) >= CACHED_WORDS:
-                self.clear()
+                # Frequent words tend to come early, so the latest ones make room.
+                for _ in range(CACHED_WORDS // 8):
+                    self.popitem()
             self[word] = ids
         return ids
 
