@@ -13,8 +13,8 @@ from tokenizers import Tokenizer
 # Ids travel as binary strings of little-endian unsigned 32-bit integers.
 ID_BYTES = 4
 
-# A worker remembers the ids of so many words of up to so many bytes, about 60 MB in all.
-CACHED_WORDS = 400_000
+# A worker remembers the ids of so many words of up to so many bytes, about 100 MB in all.
+CACHED_WORDS = 700_000
 CACHED_WORD_BYTES = 32
 
 # A plain word consists of Latin letters, and may end in punctuation.
