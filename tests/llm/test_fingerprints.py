@@ -1,3 +1,5 @@
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -40,6 +42,17 @@ def test_a_passage_keeps_its_anchors_in_any_context(before, passage, after):
     assert set(zip(positions[0] + len(before), hashes[0])) <= set(zip(positions[1], hashes[1]))
 
 
+@settings(deadline=None)
+@given(st.lists(TEXT, min_size=1, max_size=4), st.integers(1, 20))
+def test_slices_change_no_anchor(texts, slice_values):
+    def anchors() -> list[list[int]]:
+        return [row.tolist() for rows in SMALL.anchors(texts) for row in rows]
+
+    at_once = anchors()
+    with patch("tripmart.llm.arrays.SLICE_VALUES", slice_values):
+        assert anchors() == at_once
+
+
 def test_anchors_are_as_dense_as_promised():
     syncmers, text = Syncmers(), prose(1, 20_000)
     positions = syncmers.anchors([text])[0].values

@@ -1,4 +1,6 @@
 import re
+import tracemalloc
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -6,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.llm.support import prose
 from tripmart.llm.arrays import Ragged, RollingHash
 from tripmart.llm.batches import CHUNK_BYTES, map_groups, text_chunks
 from tripmart.llm.words import Symbols, ngrams, split_words
@@ -57,6 +60,29 @@ def test_windows_hash_like_spans():
     assert len(rolling.windows(10)) == 0
 
 
+@settings(deadline=None)
+@given(TEXTS, st.integers(1, 9))
+def test_slices_change_no_word_and_no_ngram(texts, slice_values):
+    def hashes() -> list[list[int]]:
+        words = split_words(texts, Symbols.SEPARATE).hashes
+        return [row.tolist() for rows in (words, ngrams(words, 3)) for row in rows]
+
+    at_once = hashes()
+    with patch("tripmart.llm.arrays.SLICE_VALUES", slice_values):
+        assert hashes() == at_once
+
+
+def test_a_very_long_text_takes_few_bytes_a_character():
+    text = f"{prose(1, 1000)} " * 1000
+    split_words(["The lookup tables are built on first use."], Symbols.DROPPED)
+    tracemalloc.start()
+    words = split_words([text], Symbols.DROPPED)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(words.starts) == 10**6
+    assert peak < 16 * len(text)
+
+
 def test_chunks_keep_every_text_whole():
     texts = ["a" * (3 * CHUNK_BYTES), None, *["b" * 1000] * 300]
     chunks = [chunk for (chunk,) in text_chunks(pa.array(texts))]

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -12,6 +12,10 @@ import pyarrow as pa
 BASE = 0x9E3779B97F4A7C15
 MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
+# Prefix sums take 32 bytes a value, so a long sequence is hashed in slices of so many values.
+SLICE_VALUES = 1 << 18
+KEPT_POWERS = 2 * SLICE_VALUES
+
 
 @dataclass(frozen=True)
 class Ragged:
@@ -84,7 +88,8 @@ class RollingHash:
     """Karp-Rabin prefix sums over a sequence, which give the hash of any span in constant time."""
 
     def __init__(self, values: np.ndarray):
-        powers, self._inverse_powers = _powers(max(len(values).bit_length(), 19))
+        is_short = len(values) < KEPT_POWERS
+        powers, self._inverse_powers = _kept_powers() if is_short else _powers(len(values) + 1)
         self._sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum(values * powers[: len(values)], out=self._sums[1:])
 
@@ -100,6 +105,36 @@ class RollingHash:
         return mixed(sums + np.uint64(size * int(MIXERS[0]) % 2**64))
 
 
+def span_hashes(
+    values: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np.ndarray | None = None
+) -> np.ndarray:
+    """What ``RollingHash.spans`` gives for ascending ``starts``, computed a slice at a time.
+
+    ``ends`` may have several rows, for several spans from each start. With a ``table``, each value
+    stands for its entry there.
+    """
+    hashes = np.empty(ends.shape, np.uint64)
+    cuts = np.searchsorted(starts, slice_origins(values)).tolist()
+    for first, last in pairwise([*cuts, len(starts)]):
+        if first < last:
+            origin, some_ends = starts[first], ends[..., first:last]
+            part = values[origin : some_ends.max()]
+            rolling = RollingHash(part if table is None else table.take(part))
+            hashes[..., first:last] = rolling.spans(starts[first:last] - origin, some_ends - origin)
+    return hashes
+
+
+def slices(values: np.ndarray, overlap: int = 0) -> Iterator[tuple[int, np.ndarray]]:
+    """Where each slice starts, and its values with the next ``overlap``. There is at least one."""
+    for origin in slice_origins(values):
+        yield origin, values[origin : origin + SLICE_VALUES + overlap]
+
+
+def slice_origins(values: np.ndarray) -> range:
+    """Where the slices of a sequence start."""
+    return range(0, max(len(values), 1), SLICE_VALUES)
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """A one-to-one scrambling of 64-bit values, after which every bit looks random."""
     values = (values ^ (values >> np.uint64(30))) * MIXERS[0]
@@ -127,8 +162,12 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
 
 
-@lru_cache(maxsize=2)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``2**bits`` powers of the base and of its inverse."""
+def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of the base and of its inverse."""
     bases = (BASE, pow(BASE, -1, 2**64))
-    return tuple(np.cumprod(np.full(1 << bits, base, np.uint64)) for base in bases)
+    return tuple(np.cumprod(np.full(count, base, np.uint64)) for base in bases)
+
+
+@cache
+def _kept_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(KEPT_POWERS)

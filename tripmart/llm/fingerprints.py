@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 
-from tripmart.llm.arrays import Ragged, RollingHash, places_in
+from tripmart.llm.arrays import Ragged, RollingHash, places_in, slices, span_hashes
 from tripmart.llm.batches import text_function
 from tripmart.llm.words import code_points
 
@@ -41,19 +41,28 @@ class Syncmers:
     def anchors(self, texts: list[str]) -> tuple[Ragged, Ragged]:
         """The positions and the 64-bit hashes of each text's anchors, in the text's order."""
         codes = code_points(texts)
-        rolling = RollingHash(codes.values)
+        by_slice = [self._closed(*each) for each in slices(codes.values, overlap=self.k - 1)]
+        starts, hashes = map(np.concatenate, zip(*by_slice))
+        found = Ragged(starts, np.searchsorted(starts, codes.offsets))
+        in_one_text = starts + self.k <= codes.offsets[1:][found.owners]
+        found = found.where(in_one_text)
+
+        bare = np.flatnonzero(found.lengths == 0)
+        short = code_points([texts[row] for row in bare])
+        of_whole = span_hashes(short.values, short.offsets[:-1], short.offsets[1:])
+        places, counts = found.offsets[bare], np.maximum(found.lengths, 1)
+        positions = np.insert(found.values - codes.offsets[found.owners], places, 0)
+        hashes = np.insert(hashes[in_one_text], places, of_whole)
+        return Ragged.of_lengths(positions, counts), Ragged.of_lengths(hashes, counts)
+
+    def _closed(self, origin: int, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and hashes of the closed syncmers in a slice that lies at ``origin``."""
+        rolling = RollingHash(codes)
         inner = rolling.windows(self.s)
         least = _window_minima(inner, self.k - self.s + 1)
         at_start, at_end = inner[: len(least)] == least, inner[self.k - self.s :] == least
         starts = np.flatnonzero(at_start | at_end)
-        found = Ragged(starts, np.searchsorted(starts, codes.offsets))
-        found = found.where(starts + self.k <= codes.offsets[1:][found.owners])
-
-        bare = np.flatnonzero(found.lengths == 0)
-        starts = np.insert(found.values, found.offsets[bare], codes.offsets[bare])
-        ends = np.insert(found.values + self.k, found.offsets[bare], codes.offsets[bare + 1])
-        hashes = Ragged.of_lengths(rolling.spans(starts, ends), np.maximum(found.lengths, 1))
-        return Ragged(starts - codes.offsets[hashes.owners], hashes.offsets), hashes
+        return origin + starts, rolling.spans(starts, starts + self.k)
 
 
 def anchors(spark: SparkSession, text: Column, syncmers: Syncmers = Syncmers()) -> Column:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.arrays import Ragged, RollingHash, mixed, places_in, sigmoid
+from tripmart.llm.arrays import Ragged, mixed, places_in, sigmoid, span_hashes
 from tripmart.llm.batches import text_function
 from tripmart.llm.training import TRAINING_ROWS, descend
 from tripmart.llm.words import Symbols, lower_cases, split_words
@@ -222,19 +222,24 @@ def _surprise(label: Column, rate: float) -> Column:
 
 def _terms(texts: list[str]) -> Ragged:
     """The distinct hashes of each text's words and stems, and of its frequent ones."""
-    words = split_words(texts, Symbols.DROPPED)
-    rolling = RollingHash(lower_cases().take(words.codes.values))
-    lengths = words.ends - words.starts
-    forms = [(words.hashes.values, lengths > 0)]
-    for letters in STEM_LETTERS:
-        stems = ~rolling.spans(words.starts, words.starts + np.minimum(lengths, letters))
-        forms.append((stems, lengths > letters))
-    terms, counts = _interleaved(forms, words.hashes.offsets).counted()
-    often = np.maximum(FREQUENT_SHARE * words.hashes.lengths, FREQUENT_COUNT)[terms.owners]
+    occurrences, n_words = _words_and_stems(texts)
+    terms, counts = occurrences.counted()
+    often = np.maximum(FREQUENT_SHARE * n_words, FREQUENT_COUNT)[terms.owners]
     forms = [(terms.values, counts > 0), (mixed(terms.values), counts >= often)]
     return _interleaved(forms, terms.offsets)
 
 
+def _words_and_stems(texts: list[str]) -> tuple[Ragged, np.ndarray]:
+    """The hashes of each text's words and of their stems, and its number of words."""
+    words, letters = split_words(texts, Symbols.DROPPED), np.array(STEM_LETTERS)[:, None]
+    lengths = words.ends - words.starts
+    stems = ~span_hashes(
+        words.codes.values, words.starts, words.starts + np.minimum(lengths, letters), lower_cases()
+    )
+    forms = [(words.hashes.values, lengths > 0), *zip(stems, lengths > letters)]
+    return _interleaved(forms, words.hashes.offsets), words.hashes.lengths
+
+
 def _interleaved(forms: list[tuple[np.ndarray, np.ndarray]], offsets: np.ndarray) -> Ragged:
     """Rows in which each item gives those of its forms that are flagged."""
     values, flags = (np.column_stack(columns).ravel() for columns in zip(*forms))

@@ -9,7 +9,7 @@ from functools import cache
 
 import numpy as np
 
-from tripmart.llm.arrays import Ragged, RollingHash, ranges
+from tripmart.llm.arrays import Ragged, ranges, slices, span_hashes
 
 SPACE, LETTER, SYMBOL = 0, 1, 2
 
@@ -46,11 +46,8 @@ def code_points(texts: Sequence[str]) -> Ragged:
 def split_words(texts: Sequence[str], symbols: Symbols) -> Words:
     """The runs of letters and digits in each text, with ``symbols`` treated as asked."""
     codes = code_points([text + " " for text in texts])
-    kinds = character_kinds(symbols).take(codes.values)
-    changes = np.flatnonzero(np.diff(kinds, prepend=np.uint8(SPACE)) != 0)
-    runs = np.flatnonzero(kinds[changes] != SPACE)
-    starts, ends = changes[runs], changes[runs + 1]
-    hashes = RollingHash(lower_cases().take(codes.values)).spans(starts, ends)
+    starts, ends = _word_spans(codes.values, symbols)
+    hashes = span_hashes(codes.values, starts, ends, lower_cases())
     return Words(Ragged(hashes, np.searchsorted(starts, codes.offsets)), starts, ends, codes)
 
 
@@ -59,7 +56,7 @@ def ngrams(words: Ragged, size: int) -> Ragged:
     counts = np.maximum(words.lengths - size + 1, 1)
     starts = ranges(words.offsets[:-1], counts)
     ends = starts + np.repeat(np.minimum(words.lengths, size), counts)
-    return Ragged.of_lengths(RollingHash(words.values).spans(starts, ends), counts)
+    return Ragged.of_lengths(span_hashes(words.values, starts, ends), counts)
 
 
 @cache
@@ -81,5 +78,12 @@ def lower_cases() -> np.ndarray:
     return codes
 
 
+def _word_spans(codes: np.ndarray, symbols: Symbols) -> tuple[np.ndarray, np.ndarray]:
+    kinds = np.concatenate([character_kinds(symbols).take(part) for _, part in slices(codes)])
+    changes = np.flatnonzero(np.diff(kinds, prepend=np.uint8(SPACE)) != 0)
+    runs = np.flatnonzero(kinds[changes] != SPACE)
+    return changes[runs], changes[runs + 1]
+
+
 def _all_characters() -> np.ndarray:
     return np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1")
