@@ -13,8 +13,9 @@ from tests.llm.support import ODD_DOCUMENTS, documents_of, prose, sample_documen
 from tripmart.llm import addressable_codes as codes
 from tripmart.llm import queries, tokens
 from tripmart.llm.packing import assemble_sequences, pack_pieces
-from tripmart.llm.token_files import TokenShard, read_token_files, write_token_files
+from tripmart.llm.token_files import TokenShard, read_token_files, tokens_at, write_token_files
 from tripmart.llm.tokens import Tokenization, id_bytes, tokenizer_file
+from tripmart.sources.tables import small_table
 
 PIECES = [*"aB'sé1.<|>Σİ \t\n\r\x0b\x0c\x1c\x85\u00a0\u0301\u2003", "<|endoftext|>", "'ll"]
 TEXTS = st.one_of(
@@ -122,6 +123,19 @@ def test_token_files_round_trip_in_id_order(spark, tokenization, tmp_path):
         write_token_files(documents_of(spark, rows), folder, tokenization)
 
 
+@pytest.mark.parametrize("stretch", [70, 10**6])
+def test_any_place_of_a_corpus_gives_its_token(spark, tokenization, tmp_path, monkeypatch, stretch):
+    monkeypatch.setattr("tripmart.llm.token_files.SHARD_TOKENS", stretch)
+    rows = [(seed, prose(seed, seed)) for seed in range(20)]
+    write_token_files(documents_of(spark, rows), str(tmp_path), tokenization, shard_tokens=100)
+    stream = dict(enumerate(each for _, text in rows for each in plain_ids(tokenization, text)))
+    asked = [*stream, 5, 5, -1, len(stream), 2**63 - 1, None]
+    places = small_table(spark, [(place, "other") for place in asked], "place long, file string")
+    found = tokens_at(places, str(tmp_path))
+    assert tuples(found) == tuples((place, stream.get(place)) for place in asked)
+    assert tokens_at(places.limit(0), str(tmp_path)).count() == 0
+
+
 def test_shards_beat_two_bytes_a_token_and_cut_files_are_refused(tokenization, samples, tmp_path):
     rows = sample_documents(f"{samples}/sf0.001")
     shard = TokenShard.of([(doc_id, tokenization.encode(text)) for doc_id, text in rows])

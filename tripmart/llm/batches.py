@@ -66,7 +66,7 @@ def text_chunks(*columns: pa.Array) -> Iterator[list[list[str]]]:
     """Consecutive chunks of the same rows of each column. A long text is never cut."""
     columns = [pc.fill_null(column, "") for column in columns]
     sizes = pc.binary_length(columns[0]).to_numpy().astype(np.int64) + 1
-    for start, end in _runs((np.cumsum(sizes) - sizes) // CHUNK_BYTES):
+    for start, end in equal_runs((np.cumsum(sizes) - sizes) // CHUNK_BYTES):
         yield [column[start:end].to_pylist() for column in columns]
 
 
@@ -103,7 +103,7 @@ def map_groups(
             (batch[key][start].as_py(), batch.slice(start, end - start))
             for batch in batches
             if batch.num_rows
-            for start, end in _runs(batch[key].to_numpy())
+            for start, end in equal_runs(batch[key].to_numpy())
         )
         for _, group in groupby(pieces, itemgetter(0)):
             yield from compute(pa.concat_batches([piece for _, piece in group]))
@@ -112,6 +112,6 @@ def map_groups(
     return map_batches(spread.sortWithinPartitions(key, order), by_group, returns)
 
 
-def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
+def equal_runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
     """Where each run of equal values starts and ends."""
     return pairwise([0, *(np.flatnonzero(values[1:] != values[:-1]) + 1).tolist(), len(values)])

@@ -17,20 +17,21 @@ little-endian 64-bit words:
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm import addressable_codes as codes
 from tripmart.llm.addressable_codes import WORD, Level
 from tripmart.llm.arrays import Ragged
-from tripmart.llm.batches import map_batches, prepare_executors
+from tripmart.llm.batches import equal_runs, map_batches, prepare_executors
+from tripmart.llm.tables import lookup_side
 from tripmart.llm.tokens import ID_BYTES, Tokenization, with_first_token
 from tripmart.session import shuffle_partitions
 from tripmart.sources.locations import Location
@@ -142,6 +143,48 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return spread.mapInArrow(partial(_read_shards, corpus.qualified), DOCUMENTS)
 
 
+def tokens_at(places: DataFrame, folder: str) -> DataFrame:
+    """For every row its ``place`` among all tokens of a corpus, and the ``token_id`` there.
+
+    Only the shards that hold a place are opened, and no token is decoded but those asked for. A
+    place that is null or lies outside the corpus has a null id. A repeated one is looked up once.
+    """
+    spark = places.sparkSession
+    prepare_executors(spark)
+    corpus = Location(spark, folder)
+    first, end = F.col("first_token"), F.col("first_token") + F.col("n_tokens")
+    shards = spark.read.parquet((corpus / "manifest").path).withColumn(
+        "stretch", F.explode(F.sequence(_stretch(first), _stretch(end - 1)))
+    )
+    asked, place = places.select(F.col("place").cast("long")), F.col("place")
+    # A stretch is about a shard long, so it bounds the distinct places that meet in a task.
+    located = (
+        asked.distinct()
+        .withColumn("stretch", _stretch(place))
+        .repartition("stretch")
+        .join(shards, "stretch")
+        .where((first <= place) & (place < end))
+        .select("file", "first_token", "place")
+        .sortWithinPartitions("place")
+    )
+    found = located.mapInArrow(partial(_look_up, corpus.qualified), "place long, token_id long")
+    return asked.join(lookup_side(found), "place", "left")
+
+
+def _stretch(place: Column) -> Column:
+    return F.call_function("div", place, F.lit(SHARD_TOKENS))
+
+
+def _look_up(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    opened = lru_cache(maxsize=1)(TokenShard.open)
+    for batch in batches:
+        firsts, places = batch["first_token"].to_numpy(), batch["place"].to_numpy()
+        for start, end in equal_runs(firsts):
+            shard = opened(f"{folder}/{batch['file'][start].as_py()}")
+            ids = shard.ids_at(places[start:end] - firsts[start])
+            yield pa.record_batch({"place": places[start:end], "token_id": ids.astype(np.int64)})
+
+
 def _write_shards(
     folder: str, tokenization: Tokenization, shard_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple]:
