@@ -7,7 +7,16 @@ from tests.llm.support import tuples
 from tests.test_lost_executors import lose_executors
 from tripmart.llm import queries
 from tripmart.llm.__main__ import main
+from tripmart.llm.fingerprints import fingerprint
+from tripmart.llm.html_extraction import declared_text
+from tripmart.llm.tables import read_table
 from tripmart.llm.token_files import read_token_files
+from tripmart.sources.tables import small_table
+
+
+def store_pages(spark, folder, rows) -> None:
+    pages = small_table(spark, rows, "page_id long, url string, html string")
+    pages.write.parquet(f"{folder}/pages.parquet")
 
 
 def test_the_command_stores_a_report_or_token_files(spark, samples, tmp_path):
@@ -17,6 +26,47 @@ def test_the_command_stores_a_report_or_token_files(spark, samples, tmp_path):
     assert report.count() == read_token_files(spark, f"{tmp_path}/tokens").count() > 0
 
 
+def test_extracted_pages_are_the_documents_of_the_next_job(spark, samples, tmp_path):
+    main(["extract", f"{samples}/sf0.001", f"{tmp_path}/documents.parquet"])
+    main(["fingerprints", str(tmp_path), f"{tmp_path}/prints"])
+    pages = read_table(spark, f"{samples}/sf0.001", "pages")
+    documents = read_table(spark, str(tmp_path), "documents")
+    assert tuples(documents) == tuples(pages.select("page_id", "url", declared_text(pages)))
+    expected = documents.select("doc_id", fingerprint(spark, documents["text"]))
+    assert tuples(spark.read.parquet(f"{tmp_path}/prints")) == tuples(expected)
+
+
+def test_pages_that_mark_no_article_need_labelled_ones(spark, tmp_path):
+    # A page made up for the test.
+    html = "<div><a href=x>Home</a></div><div><p>The only sentence.</div>"
+    store_pages(spark, tmp_path, [(1, None, html), (2, None, None)])
+    command = ["extract", str(tmp_path), f"{tmp_path}/texts"]
+    with pytest.raises(SystemExit, match="--labelled"):
+        main(command)
+    labelled = small_table(spark, [(html, "The only sentence.")], "html string, text string")
+    labelled.write.parquet(f"{tmp_path}/labelled")
+    main([*command, "--labelled", f"{tmp_path}/labelled"])
+    found = spark.read.parquet(f"{tmp_path}/texts").select("doc_id", "text")
+    assert tuples(found) == [(1, "The only sentence."), (2, "")]
+
+
+def test_urls_are_judged_by_a_text_list_and_by_rules(spark, tmp_path):
+    # Addresses made up for the test.
+    urls = ["https://a.test/x", "https://www.b.test/y/", "http://c.test", "http://c.test/ok/1", None]
+    store_pages(spark, tmp_path, [(number, url, "") for number, url in enumerate(urls)])
+    (tmp_path / "list.txt").write_text("# a comment\n\nhttp://a.test/x\r\n  b.test/y  # another\n")
+
+    def blocked(output: str, *options: str) -> list[tuple]:
+        main(["urls", str(tmp_path), f"{tmp_path}/{output}", *options])
+        verdicts = spark.read.parquet(f"{tmp_path}/{output}")
+        return tuples(verdicts.where("verdict = 'block'").select("page_id"))
+
+    assert blocked("by_list", "--listed", f"{tmp_path}/list.txt") == [(0,), (1,)]
+    assert blocked("by_rules", "--block", "C.test", "--allow", "c.test/ok/") == [(2,)]
+    with pytest.raises(SystemExit):
+        blocked("refused", "--block", "http://c.test")
+
+
 @pytest.mark.parametrize(
     "query", [queries.near_duplicate_classes, queries.packed_pieces, queries.token_file_contents]
 )

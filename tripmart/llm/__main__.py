@@ -1,14 +1,19 @@
 """Runs a text operator on a data folder and stores its result: ``python -m tripmart.llm``."""
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from tripmart.llm import queries
+from pyspark.sql import DataFrame, SparkSession
+
+from tripmart.llm import fingerprints, html_extraction, queries, url_filter
 from tripmart.llm.tables import read_table
 from tripmart.llm.token_files import write_token_files
 from tripmart.session import build_session
 
-REPORTS = {
+Query = Callable[[SparkSession, str], DataFrame]
+
+REPORTS: dict[str, Query] = {
     "contamination": queries.benchmark_contamination,
     "near-duplicates": queries.near_duplicate_classes,
     "conversations": queries.formatted_conversations,
@@ -16,21 +21,91 @@ REPORTS = {
     "toxicity": queries.toxicity_scores,
     "packing": queries.packed_pieces,
 }
-TOKENIZE = "tokenize"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
+    options = _parser().parse_args(arguments)
+    options.job(build_session(), options)
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="python -m tripmart.llm", description=__doc__)
-    parser.add_argument("job", choices=[*REPORTS, TOKENIZE])
-    parser.add_argument("data_dir", help="the folder of documents.parquet and the other tables")
-    parser.add_argument("output", help="a new folder for the Parquet result or the token files")
-    options, spark = parser.parse_args(arguments), build_session()
-    if options.job == TOKENIZE:
-        documents = read_table(spark, options.data_dir, "documents")
-        write_token_files(documents, options.output, queries.corpus_tokenization())
+    commands = parser.add_subparsers(required=True, metavar="JOB")
+
+    def command(name: str, job: Callable, purpose: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=purpose, description=purpose)
+        added.add_argument("data_dir", help="the folder of documents.parquet and the other tables")
+        added.add_argument("output", help="a new folder for the result")
+        added.set_defaults(job=job)
+        return added
+
+    for name, query in REPORTS.items():
+        command(name, partial(_report, query), query.__doc__)
+    command("tokenize", _tokenize, "All documents as binary token files.")
+    command("fingerprints", _fingerprints, "Every document's fingerprint of closed syncmers.")
+
+    extract = command("extract", _extract, "Every page's main text, as a table of documents.")
+    extract.add_argument(
+        "--labelled",
+        metavar="TABLE",
+        help="Parquet with html and its true text; by default, the pages that mark up an article",
+    )
+
+    urls = command("urls", _urls, "Whether each page is allowed or blocked by its URL.")
+    urls.add_argument("--listed", metavar="FILES", help="text with one blocked URL on each line")
+    for verdict in (url_filter.ALLOW, url_filter.BLOCK):
+        urls.add_argument(
+            f"--{verdict}",
+            dest="rules",
+            action="append",
+            default=[],
+            type=partial(_rule, verdict),
+            metavar="HOST/PATH",
+            help=f"{verdict} that path on the host and its subdomains; the longest rule decides",
+        )
+    return parser
+
+
+def _rule(verdict: str, place: str) -> url_filter.Rule:
+    host, slash, path = place.partition("/")
+    if not host or host.endswith(":"):
+        raise argparse.ArgumentTypeError(f"{place} must start with a host, without a scheme")
+    return url_filter.Rule(verdict, host.lower(), slash + path)
+
+
+def _report(query: Query, spark: SparkSession, options: argparse.Namespace) -> None:
+    query(spark, options.data_dir).write.parquet(options.output)
+
+
+def _tokenize(spark: SparkSession, options: argparse.Namespace) -> None:
+    documents = read_table(spark, options.data_dir, "documents")
+    write_token_files(documents, options.output, queries.corpus_tokenization())
+
+
+def _fingerprints(spark: SparkSession, options: argparse.Namespace) -> None:
+    documents = read_table(spark, options.data_dir, "documents")
+    fingerprint = fingerprints.fingerprint(spark, documents["text"])
+    documents.select("doc_id", fingerprint.alias("fingerprint")).write.parquet(options.output)
+
+
+def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
+    pages = read_table(spark, options.data_dir, "pages")
+    if options.labelled:
+        labelled = spark.read.parquet(options.labelled)
     else:
-        REPORTS[options.job](spark, options.data_dir).write.parquet(options.output)
+        labelled = html_extraction.self_labelled(pages)
+    if labelled.dropna(subset=["html", "text"]).isEmpty():
+        raise SystemExit("no labelled page to learn from: give some with --labelled")
+    text = html_extraction.main_text(pages, html_extraction.train_extractor(labelled))
+    documents = pages.select(pages["page_id"].alias("doc_id"), "url", text.alias("text"))
+    documents.write.parquet(options.output)
+
+
+def _urls(spark: SparkSession, options: argparse.Namespace) -> None:
+    pages = read_table(spark, options.data_dir, "pages")
+    listed = url_filter.read_list(spark, options.listed) if options.listed else pages.limit(0)
+    url_filter.judge_urls(pages, listed, options.rules).write.parquet(options.output)
 
 
 if __name__ == "__main__":

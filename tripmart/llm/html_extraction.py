@@ -22,6 +22,7 @@ from tripmart.llm.batches import text_function
 from tripmart.llm.dom import Forest
 from tripmart.llm.training import bounded_sample
 from tripmart.llm.tree_model import TreeModel, Trees, fit_tree_model
+from tripmart.workspace import materialized
 
 BLOCK_SEPARATOR = "\n\n"
 TRAINING_PAGES = 1000
@@ -69,6 +70,16 @@ def declared_text(pages: DataFrame) -> Column:
     return F.nullif(declared, F.lit(""))
 
 
+def self_labelled(pages: DataFrame, max_pages: int = TRAINING_PAGES) -> DataFrame:
+    """The ``html`` and declared ``text`` of up to ``max_pages`` pages with an article element.
+
+    They are drawn by ``page_id`` before any is parsed, and copies count once.
+    """
+    marked = pages.where(F.col("html").rlike(r"(?i)<article[\s>]"))
+    sample = bounded_sample(marked, ["page_id"], max_pages).select("html").distinct()
+    return materialized(sample.withColumn("text", declared_text(sample))).dropna()
+
+
 def node_features(forest: Forest, trees: Trees) -> np.ndarray:
     """One row for each node: what its markup, its text and its place in the page say about it."""
     page, roots = Ragged(forest.parents, forest.offsets).owners, forest.offsets[:-1]

@@ -13,7 +13,7 @@ from functools import reduce
 from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators.skew import plan_salting
@@ -89,6 +89,14 @@ def canonical_url(url: Column) -> Column:
     return F.when(url_host(url) != "", F.concat_ws("?", page, query))
 
 
+def read_list(spark: SparkSession, path: str) -> DataFrame:
+    """The ``url`` on each line of text files, with or without a scheme. ``#`` starts a comment."""
+    entry = F.regexp_extract("value", r"^\s*([^\s#]*)", 1)
+    has_scheme = entry.rlike("^[A-Za-z][A-Za-z0-9+.-]*://")
+    url = F.when(has_scheme, entry).otherwise(F.concat(F.lit("http://"), entry))
+    return spark.read.text(path).where(entry != "").select(url.alias("url"))
+
+
 def judge_urls(
     pages: DataFrame, listed: DataFrame, rules: Sequence[Rule] = (), bits_per_url: float = 16
 ) -> DataFrame:
