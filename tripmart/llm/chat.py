@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm.tables import lookup_side
+from tripmart.llm.tables import join_on_key, lookup_side
 from tripmart.operators.numbering import with_running_total
 from tripmart.workspace import materialized
 
@@ -53,7 +53,7 @@ def format_conversations(
     """
     rows = _in_parts(_tidied(turns), turns_per_part)
     maximal = _maximal_parts(_prefix_hashes(rows, turns_per_part))
-    parts = rows.join(maximal, PART).groupBy(*PART, "copies").agg(_turns("text"))
+    parts = _with_turns(maximal, rows)
 
     def head(turn: Column) -> Column:
         role = _defused(turn["role"], template)
@@ -78,14 +78,17 @@ def format_conversations(
 
 
 def _tidied(turns: DataFrame) -> DataFrame:
-    text = F.coalesce("text", F.lit(""))
-    return turns.where(F.col("conv_id").isNotNull()).select(
+    rows = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
         "turn",
         F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"),
-        F.sha2(text, 256).alias("digest"),
-        text.alias("text"),
+        F.coalesce("text", F.lit("")).alias("text"),
     )
+    return _with_digest(rows)
+
+
+def _with_digest(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
 
 
 def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
@@ -148,6 +151,14 @@ def _maximal_parts(prefixes: DataFrame) -> DataFrame:
     return maximal.select("last.conv_id", parts, "copies")
 
 
+def _with_turns(maximal: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add each part's ``turns``. Snapshots hold most of a log's text, and go before the shuffle."""
+    key = F.struct(*PART).alias("key")
+    texts, wanted = rows.select(key, "turn", "role", "text"), maximal.select(key, "copies")
+    kept = _with_digest(join_on_key(texts, wanted, "inner"))
+    return kept.groupBy("key", "copies").agg(_turns("text")).select("key.*", "copies", "turns")
+
+
 def _defused(text: Column, template: Template) -> Column:
     for marker in (template.opening.strip(), template.closing.strip()):
         if len(marker) > 1:
