@@ -6,7 +6,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_DOCUMENTS, documents_of, plan_of, prose, tuples, with_clashes
+from tests.llm.support import (
+    ODD_DOCUMENTS,
+    documents_of,
+    edited,
+    plan_of,
+    prose,
+    tuples,
+    with_clashes,
+)
 from tripmart.llm import quality, queries, toxicity
 from tripmart.llm.arrays import Ragged
 from tripmart.llm.quality import Learning
@@ -154,6 +162,45 @@ def test_the_chain_tells_categories_apart_and_padding_hides_nothing(spark):
         toxicity.train_chain(examples, ["toxic"], ChainFitting(max_rows=10))
 
 
+def test_near_copies_of_a_long_toxic_text_crowd_out_no_other_terms(spark):
+    # Abuse made up for the test.
+    rant = " ".join(f"r{number}" for number in range(3000))
+    rows = [
+        *((edited(rant, seed, 1), 1) for seed in range(300)),
+        *((f"{prose(seed, 30)} you idiot", 1) for seed in range(40)),
+        *((prose(seed, 30), 0) for seed in range(1000)),
+    ]
+    chain = toxicity.train_chain(small_table(spark, rows, "text string, toxic int"), ["toxic"])
+    new = [(1, f"{prose(2000, 30)} you idiot"), (2, edited(rant, 2000, 5)), (3, prose(2001, 30))]
+    kept = toxicity.drop_toxic(documents_of(spark, new), chain)
+    assert tuples(kept.select("doc_id")) == [(3,)]
+    assert len(chain.vocabulary) > 3000
+
+
+def test_a_term_that_only_triples_the_odds_counts_with_enough_evidence(spark):
+    groups = {("hint", 1): 150, ("hint", 0): 100, ("", 1): 250, ("", 0): 700}
+    rows = [row for row, count in groups.items() for _ in range(count)]
+    chain = toxicity.train_chain(small_table(spark, rows, "text string, toxic int"), ["toxic"])
+    found = chain.probabilities(["hint", ""]).field("toxic").to_pylist()
+    assert found == pytest.approx([150 / 250, 250 / 950], abs=0.01)
+
+
+def test_a_matrix_in_several_parts_gives_the_same_chain(spark):
+    # Abuse made up for the test.
+    texts = {"you idiot": 1, "such trash": 1, "take out the trash": 0, "": 0}
+    rows = [(f"{prose(seed, 30)} {end}", texts[end]) for seed in range(40) for end in texts]
+    examples = toxicity.with_categories(small_table(spark, rows, "text string, toxic int"))
+    whole, split = (
+        toxicity.train_chain(examples, ["insult", "contempt", "toxic"], fitting)
+        for fitting in (ChainFitting(steps=12), ChainFitting(steps=12, part_entries=150))
+    )
+    assert split.vocabulary.tolist() == whole.vocabulary.tolist()
+    for found, expected in zip(split.links.values(), whole.links.values()):
+        assert expected.terms.any() and found.terms == pytest.approx(expected.terms)
+        assert found.earlier == pytest.approx(expected.earlier)
+        assert found.intercept == pytest.approx(expected.intercept)
+
+
 def test_a_link_that_only_memorises_earns_no_trust():
     """Each example has a term of its own, so the first link is right only on what it has seen."""
     terms = Ragged.of_lengths(np.arange(400), np.ones(400, int))

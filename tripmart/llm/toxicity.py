@@ -4,23 +4,25 @@ Each category has a linear model over the terms of a text and the probabilities
 before it. A later model is trained on out-of-fold probabilities of the earlier ones, so it learns
 how far to trust them on texts that they haven't seen.
 
-Spark counts the terms of all examples and keeps the telling ones. The chain is then fitted on a
-small 0/1 matrix of those, and scoring shuffles nothing. Terms only ever raise a probability, so
-harmless text around an insult doesn't hide it.
+Spark counts the terms of all examples and keeps every telling one, however many there are. The 0/1
+matrix of those stays on the executors while the chain is fitted, and scoring shuffles nothing.
+Terms only ever raise a probability, so harmless text around an insult doesn't hide it.
 """
 
+import math
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripmart.llm.arrays import Ragged, mixed, places_in, sigmoid, span_hashes
-from tripmart.llm.batches import text_function
+from tripmart.llm.batches import map_batches, text_function
 from tripmart.llm.training import TRAINING_ROWS, descend
 from tripmart.llm.words import Symbols, lower_cases, split_words
 from tripmart.workspace import materialized
@@ -39,27 +41,24 @@ STEM_LETTERS = (3, 5, 7)
 FREQUENT_COUNT = 2
 FREQUENT_SHARE = 0.003
 
-# A telling term multiplies a category's odds by this. Weaker ones mostly mark a language, and as
-# nearly every text has them, they would fill the matrix.
-MIN_ODDS_RATIO = 4
-
 # Documents count as toxic from this probability of the chain's last category.
 TOXIC_FROM = 0.5
 
 
 @dataclass(frozen=True)
 class ChainFitting:
-    """Bounds on the examples and terms, and how each link is fitted.
+    """The bound on the examples, and how each link is fitted.
 
     A link uses the terms whose likelihood-ratio statistic for its category is ``min_evidence``.
+    A task holds about ``part_entries`` ones of the matrix, which has no bearing on the weights.
     """
 
     max_rows: int = TRAINING_ROWS
-    max_terms: int = 2048
     min_evidence: float = 12.0
     folds: int = 5
     l2: float = 0.02
     steps: int = 80
+    part_entries: int = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -85,10 +84,21 @@ class ToxicityChain:
 
     def probabilities(self, texts: list[str]) -> pa.Array:
         """For each text a struct of the categories' probabilities."""
-        terms, so_far = _known_terms(self.vocabulary, texts), np.zeros((len(texts), 0))
-        for link in self.links.values():
-            so_far = np.column_stack([so_far, link.probabilities(terms, so_far)])
-        return pa.StructArray.from_arrays(list(so_far.T), list(self.links))
+        found = _chained(self.links.values(), _known_terms(self.vocabulary, texts))
+        return pa.StructArray.from_arrays(list(found.T), list(self.links))
+
+
+@dataclass(frozen=True)
+class Block:
+    """Some examples of one fold: their term numbers, and their labels by category."""
+
+    fold: int
+    terms: Ragged
+    labels: np.ndarray
+
+
+# Sums a function's results over all blocks, wherever those lie.
+Summing = Callable[[Callable[[Block], np.ndarray]], np.ndarray]
 
 
 def with_categories(
@@ -113,21 +123,15 @@ def train_chain(
     """
     spark = examples.sparkSession
     labels = F.array(*(F.col(name).cast("double") for name in categories)).alias("labels")
-    labelled = materialized(examples.dropna(subset=categories).select("text", labels))
+    fold = F.pmod(F.xxhash64("text"), F.lit(fitting.folds)).alias("fold")
+    labelled = materialized(examples.dropna(subset=categories).select("text", labels, fold))
     if labelled.count() > fitting.max_rows:
         raise ValueError(f"a chain is fitted on at most {fitting.max_rows} examples")
 
-    vocabulary = _telling_terms(labelled, len(categories), fitting.max_terms)
+    vocabulary = _telling_terms(labelled, len(categories), fitting)
     known_terms = text_function(spark, partial(_term_numbers, vocabulary), "array<long>")
-    matrix = labelled.select(F.xxhash64("text").alias("draw"), "labels", known_terms("text"))
-    draws, labels, terms = (column.combine_chunks() for column in matrix.toArrow().sort_by("draw"))
-    links = fit_links(
-        Ragged.from_arrow(terms),
-        labels.flatten().to_numpy().reshape(-1, len(categories)),
-        draws.to_numpy() % fitting.folds,
-        len(vocabulary),
-        fitting,
-    )
+    matrix = materialized(labelled.select(known_terms("text").alias("terms"), "labels", "fold"))
+    links = _fit_on_executors(matrix, len(categories), len(vocabulary), fitting)
     return ToxicityChain(vocabulary, dict(zip(categories, links)))
 
 
@@ -148,76 +152,174 @@ def fit_links(
     terms: Ragged, labels: np.ndarray, folds: np.ndarray, n_terms: int, fitting: ChainFitting
 ) -> list[Link]:
     """One link per column of ``labels``, each fed the out-of-fold probabilities before it."""
-    links, earlier = [], np.zeros((len(terms), 0))
-    for label in labels.T:
-        fit = partial(_fit_link, terms, earlier, label, n_terms, fitting)
-        links.append(fit(np.ones(len(terms), bool)))
-        if len(links) < labels.shape[1]:
-            unseen = np.zeros(len(terms))
-            for in_fold in (folds == fold for fold in range(fitting.folds)):
-                unseen[in_fold] = fit(~in_fold).probabilities(terms, earlier)[in_fold]
-            earlier = np.column_stack([earlier, unseen])
-    return links
-
-
-def _fit_link(
-    terms: Ragged,
-    earlier: np.ndarray,
-    label: np.ndarray,
-    n_terms: int,
+    blocks = _blocks(terms, labels, folds, fitting.folds)
+    return _fit_chain(lambda compute: sum(map(compute, blocks)), n_terms, fitting)
+
+
+def _fit_on_executors(
+    matrix: DataFrame, categories: int, n_terms: int, fitting: ChainFitting
+) -> list[Link]:
+    """What ``fit_links`` gives for a matrix of any size. Each step sums the slopes of its parts."""
+
+    def fit_whole(rows: Iterable[Row]) -> list[Link]:
+        return fit_links(*_arrays(rows, categories), n_terms, fitting)
+
+    entries = matrix.agg(F.sum(F.size("terms") + 1)).first()[0]
+    if not entries:
+        return fit_whole([])
+    parts = matrix.repartition(math.ceil(entries / fitting.part_entries)).rdd
+    # A single part needs no job per step: its task takes them all.
+    if entries <= fitting.part_entries:
+        return parts.mapPartitions(fit_whole).collect()
+    blocks = parts.mapPartitions(lambda rows: _blocks(*_arrays(rows, categories), fitting.folds))
+    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _fit_chain(lambda compute: blocks.map(compute).treeReduce(np.add), n_terms, fitting)
+    finally:
+        blocks.unpersist()
+
+
+def _arrays(rows: Iterable[Row], categories: int) -> tuple[Ragged, np.ndarray, np.ndarray]:
+    """The term numbers, labels and folds of some rows of the matrix."""
+    rows = list(rows)
+    numbers = np.fromiter((number for row in rows for number in row.terms), np.int64)
+    return (
+        Ragged.of_lengths(numbers, [len(row.terms) for row in rows]),
+        np.array([row.labels for row in rows]).reshape(-1, categories),
+        np.array([row.fold for row in rows]),
+    )
+
+
+def _blocks(terms: Ragged, labels: np.ndarray, folds: np.ndarray, n_folds: int) -> list[Block]:
+    def block(fold: int) -> Block:
+        in_fold = folds == fold
+        own_terms = Ragged.of_lengths(terms.values[in_fold[terms.owners]], terms.lengths[in_fold])
+        return Block(fold, own_terms, labels[in_fold])
+
+    return [block(fold) for fold in range(n_folds)]
+
+
+def _fit_chain(summed: Summing, n_terms: int, fitting: ChainFitting) -> list[Link]:
+    """Fit a chain without each fold and, last, the one on all examples, which is returned."""
+    tallies = summed(partial(_tallies, n_terms, fitting.folds))
+    rates = _rates(tallies[-1])
+    is_telling = _is_telling(tallies[:-1], rates, fitting.min_evidence)
+    chains, categories = [[] for _ in rates], rates.shape[1]
+    for category in range(categories):
+        # No link is fed the last category's out-of-fold probabilities.
+        wanted = list(range(len(chains))) if category < categories - 1 else [fitting.folds]
+        links = _fit_category(
+            summed, chains, wanted, is_telling[..., category].T, rates[:, category], fitting
+        )
+        for number, link in links.items():
+            chains[number].append(link)
+    return chains[-1]
+
+
+def _fit_category(
+    summed: Summing,
+    chains: list[list[Link]],
+    wanted: list[int],
+    is_telling: np.ndarray,
+    rates: np.ndarray,
     fitting: ChainFitting,
-    is_used: np.ndarray,
-) -> Link:
-    """Logistic regression on the used rows and the terms that are telling among them."""
-    terms = terms.where(is_used[terms.owners])
-    positives = np.bincount(terms.values, label[terms.owners], n_terms)
-    counts = np.bincount(terms.values, minlength=n_terms)
-    rate = (label[is_used].sum() + 0.1) / (is_used.sum() + 1)
-    terms = terms.where((_evidence(positives, counts, rate) >= fitting.min_evidence)[terms.values])
-    owners, prior = terms.owners, np.log(rate / (1 - rate))
-
-    def link(weights: np.ndarray) -> Link:
-        return Link(weights[:n_terms], weights[n_terms:-1], prior + weights[-1])
+) -> dict[int, Link]:
+    """Each wanted chain's next link: logistic regression on its examples and its telling terms."""
+    n_terms, n_others = is_telling.shape[1], len(chains[-1]) + 1
+    priors = np.log(rates / (1 - rates))
+    is_free = np.pad(is_telling[wanted], [(0, 0), (0, n_others)], constant_values=True)
+
+    def links(weights: np.ndarray) -> dict[int, Link]:
+        return {
+            number: Link(own[:n_terms], own[n_terms:-1], priors[number] + own[-1])
+            for number, own in zip(wanted, weights.reshape(is_free.shape))
+        }
 
     def slope(weights: np.ndarray) -> np.ndarray:
-        errors = (link(weights).probabilities(terms, earlier) - label) * is_used
-        by_term = np.bincount(terms.values, errors[owners], n_terms)
-        return np.concatenate([by_term, errors @ earlier, [errors.sum()]]) + fitting.l2 * weights
+        slopes = summed(partial(_slopes, chains, links(weights)))
+        return (slopes * is_free).ravel() + fitting.l2 * weights
+
+    floors = np.append(np.zeros(n_terms), np.full(n_others, -np.inf))
+    return links(descend(slope, np.tile(floors, len(wanted)), fitting.steps))
+
 
-    floors = np.append(np.zeros(n_terms), np.full(earlier.shape[1] + 1, -np.inf))
-    return link(descend(slope, floors, fitting.steps))
+def _slopes(chains: list[list[Link]], links: dict[int, Link], block: Block) -> np.ndarray:
+    """A block's share in the slope of each chain's next link; none where its fold is left out."""
+    terms, earlier = block.terms, _chained(chains[block.fold], block.terms)
+    label = block.labels[:, earlier.shape[1]]
 
+    def slope(number: int, link: Link) -> np.ndarray:
+        errors = (link.probabilities(terms, earlier) - label) * (number != block.fold)
+        by_term = np.bincount(terms.values, np.repeat(errors, terms.lengths), len(link.terms))
+        return np.concatenate([by_term, errors @ earlier, [errors.sum()]])
 
-def _evidence(positives: np.ndarray, counts: np.ndarray, rate: float) -> np.ndarray:
+    return np.array([slope(number, link) for number, link in links.items()])
+
+
+def _chained(links: Iterable[Link], terms: Ragged) -> np.ndarray:
+    """A column of probabilities per link, each fed the columns before it."""
+    so_far = np.zeros((len(terms), 0))
+    for link in links:
+        so_far = np.column_stack([so_far, link.probabilities(terms, so_far)])
+    return so_far
+
+
+def _tallies(n_terms: int, n_folds: int, block: Block) -> np.ndarray:
+    """By term and fold, the texts and each category's positives. A last row counts all texts."""
+    terms, tallies = block.terms, np.zeros((n_terms + 1, n_folds, block.labels.shape[1] + 1))
+    for place, measure in enumerate([np.ones(len(terms)), *block.labels.T]):
+        by_term = np.bincount(terms.values, measure[terms.owners], n_terms)
+        tallies[:, block.fold, place] = np.append(by_term, measure.sum())
+    return tallies
+
+
+def _by_chain(tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positives and the texts without each fold and, last, with all."""
+    whole = tallies.sum(axis=-2, keepdims=True)
+    seen = np.concatenate([whole - tallies, whole], axis=-2)
+    return seen[..., 1:], seen[..., :1]
+
+
+def _rates(tallies: np.ndarray) -> np.ndarray:
+    """By chain and category, the share of positives, kept away from 0 and 1."""
+    positives, counts = _by_chain(tallies)
+    return (positives + 0.1) / (counts + 1)
+
+
+def _is_telling(tallies: np.ndarray, rates: np.ndarray, min_evidence: float) -> np.ndarray:
+    """By term, chain and category, whether the link uses the term."""
+    return _evidence(*_by_chain(tallies), rates) >= min_evidence
+
+
+def _evidence(positives: np.ndarray, counts: np.ndarray, rate: np.ndarray) -> np.ndarray:
     """The likelihood-ratio statistic for a term's texts being positive beyond ``rate``."""
     share = np.clip(positives / np.maximum(counts, 1), rate, 1 - 1e-12)
     divergence = share * np.log(share / rate) + (1 - share) * np.log((1 - share) / (1 - rate))
     return 2 * counts * divergence
 
 
-def _telling_terms(labelled: DataFrame, categories: int, max_terms: int) -> np.ndarray:
-    """The ascending hashes of the terms that occur most beyond expectation in some category."""
-    labels = [F.col("labels")[place] for place in range(categories)]
-    rates = labelled.agg(*map(F.avg, labels)).first()
-    all_terms = text_function(labelled.sparkSession, _term_hashes, "array<long>")
-    surprises = [_surprise(label, rate) for label, rate in zip(labels, rates) if rate]
-    surprise = F.array_max(F.array(F.lit(0.0), *surprises))
-    best = (
-        labelled.select("labels", F.explode(all_terms("text")).alias("term"))
-        .groupBy("term")
-        .agg(surprise.alias("surprise"))
-        .where("surprise > 0")
-        .orderBy(F.desc("surprise"), "term")
-        .limit(max_terms)
-    )
-    return np.sort(best.toArrow()["term"].to_numpy().view(np.uint64))
+def _telling_terms(labelled: DataFrame, categories: int, fitting: ChainFitting) -> np.ndarray:
+    """The ascending hashes of all terms that some link uses, with or without a fold."""
+    shape = (fitting.folds, categories + 1)
+    measures = [F.lit(1.0), *(F.col("labels")[place] for place in range(categories))]
+    sums = [
+        F.coalesce(F.sum(F.when(F.col("fold") == fold, measure)), F.lit(0.0))
+        for fold in range(fitting.folds)
+        for measure in measures
+    ]
+    tallies = F.array(*sums).alias("tallies")
+    rates = _rates(np.reshape(labelled.agg(tallies).first()[0], shape))
+
+    def telling(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            counted = batch["tallies"].flatten().to_numpy().reshape(-1, *shape)
+            is_used = _is_telling(counted, rates, fitting.min_evidence).any(axis=(1, 2))
+            yield from zip(batch["term"].filter(is_used).to_pylist())
 
-
-def _surprise(label: Column, rate: float) -> Column:
-    """Aggregate: how unlikely a term's positives are by chance; null unless it raises the odds."""
-    positives, texts = F.sum(label), F.count("*")
-    raises_odds = positives * (1 - rate) >= MIN_ODDS_RATIO * rate * (texts - positives)
-    return F.when(raises_odds, positives * (F.log(positives / (texts * rate)) - 1) + texts * rate)
+    all_terms = text_function(labelled.sparkSession, _term_hashes, "array<long>")
+    occurrences = labelled.select("labels", "fold", F.explode(all_terms("text")).alias("term"))
+    terms = map_batches(occurrences.groupBy("term").agg(tallies), telling, "term long")
+    return np.sort(terms.toArrow()["term"].to_numpy().view(np.uint64))
 
 
 def _terms(texts: list[str]) -> Ragged:
