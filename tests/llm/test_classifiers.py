@@ -162,6 +162,19 @@ def test_the_chain_tells_categories_apart_and_padding_hides_nothing(spark):
         toxicity.train_chain(examples, ["toxic"], ChainFitting(max_rows=10))
 
 
+def test_abuse_without_a_listed_word_is_no_negative_of_the_categories(spark):
+    # Abuse made up for the test.
+    texts = {"you idiot": 1, "you moron": 1, "you fool": 1, "such trash": 1, "du Depp": 1, "": 0}
+    rows = [(f"{prose(seed, 30)} {end}", texts[end]) for seed in range(40) for end in texts]
+    rows += [(prose(seed, 30), 0) for seed in range(40, 600)]
+    examples = toxicity.with_categories(small_table(spark, rows, "text string, toxic int"))
+    chain = toxicity.train_chain(examples, ["insult", "contempt", "toxic"])
+    expected = {"du Depp": [0.75, 0.25, 1], "you idiot": [1, 0, 1], "": [0, 0, 0]}
+    found = chain.probabilities([f"{prose(999, 30)} {end}" for end in expected]).to_pylist()
+    for probabilities, wanted in zip(found, expected.values()):
+        assert list(probabilities.values()) == pytest.approx(wanted, abs=0.1)
+
+
 def test_near_copies_of_a_long_toxic_text_crowd_out_no_other_terms(spark):
     # Abuse made up for the test.
     rant = " ".join(f"r{number}" for number in range(3000))

@@ -104,22 +104,36 @@ Summing = Callable[[Callable[[Block], np.ndarray]], np.ndarray]
 def with_categories(
     examples: DataFrame, words: Mapping[str, Sequence[str]] = CATEGORY_WORDS
 ) -> DataFrame:
-    """Weak labels for examples that only have ``toxic``: it, and one of the category's words."""
+    """Weak labels for examples that only have ``toxic``: it, and one of the category's words.
+
+    A toxic text without any listed word, such as one in another language, is of an unknown kind.
+    Its labels are the categories' shares among the texts of a known kind, so its terms count too.
+    """
 
     def label(listed: Sequence[str]) -> Column:
         pattern = rf"(?iU)\b(?:{'|'.join(map(re.escape, listed))})\b"
         return F.when((F.col("toxic") == 1) & F.col("text").rlike(pattern), 1).otherwise(0)
 
-    return examples.withColumns({name: label(listed) for name, listed in words.items()})
+    marked = materialized(examples.withColumns({name: label(words[name]) for name in words}))
+    is_known = sum(map(F.col, words), F.lit(0)) > 0
+    shares = marked.where(is_known).select(*map(F.avg, words)).first()
+    is_unknown = (F.col("toxic") == 1) & ~is_known
+    return marked.withColumns(
+        {
+            name: F.when(is_unknown, share or 0.0).otherwise(F.col(name))
+            for name, share in zip(words, shares)
+        }
+    )
 
 
 def train_chain(
     examples: DataFrame, categories: Sequence[str], fitting: ChainFitting = ChainFitting()
 ) -> ToxicityChain:
-    """Learn the 0/1 columns ``categories`` in that order from ``text``; the overall one goes last.
+    """Learn the columns ``categories`` in that order from ``text``; the overall one goes last.
 
-    Rows with a null label are left out, and more than ``max_rows`` others are refused. Copies of a
-    text share a fold. Without examples, or without a toxic one, nothing will count as toxic.
+    A label is 0, 1 or a probability. Rows with a null label are left out, and more than
+    ``max_rows`` others are refused. Copies of a text share a fold. Without examples, or without a
+    toxic one, nothing will count as toxic.
     """
     spark = examples.sparkSession
     labels = F.array(*(F.col(name).cast("double") for name in categories)).alias("labels")
