@@ -6,13 +6,15 @@ import pytest
 
 from tests.support import NOON, assert_same_rows, file_states, frame, trip
 from tripmart.etl import load
+from tripmart.etl.compact import VALUES, compacted, expanded
 from tripmart.etl.editions import Edition
-from tripmart.etl.star import DIMENSIONS, FACT_TABLE, STAR_TABLES, star_in_folder
-from tripmart.etl.transform import write_star
+from tripmart.etl.star import DATETIME, DIMENSIONS, FACT_TABLE, STAR_TABLES, star_in_folder
+from tripmart.etl.transform import revise_star, write_star
 from tripmart.incremental import archive, star_corrections
 from tripmart.mart import Mart
 from tripmart.quality.integrity import require_integrity
 from tripmart.schema import DROPOFF, TRIP_CORRECTIONS, TRIP_FEED
+from tripmart.session import temporary_settings
 from tripmart.sources.tables import append_rows
 
 TODAY = NOON.date()
@@ -110,6 +112,47 @@ def test_a_stopped_archive_run_loses_and_doubles_nothing(spark, mart_of, tmp_pat
     assert_same_rows(archive.shared_rows(*stars), [(table, *row) for table, row in counts.items()])
 
 
+def test_archiving_shuffles_no_whole_members(spark, mart_of, tmp_path, monkeypatch):
+    rows = [trip(OLD), trip(OLD, 5, pickup_latitude=40.1), trip(OLD, 7, pickup_latitude=40.2)]
+    live, folder = mart_of([*rows, trip()]).folder, str(tmp_path / "archive")
+    # This leaves a time and a point that no trip needs, as a correction would.
+    revise_star(live, {FACT_TABLE: star_in_folder(spark, live)(FACT_TABLE).where("trip_id != 2")})
+    plans = []
+
+    def note(table, rows):
+        if table in DIMENSIONS:
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    def append(rows, path):
+        return append_rows(note(path.rpartition("/")[2], rows), path)
+
+    def revise(star_folder, tables):
+        revise_star(star_folder, {table: note(table, rows) for table, rows in tables.items()})
+
+    monkeypatch.setattr(archive, "append_rows", append)
+    monkeypatch.setattr(archive, "revise_star", revise)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert archive.archive_trips(spark, live, folder, TODAY) == 2
+
+    stars = [star_in_folder(spark, each) for each in (live, folder)]
+    points = [star("pickup_location_dim").select("pickup_latitude") for star in stars]
+    assert_same_rows(points[0], [(40.2,), (40.75,)])
+    assert_same_rows(points[1], [(40.1,), (40.75,)])
+    assert [star(DATETIME.table).count() for star in stars] == [2, 2]
+    assert len(plans) == 2 * len(DIMENSIONS) and not any("Exchange" in plan for plan in plans)
+
+
+def test_members_keep_only_the_values_that_their_ids_lack(spark):
+    rows = [trip(), trip(OLD), trip(None), trip(NOON + timedelta(microseconds=1))]
+    sound = DATETIME.members(frame(spark, rows))
+    edited, extended = sound.replace(2023, 1999, "pick_year"), sound.selectExpr("*", "1 AS shift")
+    for members, bare in ((sound, 2), (edited, 1), (extended, 0)):
+        compact = compacted(DATETIME, members)
+        assert compact.where(f"{VALUES} IS NULL").count() == bare
+        assert_same_rows(expanded(DATETIME, compact), members.collect())
+
+
 def test_a_repeated_load_does_not_bring_archived_trips_back(spark, mart_of, tmp_path):
     mart, late = mart_of([trip()]), frame(spark, [trip(OLD)], TRIP_FEED)
     mart.update(late)

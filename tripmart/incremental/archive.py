@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.etl.collisions import has_collision
+from tripmart.etl.compact import compacted, expanded
 from tripmart.etl.editions import Edition
 from tripmart.etl.star import (
     DATETIME,
@@ -26,10 +27,13 @@ from tripmart.operators.thinning import without_keys
 from tripmart.session import concurrently
 from tripmart.sources.locations import Location
 from tripmart.sources.tables import append_rows, create_if_missing, read_table, require_apart
-from tripmart.workspace import materialized, staged
+from tripmart.workspace import materialized
 
 log = logging.getLogger(__name__)
 
+# The bits that tell where a member's id was seen.
+IN_OLD_TRIP, IN_KEPT_TRIP, IN_ARCHIVE = 1, 2, 4
+
 
 def archive_trips(
     spark: SparkSession, star_folder: str, archive_folder: str, as_of: date, days_to_keep: int = 90
@@ -42,18 +46,20 @@ def archive_trips(
     """
     require_apart(spark, star_folder, archive_folder)
     live, archive = star_in_folder(spark, star_folder), Edition(spark, archive_folder)
-    fact = _with_age(live, as_of - timedelta(days_to_keep + 1))
-    with staged(fact.where("is_old").drop("is_old")) as old:
-        moved = old.count()
-        if not moved and Location(spark, archive.path(FACT_TABLE)).files():
-            return 0
-
-        def hand_over(table: str) -> DataFrame:
-            return _hand_over_members(DIMENSIONS[table], live(table), fact, archive.path(table))
-
-        staying = dict(zip(DIMENSIONS, concurrently(spark, hand_over, DIMENSIONS)))
-        _add_facts(old, archive)
-        append_rows(old.select("trip_id"), ledger_of(spark, star_folder, ARCHIVED_IDS))
+    last_old = as_of - timedelta(days_to_keep + 1)
+    fact = _with_age(live, last_old)
+    old = fact.where("is_old").drop("is_old")
+    moved = old.count()
+    if not moved and Location(spark, archive.path(FACT_TABLE)).files():
+        return 0
+
+    def hand_over(table: str) -> DataFrame:
+        path = archive.path(table)
+        return _hand_over_members(DIMENSIONS[table], live(table), fact, last_old, path)
+
+    staying = dict(zip(DIMENSIONS, concurrently(spark, hand_over, DIMENSIONS)))
+    _add_facts(old, archive)
+    append_rows(old.select("trip_id"), ledger_of(spark, star_folder, ARCHIVED_IDS))
     if moved:
         revise_star(star_folder, {**staying, FACT_TABLE: fact.where("NOT is_old").drop("is_old")})
     log.info("moved %d trips from %s to %s", moved, star_folder, archive_folder)
@@ -92,20 +98,35 @@ def _with_age(star: Star, last_old: date) -> DataFrame:
 
 
 def _hand_over_members(
-    dimension: Dimension, members: DataFrame, fact: DataFrame, archive_path: str
+    dimension: Dimension, members: DataFrame, fact: DataFrame, last_old: date, archive_path: str
 ) -> DataFrame:
-    """Give the archive the members of the old trips, and return those that stay live."""
-    spark, key = members.sparkSession, dimension.id_column
-    uses = summarise(fact, key, any_old=F.max("is_old"), only_old=F.min("is_old"))
-    needed = materialized(uses.where("any_old"))
-    offered = members.join(needed, key, "left_semi").select(members.columns)
+    """Give the archive the members of the old trips, and return those that stay live.
 
+    One shuffle of ids settles both. Times packed from a later pickup stay without being looked up.
+    """
+    spark, key = members.sparkSession, dimension.id_column
     create_if_missing(spark, archive_path)
     archived = read_table(spark, archive_path, members.schema)
-    if dimension.fields and has_collision(dimension, offered.union(archived)):
+    is_recent = F.lit(False)
+    if dimension is DATETIME:
+        is_recent = F.col(key).isNotNull() & (F.col(key) >= 0) & ~is_packed_between(None, last_old)
+
+    use = F.when(F.col("is_old"), IN_OLD_TRIP).otherwise(IN_KEPT_TRIP)
+    mentions = fact.select(key, use.alias("seen")).union(archived.select(key, F.lit(IN_ARCHIVE)))
+    seen = summarise(mentions.where(~is_recent), key, seen=F.bit_or("seen"))
+    # Merging leaves each file in the order of its ids, by which scans skip.
+    judged = compacted(dimension, members.where(~is_recent)).join(seen.hint("merge"), key, "left")
+    judged = materialized(judged.fillna(0, "seen"))
+
+    def members_where(condition: str) -> DataFrame:
+        return expanded(dimension, judged.where(condition)).select(members.columns)
+
+    is_offered = f"(seen & {IN_OLD_TRIP}) > 0"
+    if dimension.fields and has_collision(dimension, members_where(is_offered).union(archived)):
         raise IdCollision(f"{archive_path} holds one of the live star's ids for another member")
-    append_rows(offered.join(archived, key, "left_anti"), archive_path)
-    return members.join(needed.where("only_old"), key, "left_anti").select(members.columns)
+    append_rows(members_where(f"{is_offered} AND (seen & {IN_ARCHIVE}) = 0"), archive_path)
+    staying = members_where(f"NOT {is_offered} OR (seen & {IN_KEPT_TRIP}) > 0")
+    return staying.union(members.where(is_recent))
 
 
 def _add_facts(old: DataFrame, archive: Edition) -> None:
