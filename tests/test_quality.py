@@ -113,6 +113,13 @@ def test_reconciliation_sees_changed_values_and_missing_or_extra_trips(spark):
     assert counts == {"trip_id": (2, 1, 1), "extra": (1, 1, 2)}
 
 
+def test_reconciliation_pairs_repeated_ids_and_never_null_ones(spark):
+    rows = [trip(trip_id=1), trip(trip_id=1, extra=9.0), *[trip(trip_id=2)] * 2, trip(trip_id=None)]
+    trips = frame(spark, rows)
+    counts = integrity.reconcile(trips, trips.select("trip_id", "extra"))
+    assert_same_rows(counts, [("trip_id", 10, 0, 0), ("extra", 6, 1, 3)])
+
+
 def test_every_trip_lands_in_exactly_one_output_also_after_a_rerun(spark, data_dirs, tmp_path):
     trips = read_trips(spark, data_dirs["awkward"])
     for _ in range(2):

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import NOON
+from tests.support import NOON, data_folder, trip
 from tripmart.etl import wide
 from tripmart.etl.load import register_tables
 from tripmart.etl.queries import built_star, registered_star
@@ -14,6 +14,7 @@ from tripmart.etl.transform import write_star
 from tripmart.etl.trip_ids import with_trip_ids
 from tripmart.operators.dedup import unseen
 from tripmart.plans import queries
+from tripmart.quality.queries import quality_star_reconciliation
 from tripmart.queries import ready_made_queries
 from tripmart.schema import TRIP_COLUMNS
 from tripmart.session import temporary_settings
@@ -109,6 +110,22 @@ def test_the_wide_view_shuffles_no_row_whose_ids_are_all_packed(spark, data_dirs
     assert written == {with_hashed}
 
 
+def test_reconciliation_shuffles_only_the_odd_trips_whole(spark, tmp_path):
+    odd = [trip(pickup_latitude=40.123456789), trip(dropoff_latitude=None)]
+    folder = data_folder(tmp_path, trips=[*odd, *(trip(minutes=each) for each in range(200))])
+    counts = quality_star_reconciliation(spark, folder)
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        outcomes = {row[0]: row[1:] for row in counts.collect()}
+    assert outcomes.pop("dropoff_longitude") == (201, 1, 0)
+    assert set(outcomes.values()) == {(202, 0, 0)}
+    written = [
+        node.metrics().apply("shuffleRecordsWritten").value()
+        for node in nodes_of(counts._jdf.queryExecution().executedPlan())
+        if node.nodeName() == "Exchange" and "total_amount" in node.output().toString()
+    ]
+    assert written and max(written) <= len(odd)
+
+
 def test_one_date_of_the_wide_view_reads_a_small_part_of_the_fact_table(
     spark, data_dirs, tmp_path, database
 ):

@@ -19,7 +19,7 @@ from tests.support import (
 )
 from tripmart.etl import queries, star, wide
 from tripmart.etl.load import register_tables
-from tripmart.etl.transform import transform, write_star
+from tripmart.etl.transform import revise_star, transform, write_star
 from tripmart.incremental.star_merge import merge_into_star
 from tripmart.quality.integrity import require_integrity
 from tripmart.schema import AMOUNTS, DROPOFF, DROPOFF_POINT, PICKUP, PICKUP_POINT, TRIPS
@@ -205,6 +205,22 @@ def test_unpacking_ids_gives_what_joining_the_dimensions_gives(spark, data_dirs,
     database = queries.registered_star(spark, data_dirs[folder])
     view = wide.publish_wide_view(spark, database).drop("datetime_id")
     assert set(view.collect()) == set(wide.joined_trips(spark, database).collect())
+    joins = wide.star_joins_sql(spark, database, list(star.DIMENSIONS.values()))
+    looked_up = spark.sql(f"SELECT {', '.join(wide.WIDE_COLUMNS)} {joins}")
+    assert set(view.collect()) == set(looked_up.collect())
+
+
+def test_joined_trips_show_missing_repeated_and_altered_members(spark, tmp_path, database):
+    latitudes, folder = [40.1, 40.2, 40.3, 40.4, 40.123456789, None], str(tmp_path / "mart")
+    write_star(frame(spark, [trip(pickup_latitude=each) for each in latitudes]), folder)
+    table = star.PICKUP_LOCATION.table
+    members = star.star_in_folder(spark, folder)(table)
+    damaged = members.where("pickup_latitude != 40.1").replace(40.3, 7.0, "pickup_latitude")
+    revise_star(folder, {table: damaged.union(members.where("pickup_latitude = 40.2"))})
+    register_tables(spark, folder, database)
+    found = wide.joined_trips(spark, database).select("trip_id", "pickup_latitude", PICKUP)
+    expected = [(0, None), (1, 40.2), (1, 40.2), (2, 7.0), (3, 40.4), (4, 40.123456789), (5, None)]
+    assert_same_rows(found, [(*row, NOON) for row in expected])
 
 
 def test_the_detail_view_is_the_wide_view_without_places(spark, data_dirs):

@@ -1,11 +1,12 @@
 """Reading trips back through the star: the views for dashboards and SQL, and other star joins."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.etl.compact import is_packed_from_key
 from tripmart.etl.star import (
     DATETIME,
     DIMENSIONS,
@@ -17,14 +18,18 @@ from tripmart.etl.star import (
     Star,
     is_packed_between,
     is_picked_up_between,
+    star_in_catalog,
 )
 from tripmart.functions.clock import calendar_attributes_sql
 from tripmart.functions.measures import revenue, trip_count
 from tripmart.functions.trips import DURATION_MINUTES_SQL, TIP_PERCENTAGE_SQL, pickup_hour
 from tripmart.operators.reshape import summarise
 from tripmart.operators.skew import plan_salting
+from tripmart.operators.thinning import key_hash, split_by_keys, with_key_match
 from tripmart.schema import AMOUNTS, DROPOFF, DROPOFF_POINT, PICKUP, PICKUP_POINT
+from tripmart.session import concurrently
 from tripmart.sources.catalog import publish_view, quoted
+from tripmart.workspace import materialized
 
 WIDE_VIEW = "tbl_analytics"
 DETAIL_VIEW = "vw_trip_details"
@@ -80,9 +85,47 @@ def on_dates(view: DataFrame, first: date | None = None, last: date | None = Non
 
 
 def joined_trips(spark: SparkSession, database: str) -> DataFrame:
-    """The rows of the wide view the slow way, with every value read from its dimension's table."""
-    joins = star_joins_sql(spark, database, list(DIMENSIONS.values()))
-    return spark.sql(f"SELECT {', '.join(WIDE_COLUMNS)} {joins}")
+    """The rows of the wide view, with every value as its dimension's table has it now.
+
+    Unlike the view, this trusts no id. Every packed id in use is first matched with the stored
+    members, in a shuffle of ids alone. Where exactly one member has it, with the key that it holds,
+    the id stands for that member. Only trips with any other id are carried whole through the joins.
+    """
+    star = star_in_catalog(spark, database)
+    large = [dimension for dimension in DIMENSIONS.values() if dimension.fields]
+    faulty = concurrently(spark, lambda each: materialized(_faulty_ids(star, each)), large)
+
+    fact, doubts, unpacked = star(FACT_TABLE), [], []
+    for dimension, hashes in zip(large, faulty):
+        key, flag = dimension.id_column, f"{dimension.name}_in_doubt"
+        fact = with_key_match(fact, [key], hashes, flag)
+        doubts.append(f"{key} < 0 OR {flag}")
+        unpacked += [f"{sql} AS {name}" for name, sql in dimension.unpacked_key_sql(key).items()]
+    in_doubt = F.expr(f"({' OR '.join(doubts)}) IS TRUE")
+
+    doubtful = materialized(fact.where(in_doubt).select(star(FACT_TABLE).columns))
+    parts = {FACT_TABLE: doubtful}
+    for dimension in large:
+        table, keys = dimension.table, [dimension.id_column]
+        parts[table], _ = split_by_keys(star(table), keys, doubtful.select(key_hash(keys)))
+
+    columns, dimensions = ", ".join(WIDE_COLUMNS), list(DIMENSIONS.values())
+    query = f"""
+        SELECT {columns} FROM {{confirmed}} {_code_joins_sql(database, dimensions)}
+        UNION ALL
+        SELECT {columns} {star_joins_sql(spark, database, dimensions, parts)}"""
+    return spark.sql(query, confirmed=fact.where(~in_doubt).selectExpr("*", *unpacked), **parts)
+
+
+def _faulty_ids(star: Star, dimension: Dimension) -> DataFrame:
+    """The ``key_hash`` of each packed id whose member is missing, repeated or altered."""
+    key = dimension.id_column
+    # An altered member weighs 2, so that only a single sound one makes a total of 1.
+    weight = F.when(is_packed_from_key(dimension), 1).otherwise(2)
+    members = star(dimension.table).select(key, weight.alias("weight"))
+    mentions = members.union(star(FACT_TABLE).select(key, F.lit(0))).where(F.col(key) >= 0)
+    per_id = summarise(mentions, key, weight=F.sum("weight"))
+    return per_id.where("weight != 1").select(key_hash([key]))
 
 
 def _view_sql(
@@ -122,20 +165,31 @@ def _code_joins_sql(database: str, dimensions: Sequence[Dimension]) -> str:
     )
 
 
-def star_joins_sql(spark: SparkSession, database: str, dimensions: Sequence[Dimension]) -> str:
+def star_joins_sql(
+    spark: SparkSession,
+    database: str,
+    dimensions: Sequence[Dimension],
+    parts: Mapping[str, DataFrame] | None = None,
+) -> str:
     """The FROM clause that gives each row of a registered fact table its members of ``dimensions``.
 
     Spark broadcasts whatever is small by its files. The dimensions that may not be are salted, and
     joined first, so that their shuffles don't carry the other dimensions' names along.
+    ``parts`` stand in for those tables or the fact table, and must be given to ``spark.sql`` too.
     """
-    fact = quoted(database, FACT_TABLE)
+    parts = parts or {}
+
+    def source(table: str) -> str:
+        return f"{{{table}}}" if table in parts else quoted(database, table)
+
+    fact = parts.get(FACT_TABLE, spark.table(quoted(database, FACT_TABLE)))
     large = [dimension for dimension in dimensions if dimension.grows_with_trips]
-    saltings = plan_salting(spark.table(fact), [dimension.id_column for dimension in large])
+    saltings = plan_salting(fact, [dimension.id_column for dimension in large])
 
-    clauses = [f"FROM {fact} AS fact"]
+    clauses = [f"FROM {source(FACT_TABLE)} AS fact"]
     for dimension in large:
         salting = saltings[dimension.id_column]
-        members = salting.members_sql(quoted(database, dimension.table))
+        members = salting.members_sql(source(dimension.table))
         condition = salting.condition_sql("fact", "trip_id", dimension.table)
         clauses.append(f"LEFT JOIN {members} AS {dimension.table} ON {condition}")
     return "\n".join([*clauses, _code_joins_sql(database, dimensions)])

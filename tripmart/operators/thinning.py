@@ -29,11 +29,17 @@ def split_by_keys(
     The hashes are broadcast as a Bloom filter, so no row is shuffled, also not under a flooded key.
     Beyond some twenty million hashes ever more rows may match, but none that does is ever missed.
     """
+    probed = with_key_match(rows, keys, wanted, "_matches")
+    return tuple(probed.where(test).select(rows.columns) for test in ("_matches", "NOT _matches"))
+
+
+def with_key_match(rows: DataFrame, keys: Sequence[str], wanted: DataFrame, name: str) -> DataFrame:
+    """Add the column ``name``: whether ``split_by_keys`` takes a row for a possible match."""
     hashed = F.col("key_hash")
     words = wanted.groupBy(_word(hashed).alias("_word")).agg(F.bit_or(_bits(hashed)).alias("_bits"))
     probed = rows.join(F.broadcast(words), _word(fingerprint(keys)) == F.col("_word"), "left")
     missing = _bits(fingerprint(keys)).bitwiseAND(F.bitwise_not(F.zeroifnull("_bits")))
-    return tuple(probed.where(test).select(rows.columns) for test in (missing == 0, missing != 0))
+    return probed.select(*rows.columns, (missing == 0).alias(name))
 
 
 def without_keys(rows: DataFrame, key: str, unwanted: DataFrame) -> DataFrame:

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.etl.star import DIMENSIONS, FACT_TABLE, Dimension, Star
+from tripmart.functions.keys import fingerprint
 from tripmart.functions.labels import payment_name, rate_name
 from tripmart.operators.reshape import metric_rows, summarise
+from tripmart.operators.thinning import key_hash, split_by_keys
 from tripmart.quality.report import QualityFailure
 from tripmart.sources.tables import small_table
+from tripmart.workspace import materialized
 
 
 def reference_counts(star: Star) -> DataFrame:
@@ -36,22 +39,34 @@ def reconcile(trips: DataFrame, wide_view: DataFrame) -> DataFrame:
 
     A sound star changes nothing. It loses only the filled half of a pair of times or coordinates
     whose other half is null. A trip that it lacks or made up shows in the row of ``trip_id``.
+
+    Every trip is first compared by a 64-bit hash of its values, which overlooks a difference with a
+    chance of one in 2**64. Only the trips that differ are shuffled whole, to count by column.
     """
     named = trips.select("*", payment_name(), rate_name())
-    paired = named.alias("given").join(
-        wide_view.alias("found"), F.expr("given.trip_id = found.trip_id"), "full"
-    )
-    outcomes = {
-        "kept": "given.{0} <=> found.{0}",
-        "lost": "given.{0} IS NOT NULL AND found.{0} IS NULL",
-        "changed": "found.{0} IS NOT NULL AND NOT given.{0} <=> found.{0}",
-    }
-    counts = [
-        (name, *(F.count_if(F.expr(test.format(name))) for test in outcomes.values()))
-        for name in named.columns
-        if name in wide_view.columns
-    ]
-    return metric_rows(paired, ("column_name", *outcomes), counts)
+    names = [name for name in named.columns if name in wide_view.columns]
+    sides, digest = (named, wide_view), fingerprint(names).alias("digest")
+
+    digests = _paired(*(side.select("trip_id", digest) for side in sides))
+    trip = key_hash(["bigint(coalesce(given.trip_id, found.trip_id))"])
+    differing = F.when(F.expr("NOT given.digest <=> found.digest"), trip).alias("key_hash")
+    tally = materialized(summarise(digests, differing, pairs=F.count("*")))
+    pairs = tally.agg(F.zeroifnull(F.sum("pairs"))).first()[0]
+
+    wanted = tally.where("key_hash IS NOT NULL")
+    paired = _paired(*(split_by_keys(side, ["bigint(trip_id)"], wanted)[0] for side in sides))
+    counts = []
+    for name in names:
+        given, found = F.col(f"given.{name}"), F.col(f"found.{name}")
+        lost = F.count_if(given.isNotNull() & found.isNull())
+        changed = F.count_if(found.isNotNull() & ~given.eqNullSafe(found))
+        counts.append((name, pairs - lost - changed, lost, changed))
+    return metric_rows(paired, ("column_name", "kept", "lost", "changed"), counts)
+
+
+def _paired(given: DataFrame, found: DataFrame) -> DataFrame:
+    same_trip = F.expr("given.trip_id = found.trip_id")
+    return given.alias("given").join(found.alias("found"), same_trip, "full")
 
 
 def _count_references(star: Star, dimension: Dimension) -> DataFrame:
