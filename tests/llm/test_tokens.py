@@ -4,6 +4,7 @@ from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -40,6 +41,36 @@ def test_remembering_words_changes_no_id(name, text):
     assert tokenization.encode(text) == id_bytes(plain_ids(tokenization, text))
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+@settings(deadline=None, max_examples=100)
+@given(st.lists(st.none() | TEXTS, max_size=8))
+def test_a_batch_gives_each_text_its_own_ids(name, texts):
+    tokenization = Tokenization(tokenizer_file(name), 2)
+    batch = pa.array(["sliced off", *texts], pa.string())[1:]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tokens, "BATCH_BYTES", 40)
+        encoded = tokenization.encode_all(batch)
+    assert encoded == [id_bytes(plain_ids(tokenization, text)) for text in texts]
+
+
+def test_a_word_is_looked_up_once_whatever_punctuation_follows(tokenization):
+    asked = []
+
+    class Watched(tokens._Encoder):
+        def __getitem__(self, word):
+            asked.append(word)
+            return super().__getitem__(word)
+
+        def get(self, word):
+            asked.append(word)
+            return super().get(word)
+
+    encoder, text = Watched(tokenization.path), "taxi taxi, taxi) taxi?! " * 100
+    assert encoder.encode(text) == id_bytes(plain_ids(tokenization, text)[:-1])
+    assert [word for word in asked if b"taxi" in word] == [b"taxi"]
+    assert [word for word in encoder if b"taxi" in word] == [b"taxi"]
+
+
 def test_the_remembered_words_are_bounded(tokenization, monkeypatch):
     monkeypatch.setattr(tokens, "CACHED_WORDS", 10)
     encoder, text = tokens._Encoder(tokenization.path), prose(1, 200)

@@ -85,7 +85,7 @@ def _tokenize(
 ) -> Iterator[pa.RecordBatch]:
     so_far = 0
     for batch in batches:
-        ids = [tokenization.encode(text) for text in batch["text"].to_pylist()]
+        ids = tokenization.encode_all(batch["text"])
         counts = np.array([len(row) // ID_BYTES for row in ids], np.int64)
         yield pa.record_batch(
             {

@@ -202,8 +202,8 @@ def _fill_shards(
 ) -> Iterator[list[tuple[int | None, bytes]]]:
     documents, tokens = [], 0
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-            ids = tokenization.encode(text)
+        encoded = tokenization.encode_all(batch["text"])
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
             documents.append((doc_id, ids))
             tokens += len(ids) // ID_BYTES
             if tokens >= shard_tokens:

@@ -1,17 +1,23 @@
 """Turning texts into token ids, and placing the ids of all partitions in one sequence."""
 
 import os
-import re
 import struct
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tripmart.llm.batches import BATCH_BYTES, equal_runs
+
 # Ids travel as binary strings of little-endian unsigned 32-bit integers.
 ID_BYTES = 4
+NO_BYTES = pa.scalar(b"", pa.large_binary())
 
 # A worker remembers the ids of so many words of up to so many bytes, about 100 MB in all.
 CACHED_WORDS = 700_000
@@ -19,8 +25,7 @@ CACHED_WORD_BYTES = 32
 
 # A plain word consists of Latin letters, and may end in punctuation.
 LETTERS = "".join(letter for letter in map(chr, range(0x250)) if letter.lower().isalpha())
-PUNCTUATION = ".,;:!?"
-PLAIN_WORD = re.compile(f"([{LETTERS}]+)([{PUNCTUATION}]*)")
+PUNCTUATION = '.,;:!?"#$%&()*+-/=@^{}~'
 
 # Plain and other words, between all kinds of ASCII white space.
 PROBE = f" One two,  it 's\t1 2\n. .\r\né \x0b\u0301 x\x0cy {LETTERS} {LETTERS[::-1]}{PUNCTUATION} "
@@ -35,7 +40,15 @@ class Tokenization:
 
     def encode(self, text: str | None) -> bytes:
         """The whole text's ids, with no special token added but the end id. Null is empty."""
-        return _encoder(self.path).encode(text or "") + id_bytes([self.end_id])
+        return self.encode_all(pa.array([text], pa.large_string()))[0]
+
+    def encode_all(self, texts: pa.Array) -> list[bytes]:
+        """What ``encode`` gives for each text, at a fraction of the cost."""
+        encoder, end = _encoder(self.path), id_bytes([self.end_id])
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        sizes = pc.binary_length(texts).to_numpy()
+        runs = equal_runs((np.cumsum(sizes) - sizes) // BATCH_BYTES)
+        return [ids + end for first, last in runs for ids in encoder.encode_all(texts[first:last])]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -70,7 +83,8 @@ class _Encoder(dict):
 
     Where a tokenizer drops white space, a text's ids are those of its words, and most words repeat.
     Where it also prepares a plain word letter by letter, a new one goes straight to its model. Each
-    shortcut is taken only if it gives the tokenizer's own ids for a probe.
+    shortcut is taken only if it gives the tokenizer's own ids for a probe. Arrow splits the texts
+    and joins the ids, so that Python sees each distinct word of a batch just once.
     """
 
     def __init__(self, path: str):
@@ -79,36 +93,67 @@ class _Encoder(dict):
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        probe = " ".join([PROBE, *added])
+        probe = " ".join([PROBE, *(f"the{mark}" for mark in PUNCTUATION), *added])
 
         in_plain_words = any(set(token) <= set(LETTERS + PUNCTUATION) for token in added)
         self.spellings = {} if in_plain_words else {ord(c): self._prepared(c) for c in LETTERS}
-        if self._word_by_word(probe) != self._whole(probe):
+        probes, expected = pa.array([probe], pa.large_string()), [self._whole(probe)]
+        if self._word_by_word(probes) != expected:
             self.spellings = {}
             self.clear()
-        self.drops_space = self._word_by_word(probe) == self._whole(probe)
-
-    def __missing__(self, word: bytes) -> bytes:
-        plain = self.spellings and PLAIN_WORD.fullmatch(word.decode())
-        if not plain:
-            ids = self._whole(word.decode())
-        elif plain[2]:
-            ids = self[plain[1].encode()] + self[plain[2].encode()]
-        else:
-            ids = id_bytes([t.id for t in self.model.tokenize(plain[1].translate(self.spellings))])
-        if len(word) <= CACHED_WORD_BYTES:
-            if len(self) >= CACHED_WORDS:
-                # Frequent words tend to come early, so the latest ones make room.
-                for _ in range(CACHED_WORDS // 8):
-                    self.popitem()
-            self[word] = ids
-        return ids
+        self.drops_space = self._word_by_word(probes) == expected
 
     def encode(self, text: str) -> bytes:
-        return self._word_by_word(text) if self.drops_space else self._whole(text)
-
-    def _word_by_word(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.encode().split()))
+        return self.encode_all(pa.array([text], pa.large_string()))[0]
+
+    def encode_all(self, texts: pa.LargeStringArray) -> list[bytes]:
+        if self.drops_space:
+            return self._word_by_word(texts)
+        return list(map(self._whole, _listed(texts)))
+
+    def _word_by_word(self, texts: pa.LargeStringArray) -> list[bytes]:
+        split = pc.ascii_split_whitespace(texts)
+        words = pc.dictionary_encode(split.values)
+        ids = self._word_ids(words.dictionary).take(words.indices)
+        return _listed(pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), NO_BYTES))
+
+    def _word_ids(self, words: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        """A plain word and the punctuation at its end are looked up apart."""
+        if not self.spellings:
+            return self._looked_up(words)
+        stems, tails = pc.ascii_rtrim(words, PUNCTUATION), pc.utf8_ltrim(words, LETTERS)
+        is_plain = pc.equal(pc.ascii_rtrim(tails, PUNCTUATION), "")
+        stem_ids = self._looked_up(pc.if_else(is_plain, stems, words))
+        tail_ids = self._looked_up(pc.if_else(is_plain, tails, ""))
+        return pc.binary_join_element_wise(stem_ids, tail_ids, NO_BYTES)
+
+    def _looked_up(self, words: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        coded = pc.dictionary_encode(words)
+        keys = _listed(coded.dictionary.cast(pa.large_binary()))
+        ids = pa.array(list(map(self.get, keys)), pa.large_binary())
+        if ids.null_count:
+            is_new = ids.is_null()
+            ids = pc.replace_with_mask(ids, is_new, self._learned(coded.dictionary.filter(is_new)))
+        return ids.take(coded.indices)
+
+    def _learned(self, words: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        """The tokenizer's ids for new words, of which the short ones are remembered."""
+        tokenize, spellings = self.model.tokenize, self.spellings
+        only_letters = _listed(pc.equal(pc.utf8_ltrim(words, LETTERS), ""))
+        ids = [
+            id_bytes([token.id for token in tokenize(word.translate(spellings))])
+            if is_letters and spellings and word
+            else self._whole(word)
+            for word, is_letters in zip(_listed(words), only_letters)
+        ]
+        if len(self) >= CACHED_WORDS:
+            # Frequent words tend to come early, so the latest ones make room.
+            for _ in range(CACHED_WORDS // 8):
+                self.popitem()
+        entries = zip(_listed(words.cast(pa.large_binary())), ids)
+        short = (entry for entry in entries if len(entry[0]) <= CACHED_WORD_BYTES)
+        self.update(islice(short, CACHED_WORDS - len(self)))
+        return pa.array(ids, pa.large_binary())
 
     def _whole(self, text: str) -> bytes:
         return id_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
@@ -120,6 +165,11 @@ class _Encoder(dict):
         return "".join(piece for piece, _ in splitter.pre_tokenize_str(text)) if splitter else text
 
 
+def _listed(values: pa.Array) -> list:
+    """Like ``to_pylist``, without making an Arrow scalar of each value first."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 @lru_cache(maxsize=1)
 def _encoder(path: str) -> _Encoder:
     return _Encoder(path)
